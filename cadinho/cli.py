@@ -1,0 +1,266 @@
+"""The command line: one command per job, for a scheduler to call. The exit code is 1 if any table failed."""
+
+import importlib
+import inspect
+import json
+import logging
+import pkgutil
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cadinho import queries
+from cadinho.lineage import Lineage
+from cadinho.operators.inference import Inference
+from cadinho.operators.paging import RESPONSE_SCHEMA
+from cadinho.plans import bronze, landing
+from cadinho.plans.gold import EmptyParent
+from cadinho.plans.medallion import Medallion
+from cadinho.plans.membership import apply_member_change
+from cadinho.plans.report import Outcome, Status, publish_report
+from cadinho.plans.silver import Typing
+from cadinho.session import build_session
+from cadinho.sources.paged_api import HttpService, Paging
+from cadinho.sources.warehouse import Warehouse
+from cadinho.streaming import events, responses, runner
+from cadinho.transfers import MEMBERS, SERVICE_LINEAGE
+
+_log = logging.getLogger("cadinho")
+
+# Each streaming job with the schema of its arriving files.
+STREAM_JOBS = {
+    "append-records": (RESPONSE_SCHEMA, responses.append_records),
+    "track-readiness": (RESPONSE_SCHEMA, lambda stream, stores: responses.track_readiness(stream, stores.reports)),
+    "watch-types": (RESPONSE_SCHEMA, lambda stream, stores: responses.watch_types(stream, stores.reports)),
+    "member-history": (events.EVENT_SCHEMA, lambda stream, stores: events.feed_member_history(stream, stores.gold)),
+    "daily-counts": (events.EVENT_SCHEMA, lambda stream, stores: events.count_by_day(stream, stores.gold)),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.DEBUG if options.verbose else logging.INFO)
+    outcomes = options.command(build_session(options.master), options) or ()
+    return int(any(outcome.status is Status.FAILED for outcome in outcomes))
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cadinho", description="Bronze, Silver and Gold tables from a paged JSON service.")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--verbose", action="store_true", help="log the stack trace of every failed table")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, command, option_sets in (
+        ("extract", _extract, (_warehouse_options, _endpoint_options, _service_options)),
+        ("archive", _archive, (_warehouse_options, _response_options)),
+        ("bronze", _bronze, (_warehouse_options, _endpoint_options, _bronze_options)),
+        ("silver", _silver, (_warehouse_options, _endpoint_options, _silver_options)),
+        ("gold", _gold, (_warehouse_options, _endpoint_options, _gold_options)),
+        ("refresh", _refresh, (_warehouse_options, _endpoint_options, _bronze_options, _silver_options, _gold_options)),
+        ("change-members", _change_members, (_warehouse_options, _lineage_option, _member_option)),
+        ("stream", _stream, (_warehouse_options, _stream_options)),
+        ("query", _query, (_query_options,)),
+    ):
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for add_options in option_sets:
+            add_options(subparser)
+    return parser
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of `cadinho.queries`, as `<module>.<function>`."""
+    names = [module.name for module in pkgutil.iter_modules(queries.__path__)]
+    modules = {
+        name: importlib.import_module(f"{queries.__name__}.{name}")
+        for name in names
+        if name != "inputs" and not name.endswith("_sql")
+    }
+    return {
+        f"{prefix}.{name}": function
+        for prefix, module in modules.items()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Fetch the endpoints from the service and land the responses."""
+    landed = landing.extract(
+        _warehouse(spark, options).landing,
+        HttpService(options.base_url, options.timeout),
+        options.endpoints or options.lineage.tables,
+        options.run_at,
+        Paging(options.page_limit, options.lanes, options.attempts),
+    )
+    _log.info("landed %d responses", landed)
+
+
+def _archive(spark: SparkSession, options: Namespace) -> None:
+    """Append new runs to the history of whole records, and quarantine the unusable responses."""
+    warehouse, logged = _warehouse(spark, options), _responses(spark, options)
+    for run_at, records in bronze.append_history(logged, warehouse.bronze).items():
+        _log.info("run %s: %d records", run_at, records)
+    _log.info("quarantined %d responses", landing.quarantine_responses(logged, warehouse.quarantine))
+
+
+def _bronze(spark: SparkSession, options: Namespace) -> list[Outcome]:
+    """Replace the all-text tables from the responses."""
+    job = Medallion(_warehouse(spark, options), options.lineage, complete_runs_only=options.complete_runs_only)
+    return _reported(job, job.bronze(_responses(spark, options), options.endpoints))
+
+
+def _silver(spark: SparkSession, options: Namespace) -> list[Outcome]:
+    """Replace the typed tables from Bronze."""
+    job = Medallion(_warehouse(spark, options), options.lineage, typing=_typing(options))
+    return _reported(job, job.silver(options.endpoints))
+
+
+def _gold(spark: SparkSession, options: Namespace) -> list[Outcome]:
+    """Replace the members' tables from Silver."""
+    warehouse = _warehouse(spark, options)
+    job = Medallion(warehouse, options.lineage, options.members, on_empty_parent=options.on_empty_parent)
+    return _reported(job, job.gold(options.endpoints, options.run_id))
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> list[Outcome]:
+    """Run bronze, silver and gold in order."""
+    job = Medallion(
+        _warehouse(spark, options),
+        options.lineage,
+        options.members,
+        _typing(options),
+        options.complete_runs_only,
+        options.on_empty_parent,
+    )
+    return job.run(_responses(spark, options), options.endpoints, options.run_id)
+
+
+def _change_members(spark: SparkSession, options: Namespace) -> None:
+    """Bring the stored Gold tables in line with a new member list."""
+    for change in apply_member_change(Medallion(_warehouse(spark, options), options.lineage, options.members).cascade):
+        _log.info("%s: %d rows added, %d deleted, %d unchanged", *change)
+
+
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Process the Parquet files that have arrived in a folder since the last call."""
+    schema, build_job = STREAM_JOBS[options.job]
+    job = build_job(runner.read_arrivals(spark, options.input, schema, options.files_per_batch), _warehouse(spark, options))
+    if options.follow:
+        runner.start(spark, job, options.progress).awaitTermination()
+    else:
+        runner.catch_up(spark, job, options.progress)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    known = available_queries()
+    if options.name not in known:
+        raise SystemExit(f"there is no query {options.name}; choose from:\n  " + "\n  ".join(known))
+    result = known[options.name](spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+
+
+def _warehouse_options(parser: ArgumentParser) -> None:
+    place = parser.add_mutually_exclusive_group(required=True)
+    place.add_argument("--warehouse", metavar="PATH", help="keep the tables as Parquet under this folder")
+    place.add_argument("--catalog", metavar="NAMESPACE", help="keep them in the catalog, as in '{tier}.funds'")
+    parser.add_argument("--format", default="parquet", help="the format of catalog tables (default: parquet)")
+
+
+def _lineage_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--lineage", type=_lineage, default=SERVICE_LINEAGE, help="a JSON file of roots and links")
+
+
+def _endpoint_options(parser: ArgumentParser) -> None:
+    _lineage_option(parser)
+    parser.add_argument("--endpoints", nargs="+", metavar="NAME", help="only these (default: all in the lineage)")
+
+
+def _service_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--base-url", required=True, help="the address under which the endpoints lie")
+    parser.add_argument("--run-at", type=_instant, help="the time that identifies the run (default: now)")
+    parser.add_argument("--page-limit", type=int, default=Paging.page_limit, help="records per page")
+    parser.add_argument("--lanes", type=int, default=Paging.lanes, help="concurrent requests per endpoint")
+    parser.add_argument("--attempts", type=int, default=Paging.attempts, help="tries per page")
+    parser.add_argument("--timeout", type=float, default=HttpService.timeout_seconds, help="seconds per request")
+
+
+def _response_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--responses", metavar="PATH", help="Parquet responses to use in place of the landed ones")
+    parser.add_argument("--since", type=_instant, help="ignore the runs before this time")
+
+
+def _bronze_options(parser: ArgumentParser) -> None:
+    _response_options(parser)
+    parser.add_argument("--complete-runs-only", action="store_true", help="never load a run that broke off")
+
+
+def _silver_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--min-percent", type=int, default=100, help="the share of values that must fit a type")
+    parser.add_argument("--sample-size", type=int, help="infer from this many values per column (default: all)")
+    parser.add_argument("--protect-identifiers", action="store_true", help="keep zero-led or huge numbers as text")
+
+
+def _member_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--members", nargs="+", default=MEMBERS, metavar="TAX_ID", help="whom Gold serves")
+
+
+def _gold_options(parser: ArgumentParser) -> None:
+    _member_option(parser)
+    parser.add_argument("--on-empty-parent", type=EmptyParent, choices=list(EmptyParent), default=EmptyParent.SKIP)
+    parser.add_argument("--run-id", help="repeat an id to finish a Gold refresh that stopped")
+
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("job", choices=list(STREAM_JOBS))
+    parser.add_argument("--input", required=True, metavar="PATH", help="the folder in which files arrive")
+    parser.add_argument("--progress", required=True, metavar="PATH", help="where the job keeps offsets and state")
+    parser.add_argument("--files-per-batch", type=int)
+    parser.add_argument("--follow", action="store_true", help="keep running instead of stopping when caught up")
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", help="such as gold.cascade; an unknown name lists them all")
+    parser.add_argument("data_dir", help="a folder of <table>.parquet")
+    parser.add_argument("--output", metavar="PATH", help="write the result to this new folder instead of showing it")
+    parser.add_argument("--rows", type=int, default=20, help="rows to show")
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    if options.catalog:
+        return Warehouse.in_catalog(spark, options.catalog, options.format)
+    return Warehouse.in_folder(spark, options.warehouse)
+
+
+def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.responses:
+        rows = spark.read.schema(RESPONSE_SCHEMA).parquet(options.responses)
+    else:
+        rows = _warehouse(spark, options).landing.read(landing.RESPONSES).drop(landing.RUN_PARTITION)
+    return rows.where(F.col("run_at") >= options.since) if options.since else rows
+
+
+def _typing(options: Namespace) -> Typing:
+    return Typing(Inference(options.min_percent, options.sample_size, options.protect_identifiers))
+
+
+def _reported(job: Medallion, outcomes: list[Outcome]) -> list[Outcome]:
+    publish_report(job.warehouse.reports, outcomes)
+    return outcomes
+
+
+def _lineage(path: str) -> Lineage:
+    return Lineage.from_dict(json.loads(Path(path).read_text()))
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -84,11 +84,9 @@ def column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def as_text(rows: DataFrame) -> DataFrame:
     """A typed table as text, for profiling. Distinct values stay distinct, also around a change of clocks."""
-    values = {
-        field.name: f"unix_micros({quoted(field.name)})" if field.dataType == TimestampType() else quoted(field.name)
-        for field in rows.schema
-    }
-    return rows.selectExpr(*(f"string({value}) AS {quoted(name)}" for name, value in values.items()))
+    times = {field.name for field in rows.schema if field.dataType == TimestampType()}
+    values = (F.unix_micros(quoted(name)) if name in times else column(name) for name in rows.columns)
+    return rows.select(*(value.cast("string") for value in values)).toDF(*rows.columns)
 
 
 def conversion_losses(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -10,6 +10,7 @@ from cadinho.functions.names import column, quoted
 
 _KEY_HASH = "_key_hash"
 _DIGEST_LENGTH = 64
+_FEW_SPLITS = 2
 
 
 def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,11 +30,10 @@ def splittable_join(left: DataFrame, right: DataFrame, on: str | Sequence[str],
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Hand a scan with fewer splits than cores to all cores, ahead of heavy parsing. Large scans pass unchanged."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    """Hand a scan of only a split or two to all cores, ahead of heavy parsing. Any larger scan passes unchanged."""
+    if rows.rdd.getNumPartitions() > _FEW_SPLITS:
         return rows
-    return rows.repartition(cores, *by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def distinct_rows(rows: DataFrame, *wanted: str) -> DataFrame:

@@ -12,7 +12,7 @@ from cadinho.operators import paging
 from cadinho.operators.records import MAX_COLUMNS, raw_records, response_records, text_columns, with_texts
 from cadinho.plans.landing import RUN_PARTITION, run_partition
 from cadinho.plans.report import Outcome, Skip, attempt
-from cadinho.session import checkpoint, concurrently, session_settings, small_table, staging_folder
+from cadinho.session import checkpoint, concurrently, session_settings, small_table, stage, staging_folder
 from cadinho.sources.tables import TableStore
 from cadinho.transfers import AUDIT_COLUMN
 
@@ -107,9 +107,7 @@ def _publish_runs(
     spark = responses.sparkSession
     # Keys that differ only in case are different columns.
     with staging_folder(spark, "records") as folder, session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        records = records_of_runs(responses, runs, pages)
-        records.write.partitionBy("endpoint").parquet(folder.path)
-        staged = spark.read.schema(records.schema).parquet(folder.path)
+        staged = stage(records_of_runs(responses, runs, pages), folder, partition_by="endpoint")
         columns = _discover_columns(staged)
 
         def publish(endpoint: str) -> int:

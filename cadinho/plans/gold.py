@@ -1,6 +1,6 @@
 """Gold: the part of every Silver table that belongs to a list of members."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.narrowing import Members, inherit_labels, keep_linked, keep_members
 from cadinho.plans.report import Outcome, Skip, Status, attempt
-from cadinho.session import concurrently
+from cadinho.session import Result, concurrently
 from cadinho.sources.tables import Properties, TableSource, TableStore
 
 TIER = "gold"
@@ -41,30 +41,39 @@ class Cascade:
         run_id: makes the run resumable. It is stored with each finished table, and a later attempt under the same
             id leaves those tables alone.
 
-        A table that fails stops its descendants, which would otherwise follow stale keys, but no other branch.
+        A table that fails blocks its descendants, which would otherwise follow stale keys, but no other branch.
         """
         chosen = self.lineage.tables if only is None else [self.lineage.rule(table).table for table in only]
         finished = self.finished_attempts(run_id) if run_id else {}
         stamp = {"run_id": run_id, "attempt": max(finished.values(), default=0) + 1} if run_id else {}
 
-        def refresh_branch(table: str, parent_rewritten: bool = False, failed_ancestor: str = "") -> list[Outcome]:
+        def is_current(table: str, parent: Outcome | None) -> bool:
+            if table not in finished or parent is None:
+                return table in finished
+            return parent.status is not Status.WRITTEN and finished[table] >= finished.get(parent.endpoint, 0)
+
+        def refresh_table(table: str, parent: Outcome | None) -> Outcome | None:
             if table not in chosen:
-                return below(table, parent_rewritten=False, failed_ancestor=failed_ancestor)
-            if failed_ancestor:
-                outcome = Outcome(TIER, table, Status.SKIPPED, error=f"{failed_ancestor} failed")
-            elif table in finished and not parent_rewritten:
-                outcome = Outcome(TIER, table, Status.REUSED, self.gold.row_count(table))
-            else:
-                outcome = attempt(TIER, table, partial(self._publish, properties=stamp))
-            failed = table if outcome.status is Status.FAILED else failed_ancestor
-            return [outcome, *below(table, parent_rewritten=outcome.status is Status.WRITTEN, failed_ancestor=failed)]
-
-        def below(parent: str | None, **state: bool | str) -> list[Outcome]:
-            rules = self.lineage.children(parent) if parent else self.lineage.roots
-            branches = concurrently(self.gold.spark, partial(refresh_branch, **state), [rule.table for rule in rules])
-            return [outcome for branch in branches for outcome in branch]
-
-        return below(None)
+                return None
+            if parent and parent.status in (Status.FAILED, Status.BLOCKED):
+                return Outcome(TIER, table, Status.BLOCKED, error=f"{parent.endpoint} was not refreshed")
+            if is_current(table, parent):
+                return Outcome(TIER, table, Status.REUSED, self.gold.row_count(table))
+            return attempt(TIER, table, partial(self._publish, properties=stamp))
+
+        return [outcome for outcome in self.for_each_table(refresh_table) if outcome]
+
+    def for_each_table(self, step: Callable[[str, Result | None], Result]) -> list[Result]:
+        """Call `step(table, its parent's result)` for all tables, each as soon as its parent is done."""
+
+        def descend(rules: Sequence[Root | Link], above: Result | None) -> list[Result]:
+            def branch(rule: Root | Link) -> list[Result]:
+                result = step(rule.table, above)
+                return [result, *descend(self.lineage.children(rule.table), result)]
+
+            return [result for results in concurrently(self.gold.spark, branch, rules) for result in results]
+
+        return descend(self.lineage.roots, None)
 
     def finished_attempts(self, run_id: str) -> dict[str, int]:
         """The tables that run `run_id` has finished, each with the number of the attempt that did."""

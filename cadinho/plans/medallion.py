@@ -49,8 +49,11 @@ class Medallion:
         return refresh_silver(self.warehouse.bronze, self.warehouse.silver, self._endpoints(only), typing)
 
     def gold(self, only: Collection[str] | None = None, run_id: str | None = None) -> list[Outcome]:
-        stores = self.warehouse
-        return Cascade(stores.silver, stores.gold, self.lineage, self.members, self.on_empty_parent).refresh(only, run_id)
+        return self.cascade.refresh(only, run_id)
+
+    @property
+    def cascade(self) -> Cascade:
+        return Cascade(self.warehouse.silver, self.warehouse.gold, self.lineage, self.members, self.on_empty_parent)
 
     def _endpoints(self, only: Collection[str] | None) -> list[str]:
         return self.lineage.tables if only is None else list(dict.fromkeys(only))

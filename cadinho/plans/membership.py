@@ -9,7 +9,6 @@ from cadinho.lineage import Link, Root
 from cadinho.operators.narrowing import is_member, keep_linked, keep_members, mark_linked
 from cadinho.operators.skew import splittable_join
 from cadinho.plans.gold import Cascade
-from cadinho.session import concurrently
 
 _STAYS = "_stays"
 
@@ -28,15 +27,7 @@ def apply_member_change(cascade: Cascade) -> list[TableChange]:
     the table does not hold yet. Both follow from the tables as they stand, not from the former list, so repeating
     a change, or finishing an interrupted one, is safe.
     """
-
-    def update_branch(table: str) -> list[TableChange]:
-        return [_update(cascade, table), *update_all(cascade.lineage.children(table))]
-
-    def update_all(rules: list[Root] | list[Link]) -> list[TableChange]:
-        branches = concurrently(cascade.gold.spark, update_branch, [rule.table for rule in rules])
-        return [change for branch in branches for change in branch]
-
-    return update_all(list(cascade.lineage.roots))
+    return cascade.for_each_table(lambda table, _: _update(cascade, table))
 
 
 def _update(cascade: Cascade, table: str) -> TableChange:

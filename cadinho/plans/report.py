@@ -16,15 +16,18 @@ _log = logging.getLogger("cadinho")
 
 
 class Status(StrEnum):
+    """`blocked` tables lie below a failed one; `reused` ones were finished by an earlier attempt of the same run."""
+
     WRITTEN = "written"
     SKIPPED = "skipped"
     FAILED = "failed"
+    BLOCKED = "blocked"
     REUSED = "reused"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """One line of the run report. `error` also holds the reason for a skip; `reused` tables were done earlier."""
+    """One line of the run report. `error` also holds the reason for a skip."""
 
     tier: str
     endpoint: str

@@ -1,6 +1,16 @@
 """The results of `cadinho.queries.bronze` in DuckDB SQL."""
 
-from cadinho.queries.common_sql import RESPONSES_CTE, SCANS_CTE, count_where, field, fields_of, fits, json_objects, json_text
+from cadinho.queries.common_sql import (
+    RESPONSES_CTE,
+    SCANS_CTE,
+    count_where,
+    field,
+    fields_of,
+    fits,
+    json_objects,
+    json_text,
+    with_surrogate_escapes,
+)
 from cadinho.transfers import OWN_KEYS
 
 _AUDIT_CTE = f"""{SCANS_CTE},
@@ -53,7 +63,8 @@ RECORD_HISTORY_SQL = f"""
 WITH {RESPONSES_CTE}
 SELECT response_id, position::INT AS position, endpoint, slice_id,
        page_no::BIGINT * page_limit + position AS record_offset, run_at AS data_atualizacao,
-       len(list_distinct(json_keys(record)))::INT AS key_count, {json_text("record")} AS raw_json
+       len(list_distinct(json_keys(record)))::INT AS key_count,
+       {with_surrogate_escapes(json_text("record"))} AS raw_json
 FROM all_records
 WHERE response_id IN (
     SELECT max(response_id) FROM responses WHERE records IS NOT NULL GROUP BY run_at, endpoint, slice_id, page_no)

@@ -105,6 +105,13 @@ def json_text(value: str) -> str:
                                 ELSE regexp_replace(({value})::VARCHAR, '"\\u0001([^"]*)"', '\1', 'g') END"""
 
 
+def with_surrogate_escapes(json: str) -> str:
+    """JSON text with characters beyond U+FFFF as pairs of escapes, which is how Spark writes them."""
+    pair = r"printf('\u%04X\u%04X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)"
+    pieces = rf"regexp_extract_all({json}, '[\x00-\x{{FFFF}}]+|.')"
+    return f"array_to_string([if(unicode(c) > 65535, {pair}, c) FOR c IN {pieces}], '')"
+
+
 def field(key: str) -> str:
     """The text under a top-level key of `record`."""
     return json_text(f"record -> '{key}'")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadinho.plans.bronze import refresh_bronze
 from cadinho.plans.medallion import Medallion
 from cadinho.plans.report import RUN_REPORT, publish_report, written
 from cadinho.plans.silver import Typing, refresh_silver, schema_catalogue
 from cadinho.queries.inputs import new_warehouse, published, read_responses
-from cadinho.transfers import AUDIT_COLUMN, SERVICE_LINEAGE
+from cadinho.transfers import AUDIT_COLUMN, ENDPOINTS, SERVICE_LINEAGE
 
 # Readers of these Gold tables rely on their types, so they are declared rather than inferred anew with each run.
 HISTORY_TYPES = {"id_plano_acao": "bigint", "id_historico": "bigint", "situacao": "string", "data_historico": "timestamp"}
@@ -25,9 +26,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Bronze and Silver for all endpoints, and publish the catalogue of the types that were inferred."""
     warehouse = new_warehouse(spark)
-    job = Medallion(warehouse)
-    loaded = job.bronze(read_responses(spark, data_dir, "endpoint"))
-    typed = refresh_silver(warehouse.bronze, warehouse.silver, job.lineage.tables)
+    loaded = refresh_bronze(read_responses(spark, data_dir, "endpoint"), warehouse.bronze, ENDPOINTS)
+    typed = refresh_silver(warehouse.bronze, warehouse.silver, ENDPOINTS)
     publish_report(warehouse.reports, loaded + typed)
     warehouse.reports.replace("silver_schemas", schema_catalogue(warehouse.silver, written(typed)).coalesce(1))
     return warehouse.reports.read("silver_schemas")

@@ -2,10 +2,9 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -65,22 +64,17 @@ def shared_folder(spark: SparkSession) -> Folder:
         path = tempfile.mkdtemp(prefix="cadinho-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
-    return Folder(spark, path)
+    return Folder.at(spark, path)
 
 
 def new_work_folder(spark: SparkSession, label: str) -> Folder:
     """A place in the shared folder that nothing else uses."""
-    return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
+    return shared_folder(spark).new_child(label)
 
 
-@contextmanager
-def staging_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+def staging_folder(spark: SparkSession, label: str) -> AbstractContextManager[Folder]:
     """A new work folder that is removed when the `with` block ends."""
-    folder = new_work_folder(spark, label)
-    try:
-        yield folder
-    finally:
-        folder.file_system.delete(folder.hadoop_path(), True)
+    return shared_folder(spark).temporary_child(label)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -89,10 +83,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, folder: Folder) -> DataFrame:
+def stage(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, so that later plans can prune columns and know the true size."""
-    rows.write.parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    folder.write_parquet(rows, partition_by)
+    return folder.read_parquet(rows.schema)
 
 
 @contextmanager

@@ -1,68 +1,171 @@
 """The few file operations that jobs need, on any file system Spark can read."""
 
+import shutil
 import uuid
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
+from pathlib import Path
+from typing import Self
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# Nothing here reads success markers, and Parquet pages carry their own checksums. On a plain disk, where Hadoop may
+# start a process for every file it creates, leaving out both saves three of four files in a small table.
+WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+@dataclass(frozen=True)
+class Folder(ABC):
+    """A folder that need not exist yet. `folder / name` is a folder inside it."""
+
+    spark: SparkSession
+    path: str
+
+    @staticmethod
+    def at(spark: SparkSession, path: str) -> "Folder":
+        """The folder that Spark means by `path`."""
+        path = str(path).rstrip("/")
+        mounted = path.startswith("/") and spark._jsc.hadoopConfiguration().get("fs.defaultFS").startswith("file:")
+        return MountedFolder(spark, path) if mounted else HadoopFolder(spark, path)
+
+    def __truediv__(self, name: str) -> Self:
+        return replace(self, path=f"{self.path}/{name}")
+
+    def new_child(self, label: str) -> Self:
+        """A folder inside this one whose name nothing else uses."""
+        return self / f"{label}-{uuid.uuid4().hex}"
+
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[Self]:
+        """A `new_child` that exists for the length of a `with` block. No other folder is ever removed."""
+        child = self.new_child(label)
+        child.create()
+        try:
+            yield child
+        finally:
+            child._remove()
 
-from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+    def names(self) -> list[str]:
+        """The sorted names in the folder, without hidden ones."""
+        return sorted(name for name in self._list() if not name.startswith((".", "_"))) if self.exists() else []
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all; fails if the name is taken."""
+        self.create()
+        draft = self.new_child("_draft")
+        draft._write_bytes(text.encode())
+        draft.move_to(self / name)
 
-class Folder:
-    """A folder on a Hadoop file system. It need not exist yet."""
+    def read_text(self, name: str) -> str:
+        return (self / name)._read_bytes().decode()
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    def write_parquet(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add `rows` to the folder."""
+        self.create()
+        rows.write.options(**WRITE_OPTIONS).parquet(self.path, mode="append", partitionBy=partition_by)
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+    def read_parquet(self, schema: StructType) -> DataFrame:
+        """The rows in the folder. Knowing the schema saves a job, and lets a folder without files be read."""
+        return self.spark.read.schema(schema).parquet(self.path)
 
-    @cached_property
-    def _path_class(self) -> JavaClass:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+    def move_to(self, target: Self) -> None:
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._rename(target)
+
+    @abstractmethod
+    def exists(self) -> bool: ...
+
+    @abstractmethod
+    def create(self) -> None: ...
+
+    @abstractmethod
+    def _list(self) -> list[str]: ...
+
+    @abstractmethod
+    def _read_bytes(self) -> bytes: ...
+
+    @abstractmethod
+    def _write_bytes(self, content: bytes) -> None: ...
+
+    @abstractmethod
+    def _rename(self, target: Self) -> None: ...
+
+    @abstractmethod
+    def _remove(self) -> None: ...
+
+
+class MountedFolder(Folder):
+    """A folder on a local or network-mounted disk."""
+
+    def exists(self) -> bool:
+        return Path(self.path).exists()
+
+    def create(self) -> None:
+        Path(self.path).mkdir(parents=True, exist_ok=True)
+
+    def _list(self) -> list[str]:
+        return [entry.name for entry in Path(self.path).iterdir()]
+
+    def _read_bytes(self) -> bytes:
+        return Path(self.path).read_bytes()
+
+    def _write_bytes(self, content: bytes) -> None:
+        Path(self.path).write_bytes(content)
+
+    def _rename(self, target: Self) -> None:
+        Path(self.path).rename(target.path)
+
+    def _remove(self) -> None:
+        shutil.rmtree(self.path, ignore_errors=True)
+
+
+class HadoopFolder(Folder):
+    """A folder on HDFS or in an object store, reached with the cluster's own connectors and credentials."""
 
     @cached_property
-    def file_system(self) -> JavaObject:
-        return self.hadoop_path().getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def _location(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 
-    def hadoop_path(self, name: str = "") -> JavaObject:
-        return self._path_class(f"{self.path}/{name}")
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
-        return self.file_system.exists(self.hadoop_path())
+        return self._files.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without hidden ones."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path()))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
 
-    def read_text(self, name: str) -> str:
-        stream = self.file_system.open(self.hadoop_path(name))
+    def _list(self) -> list[str]:
+        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+
+    def _read_bytes(self) -> bytes:
+        stream = self._files.open(self._location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all."""
-        draft = self.hadoop_path(f"_{uuid.uuid4().hex}")
-        stream = self.file_system.create(draft, False)
+    def _write_bytes(self, content: bytes) -> None:
+        stream = self._files.create(self._location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self._rename(draft, self.hadoop_path(name))
-
-    def create(self) -> None:
-        self.file_system.mkdirs(self.hadoop_path())
 
-    def move_to(self, target: "Folder") -> None:
-        self._rename(self.hadoop_path(), target.hadoop_path())
+    def _rename(self, target: Self) -> None:
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def _rename(self, source: JavaObject, target: JavaObject) -> None:
-        if self.file_system.exists(target):
-            raise FileExistsError(str(target))
-        if not self.file_system.rename(source, target):
-            raise OSError(f"could not rename {source} to {target}")
+    def _remove(self) -> None:
+        self._files.delete(self._location, True)

@@ -44,7 +44,7 @@ class FolderStore(TableStore):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
-        self.root = Folder(spark, path)
+        self.root = Folder.at(spark, path)
 
     def exists(self, table: str) -> bool:
         return bool(self._versions(table).names())
@@ -99,7 +99,7 @@ class FolderStore(TableStore):
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[str, int]:
         folder = uuid.uuid4().hex
         rows, observation = counted(rows)
-        rows.write.parquet((self._data(table) / folder).path, partitionBy=partition_by)
+        (self._data(table) / folder).write_parquet(rows, partition_by)
         return folder, observation.get["rows"]
 
     def _publish(self, table: str, version: Version) -> None:

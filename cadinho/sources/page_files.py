@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadinho.functions.json_text import parse_records
 from cadinho.operators.records import MAX_COLUMNS, explode_records, text_columns, with_texts
+from cadinho.sources.folder import WRITE_OPTIONS
 
 PAGE_LIMIT = 1000
 
@@ -27,7 +28,7 @@ def write_page_files(rows: DataFrame, path: str, page_limit: int = PAGE_LIMIT) -
             yield pa.record_batch({"page": ["[" + ",\n".join(page) + "]"]})
 
     pages = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("record")).mapInArrow(paginate, "page string")
-    pages.write.option("maxRecordsPerFile", 1).text(path)
+    pages.write.options(maxRecordsPerFile=1, **WRITE_OPTIONS).text(path)
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:

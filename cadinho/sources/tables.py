@@ -71,7 +71,7 @@ class ParquetFiles(TableSource):
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "{table}.parquet"):
         super().__init__(spark)
-        self._folder = Folder(spark, path)
+        self._folder = Folder.at(spark, path)
         self._pattern = pattern
         self._opened: dict[str, DataFrame] = {}
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cadinho.session import concurrently, session_settings, staging_folder
+from cadinho.sources.folder import Folder, MountedFolder
 from cadinho.sources.tables import TableStore
 
 BATCH = "batch_id"
@@ -23,6 +24,13 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, renames are atomic and Hadoop checksums every file already; the defaults do both again, slowly.
+_PROGRESS_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 _DELIVERY = "delivery"
 _SEED = 11
 
@@ -39,7 +47,9 @@ def start(
     spark: SparkSession, job: DataStreamWriter, progress_path: str, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Start a job, or resume it from `progress_path`. The number of state partitions is fixed at the first start."""
-    settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    mounted = isinstance(Folder.at(spark, progress_path), MountedFolder)
+    defaults = _STATE_ON_DISK | (_PROGRESS_ON_MOUNTED_DISK if mounted else {})
+    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with session_settings(spark, settings):
@@ -67,11 +77,11 @@ def replay(job: Callable[..., DataStreamWriter], tables: Mapping[str, DataFrame]
 
         def deal(name: str) -> int:
             dealt = tables[name].withColumn(_DELIVERY, F.floor(F.rand(_SEED) * deliveries))
-            dealt.write.partitionBy(_DELIVERY).parquet((folder / "waiting" / name).path)
+            (folder / "waiting" / name).write_parquet(dealt, _DELIVERY)
             (folder / "arrived" / name).create()
             return tables[name].rdd.getNumPartitions()
 
-        splits = max(sum(concurrently(spark, deal, tables)), spark.sparkContext.defaultParallelism)
+        splits = 2 * max(sum(concurrently(spark, deal, tables)), 1)
         streams = {name: read_arrivals(spark, (folder / "arrived" / name).path, tables[name].schema) for name in tables}
         for delivery in range(deliveries):
             for name in tables:
@@ -80,5 +90,5 @@ def replay(job: Callable[..., DataStreamWriter], tables: Mapping[str, DataFrame]
                     files.move_to(folder / "arrived" / name / str(delivery))
                 elif delivery == 0:
                     # A file without rows still makes a batch, in which the job creates its tables.
-                    tables[name].limit(0).write.parquet((folder / "arrived" / name / "0").path)
+                    (folder / "arrived" / name / "0").write_parquet(tables[name].limit(0))
             catch_up(spark, job(**streams), (folder / "progress").path, splits)
