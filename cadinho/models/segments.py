@@ -32,9 +32,9 @@ def recipient_segments(plans: DataFrame, segments: int = 5) -> DataFrame:
         .count()
         .select(array_to_vector("cell").alias("features"), "count")
     )
-    if grid.isEmpty():
+    if len(grid.take(2)) < 2:
         return recipients.withColumn("segment", F.lit(0))
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=_SEED, tol=0.01).fit(grid)
+    model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=_SEED, tol=0.01, solver="row").fit(grid)
     return model.transform(recipients.withColumn("features", array_to_vector(F.array(*scaled)))).drop("features")
 
 

@@ -36,11 +36,13 @@ def distinct_estimates(rows: DataFrame, by: str) -> DataFrame:
         f" AS {name}"
         for name in names
     )
+    # One row of nulls, in no group, gives an empty table its overall figures.
     return (
-        rows.groupBy(by)
+        rows.unionByName(small_table(rows.sparkSession, [[None]], f"{by} string"), allowMissingColumns=True)
+        .groupBy(by)
         .agg(*map(F.expr, sketches))
         .unpivot(by, names, "column_name", "summary")
-        .selectExpr("column_name", f"explode(array({by}, '{OVERALL}')) AS {by}", "summary.*")
+        .selectExpr("column_name", f"explode(array_compact(array({by}, '{OVERALL}'))) AS {by}", "summary.*")
         .groupBy("column_name", by)
         .agg(
             F.expr("sum(filled) AS filled_rows"),

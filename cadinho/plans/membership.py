@@ -9,6 +9,7 @@ from cadinho.lineage import Link, Root
 from cadinho.operators.narrowing import is_member, keep_linked, keep_members, mark_linked
 from cadinho.operators.skew import splittable_join
 from cadinho.plans.gold import Cascade
+from cadinho.plans.report import raise_failures, written
 
 _STAYS = "_stays"
 
@@ -25,12 +26,16 @@ def apply_member_change(cascade: Cascade) -> list[TableChange]:
 
     A stored row is deleted if no member reaches it any more. Silver is asked only for the members and keys that
     the table does not hold yet. Both follow from the tables as they stand, not from the former list, so repeating
-    a change, or finishing an interrupted one, is safe.
+    a change, or finishing an interrupted one, is safe. A table that was skipped so far is built as in a refresh.
     """
-    return cascade.for_each_table(lambda table, _: _update(cascade, table))
+    return [change for change in cascade.for_each_table(lambda table, _: _update(cascade, table)) if change]
 
 
-def _update(cascade: Cascade, table: str) -> TableChange:
+def _update(cascade: Cascade, table: str) -> TableChange | None:
+    if not cascade.gold.exists(table):
+        outcomes = cascade.refresh(only=[table])
+        raise_failures(outcomes)
+        return TableChange(table, outcomes[0].rows, 0, 0) if written(outcomes) else None
     rule = cascade.lineage.rule(table)
     stored, added = _root_changes(cascade, rule) if isinstance(rule, Root) else _child_changes(cascade, rule)
     counts = Observation()

@@ -1,16 +1,16 @@
 """Silver: from all-text tables to typed ones with uniform column names."""
 
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from cadinho.functions.names import silver_names
 from cadinho.functions.shapes import TEXT
-from cadinho.operators.inference import Inference, apply_types, identifier_evidence, infer_types
+from cadinho.operators.inference import EVIDENCE_SCHEMA, Inference, apply_types, identifier_evidence, infer_types
 from cadinho.plans.report import Outcome, Skip, attempt
-from cadinho.session import checkpoint, concurrently, small_table
+from cadinho.session import concurrently, small_table
 from cadinho.sources.tables import TableSource, TableStore
 
 
@@ -40,7 +40,30 @@ def refresh_silver(
 
     A missing or empty Bronze table is skipped. One whose column names would collide fails, naming them.
     """
+    return _refresh(bronze, silver, endpoints, typing.types_for)
 
+
+def refresh_silver_safely(
+    bronze: TableSource, silver: TableStore, endpoints: Sequence[str]
+) -> tuple[list[Outcome], DataFrame]:
+    """`refresh_silver` with identifiers protected, which also returns the `identifier_evidence` it went by."""
+    evidence = []
+
+    def safe_types(table: str, rows: DataFrame) -> dict[str, str]:
+        columns = identifier_evidence({table: rows}).collect()
+        evidence.extend(columns)
+        return {column.column_name: column.safe_type for column in columns}
+
+    outcomes = _refresh(bronze, silver, endpoints, safe_types)
+    return outcomes, small_table(silver.spark, evidence, EVIDENCE_SCHEMA)
+
+
+def _refresh(
+    bronze: TableSource,
+    silver: TableStore,
+    endpoints: Sequence[str],
+    choose_types: Callable[[str, DataFrame], dict[str, str]],
+) -> list[Outcome]:
     def refine(endpoint: str) -> int:
         if not bronze.exists(endpoint):
             raise Skip("there is no Bronze table")
@@ -48,24 +71,12 @@ def refresh_silver(
             raise Skip("the Bronze table is empty")
         names = silver_names(bronze.columns(endpoint))
         rows = bronze.read(endpoint).toDF(*names)
-        types = typing.types_for(endpoint, rows)
+        types = choose_types(endpoint, rows)
         return silver.replace(endpoint, apply_types(rows, types), properties={"types": types})
 
     return concurrently(silver.spark, lambda endpoint: attempt("silver", endpoint, refine), endpoints)
 
 
-def refresh_silver_safely(
-    bronze: TableSource, silver: TableStore, endpoints: Sequence[str]
-) -> tuple[list[Outcome], DataFrame]:
-    """`refresh_silver` with identifiers protected, which also returns the `identifier_evidence` it went by."""
-    tables = {name: rows.toDF(*silver_names(rows.columns)) for name, rows in bronze.read_all(*endpoints).items()}
-    evidence = checkpoint(identifier_evidence(tables))
-    declared = defaultdict(dict)
-    for column in evidence.collect():
-        declared[column.table_name][column.column_name] = column.safe_type
-    return refresh_silver(bronze, silver, endpoints, Typing(declared=declared)), evidence
-
-
 def schema_catalogue(silver: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per stored table and column that came as text: the type name it was given, and the table's rows."""
 

@@ -26,7 +26,8 @@ def test_sampled_types_follow_from_their_samples(spark, rough_dir):
         column = values(rough_dir, row.table_name, row.column_name)
         assert row.sample_size == len(row.sample_values) == min(50, len(column))
         assert Counter(row.sample_values) <= Counter(column)
-        assert row.type_name == next(name for name in [*PATTERNS, "string"] if all(fits(v, name) for v in row.sample_values))
+        fitting = (name for name in PATTERNS if column and all(fits(value, name) for value in row.sample_values))
+        assert row.type_name == next(fitting, "string")
         assert row.unmatched == sum(not fits(value, row.type_name) for value in column)
 
 
