@@ -10,18 +10,21 @@ Keys and nulls stay as they are. A record is then a `map<string,string>` whose v
 first character; `text_of` and `json_of` take the marks off again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# All repetitions are possessive, so matching needs linear time and no stack, however long a text is.
-_SPACE = r"[ \t\r\n]*+"
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_KEY = rf'"{_CHARACTERS}"{_SPACE}:'
-_LITERAL = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false"
-_NEXT_SCALAR = rf'\G((?:[^"\-0-9tf]++|{_KEY})*+)(?:"({_CHARACTERS})"|({_LITERAL})(?!{_SPACE}:))'
-_NEXT_MARKED = rf'\G((?:[^"]++|{_KEY})*+)(?:("):({_CHARACTERS}")|"([^":]++):")'
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+# Groups repeat possessively, so matching needs linear time and no stack, however long a text is. Single characters
+# repeat greedily, which Java runs in a tighter loop. Outside strings, `nul` can only spell null.
+_SPACE = r"[ \t\r\n]*"
+_STRUCTURE = r"[ \t\r\n,:{}\[\]nul]*"
+_CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_BEFORE_SCALAR = rf'\G((?>{_STRUCTURE})(?:"{_CHARACTERS}"{_SPACE}:{_STRUCTURE})*+)'
+_LITERAL = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)|true|false"
+_NEXT_SCALAR = rf'{_BEFORE_SCALAR}(?:"({_CHARACTERS})"|({_LITERAL})(?!{_SPACE}:))'
+_NEXT_MARKED = rf'{_BEFORE_SCALAR}(?:("):({_CHARACTERS}")|"([^":]+):")'
 
 _END = "end-of-text-5b1e0c7d9a42"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -32,6 +35,14 @@ def parse_records(page: Column) -> Column:
     return _parse_exactly(_mark(page), "array<map<string,string>>", _without_nulls)
 
 
+def parse_rows(page: Column, keys: Sequence[str]) -> Column:
+    """A page that is known to be valid as an array of structs, with the marked value of each of `keys`.
+
+    Cheaper than `parse_records`, as values go straight to their fields. Of a repeated key, the last value counts.
+    """
+    return F.from_json(_mark(page), ArrayType(StructType([StructField(key, StringType()) for key in keys])))
+
+
 def split_records(page: Column) -> Column:
     """A JSON array of objects as an array of their JSON texts; null for any other text."""
 
@@ -47,6 +58,16 @@ def count_records(page: Column) -> Column:
     return F.array_size(records)
 
 
+def summarise_records(page: Column) -> Column:
+    """A JSON array of objects as the number of its `records` and their distinct `keys`; null for any other text."""
+
+    def summary(records: Column) -> Column:
+        keys = F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record))))
+        return F.when(_without_nulls(records), F.struct(F.array_size(records).alias("records"), keys.alias("keys")))
+
+    return _parse_with_end_marker(page, "array<map<string,string>>", summary)
+
+
 def is_json(text: Column) -> Column:
     """Whether `text` is exactly one standard JSON value."""
     return _parse_with_end_marker(text, "string", lambda value: F.lit(True)).isNotNull()

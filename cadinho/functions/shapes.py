@@ -39,11 +39,23 @@ def has_shape(value: Column, type_name: str) -> Column:
 
 
 def shape_of(value: Column) -> Column:
-    """The first type name whose shape `value` has, `string` if none; null for null."""
-    shape = F.when(value.isNull(), None)
-    for type_name in SHAPES:
-        shape = shape.when(has_shape(value, type_name), type_name)
-    return shape.otherwise(TEXT)
+    """The first type name whose shape `value` has, `string` if none; null for null.
+
+    A glance at the value leaves two patterns to try at most: all shapes begin with a digit, and only those with a
+    date have a hyphen in fifth place.
+    """
+
+    def first_of(*type_names: str) -> Column:
+        return F.coalesce(*(F.when(has_shape(value, name), name) for name in type_names), F.lit(TEXT))
+
+    return (
+        F.when(value.isNull(), None)
+        .when(~F.substring(value, 1, 1).between("0", "9"), TEXT)
+        .when(F.substring(value, 5, 1) != "-", first_of("bigint", "decimal"))
+        .when(value.contains("T"), first_of("timestamp_iso"))
+        .when(value.contains(":"), first_of("timestamp"))
+        .otherwise(first_of("date"))
+    )
 
 
 def convert(value: Column, type_name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,12 @@ def labelled_union(parts: Mapping[str, DataFrame], label: str = "table_name") ->
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def row_counts(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """Per `table_name`, its number of rows in a column called `name`."""
-    return labelled_union({table: rows.selectExpr(f"count(*) AS {name}") for table, rows in tables.items()})
+def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table, from one job that reads no column."""
+    counts = labelled_union({table: rows.select() for table, rows in tables.items()}).groupBy("table_name").count()
+    return dict.fromkeys(tables, 0) | dict(counts.collect())
+
+
+def session_of(tables: Mapping[str, DataFrame]) -> SparkSession:
+    """The session that the tables, of which there must be at least one, belong to."""
+    return next(iter(tables.values())).sparkSession

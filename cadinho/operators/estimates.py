@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.functions.names import quoted
-from cadinho.operators.combine import labelled_union
+from cadinho.operators.combine import labelled_union, session_of
 from cadinho.operators.profiling import text_column_names
 from cadinho.session import checkpoint, small_table
 
@@ -75,7 +75,8 @@ def quantile_estimates(columns: Mapping[str, DataFrame], percents: Sequence[int]
         .agg(F.min("amount").alias("original"))
     )
     amount = F.coalesce("original", F.col("estimate").try_cast(decimal)).alias("amount")
-    return estimates.join(originals, ["table_name", "estimate"], "left").select("table_name", "pct", "value_count", amount)
+    quantiles = estimates.join(originals, ["table_name", "estimate"], "left")
+    return quantiles.select("table_name", "pct", "value_count", amount)
 
 
 def hot_keys(rows: DataFrame, name: str, min_share: float) -> DataFrame:
@@ -101,7 +102,7 @@ def containment(columns: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str
     Each candidate is sampled by a hash of its values, which gives every distinct value the same chance, and the
     sample is looked up exactly. Unlike intersecting two sketches, this stays accurate when sizes differ widely.
     """
-    spark = next(iter(columns.values())).sparkSession
+    spark = session_of(columns)
 
     def values_of(names: set[str], label: str) -> DataFrame:
         return labelled_union({name: columns[name].toDF("value") for name in sorted(names)}, label).dropna()

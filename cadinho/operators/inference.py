@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadinho.functions.names import column, quoted, require_columns
 from cadinho.functions.shapes import SHAPES, TEXT, convert
+from cadinho.operators.combine import session_of
 from cadinho.operators.profiling import COLUMN, cells, profile_shapes, shape_counts, text_column_names
 from cadinho.session import concurrently, small_table
 
@@ -113,7 +114,7 @@ def sample_values(tables: Mapping[str, DataFrame], size: int) -> DataFrame:
     A table's first rows fill most samples. A sparse column gets a search of its own, which Parquet statistics
     steer past the row groups where it is null.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = session_of(tables)
 
     def sample_table(table: str) -> list[tuple[str, str, list[str]]]:
         rows, names = tables[table], text_column_names(tables[table])

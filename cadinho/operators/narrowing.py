@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType, IntegralType, NumericType, StringType
 from cadinho.functions.names import column, quoted, require_columns
 from cadinho.functions.shapes import convert
 from cadinho.lineage import Link
+from cadinho.operators.sieve import possible_matches
 from cadinho.operators.skew import splittable_join
 
 # Up to this many 8-byte keys are broadcast; their hash table takes some tens of megabytes.
@@ -74,14 +75,15 @@ def keep_linked(
     """The child's rows whose link is one of the parent's keys, unchanged, with the link column first.
 
     If `parent_rows` proves the parent small, its keys are broadcast and the child is never shuffled. Otherwise
-    the keys are made distinct first, and the join splits hot links.
+    the join is one that splits hot links, and a known `parent_rows` lets a Bloom filter thin the child out first.
     """
     tagged, keys = _comparable(child, parent, link, integer_keys)
     fixed_width = isinstance(keys.schema[_MATCH].dataType, IntegralType)
     if fixed_width and parent_rows is not None and parent_rows <= BROADCAST_KEYS:
         kept = tagged.join(F.broadcast(keys), _MATCH, "left_semi")
     else:
-        kept = splittable_join(tagged, keys.distinct(), _MATCH, "left_semi")
+        candidates = tagged if parent_rows is None else possible_matches(tagged, keys, _MATCH, parent_rows)
+        kept = splittable_join(candidates, keys.distinct(), _MATCH, "left_semi")
     return kept.select(*map(quoted, sorted(child.columns, key=lambda name: name != link.column)))
 
 

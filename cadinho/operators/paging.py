@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadinho.functions.json_text import count_records, is_blank, is_json
+from cadinho.functions.json_text import count_records, is_blank, is_json, summarise_records
 from cadinho.operators.skew import splittable_join
 
 RESPONSE_SCHEMA = (
@@ -34,8 +34,13 @@ def with_record_count(responses: DataFrame) -> DataFrame:
 
 def latest_pages(responses: DataFrame) -> DataFrame:
     """One row per page, without its body: response_id, http_status, page_limit and records of the last response."""
-    latest = [F.max_by(name, "response_id").alias(name) for name in ("http_status", "page_limit", "records")]
-    return with_record_count(responses).groupBy(*PAGE).agg(F.max("response_id").alias("response_id"), *latest)
+    return _last_responses(with_record_count(responses), "records")
+
+
+def latest_pages_with_keys(responses: DataFrame) -> DataFrame:
+    """`latest_pages`, with the distinct `keys` of each page's records, found in the same pass over the bodies."""
+    summary = F.when(F.col("http_status") == 200, summarise_records(F.col("body")))
+    return _last_responses(responses.select("*", F.inline(F.array(summary))), "records", "keys")
 
 
 def with_stop_page(pages: DataFrame, goes_on: Column | None = None) -> DataFrame:
@@ -88,11 +93,9 @@ def summarise_runs(scans: DataFrame) -> DataFrame:
         F.expr("count_if(stop_reason <> 'end') AS broken_scans"),
         F.expr("sum(records) AS records"),
     )
-    return runs.select(
-        "*",
-        F.expr("CASE WHEN records = 0 THEN 'skipped' WHEN broken_scans > 0 THEN 'partial' ELSE 'written' END AS status"),
-        F.last(F.expr("nullif(records, 0)"), ignorenulls=True).over(so_far).alias("table_rows"),
-    )
+    status = F.expr("CASE WHEN records = 0 THEN 'skipped' WHEN broken_scans > 0 THEN 'partial' ELSE 'written' END")
+    table_rows = F.last(F.expr("nullif(records, 0)"), ignorenulls=True).over(so_far)
+    return runs.withColumns({"status": status, "table_rows": table_rows})
 
 
 def run_readiness(arrivals: DataFrame) -> DataFrame:
@@ -139,17 +142,20 @@ def in_runs(rows: DataFrame, runs: Mapping[str, datetime]) -> DataFrame:
     return rows.where(wanted)
 
 
-def yielded_responses(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The responses, with bodies, whose records the scans in `pages` yield. The join key is unique, so never hot."""
-    yielded = with_stop_page(pages).where("page_no >= 0 AND page_no < stop_page")
-    return responses.join(yielded.select("response_id"), "response_id", "left_semi")
+def yielded_pages(pages: DataFrame) -> DataFrame:
+    """The pages that come before their scan's stop page."""
+    return with_stop_page(pages).where("page_no >= 0 AND page_no < stop_page")
+
+
+def responses_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
+    """The responses, with their bodies, that `pages` name. The join key is unique, so it is never hot."""
+    return responses.join(pages.select("response_id"), "response_id", "left_semi")
 
 
 def last_usable_responses(responses: DataFrame) -> DataFrame:
     """Each page's last usable response, with its body, whatever happened before, afterwards or to other pages."""
     usable = with_record_count(responses).where("records IS NOT NULL")
-    last = usable.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
-    return responses.join(last.select("response_id"), "response_id", "left_semi")
+    return responses_of(responses, usable.groupBy(*PAGE).agg(F.max("response_id").alias("response_id")))
 
 
 def rejection_reason() -> Column:
@@ -181,3 +187,8 @@ def rejected_responses(screened: DataFrame) -> DataFrame:
         .withColumn("recovered", F.expr("coalesce(last_usable > response_id, false)"))
         .drop("last_usable", "records")
     )
+
+
+def _last_responses(responses: DataFrame, *summaries: str) -> DataFrame:
+    last = (f"max_by({name}, response_id) AS {name}" for name in ("http_status", "page_limit", *summaries))
+    return responses.groupBy(*PAGE).agg(F.expr("max(response_id) AS response_id"), *map(F.expr, last))

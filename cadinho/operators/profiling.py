@@ -5,14 +5,15 @@ a table is, and keeps the generated code small where a set of aggregates per col
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from cadinho.functions.names import column, quoted
 from cadinho.functions.shapes import SHAPES, TEXT, conversion_result, shape_of
-from cadinho.operators.combine import labelled_union
+from cadinho.operators.combine import labelled_union, session_of
 from cadinho.session import small_table
 
 COLUMN = ("table_name", "column_name")
@@ -32,8 +33,10 @@ def cells(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.unpivot(list(by), names, "column_name", "value")
 
 
-def table_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `cells` of several tables, with `table_name`."""
+def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `cells` of any number of tables, with `table_name`."""
+    if not tables:
+        return _null_cells(spark, tables)
     return labelled_union({name: cells(rows) for name, rows in tables.items()})
 
 
@@ -46,7 +49,7 @@ def shape_counts(values: DataFrame, by: Sequence[str], *more_aggregates: Column)
     zero_led = "shape IN ('bigint', 'decimal') AND startswith(value, '0') AND value RLIKE '^0[0-9]'"
     too_large = "shape = 'bigint' AND octet_length(value) > 18 AND try_cast(value AS bigint) IS NULL"
     return (
-        values.withColumn("shape", shape_of(F.col("value")))
+        values.withColumn("shape", _shape_of_value())
         .groupBy(*by)
         .agg(
             F.expr("count(value) AS filled_rows"),
@@ -60,14 +63,16 @@ def shape_counts(values: DataFrame, by: Sequence[str], *more_aggregates: Column)
 
 def profile_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`shape_counts` of every text column of every table, empty ones included."""
-    return shape_counts(table_cells(tables).unionByName(_null_cells(tables)), COLUMN)
+    spark = session_of(tables)
+    return shape_counts(table_cells(spark, tables).unionByName(_null_cells(spark, tables)), COLUMN)
 
 
 def column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column: rows, nulls, blanks, exact distinct values, greatest length, and the commonest value."""
-    per_value = table_cells(tables).groupBy(*COLUMN, "value").agg(F.count("*").alias("n"))
+    spark = session_of(tables)
+    per_value = table_cells(spark, tables).groupBy(*COLUMN, "value").agg(F.count("*").alias("n"))
     return (
-        per_value.unionByName(_null_cells(tables).withColumn("n", F.lit(0)))
+        per_value.unionByName(_null_cells(spark, tables).withColumn("n", F.lit(0)))
         .groupBy(*COLUMN)
         .agg(
             F.expr("sum(n) AS table_rows"),
@@ -106,8 +111,13 @@ def conversion_losses(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _null_cells(tables: Mapping[str, DataFrame]) -> DataFrame:
+@cache
+def _shape_of_value() -> Column:
+    """Built once and shared by all tables, since each step of an expression is a call into the JVM."""
+    return shape_of(F.col("value"))
+
+
+def _null_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One null cell per text column, which gives the columns of an empty table their row in a profile."""
-    spark = next(iter(tables.values())).sparkSession
     columns = [(table, name, None) for table, rows in tables.items() for name in text_column_names(rows)]
     return small_table(spark, columns, "table_name string, column_name string, value string")

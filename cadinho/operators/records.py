@@ -3,7 +3,8 @@
 `record` is a map from top-level key to marked value, as `cadinho.functions.json_text` describes.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ MAX_COLUMNS = 10_000
 
 
 def explode_records(rows: DataFrame, json_column: str) -> DataFrame:
-    """One row per element of `json_column`, as `position` and `record`. Other JSON than arrays of objects gives none."""
+    """One row per element of `json_column`, as `position` and `record`; none unless it is an array of objects."""
     elements = F.posexplode(json_text.parse_records(F.col(json_column))).alias("position", "record")
     record = json_text.last_value_per_key(F.col("record"))
     return rows.select("*", elements).withColumn("record", record).drop(json_column)
@@ -36,16 +37,13 @@ def record_fields(records: DataFrame) -> DataFrame:
     return fields.withColumn("first_field", F.expr("coalesce(field_no, 0) = 0")).drop("record", "field_no")
 
 
-def with_texts(records: DataFrame) -> DataFrame:
-    """Replace `record` by `texts`, the same map with its values as Bronze stores them."""
-    texts = F.transform_values("record", lambda _, value: json_text.text_of(value))
-    return records.withColumn("texts", texts).drop("record")
-
-
-def text_columns(keys: Iterable[str]) -> list[Column]:
-    """One nullable string column per key, taken from `texts` and named exactly like the key."""
-    texts = F.col("texts")
-    return [texts[key].alias(key) for key in keys]
+def text_table(pages: DataFrame, json_column: str, keys: Sequence[str]) -> DataFrame:
+    """One row per record of pages that are known to be valid, with a string column named after each of `keys`."""
+    records = json_text.parse_rows(F.col(json_column), keys)
+    if not keys:
+        return pages.select(F.explode(records)).select()
+    places = [f"_{place}" for place in range(len(keys))]
+    return pages.select(F.inline(records)).toDF(*places).select(*map(_text_in, places)).toDF(*keys)
 
 
 def raw_records(responses: DataFrame, audit_column: str) -> DataFrame:
@@ -99,3 +97,9 @@ def repeated_records(records: DataFrame, own_keys: Mapping[str, str | None]) ->
         .agg(F.expr("count(*) AS copies"), F.expr("min(page_no) AS first_page"), F.expr("max(page_no) AS last_page"))
         .where("copies > 1")
     )
+
+
+@cache
+def _text_in(name: str) -> Column:
+    """Built once per position and shared by all tables, since each step of an expression is a call into the JVM."""
+    return json_text.text_of(F.col(name))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cadinho.functions.shapes import has_shape
 from cadinho.operators import paging
-from cadinho.operators.records import MAX_COLUMNS, raw_records, response_records, text_columns, with_texts
+from cadinho.operators.profiling import table_cells
+from cadinho.operators.records import MAX_COLUMNS, raw_records, text_table
+from cadinho.operators.skew import spread
 from cadinho.plans.landing import RUN_PARTITION, run_partition
 from cadinho.plans.report import Outcome, Skip, attempt
 from cadinho.session import checkpoint, concurrently, session_settings, small_table, stage, staging_folder
@@ -21,6 +23,9 @@ FAILED_PAGES = "failed_pages"
 
 Runs = Mapping[str, datetime]
 
+# Keys that differ only in case are different columns.
+_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
+
 
 def refresh_bronze(responses: DataFrame, bronze: TableStore, endpoints: Sequence[str]) -> list[Outcome]:
     """Replace each endpoint's table by its newest run that yields records, even if that run broke off midway.
@@ -28,7 +33,10 @@ def refresh_bronze(responses: DataFrame, bronze: TableStore, endpoints: Sequence
     The columns are the union of the records' keys, as nullable text, and the run's time as the audit column.
     An endpoint without such a run keeps the table it has.
     """
-    return _publish_runs(responses, newest_runs(responses, endpoints), bronze, endpoints)
+    to_check = spread(responses, "response_id")
+    runs = newest_runs(to_check, endpoints)
+    pages = checkpoint(paging.latest_pages_with_keys(paging.in_runs(to_check, runs)))
+    return _publish_runs(responses, pages, runs, bronze, endpoints)
 
 
 def refresh_bronze_strictly(
@@ -38,11 +46,11 @@ def refresh_bronze_strictly(
 
     The pages at which scans broke off are published as `failed_pages`.
     """
-    pages = checkpoint(paging.latest_pages(_of_endpoints(responses, endpoints)))
+    pages = checkpoint(paging.latest_pages_with_keys(_of_endpoints(spread(responses, "response_id"), endpoints)))
     scans = checkpoint(paging.audit_scans(pages))
     reports.replace(FAILED_PAGES, scans.where("stop_reason <> 'end'").select(*paging.SCAN, "stop_page", "stop_reason"))
     runs = _as_runs(paging.newest_complete_runs(paging.summarise_runs(scans)))
-    return _publish_runs(responses, runs, bronze, endpoints, pages)
+    return _publish_runs(responses, paging.in_runs(pages, runs), runs, bronze, endpoints)
 
 
 def newest_runs(responses: DataFrame, endpoints: Sequence[str]) -> Runs:
@@ -50,11 +58,12 @@ def newest_runs(responses: DataFrame, endpoints: Sequence[str]) -> Runs:
     return _as_runs(paging.newest_runs_with_records(_of_endpoints(responses, endpoints)))
 
 
-def records_of_runs(responses: DataFrame, runs: Runs, pages: DataFrame | None = None) -> DataFrame:
-    """The records that the runs yield, as `endpoint`, `run_at` and `texts`. Pass `latest_pages` if it is at hand."""
+def newest_rows(responses: DataFrame, endpoint: str, keys: Sequence[str]) -> DataFrame:
+    """The rows that a refresh would give one endpoint's table, with the columns `keys`, without storing them."""
+    runs = newest_runs(responses, [endpoint])
     responses = paging.in_runs(responses, runs)
-    pages = checkpoint(paging.latest_pages(responses)) if pages is None else paging.in_runs(pages, runs)
-    return with_texts(response_records(paging.yielded_responses(responses, pages))).select(*paging.RUN, "texts")
+    yielded = paging.responses_of(responses, paging.yielded_pages(checkpoint(paging.latest_pages(responses))))
+    return _bronze_rows(yielded, keys, runs.get(endpoint))
 
 
 def table_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
@@ -62,7 +71,7 @@ def table_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
 
     def describe(table: str) -> tuple:
         properties = bronze.properties(table)
-        return table, datetime.fromisoformat(properties["run_at"]), bronze.row_count(table), len(properties["columns"])
+        return table, datetime.fromisoformat(properties["run_at"]), bronze.row_count(table), properties["key_count"]
 
     schema = f"endpoint string, {AUDIT_COLUMN} timestamp, table_rows bigint, key_count bigint"
     return small_table(bronze.spark, map(describe, tables), schema)
@@ -70,18 +79,19 @@ def table_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
 
 def column_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per stored table and column: the run it holds, its rows, and how many values are filled or all digits."""
-
-    def describe(table: str) -> list[tuple]:
-        properties, rows = bronze.properties(table), bronze.row_count(table)
-        run_at = datetime.fromisoformat(properties["run_at"])
-        return [(table, name, run_at, rows, *counts) for name, counts in properties["columns"].items()]
-
-    return small_table(
-        bronze.spark,
-        (row for table in tables for row in describe(table)),
-        f"endpoint string, column_name string, {AUDIT_COLUMN} timestamp, "
-        "table_rows bigint, filled_rows bigint, digit_rows bigint",
-    )
+    value = F.col("value")
+    with session_settings(bronze.spark, _EXACT_NAMES):
+        counts = checkpoint(
+            table_cells(bronze.spark, bronze.read_all(*tables))
+            .groupBy(F.col("table_name").alias("endpoint"), "column_name")
+            .agg(
+                F.count("*").alias("table_rows"),
+                F.count(value).alias("filled_rows"),
+                F.count_if(has_shape(value, "bigint")).alias("digit_rows"),
+            )
+        )
+    runs = table_catalogue(bronze, tables).select("endpoint", AUDIT_COLUMN)
+    return counts.join(runs, "endpoint").select(*counts.columns[:2], AUDIT_COLUMN, *counts.columns[2:])
 
 
 def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, int]:
@@ -101,42 +111,45 @@ def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, i
 
 
 def _publish_runs(
-    responses: DataFrame, runs: Runs, bronze: TableStore, endpoints: Sequence[str], pages: DataFrame | None = None
+    responses: DataFrame, pages: DataFrame, runs: Runs, bronze: TableStore, endpoints: Sequence[str]
 ) -> list[Outcome]:
-    """Parse the runs' pages once into a staging area split by endpoint, then lay each part out as a table."""
+    """Split the yielded bodies by endpoint in one pass, then parse each part straight into the columns of its table."""
     spark = responses.sparkSession
-    # Keys that differ only in case are different columns.
-    with staging_folder(spark, "records") as folder, session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        staged = stage(records_of_runs(responses, runs, pages), folder, partition_by="endpoint")
-        columns = _discover_columns(staged)
+    with staging_folder(spark, "pages") as folder, session_settings(spark, _EXACT_NAMES):
+        yielded = stage(paging.yielded_pages(pages).select("endpoint", "response_id", "keys"), folder / "yielded")
+        keys = _discover_keys(yielded)
+        bodies = paging.responses_of(paging.in_runs(responses, runs), yielded).select("endpoint", "body")
+        bodies = stage(bodies, folder / "bodies", partition_by="endpoint")
 
         def publish(endpoint: str) -> int:
             if endpoint not in runs:
                 raise Skip("no run qualifies")
-            if len(columns[endpoint]) > MAX_COLUMNS:
+            if len(keys[endpoint]) > MAX_COLUMNS:
                 raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
-            rows = staged.where(F.col("endpoint") == endpoint)
-            table = rows.select(*text_columns(columns[endpoint]), F.col("run_at").alias(AUDIT_COLUMN))
-            properties = {"run_at": runs[endpoint].isoformat(), "columns": columns[endpoint]}
-            return bronze.replace(endpoint, table, properties=properties)
+            rows = _bronze_rows(bodies.where(F.col("endpoint") == endpoint), keys[endpoint], runs[endpoint])
+            properties = {"run_at": runs[endpoint].isoformat(), "key_count": len(keys[endpoint])}
+            return bronze.replace(endpoint, rows, properties=properties)
 
         return concurrently(spark, lambda endpoint: attempt("bronze", endpoint, publish), endpoints)
 
 
-def _discover_columns(records: DataFrame) -> dict[str, dict[str, tuple[int, int]]]:
-    """Per endpoint, its sorted keys with their filled and all-digit values. The audit column displaces its namesake."""
-    keys = (
-        records.select("endpoint", F.explode("texts"))
+def _discover_keys(pages: DataFrame) -> dict[str, list[str]]:
+    """Per endpoint, its sorted keys, but for one named like the audit column. One key too many shows an excess."""
+    found = (
+        pages.selectExpr("endpoint", "explode(keys) AS key")
         .where(F.col("key") != AUDIT_COLUMN)
-        .groupBy("endpoint", "key")
-        .agg(F.count("value"), F.count_if(has_shape(F.col("value"), "bigint")))
+        .distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("endpoint").orderBy("key")))
         .where(F.col("place") <= MAX_COLUMNS + 1)
     )
-    columns = defaultdict(dict)
-    for endpoint, key, filled, digits, _ in sorted(keys.collect()):
-        columns[endpoint][key] = (filled, digits)
-    return columns
+    keys = defaultdict(list)
+    for endpoint, key, _ in sorted(found.collect()):
+        keys[endpoint].append(key)
+    return keys
+
+
+def _bronze_rows(responses: DataFrame, keys: Sequence[str], run_at: datetime | None) -> DataFrame:
+    return text_table(responses, "body", keys).withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
 
 
 def _of_endpoints(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:

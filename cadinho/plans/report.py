@@ -65,8 +65,7 @@ def raise_failures(outcomes: Iterable[Outcome]) -> None:
         raise RuntimeError("; ".join(failures))
 
 
-def publish_report(reports: TableStore, outcomes: Iterable[Outcome]) -> DataFrame:
-    """Replace the `run_report` table, and return it."""
+def publish_report(reports: TableStore, outcomes: Iterable[Outcome]) -> None:
+    """Replace the `run_report` table."""
     schema = "tier string, endpoint string, status string, rows bigint, error string"
     reports.replace(RUN_REPORT, small_table(reports.spark, map(astuple, outcomes), schema).coalesce(1))
-    return reports.read(RUN_REPORT)

@@ -7,7 +7,16 @@ from cadinho.operators import discovery, paging, records
 from cadinho.plans import bronze, landing
 from cadinho.plans.report import publish_report, written
 from cadinho.plans.silver import publish_split
-from cadinho.queries.inputs import AGREEMENTS, RESPONSES, new_warehouse, published, read_responses, read_table
+from cadinho.queries.inputs import (
+    AGREEMENTS,
+    new_warehouse,
+    published,
+    read_records,
+    read_responses,
+    read_table,
+    responses_to_parse,
+)
+from cadinho.session import checkpoint
 from cadinho.transfers import AUDIT_COLUMN, ENDPOINTS, OWN_KEYS, RECIPIENT
 
 PLAN_KEYS = (
@@ -27,14 +36,14 @@ SIGNER_FIELDS = {"nome": ["nome"], "cargo": ["cargo"], "uf": ["orgao", "uf"]}
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every endpoint's all-text table, and list the columns of those that were written."""
     warehouse = new_warehouse(spark)
-    outcomes = bronze.refresh_bronze(read_responses(spark, data_dir, "endpoint"), warehouse.bronze, ENDPOINTS)
+    outcomes = bronze.refresh_bronze(read_responses(spark, data_dir), warehouse.bronze, ENDPOINTS)
     publish_report(warehouse.reports, outcomes)
     return bronze.column_catalogue(warehouse.bronze, written(outcomes))
 
 
 def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load complete runs only; per endpoint, the run its table holds and how many runs failed."""
-    warehouse, responses = new_warehouse(spark), read_responses(spark, data_dir, "endpoint")
+    warehouse, responses = new_warehouse(spark), read_responses(spark, data_dir)
     seen = responses.select("endpoint").distinct()
     endpoints = sorted(endpoint for (endpoint,) in seen.collect())
     outcomes = bronze.refresh_bronze_strictly(responses, warehouse.bronze, warehouse.reports, endpoints)
@@ -57,7 +66,7 @@ def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every run's records, as whole JSON with their paging data, to the history table."""
     store = new_warehouse(spark).bronze
-    bronze.append_history(read_responses(spark, data_dir), store)
+    bronze.append_history(responses_to_parse(spark, data_dir), store)
     return published(
         store,
         bronze.RECORD_HISTORY,
@@ -68,48 +77,47 @@ def append_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action plans of the newest run as all-text rows."""
-    responses = read_table(spark, data_dir, RESPONSES)
-    plans = bronze.records_of_runs(responses, bronze.newest_runs(responses, ["plano_acao"]))
-    return plans.select(*records.text_columns(PLAN_KEYS), F.col("run_at").alias(AUDIT_COLUMN))
+    return bronze.newest_rows(read_responses(spark, data_dir), "plano_acao", PLAN_KEYS)
 
 
 def scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and why each scan stopped, and the pages that hint at lost records."""
-    return paging.audit_scans(paging.latest_pages(read_responses(spark, data_dir)))
+    return paging.audit_scans(checkpoint(paging.latest_pages(responses_to_parse(spark, data_dir))))
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the responses that cannot be loaded, with the reason and whether a retry made up for them."""
     quarantine = new_warehouse(spark).quarantine
-    landing.quarantine_responses(read_responses(spark, data_dir), quarantine)
+    landing.quarantine_responses(responses_to_parse(spark, data_dir), quarantine)
     return quarantine.read(landing.REJECTED_RESPONSES).select("response_id", "endpoint", "reason", "recovered")
 
 
 def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's keys, how often they occur and which JSON kinds they hold."""
-    return discovery.key_inventory(records.response_records(read_responses(spark, data_dir)))
+    return discovery.key_inventory(read_records(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each run added or removed, which a refresh would change without notice."""
-    return discovery.schema_drift(records.response_records(read_responses(spark, data_dir)))
+    return discovery.schema_drift(read_records(spark, data_dir))
 
 
 def nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the records, to show what the values that Bronze keeps as JSON text contain."""
-    return discovery.nested_paths(records.response_records(read_responses(spark, data_dir)))
+    return discovery.nested_paths(read_records(spark, data_dir))
 
 
 def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that unstable paging delivered more than once within a run."""
-    responses = read_responses(spark, data_dir)
-    yielded = paging.yielded_responses(responses, paging.latest_pages(responses))
-    return records.repeated_records(records.response_records(yielded), OWN_KEYS)
+    responses = responses_to_parse(spark, data_dir)
+    pages = paging.yielded_pages(checkpoint(paging.latest_pages(responses)))
+    return records.repeated_records(records.response_records(paging.responses_of(responses, pages)), OWN_KEYS)
 
 
 def flatten_signers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the agreements' signers into a child table, and quarantine the rows whose list is unreadable."""
-    warehouse, agreements, table = new_warehouse(spark), read_table(spark, data_dir, AGREEMENTS), "termo_adesao_signatario"
+    warehouse, table = new_warehouse(spark), "termo_adesao_signatario"
+    agreements = read_table(spark, data_dir, AGREEMENTS)
     signers = records.unfold(agreements, "signatarios", ["id_termo_adesao"], SIGNER_FIELDS)
     unreadable = records.not_unfoldable(agreements, "signatarios")
     publish_split(table, signers, unreadable, warehouse.bronze, warehouse.quarantine)

@@ -139,13 +139,12 @@ def _tier_counts(
     spark: SparkSession, data_dir: str, lineage: Lineage, members: Sequence[str], on_empty_parent: EmptyParent
 ) -> DataFrame:
     silver, warehouse = ParquetFiles(spark, data_dir), new_warehouse(spark)
-    tables = silver.read_all(*lineage.tables)
+    silver_rows = row_counts(silver.read_all(*lineage.tables))
     outcomes = Cascade(silver, warehouse.gold, lineage, members, on_empty_parent).refresh()
-    depths = small_table(spark, ((table, lineage.depth(table)) for table in tables), "table_name string, depth int")
-    return (
-        publish_report(warehouse.reports, outcomes)
-        .withColumnsRenamed({"endpoint": "table_name", "rows": "gold_rows"})
-        .join(depths, "table_name")
-        .join(row_counts(tables, "silver_rows"), "table_name")
-        .select("table_name", "depth", "status", "silver_rows", "gold_rows")
+    publish_report(warehouse.reports, outcomes)
+    by_table = {outcome.endpoint: outcome for outcome in outcomes}
+    return small_table(
+        spark,
+        ((table, lineage.depth(table), each.status, silver_rows[table], each.rows) for table, each in by_table.items()),
+        "table_name string, depth int, status string, silver_rows bigint, gold_rows bigint",
     )

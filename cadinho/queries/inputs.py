@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cadinho.operators.paging import RESPONSE_SCHEMA
+from cadinho.operators.records import response_records
 from cadinho.operators.skew import spread
 from cadinho.session import new_work_folder, small_table
 from cadinho.sources.tables import ParquetFiles, TableSource
@@ -27,9 +29,19 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
     return ParquetFiles(spark, data_dir).read_all(*tables)
 
 
-def read_responses(spark: SparkSession, data_dir: str, spread_by: str = "response_id") -> DataFrame:
-    """The logged responses. Jobs that write one table per endpoint spread them by `endpoint`, for fewer files."""
-    return spread(read_table(spark, data_dir, RESPONSES), spread_by)
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged responses, whose layout is fixed."""
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(f"{data_dir}/{RESPONSES}.parquet")
+
+
+def responses_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged responses, on all cores even if they lie in one small file."""
+    return spread(read_responses(spark, data_dir), "response_id")
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all usable responses of all runs."""
+    return response_records(responses_to_parse(spark, data_dir))
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:

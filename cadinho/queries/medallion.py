@@ -18,7 +18,7 @@ SIGNER_TYPES = {"plano_acao_analise_fk": "bigint", "nome_responsavel": "string",
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Bronze, Silver and Gold for all endpoints; per endpoint, each tier's rows, null where none was written."""
     warehouse = new_warehouse(spark)
-    Medallion(warehouse).run(read_responses(spark, data_dir, "endpoint"))
+    Medallion(warehouse).run(read_responses(spark, data_dir))
     rows_of = (F.expr(f"max(rows) FILTER (WHERE tier = '{tier}') AS {tier}_rows") for tier in ("bronze", "silver", "gold"))
     return warehouse.reports.read(RUN_REPORT).groupBy("endpoint").agg(*rows_of)
 
@@ -26,7 +26,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def inferred_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Bronze and Silver for all endpoints, and publish the catalogue of the types that were inferred."""
     warehouse = new_warehouse(spark)
-    loaded = refresh_bronze(read_responses(spark, data_dir, "endpoint"), warehouse.bronze, ENDPOINTS)
+    loaded = refresh_bronze(read_responses(spark, data_dir), warehouse.bronze, ENDPOINTS)
     typed = refresh_silver(warehouse.bronze, warehouse.silver, ENDPOINTS)
     publish_report(warehouse.reports, loaded + typed)
     warehouse.reports.replace("silver_schemas", schema_catalogue(warehouse.silver, written(typed)).coalesce(1))
@@ -47,6 +47,6 @@ def _gold_table(spark: SparkSession, data_dir: str, table: str, types: dict[str,
     """Run all tiers for one endpoint and its ancestors, and read its Gold table."""
     warehouse = new_warehouse(spark)
     job = Medallion(warehouse, SERVICE_LINEAGE.leading_to(table), typing=Typing(declared={table: types}))
-    job.run(read_responses(spark, data_dir, "endpoint"))
+    job.run(read_responses(spark, data_dir))
     columns = {**types, AUDIT_COLUMN: "timestamp"}
     return published(warehouse.gold, table, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

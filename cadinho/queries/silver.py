@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from cadinho.functions import repairs
 from cadinho.operators import discovery, inference, profiling
 from cadinho.operators.profiling import COLUMN
-from cadinho.operators.records import response_records
 from cadinho.plans.report import publish_report, raise_failures, written
 from cadinho.plans.silver import publish_split, refresh_silver, refresh_silver_safely, schema_catalogue
-from cadinho.queries.inputs import ACCOUNTS, AGREEMENTS, new_warehouse, read_responses, read_table, read_tables
+from cadinho.queries.inputs import ACCOUNTS, AGREEMENTS, new_warehouse, read_records, read_table, read_tables
 from cadinho.session import small_table
 from cadinho.sources.tables import ParquetFiles
 from cadinho.transfers import AUDIT_COLUMN, LINEAGE
@@ -137,12 +136,12 @@ def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source key with its Silver name, and the collisions that would make a table fail."""
-    return discovery.column_names(response_records(read_responses(spark, data_dir)))
+    return discovery.column_names(read_records(spark, data_dir))
 
 
 def link_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links whose two sides would get different types in Silver."""
-    return discovery.link_type_check(response_records(read_responses(spark, data_dir)), LINEAGE.links)
+    return discovery.link_type_check(read_records(spark, data_dir), LINEAGE.links)
 
 
 def _bronze_tier(spark: SparkSession, data_dir: str) -> ParquetFiles:

@@ -10,7 +10,7 @@ from cadinho.operators.paging import RUN
 from cadinho.plans.gold import Cascade
 from cadinho.plans.landing import RUN_PARTITION
 from cadinho.plans.report import raise_failures
-from cadinho.queries.inputs import RESPONSES, new_warehouse, read_table, read_tables
+from cadinho.queries.inputs import new_warehouse, read_responses, read_table, read_tables
 from cadinho.sources.tables import ParquetFiles
 from cadinho.streaming import events, responses
 from cadinho.streaming.cascade import cascade_streams
@@ -85,7 +85,7 @@ def gold_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {"responses": read_table(spark, data_dir, RESPONSES)}
+    return {"responses": read_responses(spark, data_dir)}
 
 
 def _events(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

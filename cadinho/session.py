@@ -1,10 +1,11 @@
 """Session set-up, and the shared folder that holds intermediate results."""
 
+import atexit
 import re
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,8 +30,13 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs several JVM calls each, which adds up on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh of many tables generates more classes than the default of 100, and would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+_until_exit = ExitStack()
+atexit.register(_until_exit.close)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to `spark-submit` is used."""
@@ -83,8 +89,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet, so that later plans can prune columns and know the true size."""
+def stage(rows: DataFrame, folder: Folder | None = None, partition_by: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, which large results are read back from faster and by column.
+
+    Without a `folder`, the rows go to a staging folder that lasts until the program ends.
+    """
+    folder = folder or _until_exit.enter_context(staging_folder(rows.sparkSession, "staged"))
     folder.write_parquet(rows, partition_by)
     return folder.read_parquet(rows.schema)
 

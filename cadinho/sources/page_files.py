@@ -7,8 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadinho.functions.json_text import parse_records
-from cadinho.operators.records import MAX_COLUMNS, explode_records, text_columns, with_texts
+from cadinho.functions.json_text import summarise_records
+from cadinho.operators.records import MAX_COLUMNS, text_table
 from cadinho.sources.folder import WRITE_OPTIONS
 
 PAGE_LIMIT = 1000
@@ -37,11 +37,11 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     Fails, naming a file, if one holds anything but a JSON array of objects; files without content are ignored.
     """
     pages = spark.read.text(path, wholetext=True).where("value <> ''").select("value", "_metadata.file_path")
-    return with_texts(explode_records(pages, "value")).select(*text_columns(_discover_keys(pages)))
+    return text_table(pages, "value", _discover_keys(pages))
 
 
 def _discover_keys(pages: DataFrame) -> list[str]:
-    keys = F.array_distinct(F.flatten(F.transform(parse_records(F.col("value")), lambda record: F.map_keys(record))))
+    keys = summarise_records(F.col("value"))["keys"]
     # An unreadable file shows up as the key null.
     found = (
         pages.select("file_path", F.explode(F.coalesce(keys, F.array(F.lit(None)))).alias("key"))

@@ -55,6 +55,14 @@ def values_of(function):
     return read
 
 
+def row_texts(*keys):
+    def read(text):
+        row = json_text.parse_rows(text, keys)[0]
+        return F.array(*(json_text.text_of(row[key]) for key in keys))
+
+    return read
+
+
 def assert_agrees_with_python(spark, texts):
     def readings(text):
         return F.struct(
@@ -62,12 +70,15 @@ def assert_agrees_with_python(spark, texts):
             json_text.count_records(text).alias("counted"),
             F.array_size(json_text.parse_records(text)).alias("parsed"),
             json_text.split_records(text).alias("split"),
+            json_text.summarise_records(text).alias("summary"),
         )
 
     for text, found in zip(texts, evaluate(spark, readings, texts), strict=True):
         records = expected_records(text)
         assert found["is_json"] == is_json(text), text
         assert found["counted"] == found["parsed"] == (None if records is None else len(records)), text
+        keys = list(dict.fromkeys(key for record in records or () for key in record))
+        assert found["summary"] == (None if records is None else {"records": len(records), "keys": keys}), text
         assert tagged(found["split"] and [strict_loads(each) for each in found["split"]]) == tagged(records), text
 
 
@@ -93,7 +104,8 @@ def test_every_cut_and_thousands_of_damaged_pages_are_judged_as_python_judges_th
             text = text[:at] + chance.choice(["", *'"\\{}[],:0-.etfn \n']) + text[at + chance.randint(0, 1) :]
         return text
 
-    assert_agrees_with_python(spark, [SAMPLE[:end] for end in range(len(SAMPLE) + 1)] + [damaged() for _ in range(4000)])
+    cuts = [SAMPLE[:end] for end in range(len(SAMPLE) + 1)]
+    assert_agrees_with_python(spark, cuts + [damaged() for _ in range(4000)])
 
 
 scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
@@ -126,12 +138,14 @@ def test_numbers_stay_as_written_and_booleans_differ_from_their_look_alikes(any_
     ]
     pages = [f'[{{"k": {source}}}]' for source, _, _ in cases]
     assert evaluate(any_spark, values_of(json_text.text_of), pages) == [[text] for _, text, _ in cases]
+    assert evaluate(any_spark, row_texts("k"), pages) == [[text] for _, text, _ in cases]
     assert evaluate(any_spark, values_of(json_text.kind_of), pages) == [[kind] for _, _, kind in cases]
 
 
 def test_a_repeated_key_keeps_its_last_value(spark):
     page = '[{"a": 1, "b": 2, "a": null, "\\u0062": 4, "c": 5}]'
     assert evaluate(spark, values_of(json_text.text_of), [page]) == [[None, "4", "5"]]
+    assert evaluate(spark, row_texts("a", "b", "c", "absent"), [page]) == [[None, "4", "5", None]]
 
 
 def test_a_very_long_text_full_of_escapes_is_read_whole(spark):

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 
 from cadinho.functions.names import MissingColumns
 from cadinho.lineage import Link
-from cadinho.operators import narrowing
+from cadinho.operators import narrowing, sieve
 from cadinho.session import small_table
 from tests.support import bag, plan_of
 
@@ -43,10 +43,12 @@ def test_a_fraction_is_no_integer_key(spark):
     assert bag(narrowing.keep_linked(child, one_column(spark, "id bigint", 2), LINK)) == bag([(Decimal("2.00"),)])
 
 
+@pytest.mark.parametrize("parent_rows", [None, 2])
 @pytest.mark.parametrize(("integer_keys", "expected"), [(False, ["s/n", "2"]), (True, ["02", "2"])])
-def test_text_on_both_sides(spark, integer_keys, expected):
+def test_text_on_both_sides(spark, integer_keys, expected, parent_rows):
     child, parent = one_column(spark, "parent_fk string", "02", "2", "s/n"), one_column(spark, "id string", "2", "s/n")
-    assert bag(narrowing.keep_linked(child, parent, LINK, integer_keys=integer_keys)) == bag(zip(expected))
+    kept = narrowing.keep_linked(child, parent, LINK, integer_keys=integer_keys, parent_rows=parent_rows)
+    assert bag(kept) == bag(zip(expected))
 
 
 def test_members_match_a_column_that_lost_its_leading_zeros(any_spark):
@@ -66,11 +68,17 @@ def test_the_member_filter_reaches_the_parquet_scan(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("parent_rows", "broadcast"), [(10, True), (narrowing.BROADCAST_KEYS + 1, False), (None, False)]
+    ("parent_rows", "broadcast"),
+    [(10, "keys"), (narrowing.BROADCAST_KEYS + 1, "filter"), (sieve.MAX_KEYS + 1, None), (None, None)],
 )
 def test_keys_are_broadcast_only_when_proven_few(other_spark, parent_rows, broadcast):
-    child, parent = other_spark.range(9).toDF("parent_fk"), other_spark.range(9)
-    assert ("BroadcastExchange" in plan_of(narrowing.keep_linked(child, parent, LINK, parent_rows=parent_rows))) == broadcast
+    child, parent = other_spark.range(9).toDF("parent_fk"), other_spark.range(7, 20)
+    kept = narrowing.keep_linked(child, parent, LINK, parent_rows=parent_rows)
+    plan = plan_of(kept)
+    assert ("BroadcastHashJoin LeftSemi" in plan) == (broadcast == "keys")
+    assert ("bit_or" in plan) == (broadcast == "filter")
+    assert ("BroadcastExchange" in plan) == (broadcast is not None)
+    assert bag(kept) == bag([(7,), (8,)])
 
 
 def test_a_key_set_has_the_name_that_children_use(spark):

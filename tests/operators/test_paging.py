@@ -41,7 +41,9 @@ def test_scans_match_a_walk_page_by_page(any_spark):
 
     pages = paging.latest_pages(responses)
     assert bag(paging.audit_scans(pages)) == bag(expected)
-    assert response_records(paging.yielded_responses(responses, pages)).count() == sum(row[5] for row in expected)
+    assert bag(paging.latest_pages_with_keys(responses).drop("keys")) == bag(pages)
+    yielded = paging.responses_of(responses, paging.yielded_pages(pages))
+    assert response_records(yielded).count() == sum(row[5] for row in expected)
 
 
 def test_the_highest_page_number_does_not_overflow(spark):
