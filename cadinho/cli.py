@@ -1,4 +1,4 @@
-"""The command line: one command per job, for a scheduler to call. The exit code is 1 if any table failed."""
+"""The command line: one command per job, for a scheduler to call. The exit code is 1 if a table failed or is stale."""
 
 import importlib
 import inspect
@@ -18,6 +18,7 @@ from cadinho.lineage import Lineage
 from cadinho.operators.inference import Inference
 from cadinho.operators.paging import RESPONSE_SCHEMA
 from cadinho.plans import bronze, landing
+from cadinho.plans.audit import GOLD_AUDIT, audit_gold
 from cadinho.plans.gold import EmptyParent
 from cadinho.plans.medallion import Medallion
 from cadinho.plans.membership import apply_member_change
@@ -45,22 +46,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.DEBUG if options.verbose else logging.INFO)
-    outcomes = options.command(build_session(options.master), options) or ()
-    return int(any(outcome.status is Status.FAILED for outcome in outcomes))
+    return options.command(build_session(options.master, dict(options.conf)), options) or 0
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="cadinho", description="Bronze, Silver and Gold tables from a paged JSON service.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     parser.add_argument("--verbose", action="store_true", help="log the stack trace of every failed table")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, command, option_sets in (
         ("extract", _extract, (_warehouse_options, _endpoint_options, _service_options)),
         ("archive", _archive, (_warehouse_options, _response_options)),
-        ("bronze", _bronze, (_warehouse_options, _endpoint_options, _bronze_options)),
-        ("silver", _silver, (_warehouse_options, _endpoint_options, _silver_options)),
-        ("gold", _gold, (_warehouse_options, _endpoint_options, _gold_options)),
-        ("refresh", _refresh, (_warehouse_options, _endpoint_options, _bronze_options, _silver_options, _gold_options)),
+        ("bronze", _bronze, (_refresh_options, _bronze_options)),
+        ("silver", _silver, (_refresh_options, _silver_options)),
+        ("gold", _gold, (_refresh_options, _gold_options)),
+        ("refresh", _refresh, (_refresh_options, _bronze_options, _silver_options, _gold_options)),
+        ("audit", _audit, (_warehouse_options, _lineage_option, _member_option)),
         ("change-members", _change_members, (_warehouse_options, _lineage_option, _member_option)),
         ("stream", _stream, (_warehouse_options, _stream_options)),
         ("query", _query, (_query_options,)),
@@ -90,7 +92,10 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Fetch the endpoints from the service and land the responses."""
-    landed = landing.extract(
+    if options.resume and not options.run_at:
+        raise SystemExit("--resume needs the --run-at of the run to go on with")
+    job = landing.resume_extraction if options.resume else landing.extract
+    landed = job(
         _warehouse(spark, options).landing,
         HttpService(options.base_url, options.timeout),
         options.endpoints or options.lineage.tables,
@@ -108,26 +113,26 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
     _log.info("quarantined %d responses", landing.quarantine_responses(logged, warehouse.quarantine))
 
 
-def _bronze(spark: SparkSession, options: Namespace) -> list[Outcome]:
+def _bronze(spark: SparkSession, options: Namespace) -> int:
     """Replace the all-text tables from the responses."""
     job = Medallion(_warehouse(spark, options), options.lineage, complete_runs_only=options.complete_runs_only)
-    return _reported(job, job.bronze(_responses(spark, options), options.endpoints))
+    return _reported(job, job.bronze(_responses(spark, options), options.endpoints, options.run_id))
 
 
-def _silver(spark: SparkSession, options: Namespace) -> list[Outcome]:
+def _silver(spark: SparkSession, options: Namespace) -> int:
     """Replace the typed tables from Bronze."""
     job = Medallion(_warehouse(spark, options), options.lineage, typing=_typing(options))
-    return _reported(job, job.silver(options.endpoints))
+    return _reported(job, job.silver(options.endpoints, options.run_id))
 
 
-def _gold(spark: SparkSession, options: Namespace) -> list[Outcome]:
+def _gold(spark: SparkSession, options: Namespace) -> int:
     """Replace the members' tables from Silver."""
     warehouse = _warehouse(spark, options)
     job = Medallion(warehouse, options.lineage, options.members, on_empty_parent=options.on_empty_parent)
     return _reported(job, job.gold(options.endpoints, options.run_id))
 
 
-def _refresh(spark: SparkSession, options: Namespace) -> list[Outcome]:
+def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Run bronze, silver and gold in order."""
     job = Medallion(
         _warehouse(spark, options),
@@ -137,7 +142,17 @@ def _refresh(spark: SparkSession, options: Namespace) -> list[Outcome]:
         options.complete_runs_only,
         options.on_empty_parent,
     )
-    return job.run(_responses(spark, options), options.endpoints, options.run_id)
+    return _exit_code(job.run(_responses(spark, options), options.endpoints, options.run_id))
+
+
+def _audit(spark: SparkSession, options: Namespace) -> int:
+    """Compare the stored Gold tables with what Silver and the members call for."""
+    warehouse = _warehouse(spark, options)
+    warehouse.reports.replace(GOLD_AUDIT, audit_gold(Medallion(warehouse, options.lineage, options.members).cascade))
+    findings = warehouse.reports.read(GOLD_AUDIT).where("stale_rows > 0 OR missing_rows > 0").collect()
+    for finding in findings:
+        _log.error("gold %s has %d rows: %d are stale and %d missing", *finding)
+    return int(bool(findings))
 
 
 def _change_members(spark: SparkSession, options: Namespace) -> None:
@@ -149,7 +164,8 @@ def _change_members(spark: SparkSession, options: Namespace) -> None:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Process the Parquet files that have arrived in a folder since the last call."""
     schema, build_job = STREAM_JOBS[options.job]
-    job = build_job(runner.read_arrivals(spark, options.input, schema, options.files_per_batch), _warehouse(spark, options))
+    arrivals = runner.read_arrivals(spark, options.input, schema, options.files_per_batch)
+    job = build_job(arrivals, _warehouse(spark, options))
     if options.follow:
         runner.start(spark, job, options.progress).awaitTermination()
     else:
@@ -184,9 +200,16 @@ def _endpoint_options(parser: ArgumentParser) -> None:
     parser.add_argument("--endpoints", nargs="+", metavar="NAME", help="only these (default: all in the lineage)")
 
 
+def _refresh_options(parser: ArgumentParser) -> None:
+    _warehouse_options(parser)
+    _endpoint_options(parser)
+    parser.add_argument("--run-id", help="repeat an id to redo only unfinished tables and those whose input changed")
+
+
 def _service_options(parser: ArgumentParser) -> None:
     parser.add_argument("--base-url", required=True, help="the address under which the endpoints lie")
     parser.add_argument("--run-at", type=_instant, help="the time that identifies the run (default: now)")
+    parser.add_argument("--resume", action="store_true", help="only go on with the scans of that run that broke off")
     parser.add_argument("--page-limit", type=int, default=Paging.page_limit, help="records per page")
     parser.add_argument("--lanes", type=int, default=Paging.lanes, help="concurrent requests per endpoint")
     parser.add_argument("--attempts", type=int, default=Paging.attempts, help="tries per page")
@@ -216,7 +239,6 @@ def _member_option(parser: ArgumentParser) -> None:
 def _gold_options(parser: ArgumentParser) -> None:
     _member_option(parser)
     parser.add_argument("--on-empty-parent", type=EmptyParent, choices=list(EmptyParent), default=EmptyParent.SKIP)
-    parser.add_argument("--run-id", help="repeat an id to finish a Gold refresh that stopped")
 
 
 def _stream_options(parser: ArgumentParser) -> None:
@@ -252,9 +274,18 @@ def _typing(options: Namespace) -> Typing:
     return Typing(Inference(options.min_percent, options.sample_size, options.protect_identifiers))
 
 
-def _reported(job: Medallion, outcomes: list[Outcome]) -> list[Outcome]:
+def _reported(job: Medallion, outcomes: list[Outcome]) -> int:
     publish_report(job.warehouse.reports, outcomes)
-    return outcomes
+    return _exit_code(outcomes)
+
+
+def _exit_code(outcomes: list[Outcome]) -> int:
+    return int(any(outcome.status is Status.FAILED for outcome in outcomes))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _lineage(path: str) -> Lineage:

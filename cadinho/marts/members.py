@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.functions.repairs import comparable_name, state_code
-from cadinho.functions.tax_ids import padded_tax_id, restore_tax_id
+from cadinho.functions.shapes import matches
+from cadinho.functions.tax_ids import PUNCTUATION, is_valid_tax_id, padded_tax_id, restore_tax_id
 from cadinho.operators.fuzzy import nearest_names
 from cadinho.operators.graphs import groups_sharing, reachable
 from cadinho.operators.skew import splittable_join
@@ -17,6 +18,9 @@ PLAN = "id_plano_acao"
 HOLDER = "cnpj_titular"
 ACCOUNT = ["codigo_banco", "numero_agencia", "numero_conta"]
 
+# A masked tax id that shows fewer digits than this would fit too many entities to point at a member.
+MIN_VISIBLE_DIGITS = 6
+
 
 def members_of_state(beneficiaries: DataFrame, state: str) -> DataFrame:
     """The distinct tax ids, as numbers, of a state's beneficiaries, however they are spelled."""
@@ -24,6 +28,25 @@ def members_of_state(beneficiaries: DataFrame, state: str) -> DataFrame:
     return in_state.select(restore_tax_id(F.col(BENEFICIARY)).try_cast("bigint").alias("tax_id")).dropna().distinct()
 
 
+def misspelled_members(rows: DataFrame, name: str, members: Sequence[str]) -> DataFrame:
+    """The rows whose tax id is not exactly a member's but seems to mean one, with that `member` and the `spelling`.
+
+    reformatted: only punctuation or leading zeros differ.
+    masked: all digits that are not hidden by `*` agree.
+    mistyped: one digit differs, and the check digits show that this is nobody's tax id.
+    """
+    text, member = F.col(name), F.col("member")
+    restored, shown = restore_tax_id(text), F.translate(text, PUNCTUATION + "*", "")
+    fits_mask = F.like(member, F.translate(text, "*" + PUNCTUATION, "_"))
+    spelling = (
+        F.when(restored == member, "reformatted")
+        .when(matches(shown, f"[0-9]{{{MIN_VISIBLE_DIGITS},}}") & fits_mask, "masked")
+        .when((F.levenshtein(restored, member, 1) == 1) & ~is_valid_tax_id(restored), "mistyped")
+    )
+    others = rows.where(~text.isin(list(members))).withColumn("member", F.explode(F.lit(list(members))))
+    return others.withColumn("spelling", spelling).where("spelling IS NOT NULL")
+
+
 def member_activity(plans: DataFrame, history: DataFrame) -> DataFrame:
     """Per recipient, as a fourteen-digit `tax_id`: its plan rows, and the history rows of its plans."""
     plan_rows = plans.groupBy(RECIPIENT, PLAN).agg(F.expr("count(*) AS plan_rows"))
@@ -52,7 +75,8 @@ def proposed_tax_ids(beneficiaries: DataFrame, plans: DataFrame) -> DataFrame:
     """For beneficiaries with a missing or masked tax id: that of a recipient with a near-equal name in the state."""
 
     def named(rows: DataFrame, state: str, name: str, tax_id: str) -> DataFrame:
-        return rows.select(comparable_name(F.col(state)), comparable_name(F.col(name)), tax_id).toDF("block", "name", "id")
+        comparable = rows.select(comparable_name(F.col(state)), comparable_name(F.col(name)), tax_id)
+        return comparable.toDF("block", "name", "id")
 
     unknown = beneficiaries.where(f"coalesce({BENEFICIARY}, '') = '' OR contains({BENEFICIARY}, '*')")
     matches = nearest_names(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cadinho.functions.calendar import MICROS_PER_HOUR, micros_between, utc_date
 from cadinho.operators.ordered import as_of_join, exact_median, with_previous
-from cadinho.session import checkpoint
+from cadinho.session import checkpoint, stage
 
 PLAN = "id_plano_acao"
 # A plan's events are sorted by these columns, nulls first.
@@ -16,7 +16,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
     """Per pair of consecutive statuses: how often and in how many plans it occurs, and the hours between the two."""
     pair = ["from_status", "to_status"]
     events = with_previous(_events(history).distinct(), PLAN, EVENT_ORDER, F.struct("situacao", "data_historico"))
-    transitions = checkpoint(
+    transitions = stage(
         events.where("previous IS NOT NULL").select(
             F.col("previous.situacao").alias("from_status"),
             F.col("situacao").alias("to_status"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadinho.functions.calendar import MICROS_PER_DAY, micros_between, utc_date
 from cadinho.operators.skew import splittable_join
-from cadinho.session import checkpoint
+from cadinho.session import stage
 
 REPORT, PLAN, PROGRAMME = "id_relatorio_gestao", "id_plano_acao", "id_programa"
 
@@ -98,7 +98,7 @@ def _category(name: str) -> Column:
 
 def _fit_and_score(examples: DataFrame, cutoff: datetime, numbers: list[str], family: str, prior: float) -> DataFrame:
     """The reports sent from `cutoff` on, with the `prediction` of a model fitted to the labelled earlier ones."""
-    examples = checkpoint(examples.select(REPORT, "sent_at", "label", "categories", *numbers))
+    examples = stage(examples.select(REPORT, "sent_at", "label", "categories", *numbers))
     training = examples.where((F.col("sent_at") < cutoff) & F.col("label").isNotNull())
     scored = examples.where(F.col("sent_at") >= cutoff)
     size, mean, varies = training.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()

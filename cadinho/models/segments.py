@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.operators.skew import distinct_rows
-from cadinho.session import checkpoint
+from cadinho.session import checkpoint, stage
 from cadinho.transfers import RECIPIENT
 
 FEATURES = ("log_plans", "log_value")
@@ -18,7 +18,7 @@ _SEED = 7
 
 def recipient_segments(plans: DataFrame, segments: int = 5) -> DataFrame:
     """Per recipient: both features, and its `segment` from k-means on their standardised values."""
-    recipients = checkpoint(
+    recipients = stage(
         distinct_rows(plans.where(f"{RECIPIENT} IS NOT NULL"), RECIPIENT, "valor_total")
         .groupBy(F.col(RECIPIENT).alias("tax_id"))
         .agg(

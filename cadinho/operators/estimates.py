@@ -12,6 +12,8 @@ from cadinho.session import checkpoint, small_table
 
 OVERALL = "all"
 
+# Each task that reads rows sends a sketch to one final task, so no more than this many do the reading.
+_MAX_SKETCHES = 8192
 # 2**14 registers: a standard error of 0.8%.
 _HLL_BITS = 14
 # Ranks are off by at most 1 / accuracy.
@@ -38,7 +40,8 @@ def distinct_estimates(rows: DataFrame, by: str) -> DataFrame:
     )
     # One row of nulls, in no group, gives an empty table its overall figures.
     return (
-        rows.unionByName(small_table(rows.sparkSession, [[None]], f"{by} string"), allowMissingColumns=True)
+        rows.coalesce(_MAX_SKETCHES)
+        .unionByName(small_table(rows.sparkSession, [[None]], f"{by} string"), allowMissingColumns=True)
         .groupBy(by)
         .agg(*map(F.expr, sketches))
         .unpivot(by, names, "column_name", "summary")
@@ -57,7 +60,8 @@ def quantile_estimates(columns: Mapping[str, DataFrame], percents: Sequence[int]
     decimal = values.schema["amount"].dataType
     shares = [percent / 100 for percent in percents]
     estimates = checkpoint(
-        values.groupBy("table_name")
+        values.coalesce(_MAX_SKETCHES)
+        .groupBy("table_name")
         .agg(
             F.count("*").alias("value_count"),
             F.percentile_approx(F.col("amount").cast("double"), shares, _QUANTILE_ACCURACY).alias("estimate"),
@@ -86,7 +90,8 @@ def hot_keys(rows: DataFrame, name: str, min_share: float) -> DataFrame:
     """
     cut = 0.75 * min_share
     listed = int(1 / cut) + 1
-    summary = rows.where(f"{quoted(name)} IS NOT NULL").selectExpr(
+    filled = rows.where(f"{quoted(name)} IS NOT NULL").coalesce(_MAX_SKETCHES)
+    summary = filled.selectExpr(
         "count(*) AS value_count", f"approx_top_k({quoted(name)}, {listed}, {max(_TRACKED_KEYS, 20 * listed)}) AS top"
     )
     return (

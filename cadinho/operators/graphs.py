@@ -16,7 +16,7 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     Returns each node reached, its fewest `hops`, and as `origin` the smallest start at that distance.
     """
-    edges = checkpoint(edges.where("source <> target").selectExpr("source AS node", "target").distinct())
+    edges = stage(edges.where("source <> target").selectExpr("source AS node", "target").distinct())
     reached = checkpoint(starts.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
     hops, newly_reached = 0, reached.count()
     while newly_reached:
@@ -45,7 +45,8 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Beyond" (2014), which flatten a chain of n nodes in about log n iterations. Neighbourhoods are only ever
     reduced to their minimum, never gathered, so a hub is no burden.
     """
-    links = edges.where("source <> target").selectExpr("greatest(source, target) AS node", "least(source, target) AS root")
+    downwards = ("greatest(source, target) AS node", "least(source, target) AS root")
+    links = edges.where("source <> target").selectExpr(*downwards)
     with staging_folder(edges.sparkSession, "components") as folder:
         iteration = 0
         links = stage(links.distinct(), folder / "0")
@@ -61,12 +62,13 @@ def groups_sharing(rows: DataFrame, member: str, shared: list[str]) -> DataFrame
     Returns each member with `group_id`, its group's smallest member, and `group_size`. Members are tied to the
     smallest one that shares with them, not to each other, so a widely shared value yields no pairs.
     """
-    uses = checkpoint(rows.select(F.col(member).alias("node"), *shared).distinct())
+    uses = stage(rows.select(F.col(member).alias("node"), *shared).distinct())
     smallest = uses.groupBy(*shared).agg(F.min("node").alias("target"), F.count("*").alias("members"))
     ties = splittable_join(uses, smallest.where("members > 1"), shared).selectExpr("node AS source", "target")
     roots = smallest_connected(ties)
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(*) + 1 AS size"))
-    grouped = uses.select("node").distinct().join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
+    members = uses.select("node").distinct()
+    grouped = members.join(roots, "node", "left").withColumn("group_id", F.coalesce("root", "node"))
     return splittable_join(grouped, sizes, "group_id", "left").select(
         F.col("node").alias(member), "group_id", F.expr("coalesce(size, 1) AS group_size")
     )

@@ -1,6 +1,6 @@
 """Checks of keys, links and tax ids. Rows are counted per key before they are shuffled, so hot keys cost nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cadinho.functions.names import column, quoted
 from cadinho.functions.tax_ids import is_valid_tax_id, restore_tax_id
 from cadinho.lineage import Link
+from cadinho.operators.combine import labelled_union, session_of
 from cadinho.operators.narrowing import as_integer, key_types
+from cadinho.operators.profiling import as_text
 from cadinho.operators.skew import digest_long_texts, splittable_join
+from cadinho.session import small_table
 
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
@@ -76,6 +79,32 @@ def trace_to_root(root: DataFrame, is_member: Column, chain: Sequence[tuple[Link
     return parent
 
 
+def compare_tables(stored: Mapping[str, DataFrame], expected: Mapping[str, DataFrame]) -> DataFrame:
+    """Per `table_name`: its `stored_rows`, the `stale_rows` that are not expected, and the `missing_rows`.
+
+    Repeats count. Rows are compared by a digest of their named values, so only digests are shuffled.
+    """
+
+    def digests(tables: Mapping[str, DataFrame], weight: int) -> DataFrame:
+        digest = "unhex(sha2(to_json(struct(*)), 256)) AS digest"
+        texts = {name: as_text(rows.select(*map(quoted, sorted(rows.columns)))) for name, rows in tables.items()}
+        return labelled_union({name: rows.selectExpr(digest, f"{weight} AS weight") for name, rows in texts.items()})
+
+    rows = digests(stored, 1).union(digests(expected, -1))
+    # A weightless row per table keeps those that are empty on both sides in the result.
+    return (
+        rows.union(small_table(session_of(expected), ((name, b"", 0) for name in expected), rows.schema))
+        .groupBy("table_name", "digest")
+        .agg(F.expr("count_if(weight > 0) AS copies"), F.expr("sum(weight) AS excess"))
+        .groupBy("table_name")
+        .agg(
+            F.expr("sum(copies) AS stored_rows"),
+            F.expr("sum(greatest(excess, 0)) AS stale_rows"),
+            F.expr("sum(greatest(-excess, 0)) AS missing_rows"),
+        )
+    )
+
+
 def check_tax_ids(rows: DataFrame, name: str) -> DataFrame:
     """Per distinct spelling: the restored `tax_id`, and a `verdict` of valid, repaired, invalid or malformed."""
     raw, tax_id = F.col("raw_value"), F.col("tax_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadinho.operators.skew import splittable_join
-from cadinho.session import checkpoint
+from cadinho.session import stage
 
 # A value's bits are settled in three steps. The first spans the values' range; the others at most 2**18 digits.
 _MEDIAN_SHIFTS = (36, 18, 0)
@@ -18,10 +18,9 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: Column
     A window by key would put a hot key in one task. Here the rows are cut into ranges of the whole sort order,
     the window runs within a range, and one row per range carries the last value across each border.
     """
-    # Range borders come from a sample, so the numbering is fixed by a checkpoint before it is used twice.
-    ranged = checkpoint(
-        rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_value", value)
+    # Range borders come from a sample, so the numbering is written down before it is used twice.
+    numbered = rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    ranged = stage(numbered).withColumn("_value", value)
     earlier = (Window.unboundedPreceding, -1)
     last_of_range = F.max(F.when(F.col("_value").isNotNull(), F.struct(key, *order, "_value")))
     # One row per shuffle partition, whatever the size of the data: safe to sort in one task and to broadcast.
@@ -71,7 +70,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             counts = counts.withColumn("_rank", F.shiftright(F.sum("count").over(group) + F.col("_middle"), 1))
         else:
             near = digits.withColumn("_settled", F.shiftright(value, settled_shift))
-            near = splittable_join(near, middles, [*keys, "_settled"])
+            # Staged, the middles have a known size, so few groups are joined without a shuffle of the values.
+            near = splittable_join(near, stage(middles), [*keys, "_settled"])
             counts = near.groupBy(*keys, "_middle", "_rank", "_digits").count()
         middles = (
             counts.withColumn("_below", F.sum("count").over(group.orderBy("_digits")) - F.col("count"))

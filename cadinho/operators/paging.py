@@ -133,13 +133,18 @@ def newest_complete_runs(runs: DataFrame) -> DataFrame:
     return runs.where("status = 'written'").groupBy("endpoint").agg(F.max("run_at").alias("run_at"))
 
 
-def in_runs(rows: DataFrame, runs: Mapping[str, datetime]) -> DataFrame:
-    """The rows of each endpoint's chosen run, selected so that a Parquet scan can skip the other runs."""
+def is_in_runs(runs: Mapping[str, datetime]) -> Column:
+    """Whether a row belongs to its endpoint's chosen run, in a form that lets a Parquet scan skip the other runs."""
     wanted = F.lit(False)
     for run_at in sorted(set(runs.values())):
         endpoints = [endpoint for endpoint, chosen in runs.items() if chosen == run_at]
         wanted |= (F.col("run_at") == run_at) & F.col("endpoint").isin(endpoints)
-    return rows.where(wanted)
+    return wanted
+
+
+def in_runs(rows: DataFrame, runs: Mapping[str, datetime]) -> DataFrame:
+    """The rows of each endpoint's chosen run."""
+    return rows.where(is_in_runs(runs))
 
 
 def yielded_pages(pages: DataFrame) -> DataFrame:

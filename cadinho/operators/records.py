@@ -89,16 +89,49 @@ def not_unfoldable(rows: DataFrame, json_column: str) -> DataFrame:
 
 def repeated_records(records: DataFrame, own_keys: Mapping[str, str | None]) -> DataFrame:
     """The ids that occur more than once in a run of an endpoint, with the range of pages that delivered them."""
-    key_of = F.create_map(*(F.lit(text) for pair in own_keys.items() if pair[1] for text in pair))
-    identified = records.select(*RUN, "page_no", F.col("record")[key_of[F.col("endpoint")]].alias("id"))
     return (
-        identified.where(json_text.kind_of(F.col("id")).isin("string", "number"))
-        .groupBy(*RUN, json_text.json_of(F.col("id")).alias("record_id"))
+        _identified(records, own_keys)
+        .groupBy(*RUN, "record_id")
         .agg(F.expr("count(*) AS copies"), F.expr("min(page_no) AS first_page"), F.expr("max(page_no) AS last_page"))
         .where("copies > 1")
     )
 
 
+def record_changes(records: DataFrame, is_new: Column, own_keys: Mapping[str, str | None]) -> DataFrame:
+    """Between an old and a new run of each endpoint: the ids that differ, their `change`, and the `changed_keys`.
+
+    Values compare as Bronze stores them, so a null equals an absent key. Of a repeated id, the last delivery counts.
+    Only a hash of each value is shuffled.
+    """
+    filled = F.filter(F.map_entries("record"), lambda field: field["value"].isNotNull())
+    hashed = F.transform(filled, lambda field: F.struct(field["key"], F.xxhash64(json_text.text_of(field["value"]))))
+    last = "max_by(fields, struct(response_id, position))"
+    return (
+        _identified(records, own_keys)
+        .withColumns({"fields": hashed.cast("array<struct<name:string,hash:bigint>>"), "is_new": is_new})
+        .groupBy("endpoint", "record_id")
+        .agg(F.expr(f"{last} FILTER (WHERE NOT is_new) AS old"), F.expr(f"{last} FILTER (WHERE is_new) AS new"))
+        .selectExpr(
+            "endpoint",
+            "record_id",
+            "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
+            "sort_array(array_union(array_except(old, new).name, array_except(new, old).name)) AS changed_keys",
+        )
+        .where("change <> 'update' OR size(changed_keys) > 0")
+    )
+
+
+def _identified(records: DataFrame, own_keys: Mapping[str, str | None]) -> DataFrame:
+    """The records whose endpoint's own key holds a string or a number, with that text as `record_id`."""
+    key_of = F.create_map(*(F.lit(text) for pair in own_keys.items() if pair[1] for text in pair))
+    marked = F.col("record_id")
+    return (
+        records.withColumn("record_id", F.col("record")[key_of[F.col("endpoint")]])
+        .where(json_text.kind_of(marked).isin("string", "number"))
+        .withColumn("record_id", json_text.json_of(marked))
+    )
+
+
 @cache
 def _text_in(name: str) -> Column:
     """Built once per position and shared by all tables, since each step of an expression is a call into the JVM."""

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from cadinho.functions.shapes import has_shape
 from cadinho.operators import paging
 from cadinho.operators.profiling import table_cells
-from cadinho.operators.records import MAX_COLUMNS, raw_records, text_table
+from cadinho.operators.records import MAX_COLUMNS, raw_records, record_changes, response_records, text_table
 from cadinho.operators.skew import spread
 from cadinho.plans.landing import RUN_PARTITION, run_partition
-from cadinho.plans.report import Outcome, Skip, attempt
-from cadinho.session import checkpoint, concurrently, session_settings, small_table, stage, staging_folder
+from cadinho.plans.report import Outcome, Skip, attempt_all
+from cadinho.plans.resume import is_finished, new_stamp, reuse_if_finished
+from cadinho.session import checkpoint, session_settings, small_table, stage, staging_folder
 from cadinho.sources.tables import TableStore
 from cadinho.transfers import AUDIT_COLUMN
 
+TIER = "bronze"
 RECORD_HISTORY = "record_history"
 FAILED_PAGES = "failed_pages"
 
@@ -27,7 +29,9 @@ Runs = Mapping[str, datetime]
 _EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
 
 
-def refresh_bronze(responses: DataFrame, bronze: TableStore, endpoints: Sequence[str]) -> list[Outcome]:
+def refresh_bronze(
+    responses: DataFrame, bronze: TableStore, endpoints: Sequence[str], run_id: str | None = None
+) -> list[Outcome]:
     """Replace each endpoint's table by its newest run that yields records, even if that run broke off midway.
 
     The columns are the union of the records' keys, as nullable text, and the run's time as the audit column.
@@ -36,11 +40,11 @@ def refresh_bronze(responses: DataFrame, bronze: TableStore, endpoints: Sequence
     to_check = spread(responses, "response_id")
     runs = newest_runs(to_check, endpoints)
     pages = checkpoint(paging.latest_pages_with_keys(paging.in_runs(to_check, runs)))
-    return _publish_runs(responses, pages, runs, bronze, endpoints)
+    return _publish_runs(responses, pages, runs, bronze, endpoints, run_id)
 
 
 def refresh_bronze_strictly(
-    responses: DataFrame, bronze: TableStore, reports: TableStore, endpoints: Sequence[str]
+    responses: DataFrame, bronze: TableStore, reports: TableStore, endpoints: Sequence[str], run_id: str | None = None
 ) -> list[Outcome]:
     """Like `refresh_bronze`, but a run counts only if all of its scans reached their empty last page.
 
@@ -50,7 +54,7 @@ def refresh_bronze_strictly(
     scans = checkpoint(paging.audit_scans(pages))
     reports.replace(FAILED_PAGES, scans.where("stop_reason <> 'end'").select(*paging.SCAN, "stop_page", "stop_reason"))
     runs = _as_runs(paging.newest_complete_runs(paging.summarise_runs(scans)))
-    return _publish_runs(responses, paging.in_runs(pages, runs), runs, bronze, endpoints)
+    return _publish_runs(responses, paging.in_runs(pages, runs), runs, bronze, endpoints, run_id)
 
 
 def newest_runs(responses: DataFrame, endpoints: Sequence[str]) -> Runs:
@@ -66,6 +70,21 @@ def newest_rows(responses: DataFrame, endpoint: str, keys: Sequence[str]) -> Dat
     return _bronze_rows(yielded, keys, runs.get(endpoint))
 
 
+def newest_changes(responses: DataFrame, own_keys: Mapping[str, str | None]) -> DataFrame:
+    """The `record_changes` between each endpoint's two newest complete runs; none if it has fewer than two.
+
+    Runs that broke off are passed over, since their missing pages would look like deletions.
+    """
+    pages = checkpoint(paging.latest_pages(_of_endpoints(responses, [name for name in own_keys if own_keys[name]])))
+    runs = checkpoint(paging.summarise_runs(paging.audit_scans(pages)))
+    new = _as_runs(paging.newest_complete_runs(runs))
+    old = _as_runs(paging.newest_complete_runs(runs.where(~paging.is_in_runs(new))))
+    is_new = paging.is_in_runs({endpoint: new[endpoint] for endpoint in old})
+    compared = is_new | paging.is_in_runs(old)
+    yielded = paging.responses_of(responses.where(compared), paging.yielded_pages(pages.where(compared)))
+    return record_changes(response_records(yielded), is_new, own_keys)
+
+
 def table_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per stored table: the run it holds, its rows and its number of keys."""
 
@@ -111,26 +130,37 @@ def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, i
 
 
 def _publish_runs(
-    responses: DataFrame, pages: DataFrame, runs: Runs, bronze: TableStore, endpoints: Sequence[str]
+    responses: DataFrame, pages: DataFrame, runs: Runs, bronze: TableStore, endpoints: Sequence[str], run_id: str | None
 ) -> list[Outcome]:
     """Split the yielded bodies by endpoint in one pass, then parse each part straight into the columns of its table."""
     spark = responses.sparkSession
+    contents = _response_digests(pages) if run_id else {}
+    stamps = {endpoint: new_stamp(run_id, at.timestamp(), contents.get(endpoint)) for endpoint, at in runs.items()}
+    finished = [endpoint for endpoint in contents if is_finished(bronze, endpoint, stamps[endpoint])]
+    pending = {endpoint: run_at for endpoint, run_at in runs.items() if endpoint not in finished}
+
     with staging_folder(spark, "pages") as folder, session_settings(spark, _EXACT_NAMES):
         yielded = stage(paging.yielded_pages(pages).select("endpoint", "response_id", "keys"), folder / "yielded")
         keys = _discover_keys(yielded)
-        bodies = paging.responses_of(paging.in_runs(responses, runs), yielded).select("endpoint", "body")
+        bodies = paging.responses_of(paging.in_runs(responses, pending), yielded).select("endpoint", "body")
         bodies = stage(bodies, folder / "bodies", partition_by="endpoint")
 
         def publish(endpoint: str) -> int:
             if endpoint not in runs:
                 raise Skip("no run qualifies")
+            reuse_if_finished(bronze, endpoint, stamps[endpoint])
             if len(keys[endpoint]) > MAX_COLUMNS:
                 raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
             rows = _bronze_rows(bodies.where(F.col("endpoint") == endpoint), keys[endpoint], runs[endpoint])
-            properties = {"run_at": runs[endpoint].isoformat(), "key_count": len(keys[endpoint])}
+            properties = {"run_at": runs[endpoint].isoformat(), "key_count": len(keys[endpoint]), **stamps[endpoint]}
             return bronze.replace(endpoint, rows, properties=properties)
 
-        return concurrently(spark, lambda endpoint: attempt("bronze", endpoint, publish), endpoints)
+        return attempt_all(spark, TIER, endpoints, publish)
+
+
+def _response_digests(pages: DataFrame) -> dict[str, int]:
+    """Per endpoint, a number that changes when a page is added to its run or fetched again."""
+    return dict(pages.groupBy("endpoint").agg(F.bit_xor(F.xxhash64("response_id"))).collect())
 
 
 def _discover_keys(pages: DataFrame) -> dict[str, list[str]]:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.narrowing import Members, inherit_labels, keep_linked, keep_members
-from cadinho.plans.report import Outcome, Skip, Status, attempt
+from cadinho.plans.report import Outcome, Skip, Status, attempt, attempt_all
+from cadinho.plans.resume import new_stamp, reuse_if_finished, stamp_of
 from cadinho.session import Result, concurrently
-from cadinho.sources.tables import Properties, TableSource, TableStore
+from cadinho.sources.tables import TableSource, TableStore
 
 TIER = "gold"
 
@@ -38,28 +39,18 @@ class Cascade:
         """Replace the Gold tables, parents before children and branches side by side.
 
         only: write just these tables; their parents are then read as they are stored.
-        run_id: makes the run resumable. It is stored with each finished table, and a later attempt under the same
-            id leaves those tables alone.
+        run_id: makes the run resumable. A later attempt under the same id leaves the finished tables alone.
 
         A table that fails blocks its descendants, which would otherwise follow stale keys, but no other branch.
         """
         chosen = self.lineage.tables if only is None else [self.lineage.rule(table).table for table in only]
-        finished = self.finished_attempts(run_id) if run_id else {}
-        stamp = {"run_id": run_id, "attempt": max(finished.values(), default=0) + 1} if run_id else {}
-
-        def is_current(table: str, parent: Outcome | None) -> bool:
-            if table not in finished or parent is None:
-                return table in finished
-            return parent.status is not Status.WRITTEN and finished[table] >= finished.get(parent.endpoint, 0)
 
         def refresh_table(table: str, parent: Outcome | None) -> Outcome | None:
             if table not in chosen:
                 return None
             if parent and parent.status in (Status.FAILED, Status.BLOCKED):
                 return Outcome(TIER, table, Status.BLOCKED, error=f"{parent.endpoint} was not refreshed")
-            if is_current(table, parent):
-                return Outcome(TIER, table, Status.REUSED, self.gold.row_count(table))
-            return attempt(TIER, table, partial(self._publish, properties=stamp))
+            return attempt(TIER, table, partial(self._publish, run_id=run_id))
 
         return [outcome for outcome in self.for_each_table(refresh_table) if outcome]
 
@@ -75,22 +66,22 @@ class Cascade:
 
         return descend(self.lineage.roots, None)
 
-    def finished_attempts(self, run_id: str) -> dict[str, int]:
-        """The tables that run `run_id` has finished, each with the number of the attempt that did."""
-        stamps = {table: self.gold.properties(table) for table in self.lineage.tables}
-        return {table: stamp["attempt"] for table, stamp in stamps.items() if stamp.get("run_id") == run_id}
-
-    def _publish(self, table: str, properties: Properties) -> int:
+    def _publish(self, table: str, run_id: str | None) -> int:
         if not self.silver.exists(table):
             raise Skip("there is no Silver table")
         rule = self.lineage.rule(table)
+        narrowed_by = self.members if isinstance(rule, Root) else stamp_of(self.gold, rule.parent)
+        stamp = new_stamp(run_id, stamp_of(self.silver, table), rule, self.lineage.integer_keys, narrowed_by)
+        reuse_if_finished(self.gold, table, stamp)
+        return self.gold.replace(table, self._narrowed(rule), properties=stamp)
+
+    def _narrowed(self, rule: Root | Link) -> DataFrame:
+        integer_keys = self.lineage.integer_keys
         if isinstance(rule, Root):
-            rows = keep_members(self.silver.read(table), rule.column, self.members, self.lineage.integer_keys)
-        else:
-            parent_rows = self._checked_parent_rows(rule)
-            child, parent = self.silver.read(table), self.gold.read(rule.parent)
-            rows = keep_linked(child, parent, rule, integer_keys=self.lineage.integer_keys, parent_rows=parent_rows)
-        return self.gold.replace(table, rows, properties=properties)
+            return keep_members(self.silver.read(rule.table), rule.column, self.members, integer_keys)
+        parent_rows = self._checked_parent_rows(rule)
+        child, parent = self.silver.read(rule.table), self.gold.read(rule.parent)
+        return keep_linked(child, parent, rule, integer_keys=integer_keys, parent_rows=parent_rows)
 
     def _checked_parent_rows(self, link: Link) -> int:
         if not self.gold.exists(link.parent):
@@ -116,7 +107,9 @@ def gold_views(silver: TableSource, lineage: Lineage, members: Members) -> dict[
     return views
 
 
-def refresh_by_label(silver: TableSource, gold: TableStore, lineage: Lineage, name: str, label: Column) -> list[Outcome]:
+def refresh_by_label(
+    silver: TableSource, gold: TableStore, lineage: Lineage, name: str, label: Column
+) -> list[Outcome]:
     """Build the Gold family of every group at once, in tables partitioned by the new column `name`.
 
     Root rows get their `label`; a child row appears once under each label that its parent rows have.
@@ -133,4 +126,4 @@ def refresh_by_label(silver: TableSource, gold: TableStore, lineage: Lineage, na
         # Rebalancing gathers a small group in one file and spreads a large one over many tasks.
         return gold.replace(table, views[table].hint("rebalance", name), partition_by=name)
 
-    return concurrently(gold.spark, lambda table: attempt(TIER, table, publish), lineage.tables)
+    return attempt_all(gold.spark, TIER, lineage.tables, publish)

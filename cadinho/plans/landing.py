@@ -1,13 +1,14 @@
 """Landing: keep every response of every extraction run, and set aside those that cannot be loaded."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadinho.operators.paging import rejected_responses, screen_responses
-from cadinho.session import checkpoint
+from cadinho.operators.paging import audit_scans, in_runs, latest_pages, rejected_responses, screen_responses
+from cadinho.session import checkpoint, stage, staging_folder
 from cadinho.sources.paged_api import Fetch, Paging, fetch_responses
 from cadinho.sources.tables import TableStore
 
@@ -16,7 +17,7 @@ REJECTED_RESPONSES = "rejected_responses"
 RUN_PARTITION = "run_micros"
 
 
-def run_partition(run_at: str = "run_at") -> Column:
+def run_partition(run_at: Column | str = "run_at") -> Column:
     """The partition column of tables that are written run by run."""
     return F.unix_micros(run_at).alias(RUN_PARTITION)
 
@@ -29,12 +30,36 @@ def extract(
     paging: Paging = Paging(),
 ) -> int:
     """Fetch all endpoints and add the run to the `responses` table. Repeating a `run_at` replaces that run."""
-    last_id = landing.read(RESPONSES).agg(F.max("response_id")).first()[0] if landing.exists(RESPONSES) else None
-    first_id = 0 if last_id is None else last_id + 1
-    responses = fetch_responses(landing.spark, fetch, endpoints, run_at or datetime.now(UTC), paging, first_id)
+    run_at = run_at or datetime.now(UTC)
+    responses = fetch_responses(landing.spark, fetch, dict.fromkeys(endpoints, 0), run_at, paging, _next_id(landing))
     return landing.overwrite_partitions(RESPONSES, responses.select("*", run_partition()), RUN_PARTITION)
 
 
+def resume_extraction(
+    landing: TableStore, fetch: Fetch, endpoints: Sequence[str], run_at: datetime, paging: Paging = Paging()
+) -> int:
+    """Go on with the scans of a run of `extract` that broke off, each from its stop page and with its page size.
+
+    The new responses supersede the failed ones. They get a partition of their own, so nothing is rewritten.
+    """
+    run = in_runs(landing.read(RESPONSES), dict.fromkeys(endpoints, run_at))
+    pages = checkpoint(latest_pages(run))
+    stop_pages = dict(audit_scans(pages).where("stop_reason <> 'end'").select("endpoint", "stop_page").collect())
+    if not stop_pages:
+        return 0
+    paging = replace(paging, page_limit=pages.first().page_limit)
+    responses = fetch_responses(landing.spark, fetch, stop_pages, run_at, paging, _next_id(landing))
+    resumed_at = F.lit(datetime.now(UTC))
+    return landing.overwrite_partitions(RESPONSES, responses.select("*", run_partition(resumed_at)), RUN_PARTITION)
+
+
 def quarantine_responses(responses: DataFrame, quarantine: TableStore) -> int:
     """Replace `rejected_responses`: the unusable responses, whole, with `reason` and `recovered`."""
-    return quarantine.replace(REJECTED_RESPONSES, rejected_responses(checkpoint(screen_responses(responses))))
+    with staging_folder(quarantine.spark, "screened") as folder:
+        return quarantine.replace(REJECTED_RESPONSES, rejected_responses(stage(screen_responses(responses), folder)))
+
+
+def _next_id(landing: TableStore) -> int:
+    if not landing.exists(RESPONSES):
+        return 0
+    return landing.read(RESPONSES).selectExpr("coalesce(max(response_id) + 1, 0)").first()[0]

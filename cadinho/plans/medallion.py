@@ -19,7 +19,8 @@ class Medallion:
     """A full refresh of the endpoints in `lineage`.
 
     Tiers hand over through stored tables only, so each can run alone, and running any of them again on the same
-    input leaves the same tables. `only` limits a tier to some of the endpoints.
+    input leaves the same tables. `only` limits a tier to some of the endpoints. Repeating a `run_id` redoes only
+    the tables that are unfinished or whose input has changed.
     """
 
     warehouse: Warehouse
@@ -33,20 +34,22 @@ class Medallion:
         self, responses: DataFrame, only: Collection[str] | None = None, run_id: str | None = None
     ) -> list[Outcome]:
         """Refresh all tiers and publish the run report."""
-        outcomes = [*self.bronze(responses, only), *self.silver(only), *self.gold(only, run_id)]
+        outcomes = [*self.bronze(responses, only, run_id), *self.silver(only, run_id), *self.gold(only, run_id)]
         publish_report(self.warehouse.reports, outcomes)
         return outcomes
 
-    def bronze(self, responses: DataFrame, only: Collection[str] | None = None) -> list[Outcome]:
+    def bronze(
+        self, responses: DataFrame, only: Collection[str] | None = None, run_id: str | None = None
+    ) -> list[Outcome]:
         stores, endpoints = self.warehouse, self._endpoints(only)
         if self.complete_runs_only:
-            return refresh_bronze_strictly(responses, stores.bronze, stores.reports, endpoints)
-        return refresh_bronze(responses, stores.bronze, endpoints)
+            return refresh_bronze_strictly(responses, stores.bronze, stores.reports, endpoints, run_id)
+        return refresh_bronze(responses, stores.bronze, endpoints, run_id)
 
-    def silver(self, only: Collection[str] | None = None) -> list[Outcome]:
+    def silver(self, only: Collection[str] | None = None, run_id: str | None = None) -> list[Outcome]:
         keys = {table: self.lineage.key_columns(table) for table in self.lineage.tables}
         typing = replace(self.typing, keys={**keys, **self.typing.keys})
-        return refresh_silver(self.warehouse.bronze, self.warehouse.silver, self._endpoints(only), typing)
+        return refresh_silver(self.warehouse.bronze, self.warehouse.silver, self._endpoints(only), typing, run_id)
 
     def gold(self, only: Collection[str] | None = None, run_id: str | None = None) -> list[Outcome]:
         return self.cascade.refresh(only, run_id)

@@ -5,9 +5,9 @@ from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
-from cadinho.session import small_table
+from cadinho.session import concurrently, small_table
 from cadinho.sources.tables import TableStore
 
 RUN_REPORT = "run_report"
@@ -40,12 +40,22 @@ class Skip(Exception):
     """Raised by a step that leaves its table untouched on purpose."""
 
 
+class Reuse(Exception):
+    """Raised by a step whose table an earlier attempt has finished."""
+
+    def __init__(self, rows: int):
+        super().__init__(rows)
+        self.rows = rows
+
+
 def attempt(tier: str, table: str, step: Callable[[str], int]) -> Outcome:
     """Run the step that writes `table`. Its failure is recorded and logged, and so does not stop other tables."""
     try:
         outcome = Outcome(tier, table, Status.WRITTEN, step(table))
     except Skip as reason:
         outcome = Outcome(tier, table, Status.SKIPPED, error=str(reason))
+    except Reuse as finished:
+        outcome = Outcome(tier, table, Status.REUSED, finished.rows)
     except Exception as error:
         _log.error("%s %s failed: %s", tier, table, error, exc_info=_log.isEnabledFor(logging.DEBUG))
         return Outcome(tier, table, Status.FAILED, error=f"{type(error).__name__}: {error}")
@@ -53,6 +63,11 @@ def attempt(tier: str, table: str, step: Callable[[str], int]) -> Outcome:
     return outcome
 
 
+def attempt_all(spark: SparkSession, tier: str, tables: Iterable[str], step: Callable[[str], int]) -> list[Outcome]:
+    """`attempt` the step for tables that do not depend on each other, side by side."""
+    return concurrently(spark, lambda table: attempt(tier, table, step), tables)
+
+
 def written(outcomes: Iterable[Outcome]) -> list[str]:
     """The tables that the run wrote."""
     return [outcome.endpoint for outcome in outcomes if outcome.status is Status.WRITTEN]

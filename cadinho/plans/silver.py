@@ -1,7 +1,6 @@
 """Silver: from all-text tables to typed ones with uniform column names."""
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -9,10 +8,13 @@ from pyspark.sql import DataFrame
 from cadinho.functions.names import silver_names
 from cadinho.functions.shapes import TEXT
 from cadinho.operators.inference import EVIDENCE_SCHEMA, Inference, apply_types, identifier_evidence, infer_types
-from cadinho.plans.report import Outcome, Skip, attempt
+from cadinho.plans.report import Outcome, Skip, attempt_all
+from cadinho.plans.resume import new_stamp, reuse_if_finished, stamp_of
 from cadinho.session import concurrently, small_table
 from cadinho.sources.tables import TableSource, TableStore
 
+TIER = "silver"
+
 
 @dataclass(frozen=True)
 class Typing:
@@ -32,15 +34,31 @@ class Typing:
         kept_as_text = {name: TEXT for name in self.keys.get(table, ()) if inferred.get(name) == "decimal"}
         return inferred | kept_as_text | declared
 
+    def settings_for(self, table: str) -> tuple:
+        """All that decides one table's types, apart from its values."""
+        return self.inference, dict(self.declared.get(table, {})), sorted(self.keys.get(table, ()))
+
 
 def refresh_silver(
-    bronze: TableSource, silver: TableStore, endpoints: Sequence[str], typing: Typing = Typing()
+    bronze: TableSource,
+    silver: TableStore,
+    endpoints: Sequence[str],
+    typing: Typing = Typing(),
+    run_id: str | None = None,
 ) -> list[Outcome]:
     """Replace each endpoint's Silver table, keeping every row: one pass to infer the types and one to write.
 
     A missing or empty Bronze table is skipped. One whose column names would collide fails, naming them.
     """
-    return _refresh(bronze, silver, endpoints, typing.types_for)
+
+    def refine(endpoint: str) -> int:
+        stamp = new_stamp(run_id, stamp_of(bronze, endpoint), *typing.settings_for(endpoint))
+        reuse_if_finished(silver, endpoint, stamp)
+        rows = _read_renamed(bronze, endpoint)
+        types = typing.types_for(endpoint, rows)
+        return silver.replace(endpoint, apply_types(rows, types), properties={"types": types, **stamp})
+
+    return attempt_all(silver.spark, TIER, endpoints, refine)
 
 
 def refresh_silver_safely(
@@ -49,32 +67,15 @@ def refresh_silver_safely(
     """`refresh_silver` with identifiers protected, which also returns the `identifier_evidence` it went by."""
     evidence = []
 
-    def safe_types(table: str, rows: DataFrame) -> dict[str, str]:
-        columns = identifier_evidence({table: rows}).collect()
-        evidence.extend(columns)
-        return {column.column_name: column.safe_type for column in columns}
-
-    outcomes = _refresh(bronze, silver, endpoints, safe_types)
-    return outcomes, small_table(silver.spark, evidence, EVIDENCE_SCHEMA)
-
-
-def _refresh(
-    bronze: TableSource,
-    silver: TableStore,
-    endpoints: Sequence[str],
-    choose_types: Callable[[str, DataFrame], dict[str, str]],
-) -> list[Outcome]:
     def refine(endpoint: str) -> int:
-        if not bronze.exists(endpoint):
-            raise Skip("there is no Bronze table")
-        if bronze.is_empty(endpoint):
-            raise Skip("the Bronze table is empty")
-        names = silver_names(bronze.columns(endpoint))
-        rows = bronze.read(endpoint).toDF(*names)
-        types = choose_types(endpoint, rows)
+        rows = _read_renamed(bronze, endpoint)
+        columns = identifier_evidence({endpoint: rows}).collect()
+        evidence.extend(columns)
+        types = {column.column_name: column.safe_type for column in columns}
         return silver.replace(endpoint, apply_types(rows, types), properties={"types": types})
 
-    return concurrently(silver.spark, lambda endpoint: attempt("silver", endpoint, refine), endpoints)
+    outcomes = attempt_all(silver.spark, TIER, endpoints, refine)
+    return outcomes, small_table(silver.spark, evidence, EVIDENCE_SCHEMA)
 
 
 def schema_catalogue(silver: TableStore, tables: Sequence[str]) -> DataFrame:
@@ -97,3 +98,12 @@ def publish_split(
     """Write accepted and rejected rows under the same name in two stores; returns both counts."""
     parts = [(store, accepted), (quarantine, rejected)]
     return concurrently(store.spark, lambda part: part[0].replace(table, part[1]), parts)
+
+
+def _read_renamed(bronze: TableSource, endpoint: str) -> DataFrame:
+    if not bronze.exists(endpoint):
+        raise Skip("there is no Bronze table")
+    if bronze.is_empty(endpoint):
+        raise Skip("the Bronze table is empty")
+    names = silver_names(bronze.columns(endpoint))
+    return bronze.read(endpoint).toDF(*names)

@@ -114,6 +114,12 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.repeated_records(records.response_records(paging.responses_of(responses, pages)), OWN_KEYS)
 
 
+def record_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full refresh hides: the records that the newest complete run inserted, deleted or updated."""
+    changes = bronze.newest_changes(responses_to_parse(spark, data_dir), OWN_KEYS)
+    return changes.withColumn("changed_keys", F.array_join("changed_keys", ","))
+
+
 def flatten_signers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold the agreements' signers into a child table, and quarantine the rows whose list is unreadable."""
     warehouse, table = new_warehouse(spark), "termo_adesao_signatario"

@@ -96,9 +96,8 @@ SELECT response_id, endpoint,
 FROM responses bad WHERE records IS NULL
 """
 
-_KIND_COUNTS = ", ".join(
-    f"count(*) FILTER (WHERE kind = '{kind}') AS {kind}_values" for kind in ("null", "string", "number", "boolean", "nested")
-)
+_KINDS = ("null", "string", "number", "boolean", "nested")
+_KIND_COUNTS = ", ".join(f"count(*) FILTER (WHERE kind = '{kind}') AS {kind}_values" for kind in _KINDS)
 
 KEY_INVENTORY_SQL = f"""
 WITH {RESPONSES_CTE}, sizes AS (SELECT endpoint, count(*) AS records FROM all_records GROUP BY ALL)
@@ -141,6 +140,28 @@ FROM {fields_of("yielded")} JOIN own_keys USING (endpoint, key_name)
 WHERE kind IN ('string', 'number') GROUP BY ALL HAVING copies > 1
 """
 
+RECORD_CHANGES_SQL = f"""
+WITH {_AUDIT_CTE}, own_keys(endpoint, key_name) AS (VALUES {_OWN_KEY_ROWS}),
+compared AS (
+    SELECT endpoint, run_at, row_number() OVER (PARTITION BY endpoint ORDER BY run_at DESC) AS age
+    FROM runs WHERE broken_scans = 0 AND records > 0
+    QUALIFY age <= 2 AND count(*) OVER (PARTITION BY endpoint) > 1),
+fields AS MATERIALIZED (FROM {fields_of("yielded")} JOIN compared USING (endpoint, run_at)),
+last_deliveries AS (
+    SELECT response_id, position, value AS record_id
+    FROM fields JOIN own_keys USING (endpoint, key_name) WHERE kind IN ('string', 'number')
+    QUALIFY row_number() OVER (PARTITION BY endpoint, age, value ORDER BY response_id DESC, position DESC) = 1),
+per_key AS (
+    SELECT endpoint, record_id, key_name, min(age) AS youngest, max(age) AS oldest,
+           max(text) FILTER (WHERE age = 1) IS DISTINCT FROM max(text) FILTER (WHERE age = 2) AS differs
+    FROM (SELECT *, if(kind = 'boolean', upper(value[1]) || value[2:], value) AS text FROM fields)
+    JOIN last_deliveries USING (response_id, position) GROUP BY ALL)
+SELECT endpoint, record_id,
+       CASE WHEN max(oldest) = 1 THEN 'insert' WHEN min(youngest) = 2 THEN 'delete' ELSE 'update' END AS change,
+       if(change = 'update', string_agg(key_name, ',' ORDER BY key_name) FILTER (WHERE differs), NULL) AS changed_keys
+FROM per_key GROUP BY endpoint, record_id HAVING bool_or(differs)
+"""
+
 SIGNERS_SQL = f"""
 SELECT id_termo_adesao, position::INT AS position, {field("nome")} AS nome, {field("cargo")} AS cargo,
        {json_text("record -> '$.orgao.uf'")} AS uf

@@ -59,7 +59,8 @@ def cast(value: str, type_name: str) -> str:
 
 def inferred_type(value: str, percent: int = 100) -> str:
     """An aggregate: the first type name that `percent` of the values fit."""
-    tests = (f"WHEN count_if({fits(value, name)}) * 100 >= count({value}) * {percent} THEN '{name}'" for name in PATTERNS)
+    enough = f"count({value}) * {percent}"
+    tests = (f"WHEN count_if({fits(value, name)}) * 100 >= {enough} THEN '{name}'" for name in PATTERNS)
     return f"CASE WHEN count({value}) = 0 THEN 'string' {' '.join(tests)} ELSE 'string' END"
 
 
@@ -84,6 +85,14 @@ def tax_id_digits(name: str) -> str:
     return rf"CASE WHEN regexp_full_match({digits}, '\d{{1,14}}') THEN lpad({digits}, 14, '0') END"
 
 
+def fails_check_digits(tax_id: str) -> str:
+    def fails(weights: str) -> str:
+        total = " + ".join(f"{tax_id}[{place}]::INT * {weight}" for place, weight in enumerate(weights, 1))
+        return f"{tax_id}[{len(weights) + 1}]::INT <> if(({total}) % 11 < 2, 0, 11 - ({total}) % 11)"
+
+    return f"({tax_id} = repeat({tax_id}[1], 14) OR {fails('543298765432')} OR {fails('6543298765432')})"
+
+
 def json_objects(text: str) -> str:
     r"""A JSON array of objects as a list, else null.
 

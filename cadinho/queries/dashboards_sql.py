@@ -77,7 +77,8 @@ TRANSFER_TOTALS_SQL = f"WITH {_DISTINCT_CTE}" + union_all(
 TOP_RECIPIENTS_SQL = f"""
 WITH {_DISTINCT_CTE}
 SELECT state_code, row_number() OVER (PARTITION BY state_code ORDER BY total_value DESC, tax_id)::INT AS place, tax_id,
-       plans, total_value, total_value::DOUBLE / (sum(total_value) OVER (PARTITION BY state_code))::DOUBLE AS state_share
+       plans, total_value,
+       total_value::DOUBLE / (sum(total_value) OVER (PARTITION BY state_code))::DOUBLE AS state_share
 FROM (SELECT {state("uf_ente_recebedor")} AS state_code, cnpj_ente_recebedor_plano_acao AS tax_id, count(*) AS plans,
              sum(valor_total) AS total_value
       FROM plans WHERE cnpj_ente_recebedor_plano_acao IS NOT NULL AND valor_total > 0 GROUP BY ALL)

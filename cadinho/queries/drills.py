@@ -5,8 +5,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadinho.plans.audit import GOLD_AUDIT, audit_gold
 from cadinho.plans.gold import Cascade, EmptyParent
-from cadinho.plans.report import raise_failures
+from cadinho.plans.report import Status, raise_failures
 from cadinho.queries.inputs import TYPED_LINEAGE, new_warehouse
 from cadinho.session import concurrently, new_work_folder, small_table
 from cadinho.sources.folder_store import FolderStore, Version
@@ -29,14 +30,14 @@ class _StoppingStore(FolderStore):
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh midway and start it again; per table, the attempt that finished it and its rows."""
-    path, run_id = new_work_folder(spark, "gold").path, "restart-drill"
-    first = Cascade(ParquetFiles(spark, data_dir), _StoppingStore(spark, path), TYPED_LINEAGE, MEMBERS, EmptyParent.CLEAR)
+    silver, path, run_id = ParquetFiles(spark, data_dir), new_work_folder(spark, "gold").path, "restart-drill"
+    first = Cascade(silver, _StoppingStore(spark, path), TYPED_LINEAGE, MEMBERS, EmptyParent.CLEAR)
     with suppress(_Stopped):
         first.refresh(run_id=run_id)
 
-    second = replace(first, gold=FolderStore(spark, path))
-    raise_failures(second.refresh(run_id=run_id))
-    rows = ((table, attempt, second.gold.row_count(table)) for table, attempt in second.finished_attempts(run_id).items())
+    outcomes = replace(first, gold=FolderStore(spark, path)).refresh(run_id=run_id)
+    raise_failures(outcomes)
+    rows = ((each.endpoint, 1 if each.status is Status.REUSED else 2, each.rows) for each in outcomes)
     return small_table(spark, rows, "table_name string, attempt int, gold_rows bigint")
 
 
@@ -60,3 +61,13 @@ def empty_root(spark: SparkSession, data_dir: str) -> DataFrame:
         (row for of_policy in results for row in of_policy),
         "policy string, table_name string, status string, rows_before bigint, rows_after bigint",
     )
+
+
+def stale_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swap a member but refresh only the roots, then audit Gold: per table, the stale and the missing rows."""
+    warehouse = new_warehouse(spark)
+    before = Cascade(ParquetFiles(spark, data_dir), warehouse.gold, TYPED_LINEAGE, MEMBERS[:-1], EmptyParent.CLEAR)
+    after = replace(before, members=MEMBERS[1:])
+    raise_failures(before.refresh() + after.refresh(only=[root.table for root in TYPED_LINEAGE.roots]))
+    warehouse.reports.replace(GOLD_AUDIT, audit_gold(after))
+    return warehouse.reports.read(GOLD_AUDIT)

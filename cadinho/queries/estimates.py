@@ -1,5 +1,7 @@
 """Queries that size up large tables cheaply, to find keys, limits, skew and links."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ SKEW_PRONE_KEYS = (
 )
 HOT_SHARE = 0.01
 
+ID_COLUMN = re.compile("^id_|_fk$")
+
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate distinct values of every account column, per day of loading and overall."""
@@ -55,9 +59,7 @@ def link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     family = [table for table in TYPED_LINEAGE.tables if "plano_acao" in TYPED_LINEAGE.ancestry(table)]
     tables = read_tables(spark, data_dir, *family)
     parents = sorted({(link.parent, link.key) for link in TYPED_LINEAGE.links if link.table in family})
-    candidates = [
-        (table, name) for table in family for name in tables[table].columns if name.startswith("id_") or name.endswith("_fk")
-    ]
+    candidates = [(table, name) for table in family for name in tables[table].columns if ID_COLUMN.search(name)]
     columns = {f"{table}.{name}": tables[table].select(name) for table, name in candidates}
     pairs = [(".".join(one), ".".join(parent)) for one in candidates for parent in parents if one[0] != parent[0]]
     return estimates.containment(columns, pairs)

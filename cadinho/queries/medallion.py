@@ -11,7 +11,12 @@ from cadinho.queries.inputs import new_warehouse, published, read_responses
 from cadinho.transfers import AUDIT_COLUMN, ENDPOINTS, SERVICE_LINEAGE
 
 # Readers of these Gold tables rely on their types, so they are declared rather than inferred anew with each run.
-HISTORY_TYPES = {"id_plano_acao": "bigint", "id_historico": "bigint", "situacao": "string", "data_historico": "timestamp"}
+HISTORY_TYPES = {
+    "id_plano_acao": "bigint",
+    "id_historico": "bigint",
+    "situacao": "string",
+    "data_historico": "timestamp",
+}
 SIGNER_TYPES = {"plano_acao_analise_fk": "bigint", "nome_responsavel": "string", "cargo_responsavel": "string"}
 
 
@@ -19,7 +24,8 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run Bronze, Silver and Gold for all endpoints; per endpoint, each tier's rows, null where none was written."""
     warehouse = new_warehouse(spark)
     Medallion(warehouse).run(read_responses(spark, data_dir))
-    rows_of = (F.expr(f"max(rows) FILTER (WHERE tier = '{tier}') AS {tier}_rows") for tier in ("bronze", "silver", "gold"))
+    tiers = ("bronze", "silver", "gold")
+    rows_of = (F.expr(f"max(rows) FILTER (WHERE tier = '{tier}') AS {tier}_rows") for tier in tiers)
     return warehouse.reports.read(RUN_REPORT).groupBy("endpoint").agg(*rows_of)
 
 

@@ -14,7 +14,7 @@ from cadinho.plans.report import raise_failures
 from cadinho.queries.inputs import ACCOUNTS, TYPED_LINEAGE, new_warehouse, read_table
 from cadinho.session import small_table
 from cadinho.sources.tables import ParquetFiles
-from cadinho.transfers import LINEAGE, MEMBER_STATE, MEMBERS
+from cadinho.transfers import BENEFICIARY, LINEAGE, MEMBER_STATE, MEMBERS
 
 
 def member_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage, gold = LINEAGE.leading_to("plano_acao_historico", "plano_acao_meta_acao"), new_warehouse(spark).gold
     state = state_code(F.col("uf_ente_recebedor"))
     raise_failures(refresh_by_label(ParquetFiles(spark, data_dir), gold, lineage, "state_code", state))
-    states = labelled_union({table: rows.select("state_code") for table, rows in gold.read_all(*lineage.tables).items()})
+    tables = gold.read_all(*lineage.tables)
+    states = labelled_union({table: rows.select("state_code") for table, rows in tables.items()})
     return states.groupBy("state_code", "table_name").agg(F.count("*").alias("gold_rows"))
 
 
@@ -44,6 +45,13 @@ def state_members(spark: SparkSession, data_dir: str, state: str = MEMBER_STATE)
     return members.member_activity(gold.read("plano_acao"), gold.read("plano_acao_historico"))
 
 
+def missed_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allocations that Gold loses because a member's tax id is punctuated, unpadded, masked or mistyped."""
+    missed = members.misspelled_members(read_table(spark, data_dir, "programa_beneficiario"), BENEFICIARY, MEMBERS)
+    allocation = ("id_beneficiario_programa", "id_programa", BENEFICIARY, "valor_beneficiario")
+    return missed.select("member", "spelling", *allocation)
+
+
 def onward_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity that the members' money can reach through a chain of payments."""
     return members.onward_recipients(read_table(spark, data_dir, "plano_acao"), MEMBERS)

@@ -1,6 +1,14 @@
 """The results of `cadinho.queries.membership` in DuckDB SQL."""
 
-from cadinho.queries.common_sql import MEMBER_NUMBERS, gold_ctes, state, tax_id_digits, union_all
+from cadinho.queries.common_sql import (
+    MEMBER_NUMBERS,
+    MEMBER_TEXTS,
+    fails_check_digits,
+    gold_ctes,
+    state,
+    tax_id_digits,
+    union_all,
+)
 from cadinho.queries.gold_sql import DEPTHS
 
 _OLD = gold_ctes(
@@ -9,8 +17,10 @@ _OLD = gold_ctes(
 _NEW = gold_ctes(
     "new", "(4718203900161, 9350617900102, 1862954900169)", "('04718203900161', '09350617900102', '01862954900169')"
 )
+# Gold before and after the change of members, as `old_<table>` and `new_<table>`.
+OLD_AND_NEW_CTES = f"{_OLD}, {_NEW}"
 
-MEMBER_CHANGE_SQL = f"WITH {_OLD}, {_NEW}" + union_all(
+MEMBER_CHANGE_SQL = f"WITH {OLD_AND_NEW_CTES}" + union_all(
     f"""SELECT '{table}' AS table_name,
                (SELECT count(*) FROM (FROM new_{table} EXCEPT ALL FROM old_{table})) AS added_rows,
                (SELECT count(*) FROM (FROM old_{table} EXCEPT ALL FROM new_{table})) AS deleted_rows,
@@ -44,6 +54,19 @@ SELECT lpad(member::VARCHAR, 14, '0') AS tax_id, count(*) AS plan_rows, coalesce
 FROM plans LEFT JOIN events USING (member) GROUP BY ALL
 """
 
+MISSED_MEMBERS_SQL = f"""
+SELECT member,
+       CASE WHEN tax_id = member THEN 'reformatted'
+            WHEN regexp_full_match(bare, '[0-9*]{{14}}') AND length(replace(bare, '*', '')) >= 6
+                 AND list_bool_and([bare[i] IN ('*', member[i]) FOR i IN range(1, 15)]) THEN 'masked'
+            WHEN hamming(tax_id, member) = 1 AND {fails_check_digits("tax_id")} THEN 'mistyped' END AS spelling,
+       id_beneficiario_programa, id_programa, cnpj_beneficiario_programa, valor_beneficiario
+FROM (SELECT *, unnest(list_value{MEMBER_TEXTS}) AS member, {tax_id_digits("cnpj_beneficiario_programa")} AS tax_id,
+             regexp_replace(cnpj_beneficiario_programa, '[ ./-]', '', 'g') AS bare
+      FROM programa_beneficiario WHERE cnpj_beneficiario_programa NOT IN {MEMBER_TEXTS})
+WHERE spelling IS NOT NULL
+"""
+
 # One row per step: the entities first reached in it, each with its origin, and all reached so far.
 ONWARD_TRANSFERS_SQL = f"""
 WITH RECURSIVE payments AS MATERIALIZED (

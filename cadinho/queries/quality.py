@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadinho.lineage import Link
 from cadinho.marts.members import proposed_tax_ids
+from cadinho.marts.plausibility import RULES, implausible_rows
 from cadinho.operators import integrity
 from cadinho.operators.combine import labelled_union
 from cadinho.operators.snapshots import greatest_rows
@@ -24,8 +26,17 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link that Gold follows: null links, orphans, childless parents and the hottest key."""
     tables = read_tables(spark, data_dir, *TYPED_LINEAGE.tables)
-    health = {link: integrity.link_health(tables[link.table], tables[link.parent], link) for link in TYPED_LINEAGE.links}
-    return labelled_union({link.table: row.select(F.lit(link.parent).alias("parent"), "*") for link, row in health.items()})
+
+    def health(link: Link) -> DataFrame:
+        figures = integrity.link_health(tables[link.table], tables[link.parent], link)
+        return figures.select(F.lit(link.parent).alias("parent"), "*")
+
+    return labelled_union({link.table: health(link) for link in TYPED_LINEAGE.links})
+
+
+def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that typing lets through but that cannot be true, such as a review dated before its report."""
+    return implausible_rows(read_tables(spark, data_dir, *RULES))
 
 
 def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +45,8 @@ def dedupe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = read_table(spark, data_dir, table)
     survivors = greatest_rows(history.where(f"{key} IS NOT NULL"), [key], EVENT_PRECEDENCE)
     publish_split(table, survivors, history.where(f"{key} IS NULL"), warehouse.silver, warehouse.quarantine)
-    return warehouse.silver.read(table).select(key, "id_plano_acao", "situacao", "data_historico", "observacao", "copies")
+    stored = warehouse.silver.read(table)
+    return stored.select(key, "id_plano_acao", "situacao", "data_historico", "observacao", "copies")
 
 
 def tax_id_check(spark: SparkSession, data_dir: str) -> DataFrame:

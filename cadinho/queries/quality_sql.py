@@ -1,6 +1,6 @@
 """The results of `cadinho.queries.quality` in DuckDB SQL."""
 
-from cadinho.queries.common_sql import TYPED_LINKS, comparable, tax_id_digits, union_all
+from cadinho.queries.common_sql import TYPED_LINKS, comparable, fails_check_digits, tax_id_digits, union_all
 
 _OWN_KEYS = {
     "plano_acao": "id_plano_acao",
@@ -36,6 +36,27 @@ LINK_INTEGRITY_SQL = union_all(
     for child, link, parent, key in TYPED_LINKS
 )
 
+RULE_VIOLATIONS_SQL = """
+SELECT 'plano_acao' AS table_name, 'ends_before_it_starts' AS rule, id_plano_acao AS record_id
+FROM plano_acao WHERE data_fim_vigencia < data_inicio_vigencia
+UNION ALL SELECT 'plano_acao', 'amount_not_positive', id_plano_acao FROM plano_acao WHERE valor_total <= 0
+UNION ALL SELECT 'plano_acao', 'pays_itself', id_plano_acao FROM plano_acao
+    WHERE cnpj_ente_repassador = cnpj_ente_recebedor_plano_acao
+UNION ALL SELECT 'plano_acao_meta', 'exceeds_its_plan', id_meta_plano_acao FROM plano_acao_meta g
+    WHERE valor_meta > (SELECT max(valor_total) FROM plano_acao WHERE id_plano_acao = g.id_plano_acao)
+UNION ALL SELECT 'plano_acao_meta_acao', 'exceeds_its_goal', id_acao FROM plano_acao_meta_acao a
+    WHERE valor_acao > (SELECT max(valor_meta) FROM plano_acao_meta WHERE id_meta_plano_acao = a.id_meta_plano_acao)
+UNION ALL SELECT 'relatorio_gestao', 'spent_more_than_planned', id_relatorio_gestao FROM relatorio_gestao r
+    WHERE valor_executado > (SELECT max(valor_total) FROM plano_acao WHERE id_plano_acao = r.id_plano_acao)
+UNION ALL SELECT 'relatorio_gestao', 'sent_before_the_plan_began', id_relatorio_gestao FROM relatorio_gestao r
+    WHERE epoch_us(data_envio)
+          < (SELECT epoch_us(min(data_inicio_vigencia)) FROM plano_acao WHERE id_plano_acao = r.id_plano_acao)
+UNION ALL SELECT 'relatorio_gestao_analise', 'dated_before_its_report', id_relatorio_gestao_analise
+    FROM relatorio_gestao_analise a
+    WHERE data_analise
+          < (SELECT min(data_envio) FROM relatorio_gestao WHERE id_relatorio_gestao = a.id_relatorio_gestao)
+"""
+
 DEDUPLICATED_HISTORY_SQL = """
 SELECT id_historico, id_plano_acao, situacao, data_historico, observacao,
        count(*) OVER (PARTITION BY id_historico) AS copies
@@ -45,17 +66,10 @@ QUALIFY row_number() OVER (PARTITION BY id_historico
                                     id_plano_acao DESC NULLS LAST, observacao DESC NULLS LAST) = 1
 """
 
-
-def _check_digit(weights: str) -> str:
-    total = " + ".join(f"tax_id[{place}]::INT * {weight}" for place, weight in enumerate(weights, 1))
-    return f"if(({total}) % 11 < 2, 0, 11 - ({total}) % 11)"
-
-
 TAX_ID_CHECK_SQL = f"""
 SELECT raw_value, tax_id,
        CASE WHEN tax_id IS NULL THEN 'malformed'
-            WHEN tax_id = repeat(tax_id[1], 14) OR tax_id[13]::INT <> {_check_digit("543298765432")}
-                 OR tax_id[14]::INT <> {_check_digit("6543298765432")} THEN 'invalid'
+            WHEN {fails_check_digits("tax_id")} THEN 'invalid'
             WHEN tax_id = raw_value THEN 'valid' ELSE 'repaired' END AS verdict,
        source_rows
 FROM (SELECT cnpj_beneficiario_programa AS raw_value, {tax_id_digits("cnpj_beneficiario_programa")} AS tax_id,
@@ -75,7 +89,8 @@ known AS (
     FROM plano_acao WHERE cnpj_ente_recebedor_plano_acao IS NOT NULL),
 matches AS (
     SELECT state_code, a, id, (a <> b)::INT AS edits FROM wanted JOIN known USING (state_code)
-    WHERE abs(length(a) - length(b)) <= 1 AND list_bool_or(list_transform(range(greatest(length(a), length(b))), lambda i:
+    WHERE abs(length(a) - length(b)) <= 1
+      AND list_bool_or(list_transform(range(greatest(length(a), length(b))), lambda i:
         left(a, i) = left(b, i) AND (substr(a, i + 2) IN (substr(b, i + 1), substr(b, i + 2))
                                      OR substr(a, i + 1) = substr(b, i + 2)))))
 SELECT state_code, a AS entity_name, first(id ORDER BY edits, id) AS tax_id, min(edits) AS distance,

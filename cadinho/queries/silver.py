@@ -9,7 +9,6 @@ from cadinho.operators.profiling import COLUMN
 from cadinho.plans.report import publish_report, raise_failures, written
 from cadinho.plans.silver import publish_split, refresh_silver, refresh_silver_safely, schema_catalogue
 from cadinho.queries.inputs import ACCOUNTS, AGREEMENTS, new_warehouse, read_records, read_table, read_tables
-from cadinho.session import small_table
 from cadinho.sources.tables import ParquetFiles
 from cadinho.transfers import AUDIT_COLUMN, LINEAGE
 
@@ -51,16 +50,11 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = refresh_silver(_bronze_tier(spark, data_dir), warehouse.silver, TEXT_ENDPOINTS)
     publish_report(warehouse.reports, outcomes)
     tables = warehouse.silver.read_all(*written(outcomes))
-    layout = "table_name string, column_name string, type_name string, table_rows long, filled_rows long, distinct_values long"
+    columns = schema_catalogue(warehouse.silver, list(tables)).withColumnRenamed("endpoint", "table_name")
     if not tables:
-        return small_table(spark, [], layout)
+        return columns.selectExpr("*", "0L AS filled_rows", "0L AS distinct_values")
     stats = profiling.column_stats({name: profiling.as_text(rows.drop(AUDIT_COLUMN)) for name, rows in tables.items()})
-    return (
-        schema_catalogue(warehouse.silver, list(tables))
-        .withColumnRenamed("endpoint", "table_name")
-        .join(stats.select(*COLUMN, "filled_rows", "distinct_values"), list(COLUMN))
-        .transform(_name_input_table)
-    )
+    return _name_input_table(columns.join(stats.select(*COLUMN, "filled_rows", "distinct_values"), list(COLUMN)))
 
 
 def protect_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:

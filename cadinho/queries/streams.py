@@ -24,15 +24,17 @@ def bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append arriving records to Bronze; per run and endpoint, the responses, quarantined ones and records."""
     warehouse = new_warehouse(spark)
     replay(partial(responses.append_records, warehouse=warehouse), _responses(spark, data_dir))
-    stored = union_all(
-        [
-            warehouse.reports.read(responses.RESPONSE_COUNTS).select(*RUN, "responses"),
-            warehouse.quarantine.read(responses.UNUSABLE_RESPONSES).select(*RUN, "reason"),
-            warehouse.bronze.read(responses.ARRIVED_RECORDS).selectExpr(f"{AUDIT_COLUMN} AS run_at", "endpoint", "position"),
-        ]
-    )
-    return stored.groupBy(*RUN).agg(
-        F.sum("responses").alias("responses"), F.count("reason").alias("quarantined"), F.count("position").alias("records")
+    counts = warehouse.reports.read(responses.RESPONSE_COUNTS).select(*RUN, "responses")
+    rejected = warehouse.quarantine.read(responses.UNUSABLE_RESPONSES).select(*RUN, "reason")
+    records = warehouse.bronze.read(responses.ARRIVED_RECORDS).withColumnRenamed(AUDIT_COLUMN, "run_at")
+    return (
+        union_all([counts, rejected, records.select(*RUN, "position")])
+        .groupBy(*RUN)
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.count("reason").alias("quarantined"),
+            F.count("position").alias("records"),
+        )
     )
 
 
@@ -81,7 +83,8 @@ def gold_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda **streams: cascade_streams(streams, warehouse.gold, warehouse.quarantine, lineage, MEMBERS),
         read_tables(spark, data_dir, *lineage.tables),
     )
-    return warehouse.gold.read(table).select("id_relatorio_gestao", "id_relatorio_gestao_analise", "resultado", "data_analise")
+    reviews = warehouse.gold.read(table)
+    return reviews.select("id_relatorio_gestao", "id_relatorio_gestao_analise", "resultado", "data_analise")
 
 
 def _responses(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -8,7 +8,7 @@ included, becomes a row in the layout of `cadinho.operators.paging.RESPONSE_SCHE
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
@@ -79,19 +79,23 @@ class Paging:
 def fetch_responses(
     spark: SparkSession,
     fetch: Fetch,
-    endpoints: Sequence[str],
+    first_pages: Mapping[str, int],
     run_at: datetime,
     paging: Paging = Paging(),
     first_response_id: int = 0,
 ) -> DataFrame:
-    """One run's responses. Every action on the result calls the service again, so write it once and read that."""
-    endpoints = list(endpoints)
+    """One run's responses for the endpoints in `first_pages`, each from the given page on.
+
+    Every action on the result calls the service again, so write it once and read that.
+    """
+    endpoints = list(first_pages)
 
     def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for task in batch.column("id").to_pylist():
                 lane, endpoint_no = divmod(task, len(endpoints))
-                for attempt in _walk_lane(fetch, endpoints[endpoint_no], lane, paging):
+                endpoint = endpoints[endpoint_no]
+                for attempt in _walk_lane(fetch, endpoint, first_pages[endpoint] + lane, paging):
                     yield pa.record_batch([[value] for value in (endpoint_no, *attempt)], _ATTEMPT)
 
     tasks = len(endpoints) * paging.lanes
@@ -111,8 +115,8 @@ def fetch_responses(
     )
 
 
-def _walk_lane(fetch: Fetch, endpoint: str, lane: int, paging: Paging) -> Iterator[tuple]:
-    for page_no in count(lane, paging.lanes):
+def _walk_lane(fetch: Fetch, endpoint: str, first_page: int, paging: Paging) -> Iterator[tuple]:
+    for page_no in count(first_page, paging.lanes):
         for attempt in range(paging.attempts):
             if attempt:
                 time.sleep(paging.backoff_seconds * 2 ** (attempt - 1))

@@ -40,6 +40,10 @@ class TableSource(ABC):
     def is_empty(self, table: str) -> bool:
         return self.read(table).isEmpty()
 
+    def properties(self, table: str) -> Properties:
+        """The JSON values that were stored with the table; none if it is missing."""
+        return {}
+
 
 class TableStore(TableSource):
     """Tables that can also be written, by one writer at a time each. Writes return the number of rows written."""
@@ -61,10 +65,6 @@ class TableStore(TableSource):
     def partitions(self, table: str) -> set[int]:
         """The partitions stored by `overwrite_partitions`; none if the table is missing."""
 
-    @abstractmethod
-    def properties(self, table: str) -> Properties:
-        """The JSON values stored with the last `replace`; none if the table is missing."""
-
 
 class ParquetFiles(TableSource):
     """A read-only folder with one Parquet file or directory per table, named after `pattern`."""

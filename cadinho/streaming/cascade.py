@@ -28,26 +28,28 @@ def cascade_streams(
     """
     options = {"integer_keys": lineage.integer_keys}
 
-    def advance(link: Link, arrived: DataFrame, batch_id: int) -> None:
+    def advance(link: Link, arrived: DataFrame, batch_id: int, new_parents: int) -> int:
         parent = gold.read(link.parent)
         released = keep_linked(arrived, parent, link, **options)
-        if waiting.exists(link.table):
+        if new_parents and waiting.exists(link.table):
             same_key = Link(link.parent, link.key, link.parent, link.key)
             now, before = parent.where(f"{BATCH} = {batch_id}"), parent.where(f"{BATCH} < {batch_id}")
             earlier = waiting.read(link.table).where(f"{BATCH} < {batch_id}").drop(BATCH)
             new_keys = drop_linked(now, before, same_key, **options)
-            released = released.unionByName(keep_linked(earlier, new_keys, link, **options))
+            released = released.unionByName(keep_linked(earlier, new_keys, link, parent_rows=new_parents, **options))
         outputs = [(gold, link.table, released), (waiting, link.table, drop_linked(arrived, parent, link, **options))]
-        concurrently(gold.spark, lambda output: append_batch(*output, batch_id), outputs)
+        return concurrently(gold.spark, lambda output: append_batch(*output, batch_id), outputs)[0]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        appended = {}
         with cached(batch):
             for table in lineage.tables:
                 arrived, rule = batch.where(f"{table} IS NOT NULL").select(f"{table}.*"), lineage.rule(table)
                 if isinstance(rule, Root):
-                    append_batch(gold, table, keep_members(arrived, rule.column, members, **options), batch_id)
+                    kept = keep_members(arrived, rule.column, members, **options)
+                    appended[table] = append_batch(gold, table, kept, batch_id)
                 else:
-                    advance(rule, arrived, batch_id)
+                    appended[table] = advance(rule, arrived, batch_id, appended[rule.parent])
 
     # One query reads all streams, each row wrapped in a column named after its table, so they share batch borders.
     wrapped = union_all(streams[table].select(F.struct("*").alias(table)) for table in lineage.tables)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from cadinho.operators.combine import session_of
 from cadinho.session import concurrently, session_settings, staging_folder
 from cadinho.sources.folder import Folder, MountedFolder
 from cadinho.sources.tables import TableStore
@@ -56,7 +57,9 @@ def start(
         return job.option("checkpointLocation", progress_path).start()
 
 
-def catch_up(spark: SparkSession, job: DataStreamWriter, progress_path: str, state_partitions: int | None = None) -> None:
+def catch_up(
+    spark: SparkSession, job: DataStreamWriter, progress_path: str, state_partitions: int | None = None
+) -> None:
     """Process everything that has arrived, then stop."""
     start(spark, job.trigger(availableNow=True), progress_path, state_partitions).awaitTermination()
 
@@ -72,7 +75,7 @@ def replay(job: Callable[..., DataStreamWriter], tables: Mapping[str, DataFrame]
     Every row is dealt to one of the deliveries, in no particular order. After each delivery the job is started from
     its stored progress, catches up and stops. It gets one stream per table, as keyword arguments.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark = session_of(tables)
     with staging_folder(spark, "replay") as folder:
 
         def deal(name: str) -> int:

@@ -4,7 +4,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cadinho.functions.names import MissingColumns, NameCollision, require_columns, silver_name, silver_name_of, silver_names
+from cadinho.functions.names import (
+    MissingColumns,
+    NameCollision,
+    require_columns,
+    silver_name,
+    silver_name_of,
+    silver_names,
+)
 from tests.support import evaluate
 
 NAMES = {

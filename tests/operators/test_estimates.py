@@ -34,7 +34,8 @@ def test_a_quantile_is_one_of_the_values_even_beyond_the_precision_of_a_double(s
         "huge": small_table(spark, [(huge,), (Decimal("0.07"),), (None,)], "amount decimal(30,2)"),
         "unused": small_table(spark, [(None,)], "amount decimal(30,2)"),
     }
-    assert bag(estimates.quantile_estimates(tables, [1, 99])) == bag([("huge", 1, 2, Decimal("0.07")), ("huge", 99, 2, huge)])
+    expected = [("huge", 1, 2, Decimal("0.07")), ("huge", 99, 2, huge)]
+    assert bag(estimates.quantile_estimates(tables, [1, 99])) == bag(expected)
 
 
 def test_hot_keys_are_found_among_many_cold_ones(spark):

@@ -21,7 +21,12 @@ def test_previous_values_cross_the_borders_of_ranges(split_spark, share_with_val
     rows = small_table(
         split_spark,
         [
-            (skewed_key(chance), chance.choice([None, 1, 1, 1, 2]), id_, id_ if chance.random() < share_with_value else None)
+            (
+                skewed_key(chance),
+                chance.choice([None, 1, 1, 1, 2]),
+                id_,
+                id_ if chance.random() < share_with_value else None,
+            )
             for id_ in range(600)
         ],
         "key int, time int, id int, value int",

@@ -18,7 +18,8 @@ def scaled_down_spark(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_where_a_plain_join_leaves_it_in_one_task(scaled_down_spark, how):
-    rows = scaled_down_spark.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    ids = scaled_down_spark.range(30_000, numPartitions=4)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
     lookup = scaled_down_spark.range(20_000, numPartitions=2).selectExpr("id DIV 2 AS key").groupBy("key").count()
 
     def regrouped(joined):

@@ -17,7 +17,8 @@ ROWS = [
 
 
 def history_of(spark, rows):
-    frame = small_table(spark, [(id_, value, week(load)) for id_, value, load in rows], "id string, v string, at timestamp")
+    timed = [(id_, value, week(load)) for id_, value, load in rows]
+    frame = small_table(spark, timed, "id string, v string, at timestamp")
     return LoadHistory(frame, "id", ["v"], "at")
 
 

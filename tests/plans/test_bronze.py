@@ -7,19 +7,31 @@ from tests.support import ResponseLog, bag, statuses, week
 
 
 def test_a_table_holds_the_union_of_keys_as_text(spark, warehouse):
-    log = ResponseLog().scan("e", '[{"id": 1, "a.b": 1.50}, {}]', [{"id": "007", "Área/m²": {"x": [True]}, "on": False}])
+    pages = ('[{"id": 1, "a.b": 1.50}, {}]', [{"id": "007", "Área/m²": {"x": [True]}, "on": False}])
+    log = ResponseLog().scan("e", *pages)
     assert statuses(bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e"])) == {"e": ("written", 3)}
 
     table = warehouse.bronze.read("e")
-    assert table.dtypes == [*((name, "string") for name in ("a.b", "id", "on", "Área/m²")), ("data_atualizacao", "timestamp")]
-    assert bag(table) == bag(
-        [("1.50", "1", None, None, week(0)), (None, None, None, None, week(0)), (None, "007", "False", '{"x":[true]}', week(0))]
-    )
+    keys = ("a.b", "id", "on", "Área/m²")
+    assert table.dtypes == [*((key, "string") for key in keys), ("data_atualizacao", "timestamp")]
+    texts = [("1.50", "1", None, None), (None, None, None, None), (None, "007", "False", '{"x":[true]}')]
+    assert bag(table) == bag((*row, week(0)) for row in texts)
     assert bag(bronze.column_catalogue(warehouse.bronze, ["e"]).drop("endpoint", "data_atualizacao")) == bag(
         [("a.b", 3, 1, 0), ("id", 3, 2, 2), ("on", 3, 1, 0), ("Área/m²", 3, 1, 0)]
     )
 
 
+def test_any_key_makes_a_column(spark, warehouse):
+    keys = sorted(["", " ", "_0", "_1", "_corrupt_record", "`", "${x}", "a\tb", "body", "endpoint", "value", "*"])
+    log = ResponseLog().scan("e", [{key: place for place, key in enumerate(keys)}])
+    bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e"])
+    assert warehouse.bronze.columns("e") == [*keys, "data_atualizacao"]
+    assert bag(warehouse.bronze.read("e")) == bag([(*map(str, range(len(keys))), week(0))])
+    assert bag(bronze.column_catalogue(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(keys))
+    refresh_silver(warehouse.bronze, warehouse.silver, ["e"])
+    assert bag(warehouse.silver.read("e")) == bag([(*range(len(keys)), week(0))])
+
+
 def test_a_run_replaces_data_and_schema_unless_it_yields_nothing(spark, any_warehouse):
     store, endpoints = any_warehouse.bronze, ["changed", "emptied", "gone"]
     first = ResponseLog()
@@ -46,6 +58,7 @@ def test_keys_that_differ_only_in_case_reach_bronze_and_fail_in_silver(spark, wa
     bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e"])
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
         assert bag(warehouse.bronze.read("e")) == bag([("1", "2", week(0))])
+    assert bag(bronze.column_catalogue(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(["Total", "total"]))
     (outcome,) = refresh_silver(warehouse.bronze, warehouse.silver, ["e"])
     assert "['Total', 'total'] all become 'total'" in outcome.error
 
@@ -70,6 +83,7 @@ def test_history_grows_by_new_runs_only(spark, any_warehouse):
     log.page("e", 0, [{"late": True}]).page("e", 0, [{"id": 9}], run=1)
     assert bronze.append_history(log.frame(spark), store) == {week(1): 1}
     assert bronze.append_history(log.frame(spark), store) == {}
-    assert bag(store.read(bronze.RECORD_HISTORY).select("data_atualizacao", "record_offset", "key_count", "raw_json")) == bag(
+    history = store.read(bronze.RECORD_HISTORY)
+    assert bag(history.select("data_atualizacao", "record_offset", "key_count", "raw_json")) == bag(
         [(week(0), 6, 0, "{}"), (week(0), 7, 1, '{"id":1.0,"id":2}'), (week(1), 0, 1, '{"id":9}')]
     )

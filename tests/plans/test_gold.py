@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadinho.lineage import Lineage, Link, Root
+from cadinho.plans.audit import audit_gold
 from cadinho.plans.gold import Cascade, EmptyParent, gold_views, refresh_by_label
 from cadinho.plans.membership import apply_member_change
 from cadinho.session import small_table
@@ -11,7 +12,11 @@ from tests.support import bag, statuses
 
 LINEAGE = Lineage(
     [Root("plan", "owner")],
-    [Link("action", "goal_fk", "goal", "goal"), Link("goal", "plan", "plan", "plan"), Link("event", "plan", "plan", "plan")],
+    [
+        Link("action", "goal_fk", "goal", "goal"),
+        Link("goal", "plan", "plan", "plan"),
+        Link("event", "plan", "plan", "plan"),
+    ],
 )
 # Plan 2 has two owners, and goal 10 is listed under two plans.
 SILVER = {
@@ -68,8 +73,8 @@ def test_a_failure_blocks_its_own_branch_only_and_the_next_attempt_finishes_it(s
     files = cascade.gold.read("plan").inputFiles()
 
     cascade.silver.replace("goal", goals)
-    cascade.refresh(run_id="monday")
-    assert cascade.finished_attempts("monday") == {"plan": 1, "event": 1, "goal": 2, "action": 2}
+    second = {table: status for table, (status, _) in statuses(cascade.refresh(run_id="monday")).items()}
+    assert second == {"plan": "reused", "event": "reused", "goal": "written", "action": "written"}
     assert cascade.gold.read("plan").inputFiles() == files
     assert_equals_full_refresh(cascade)
     assert {outcome.status for outcome in cascade.refresh(run_id="monday")} == {"reused"}
@@ -83,10 +88,27 @@ def test_a_table_finished_before_its_parent_is_done_again(cascade):
     assert statuses(cascade.refresh(run_id="monday"))["action"] == ("written", 4)
 
 
+def test_a_repeated_run_id_does_not_hide_a_new_member_list(cascade):
+    cascade.refresh(run_id="monday")
+    changed = replace(cascade, members=["c"])
+    assert {outcome.status for outcome in changed.refresh(run_id="monday")} == {"written"}
+    assert_equals_full_refresh(changed)
+
+
+def test_an_audit_finds_stale_missing_and_unwritten_rows(cascade):
+    cascade.refresh(only=["plan", "goal", "action"])
+    changed = replace(cascade, members=["c"])
+    changed.refresh(only=["plan"])
+    expected = [("plan", 2, 0, 0), ("goal", 4, 4, 2), ("action", 4, 2, 1), ("event", 0, 0, 0)]
+    assert bag(audit_gold(changed)) == bag(expected)
+    assert ("event", 0, 0, 1) in bag(audit_gold(cascade))
+
+
 def test_a_member_change_gives_the_tables_of_a_full_refresh_and_can_be_repeated(cascade):
     cascade.refresh()
     changed = replace(cascade, members=["b", "c"])
-    assert sorted(apply_member_change(changed)) == [("action", 1, 1, 3), ("event", 0, 1, 0), ("goal", 2, 2, 2), ("plan", 2, 2, 2)]
+    expected = [("action", 1, 1, 3), ("event", 0, 1, 0), ("goal", 2, 2, 2), ("plan", 2, 2, 2)]
+    assert sorted(apply_member_change(changed)) == expected
     assert_equals_full_refresh(changed)
     assert all(change.added_rows == change.deleted_rows == 0 for change in apply_member_change(changed))
     assert_equals_full_refresh(changed)

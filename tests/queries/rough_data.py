@@ -26,7 +26,11 @@ HOT_COLUMNS = {
     "relatorio_gestao_analise": ("id_relatorio_gestao",),
     "relatorio_gestao_analise_responsavel": ("nome_responsavel",),
 }
-ODD_SIGNERS = ('[{"nome": 1.50, "cargo": true, "orgao": "PE"}, {"nome": [1], "orgao": {"uf": {"a": 2}}}]', "[1]", "null")
+ODD_SIGNERS = (
+    '[{"nome": 1.50, "cargo": true, "orgao": "PE"}, {"nome": [1], "orgao": {"uf": {"a": 2}}}]',
+    "[1]",
+    "null",
+)
 
 
 def write_rough_copy(source: Path, target: Path) -> Path:
@@ -64,7 +68,10 @@ def _damaged(table: str, rows: list[dict], chance: random.Random) -> list[dict]:
 def _odd_responses(rows: list[dict]) -> list[dict]:
     """One more slice in every run that has the endpoint, and a newer run in which nothing worked."""
     plans = [{"id_plano_acao": "0042", RECIPIENT: int(MEMBERS[1]), "prioritario": "true", "a.b": [[], {"c": None}]}, {}]
-    events = [{"id_plano_acao": 42, "id_historico": "x", "situacao": 7}, {"id_plano_acao": "42.0", "id_historico": True}]
+    events = [
+        {"id_plano_acao": 42, "id_historico": "x", "situacao": 7},
+        {"id_plano_acao": "42.0", "id_historico": True},
+    ]
     pages = [
         ("plano_acao", 0, json.dumps(plans)),
         ("plano_acao", 1, '[{"id_plano_acao": 42, "valor_total": 14028003.575, "fundo": [1e+20, 1.10]}]'),

@@ -39,6 +39,7 @@ STATEMENTS = {
     bronze.schema_drift: bronze_sql.SCHEMA_DRIFT_SQL,
     bronze.nested_paths: bronze_sql.NESTED_PATHS_SQL,
     bronze.repeated_records: bronze_sql.REPEATED_RECORDS_SQL,
+    bronze.record_changes: bronze_sql.RECORD_CHANGES_SQL,
     bronze.flatten_signers: bronze_sql.SIGNERS_SQL,
     silver.refresh: silver_sql.TYPED_COLUMNS_SQL,
     silver.protect_identifiers: silver_sql.IDENTIFIER_EVIDENCE_SQL,
@@ -58,6 +59,7 @@ STATEMENTS = {
     history.upsert_accounts: history_sql.CURRENT_ACCOUNTS_SQL,
     quality.key_conflicts: quality_sql.KEY_CONFLICTS_SQL,
     quality.link_integrity: quality_sql.LINK_INTEGRITY_SQL,
+    quality.rule_violations: quality_sql.RULE_VIOLATIONS_SQL,
     quality.dedupe_history: quality_sql.DEDUPLICATED_HISTORY_SQL,
     quality.tax_id_check: quality_sql.TAX_ID_CHECK_SQL,
     quality.recover_tax_ids: quality_sql.PROPOSED_TAX_IDS_SQL,
@@ -75,9 +77,11 @@ STATEMENTS = {
     gold.mixed_key_types: gold_sql.MEMBER_ACCOUNTS_SQL,
     drills.resume_after_stop: drills_sql.FINISHING_ATTEMPTS_SQL,
     drills.empty_root: drills_sql.EMPTY_ROOT_SQL,
+    drills.stale_children: drills_sql.STALE_CHILDREN_SQL,
     membership.member_change: membership_sql.MEMBER_CHANGE_SQL,
     membership.by_state: membership_sql.ROWS_BY_STATE_SQL,
     membership.state_members: membership_sql.STATE_MEMBERS_SQL,
+    membership.missed_members: membership_sql.MISSED_MEMBERS_SQL,
     membership.onward_transfers: membership_sql.ONWARD_TRANSFERS_SQL,
     membership.shared_account_groups: membership_sql.ACCOUNT_GROUPS_SQL,
     medallion.full_refresh: medallion_sql.TIER_COUNTS_SQL,

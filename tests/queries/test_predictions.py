@@ -32,7 +32,8 @@ def with_outcomes(scores, outcomes):
 
 def test_rejected_reports_rank_above_the_others(spark, data_root):
     data_dir = data_root / "sf0.01"
-    scored = with_outcomes(predictions.rejection_risk(spark, str(data_dir)), run_sql(OUTCOMES_SQL, data_dir).to_pandas())
+    outcomes = run_sql(OUTCOMES_SQL, data_dir).to_pandas()
+    scored = with_outcomes(predictions.rejection_risk(spark, str(data_dir)), outcomes)
     assert scored.risk.between(0, 1).all()
     rejected, accepted = (scored[scored.rejected == label].risk.to_numpy() for label in (1, 0))
     area_under_curve = (np.sign(np.subtract.outer(rejected, accepted)).mean() + 1) / 2
@@ -50,7 +51,8 @@ def test_predicted_waits_beat_the_median(spark, data_root):
 
 @pytest.mark.parametrize("model", [reports.rejection_risk, reports.review_delay])
 def test_reviews_of_scored_reports_change_no_score(spark, rough_dir, model):
-    tables = read_tables(spark, str(rough_dir), "relatorio_gestao", "relatorio_gestao_analise", "plano_acao", "programa")
+    names = ("relatorio_gestao", "relatorio_gestao_analise", "plano_acao", "programa")
+    tables = read_tables(spark, str(rough_dir), *names)
     scores = model(*tables.values(), predictions.CUTOFF).collect()
     assert all(score is not None for _, score in scores)
 
@@ -81,6 +83,8 @@ def test_a_single_recipient_gets_a_segment(spark, rough_dir):
     assert [row.segment for row in segments.recipient_segments(one_plan).collect()] == [0]
 
 
-@pytest.mark.parametrize("query", [predictions.rejection_risk, predictions.review_delay, predictions.recipient_segments])
+@pytest.mark.parametrize(
+    "query", [predictions.rejection_risk, predictions.review_delay, predictions.recipient_segments]
+)
 def test_empty_tables(spark, empty_dir, query):
     assert query(spark, str(empty_dir)).collect() == []

@@ -10,7 +10,7 @@ from urllib.response import addinfourl
 import pytest
 
 from cadinho.plans.bronze import refresh_bronze_strictly
-from cadinho.plans.landing import RESPONSES, extract
+from cadinho.plans.landing import RESPONSES, extract, resume_extraction
 from cadinho.sources import paged_api
 from cadinho.sources.paged_api import HttpService, Paging
 from tests.support import bag, statuses, week
@@ -43,7 +43,8 @@ def test_lanes_fetch_every_page_and_retry_what_may_pass(warehouse):
     assert responses.where("http_status IS NULL").count() == PAGING.attempts
 
     outcomes = refresh_bronze_strictly(responses, warehouse.bronze, warehouse.reports, ENDPOINTS)
-    assert statuses(outcomes) == dict.fromkeys(ENDPOINTS[:2], ("written", 64)) | dict.fromkeys(ENDPOINTS[2:], ("skipped", None))
+    loaded, refused = dict.fromkeys(ENDPOINTS[:2], ("written", 64)), dict.fromkeys(ENDPOINTS[2:], ("skipped", None))
+    assert statuses(outcomes) == loaded | refused
     assert bag(warehouse.bronze.read("flaky")) == bag((str(id_), week(0)) for id_ in range(64))
 
 
@@ -53,6 +54,20 @@ def test_runs_add_up_under_unique_ids_and_a_repeated_run_replaces_itself(warehou
     assert responses.count() == responses.select("response_id").distinct().count() == 2 * landed[0]
 
 
+def test_a_broken_scan_is_resumed_from_its_stop_page_with_its_own_page_size(warehouse):
+    def recovered(endpoint, offset, limit):
+        assert (endpoint, limit) == ("broken", PAGING.page_limit) and offset >= 20
+        return 200, json.dumps([{"id": id_} for id_ in range(64)[offset : offset + limit]])
+
+    landing, endpoints = warehouse.landing, ["steady", "broken"]
+    extract(landing, unreliable_service(), endpoints, week(0), PAGING)
+    assert resume_extraction(landing, recovered, endpoints, week(0), Paging(lanes=1)) == 6
+    assert resume_extraction(landing, recovered, endpoints, week(0)) == 0
+
+    refresh_bronze_strictly(landing.read(RESPONSES), warehouse.bronze, warehouse.reports, ["broken"])
+    assert bag(warehouse.bronze.read("broken")) == bag((str(id_), week(0)) for id_ in range(64))
+
+
 def test_a_request_carries_offset_limit_and_timeout(monkeypatch):
     opener = Mock(return_value=addinfourl(io.BytesIO('[{"a": "é"}]'.encode()), {}, "", 200))
     monkeypatch.setattr(paged_api, "urlopen", opener)
@@ -63,7 +78,8 @@ def test_a_request_carries_offset_limit_and_timeout(monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("error", "expected"), [(HTTPError("", 503, "", {}, io.BytesIO(b"later")), (503, "later")), (TimeoutError(), (None, None))]
+    ("error", "expected"),
+    [(HTTPError("", 503, "", {}, io.BytesIO(b"later")), (503, "later")), (TimeoutError(), (None, None))],
 )
 def test_failed_requests_become_responses(monkeypatch, error, expected):
     monkeypatch.setattr(paged_api, "urlopen", Mock(side_effect=error))

@@ -16,7 +16,8 @@ def test_replace_changes_data_schema_and_properties(spark, any_warehouse):
     assert store.properties("t") == {}
 
     assert store.replace("t", spark.range(3), properties={"old": 1}) == 3
-    assert store.replace("t", store.read("t").where("id > 0").selectExpr("string(id) AS text"), properties=properties) == 2
+    from_itself = store.read("t").where("id > 0").selectExpr("string(id) AS text")
+    assert store.replace("t", from_itself, properties=properties) == 2
     assert store.columns("t") == ["text"]
     assert bag(store.read("t")) == bag([("1",), ("2",)])
     assert (store.row_count("t"), store.is_empty("t"), store.properties("t")) == (2, False, properties)
@@ -26,8 +27,9 @@ def test_replace_changes_data_schema_and_properties(spark, any_warehouse):
 def test_a_failed_write_leaves_the_old_table(spark, any_warehouse):
     store = any_warehouse.silver
     store.replace("t", spark.range(2))
+    failing = spark.range(9, numPartitions=2).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id")
     with pytest.raises(Exception, match="made-up failure"):
-        store.replace("t", spark.range(9, numPartitions=2).selectExpr("if(id < 8, id, raise_error('made-up failure')) AS id"))
+        store.replace("t", failing)
     assert bag(store.read("t")) == bag([(0,), (1,)])
 
 

@@ -74,7 +74,13 @@ class ResponseLog:
         self._first_id = first_id
 
     def page(
-        self, endpoint: str, page_no: int, body: list | str | None, status: int | None = 200, run: int = 0, slice_id: int = 0
+        self,
+        endpoint: str,
+        page_no: int,
+        body: list | str | None,
+        status: int | None = 200,
+        run: int = 0,
+        slice_id: int = 0,
     ) -> "ResponseLog":
         """One response; pages are limited to two records."""
         response_id = self._first_id + len(self.rows)

@@ -41,10 +41,12 @@ def test_tiers_run_alone_or_together_with_the_same_result(run, warehouse, tmp_pa
     assert run("refresh", *place, "--members", "01", "--complete-runs-only") == 0
     assert bag(warehouse.gold.read("goal")) == bag([("001", week(0))])
     assert bag(warehouse.reports.read(RUN_REPORT).where("endpoint = 'goal'")) == bag(
-        [("bronze", "goal", "written", 4, None), ("silver", "goal", "written", 4, None), ("gold", "goal", "written", 1, None)]
+        (tier, "goal", "written", rows, None) for tier, rows in [("bronze", 4), ("silver", 4), ("gold", 1)]
     )
 
+    assert run("audit", *place, "--members", "2") == 1
     assert run("change-members", *place, "--members", "2") == 0
+    assert run("audit", *place, "--members", "2") == 0
     assert bag(warehouse.gold.read("goal")) == bag([("2", week(0))] * 2)
     assert run("gold", *place, "--members", "3", "--on-empty-parent", "fail") == 1
     assert cli.main(["archive", *place, "--since", "2025-01-01"]) == 0
@@ -61,7 +63,8 @@ def test_tables_can_live_in_the_catalog(spark, run):
 def test_a_stream_command_takes_only_what_is_new(spark, tmp_path):
     command = ["stream", "append-records", "--warehouse", str(tmp_path), "--input", str(tmp_path / "in")]
     for run_no in range(2):
-        ResponseLog(10 * run_no).scan("e", [{}], run=run_no).frame(spark).write.mode("append").parquet(str(tmp_path / "in"))
+        arrived = ResponseLog(10 * run_no).scan("e", [{}], run=run_no).frame(spark)
+        arrived.write.mode("append").parquet(str(tmp_path / "in"))
         assert cli.main([*command, "--progress", str(tmp_path / "progress")]) == 0
     assert Warehouse.in_folder(spark, str(tmp_path)).bronze.row_count("arrived_records") == 2
 

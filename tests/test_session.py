@@ -45,6 +45,7 @@ def test_concurrent_jobs_inherit_the_properties_of_their_caller(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "funds")
     try:
-        assert concurrently(spark, lambda item: (item, context.getLocalProperty("team")), "ab") == [("a", "funds"), ("b", "funds")]
+        seen = concurrently(spark, lambda item: (item, context.getLocalProperty("team")), "ab")
+        assert seen == [("a", "funds"), ("b", "funds")]
     finally:
         context.setLocalProperty("team", None)
