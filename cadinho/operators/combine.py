@@ -25,6 +25,8 @@ def labelled_union(parts: Mapping[str, DataFrame], label: str = "table_name") ->
 
 def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of each table, from one job that reads no column."""
+    if not tables:
+        return {}
     counts = labelled_union({table: rows.select() for table, rows in tables.items()}).groupBy("table_name").count()
     return dict.fromkeys(tables, 0) | dict(counts.collect())
 

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from cadinho.plans.landing import RUN_PARTITION, run_partition
 from cadinho.plans.report import Outcome, Skip, attempt_all
 from cadinho.plans.resume import is_finished, new_stamp, reuse_if_finished
 from cadinho.session import checkpoint, session_settings, small_table, stage, staging_folder
-from cadinho.sources.tables import TableStore
+from cadinho.sources.folder import Folder
+from cadinho.sources.page_files import read_page_files
+from cadinho.sources.tables import Properties, TableStore
 from cadinho.transfers import AUDIT_COLUMN
 
 TIER = "bronze"
@@ -57,6 +59,24 @@ def refresh_bronze_strictly(
     return _publish_runs(responses, paging.in_runs(pages, runs), runs, bronze, endpoints, run_id)
 
 
+def refresh_bronze_from_files(
+    path: str, bronze: TableStore, endpoints: Sequence[str], run_at: datetime | None = None
+) -> list[Outcome]:
+    """Replace each endpoint's table by the JSON page files in `<path>/<endpoint>`, as another tool landed them."""
+    folder, run_at = Folder.at(bronze.spark, path), run_at or datetime.now(UTC)
+
+    def publish(endpoint: str) -> int:
+        if not (folder / endpoint).names():
+            raise Skip("there are no page files")
+        texts = read_page_files(bronze.spark, (folder / endpoint).path).drop(AUDIT_COLUMN)
+        if texts.isEmpty():
+            raise Skip("the page files hold no records")
+        return _store(bronze, endpoint, texts, run_at, new_stamp(None))
+
+    with session_settings(bronze.spark, _EXACT_NAMES):
+        return attempt_all(bronze.spark, TIER, endpoints, publish)
+
+
 def newest_runs(responses: DataFrame, endpoints: Sequence[str]) -> Runs:
     """The time of the newest run that yields records, for each of `endpoints` that has one."""
     return _as_runs(paging.newest_runs_with_records(_of_endpoints(responses, endpoints)))
@@ -67,7 +87,7 @@ def newest_rows(responses: DataFrame, endpoint: str, keys: Sequence[str]) -> Dat
     runs = newest_runs(responses, [endpoint])
     responses = paging.in_runs(responses, runs)
     yielded = paging.responses_of(responses, paging.yielded_pages(checkpoint(paging.latest_pages(responses))))
-    return _bronze_rows(yielded, keys, runs.get(endpoint))
+    return _with_audit_column(text_table(yielded, "body", keys), runs.get(endpoint))
 
 
 def newest_changes(responses: DataFrame, own_keys: Mapping[str, str | None]) -> DataFrame:
@@ -151,9 +171,8 @@ def _publish_runs(
             reuse_if_finished(bronze, endpoint, stamps[endpoint])
             if len(keys[endpoint]) > MAX_COLUMNS:
                 raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
-            rows = _bronze_rows(bodies.where(F.col("endpoint") == endpoint), keys[endpoint], runs[endpoint])
-            properties = {"run_at": runs[endpoint].isoformat(), "key_count": len(keys[endpoint]), **stamps[endpoint]}
-            return bronze.replace(endpoint, rows, properties=properties)
+            texts = text_table(bodies.where(F.col("endpoint") == endpoint), "body", keys[endpoint])
+            return _store(bronze, endpoint, texts, runs[endpoint], stamps[endpoint])
 
         return attempt_all(spark, TIER, endpoints, publish)
 
@@ -178,8 +197,13 @@ def _discover_keys(pages: DataFrame) -> dict[str, list[str]]:
     return keys
 
 
-def _bronze_rows(responses: DataFrame, keys: Sequence[str], run_at: datetime | None) -> DataFrame:
-    return text_table(responses, "body", keys).withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
+def _store(bronze: TableStore, endpoint: str, texts: DataFrame, run_at: datetime, stamp: Properties) -> int:
+    properties = {"run_at": run_at.isoformat(), "key_count": len(texts.columns), **stamp}
+    return bronze.replace(endpoint, _with_audit_column(texts, run_at), properties=properties)
+
+
+def _with_audit_column(texts: DataFrame, run_at: datetime | None) -> DataFrame:
+    return texts.withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
 
 
 def _of_endpoints(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:

@@ -3,3 +3,22 @@
 Every query takes `(spark, data_dir)` and returns a DataFrame. Those that publish tables do so in a new warehouse
 under `spark.checkpoint.dir`. Beside each module, `<module>_sql.py` states the same results in DuckDB SQL.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, named `<module>.<function>`."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if not module.name.endswith(("_sql", "inputs"))]
+    modules = {name: importlib.import_module(f"{__name__}.{name}") for name in names}
+    return {
+        f"{prefix}.{name}": function
+        for prefix, module in modules.items()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

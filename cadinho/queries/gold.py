@@ -11,7 +11,7 @@ from cadinho.operators.combine import labelled_union, row_counts
 from cadinho.operators.integrity import link_types, trace_to_root
 from cadinho.operators.narrowing import is_member, keep_linked, keep_members, key_set, padded_integer
 from cadinho.plans.gold import Cascade, EmptyParent, gold_views
-from cadinho.plans.report import publish_report, raise_failures
+from cadinho.plans.report import Outcome, Status, publish_report, raise_failures
 from cadinho.queries.inputs import ACCOUNTS, TYPED_LINEAGE, new_warehouse, published, read_tables
 from cadinho.session import small_table
 from cadinho.sources.tables import ParquetFiles
@@ -120,7 +120,7 @@ def mixed_key_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _refreshed(spark: SparkSession, data_dir: str, lineage: Lineage) -> Cascade:
     warehouse = new_warehouse(spark)
-    job = Cascade(ParquetFiles(spark, data_dir), warehouse.gold, lineage, MEMBERS)
+    job = Cascade(ParquetFiles(spark, data_dir).prefetch(lineage.tables), warehouse.gold, lineage, MEMBERS)
     outcomes = job.refresh()
     publish_report(warehouse.reports, outcomes)
     raise_failures(outcomes)
@@ -138,13 +138,15 @@ def _published_child(spark: SparkSession, data_dir: str, table: str) -> DataFram
 def _tier_counts(
     spark: SparkSession, data_dir: str, lineage: Lineage, members: Sequence[str], on_empty_parent: EmptyParent
 ) -> DataFrame:
-    silver, warehouse = ParquetFiles(spark, data_dir), new_warehouse(spark)
-    silver_rows = row_counts(silver.read_all(*lineage.tables))
+    silver, warehouse = ParquetFiles(spark, data_dir).prefetch(lineage.tables), new_warehouse(spark)
     outcomes = Cascade(silver, warehouse.gold, lineage, members, on_empty_parent).refresh()
     publish_report(warehouse.reports, outcomes)
-    by_table = {outcome.endpoint: outcome for outcome in outcomes}
-    return small_table(
-        spark,
-        ((table, lineage.depth(table), each.status, silver_rows[table], each.rows) for table, each in by_table.items()),
-        "table_name string, depth int, status string, silver_rows bigint, gold_rows bigint",
-    )
+    sound = (outcome.endpoint for outcome in outcomes if outcome.status is not Status.FAILED)
+    silver_rows = row_counts({table: silver.read(table) for table in sound if silver.exists(table)})
+
+    def describe(outcome: Outcome) -> tuple:
+        table = outcome.endpoint
+        return table, lineage.depth(table), outcome.status, silver_rows.get(table), outcome.rows
+
+    schema = "table_name string, depth int, status string, silver_rows bigint, gold_rows bigint"
+    return small_table(spark, map(describe, outcomes), schema)

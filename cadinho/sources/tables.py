@@ -1,8 +1,9 @@
 """What jobs expect of the place that holds one tier's tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import Any
+from collections.abc import Iterable, Mapping
+from contextlib import suppress
+from typing import Any, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,16 @@ class ParquetFiles(TableSource):
             self._opened[table] = self.spark.read.parquet(self._location(table).path)
         return self._opened[table]
 
+    def prefetch(self, tables: Iterable[str]) -> Self:
+        """Read the schemas of tables side by side, ahead of a job. An unreadable one fails only when it is used."""
+
+        def try_to_read(table: str) -> None:
+            with suppress(Exception):
+                self.read(table)
+
+        concurrently(self.spark, try_to_read, filter(self.exists, tables))
+        return self
+
     def _location(self, table: str) -> Folder:
         return self._folder / self._pattern.format(table=table)
 

@@ -2,8 +2,8 @@
 
 import pytest
 
-from cadinho.cli import available_queries
 from cadinho.queries import (
+    available_queries,
     bronze,
     bronze_sql,
     dashboards,

@@ -27,7 +27,7 @@ def run(spark, tmp_path, monkeypatch):
     def fetch(endpoint, offset, limit):
         return 200, json.dumps(records[endpoint][offset : offset + limit])
 
-    monkeypatch.setattr(cli, "HttpService", Mock(return_value=fetch))
+    monkeypatch.setattr(cli.commands, "HttpService", Mock(return_value=fetch))
     (tmp_path / "lineage.json").write_text(json.dumps(LINEAGE))
     return lambda *arguments: cli.main([*arguments, "--lineage", str(tmp_path / "lineage.json")])
 
@@ -60,6 +60,37 @@ def test_tables_can_live_in_the_catalog(spark, run):
     assert bag(spark.sql("SELECT id, tax_id FROM cli_gold.plan")) == bag([(2, "2")])
 
 
+def test_page_files_load_without_a_service(run, warehouse, tmp_path):
+    # The cut file is made up for the test.
+    files = {"plan/0.json": '[{"id": 1.50}]', "plan/1.json": '[{"a": true}]', "goal/0.json": "[]", "cut/0.json": "[{"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    place = ("--warehouse", str(tmp_path / "warehouse"), "--input", str(tmp_path), "--run-at", week(0).isoformat())
+    assert run("load-files", *place, "--endpoints", "plan", "goal", "cut", "absent") == 1
+    assert bag(warehouse.bronze.read("plan")) == bag([(None, "1.50", week(0)), ("True", None, week(0))])
+    assert bag(warehouse.reports.read(RUN_REPORT).select("endpoint", "status")) == bag(
+        [("plan", "written"), ("goal", "skipped"), ("cut", "failed"), ("absent", "skipped")]
+    )
+
+
+def test_one_stream_keeps_silver_current_and_another_cascades_its_rows(spark, run, warehouse, tmp_path):
+    def stream(job, *arguments):
+        places = {"--warehouse": "warehouse", "--input": job, "--progress": f"{job}-progress"}
+        return run("stream", job, *(f"{name}={tmp_path / folder}" for name, folder in places.items()), *arguments)
+
+    pages = ResponseLog().scan("plan", [{"id": 1, "tax_id": "9"}, {"id": 2, "tax_id": "8"}], [{"id": 1, "tax_id": "7"}])
+    pages.frame(spark).write.parquet(str(tmp_path / "upsert"))
+    assert stream("upsert", "--endpoint", "plan", "--key", "id", "--columns", "tax_id=bigint") == 0
+    assert bag(warehouse.silver.read("plan").select("id", "tax_id")) == bag([(1, 7), (2, 8)])
+
+    warehouse.silver.replace("goal", spark.range(4).toDF("plan_fk"))
+    for table in ("plan", "goal"):
+        warehouse.silver.read(table).write.parquet(str(tmp_path / "cascade" / table))
+    assert stream("cascade", "--members", "7") == 0
+    assert bag(warehouse.gold.read("goal").select("plan_fk")) == bag([(1,)])
+
+
 def test_a_stream_command_takes_only_what_is_new(spark, tmp_path):
     command = ["stream", "append-records", "--warehouse", str(tmp_path), "--input", str(tmp_path / "in")]
     for run_no in range(2):
