@@ -58,14 +58,20 @@ def count_records(page: Column) -> Column:
     return F.array_size(records)
 
 
+def keys_per_record(page: Column) -> Column:
+    """A JSON array of objects as an array of each one's keys; null for any other text. Keys need no marking."""
+    records = _parse_exactly(page, "array<map<string,string>>", _without_nulls)
+    return F.transform(records, lambda record: F.map_keys(record))
+
+
 def summarise_records(page: Column) -> Column:
     """A JSON array of objects as the number of its `records` and their distinct `keys`; null for any other text."""
 
-    def summary(records: Column) -> Column:
-        keys = F.array_distinct(F.flatten(F.transform(records, lambda record: F.map_keys(record))))
-        return F.when(_without_nulls(records), F.struct(F.array_size(records).alias("records"), keys.alias("keys")))
+    def summary(keys: Column) -> Column:
+        fields = F.array_size(keys).alias("records"), F.array_distinct(F.flatten(keys)).alias("keys")
+        return F.when(keys.isNotNull(), F.struct(*fields))
 
-    return _parse_with_end_marker(page, "array<map<string,string>>", summary)
+    return _once(keys_per_record(page), summary)
 
 
 def is_json(text: Column) -> Column:

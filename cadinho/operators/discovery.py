@@ -38,18 +38,16 @@ def key_inventory(records: DataFrame) -> DataFrame:
     return per_key.select("endpoint", "key_name", records_of_endpoint, "present", *kinds).where("key_name IS NOT NULL")
 
 
-def column_names(records: DataFrame) -> DataFrame:
-    """Per endpoint and key: its Silver `column_name`, and whether it `collides` with another key's."""
-    keys = records.select("endpoint", F.explode(F.map_keys("record")).alias("key_name")).distinct()
-    named = keys.withColumn("column_name", silver_name_of(F.col("key_name")))
+def column_names(keys: DataFrame) -> DataFrame:
+    """Per endpoint and key of `response_keys`: its Silver `column_name`, and whether it `collides` with another's."""
+    distinct = keys.select("endpoint", "key_name").dropna().distinct()
+    named = distinct.withColumn("column_name", silver_name_of(F.col("key_name")))
     return named.withColumn("collides", F.count("*").over(Window.partitionBy("endpoint", "column_name")) > 1)
 
 
-def schema_drift(records: DataFrame) -> DataFrame:
-    """The keys that each run with records added to, or removed from, the endpoint's run before it."""
-    schemas = checkpoint(
-        record_fields(records).groupBy("endpoint", "run_at", "key_name").agg(F.count("*").alias("records"))
-    )
+def schema_drift(keys: DataFrame) -> DataFrame:
+    """Of `response_keys`, those that each run with records added to, or removed from, the endpoint's run before."""
+    schemas = checkpoint(keys.groupBy("endpoint", "run_at", "key_name").agg(F.count("*").alias("records")))
     comparisons = (
         schemas.select("endpoint", "run_at")
         .distinct()

@@ -1,5 +1,6 @@
 """Choosing a type for each text column, and converting to it."""
 
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ EVIDENCE_SCHEMA = (
     "table_name string, column_name string, plain_type string, safe_type string, zero_led bigint, too_large bigint"
 )
 
+_FIRST_ROWS = 200
 _ROWS_PER_SAMPLED_VALUE = 4
 
 
@@ -59,19 +61,39 @@ def unmatched_values() -> Column:
 
 
 def infer_types(rows: DataFrame, inference: Inference = Inference()) -> dict[str, str]:
-    """The type name of each text column, from one aggregate over the table."""
-    if not text_column_names(rows):
+    """The type name of each text column, from one aggregate over the table.
+
+    If the table has several files, a look at its first rows pays for itself by ruling columns out beforehand.
+    """
+    names = text_column_names(rows)
+    if not names:
         return {}
     if inference.sample_size:
         samples = sample_values({"sample": rows}, inference.sample_size)
         values = samples.select("column_name", F.explode("sample_values").alias("value"))
+    elif inference.min_percent == 100 and len(rows.inputFiles()) > 1:
+        values = cells(rows.select(*map(quoted, undecided_columns(rows))))
     else:
         values = cells(rows)
     type_name = chosen_type(inference.min_percent)
     if inference.protect_identifiers:
         type_name = protected_type(type_name)
     found = dict(shape_counts(values, ["column_name"]).select("column_name", type_name).collect())
-    return {name: found.get(name, TEXT) for name in text_column_names(rows)}
+    return {name: found.get(name, TEXT) for name in names}
+
+
+def undecided_columns(rows: DataFrame) -> list[str]:
+    """The text columns whose first values share a shape. The others stay text whatever follows.
+
+    Free text, which is most of a table's bytes, gives itself away at once and so need not be scanned.
+    """
+    names = text_column_names(rows)
+    head = rows.select(*map(quoted, names)).take(_FIRST_ROWS)
+
+    def all_fit(index: int, pattern: str) -> bool:
+        return all(row[index] is None or re.fullmatch(pattern, row[index]) for row in head)
+
+    return [name for index, name in enumerate(names) if any(all_fit(index, pattern) for pattern in SHAPES.values())]
 
 
 def identifier_evidence(tables: Mapping[str, DataFrame]) -> DataFrame:

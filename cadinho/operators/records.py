@@ -28,6 +28,13 @@ def response_records(responses: DataFrame) -> DataFrame:
     return explode_records(responses.where("http_status = 200"), "body")
 
 
+def response_keys(responses: DataFrame) -> DataFrame:
+    """One row per record of the usable responses and distinct `key_name`, which is null for a record without keys."""
+    keys = F.explode(json_text.keys_per_record(F.col("body"))).alias("keys")
+    records = responses.where("http_status = 200").select(*RUN, keys)
+    return records.selectExpr(*RUN, "explode_outer(array_distinct(keys)) AS key_name")
+
+
 def record_fields(records: DataFrame) -> DataFrame:
     """One row per record and key: `key_name`, the marked `value`, and `first_field`, true once per record.
 

@@ -15,7 +15,7 @@ from cadinho.operators.skew import spread
 from cadinho.plans.landing import RUN_PARTITION, run_partition
 from cadinho.plans.report import Outcome, Skip, attempt_all
 from cadinho.plans.resume import is_finished, new_stamp, reuse_if_finished
-from cadinho.session import checkpoint, session_settings, small_table, stage, staging_folder
+from cadinho.session import session_settings, small_table, stage, staging_folder
 from cadinho.sources.folder import Folder
 from cadinho.sources.page_files import read_page_files
 from cadinho.sources.tables import Properties, TableStore
@@ -41,7 +41,7 @@ def refresh_bronze(
     """
     to_check = spread(responses, "response_id")
     runs = newest_runs(to_check, endpoints)
-    pages = checkpoint(paging.latest_pages_with_keys(paging.in_runs(to_check, runs)))
+    pages = stage(paging.latest_pages_with_keys(paging.in_runs(to_check, runs)))
     return _publish_runs(responses, pages, runs, bronze, endpoints, run_id)
 
 
@@ -52,8 +52,8 @@ def refresh_bronze_strictly(
 
     The pages at which scans broke off are published as `failed_pages`.
     """
-    pages = checkpoint(paging.latest_pages_with_keys(_of_endpoints(spread(responses, "response_id"), endpoints)))
-    scans = checkpoint(paging.audit_scans(pages))
+    pages = stage(paging.latest_pages_with_keys(_of_endpoints(spread(responses, "response_id"), endpoints)))
+    scans = stage(paging.audit_scans(pages))
     reports.replace(FAILED_PAGES, scans.where("stop_reason <> 'end'").select(*paging.SCAN, "stop_page", "stop_reason"))
     runs = _as_runs(paging.newest_complete_runs(paging.summarise_runs(scans)))
     return _publish_runs(responses, paging.in_runs(pages, runs), runs, bronze, endpoints, run_id)
@@ -86,7 +86,7 @@ def newest_rows(responses: DataFrame, endpoint: str, keys: Sequence[str]) -> Dat
     """The rows that a refresh would give one endpoint's table, with the columns `keys`, without storing them."""
     runs = newest_runs(responses, [endpoint])
     responses = paging.in_runs(responses, runs)
-    yielded = paging.responses_of(responses, paging.yielded_pages(checkpoint(paging.latest_pages(responses))))
+    yielded = paging.responses_of(responses, paging.yielded_pages(stage(paging.latest_pages(responses))))
     return _with_audit_column(text_table(yielded, "body", keys), runs.get(endpoint))
 
 
@@ -95,8 +95,8 @@ def newest_changes(responses: DataFrame, own_keys: Mapping[str, str | None]) ->
 
     Runs that broke off are passed over, since their missing pages would look like deletions.
     """
-    pages = checkpoint(paging.latest_pages(_of_endpoints(responses, [name for name in own_keys if own_keys[name]])))
-    runs = checkpoint(paging.summarise_runs(paging.audit_scans(pages)))
+    pages = stage(paging.latest_pages(_of_endpoints(responses, [name for name in own_keys if own_keys[name]])))
+    runs = stage(paging.summarise_runs(paging.audit_scans(pages)))
     new = _as_runs(paging.newest_complete_runs(runs))
     old = _as_runs(paging.newest_complete_runs(runs.where(~paging.is_in_runs(new))))
     is_new = paging.is_in_runs({endpoint: new[endpoint] for endpoint in old})
@@ -109,8 +109,7 @@ def table_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per stored table: the run it holds, its rows and its number of keys."""
 
     def describe(table: str) -> tuple:
-        properties = bronze.properties(table)
-        return table, datetime.fromisoformat(properties["run_at"]), bronze.row_count(table), properties["key_count"]
+        return table, _stored_run(bronze, table), bronze.row_count(table), len(bronze.columns(table)) - 1
 
     schema = f"endpoint string, {AUDIT_COLUMN} timestamp, table_rows bigint, key_count bigint"
     return small_table(bronze.spark, map(describe, tables), schema)
@@ -120,17 +119,15 @@ def column_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per stored table and column: the run it holds, its rows, and how many values are filled or all digits."""
     value = F.col("value")
     with session_settings(bronze.spark, _EXACT_NAMES):
-        counts = checkpoint(
-            table_cells(bronze.spark, bronze.read_all(*tables))
-            .groupBy(F.col("table_name").alias("endpoint"), "column_name")
-            .agg(
-                F.count("*").alias("table_rows"),
-                F.count(value).alias("filled_rows"),
-                F.count_if(has_shape(value, "bigint")).alias("digit_rows"),
-            )
-        )
-    runs = table_catalogue(bronze, tables).select("endpoint", AUDIT_COLUMN)
-    return counts.join(runs, "endpoint").select(*counts.columns[:2], AUDIT_COLUMN, *counts.columns[2:])
+        per_column = table_cells(bronze.spark, bronze.read_all(*tables)).groupBy("table_name", "column_name")
+        counts = per_column.agg(F.count("*"), F.count(value), F.count_if(has_shape(value, "bigint"))).collect()
+    runs = {table: _stored_run(bronze, table) for table in tables}
+    return small_table(
+        bronze.spark,
+        ((table, name, runs[table], *figures) for table, name, *figures in counts),
+        f"endpoint string, column_name string, {AUDIT_COLUMN} timestamp, "
+        "table_rows bigint, filled_rows bigint, digit_rows bigint",
+    )
 
 
 def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, int]:
@@ -198,10 +195,14 @@ def _discover_keys(pages: DataFrame) -> dict[str, list[str]]:
 
 
 def _store(bronze: TableStore, endpoint: str, texts: DataFrame, run_at: datetime, stamp: Properties) -> int:
-    properties = {"run_at": run_at.isoformat(), "key_count": len(texts.columns), **stamp}
+    properties = {"run_at": run_at.isoformat(), **stamp}
     return bronze.replace(endpoint, _with_audit_column(texts, run_at), properties=properties)
 
 
+def _stored_run(bronze: TableStore, endpoint: str) -> datetime:
+    return datetime.fromisoformat(bronze.properties(endpoint)["run_at"])
+
+
 def _with_audit_column(texts: DataFrame, run_at: datetime | None) -> DataFrame:
     return texts.withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
 

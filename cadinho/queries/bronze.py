@@ -99,7 +99,7 @@ def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each run added or removed, which a refresh would change without notice."""
-    return discovery.schema_drift(read_records(spark, data_dir))
+    return discovery.schema_drift(records.response_keys(responses_to_parse(spark, data_dir)))
 
 
 def nested_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,18 @@ from pyspark.sql import functions as F
 from cadinho.functions import repairs
 from cadinho.operators import discovery, inference, profiling
 from cadinho.operators.profiling import COLUMN
+from cadinho.operators.records import response_keys
 from cadinho.plans.report import publish_report, raise_failures, written
 from cadinho.plans.silver import publish_split, refresh_silver, refresh_silver_safely, schema_catalogue
-from cadinho.queries.inputs import ACCOUNTS, AGREEMENTS, new_warehouse, read_records, read_table, read_tables
+from cadinho.queries.inputs import (
+    ACCOUNTS,
+    AGREEMENTS,
+    new_warehouse,
+    read_records,
+    read_table,
+    read_tables,
+    responses_to_parse,
+)
 from cadinho.sources.tables import ParquetFiles
 from cadinho.transfers import AUDIT_COLUMN, LINEAGE
 
@@ -130,7 +139,7 @@ def repair_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalise_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source key with its Silver name, and the collisions that would make a table fail."""
-    return discovery.column_names(read_records(spark, data_dir))
+    return discovery.column_names(response_keys(responses_to_parse(spark, data_dir)))
 
 
 def link_type_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,23 @@ def test_just_under_the_tolerated_share_is_not_enough(late_stray):
     assert inference.infer_types(late_stray.where("number <> '1'"), Inference(min_percent=99))["number"] == "string"
 
 
+def test_ruling_columns_out_early_changes_no_type(spark, tmp_path):
+    columns = {
+        "prose": "concat('plan ', id)",
+        "mixed": "if(id % 2 = 0, '1', '2024-01-01')",
+        "broken_line": "concat(id, '\\n')",
+        "late_fraction": "if(id = 999, '1,5', string(id))",
+        "late_word": "if(id = 999, 'x', string(id))",
+        "late_date": "if(id = 999, '2024-01-01', NULL)",
+    }
+    spark.range(1000, numPartitions=2).selectExpr(*columns.values()).toDF(*columns).write.parquet(str(tmp_path / "t"))
+    rows = spark.read.parquet(str(tmp_path / "t"))
+    assert inference.undecided_columns(rows) == ["late_fraction", "late_word", "late_date"]
+    expected = dict.fromkeys(columns, "string") | {"late_fraction": "decimal", "late_date": "date"}
+    assert inference.infer_types(rows) == expected
+    assert inference.infer_types(rows.select("prose")) == {"prose": "string"}
+
+
 def test_a_sampled_guess_reports_what_it_would_lose(late_stray):
     checked = inference.check_sampled_types({"t": late_stray}, 5)
     assert bag(checked.drop("table_name", "sample_values")) == bag(

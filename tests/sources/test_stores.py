@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from cadinho.session import small_table
 from cadinho.sources.folder_store import FolderStore
@@ -76,3 +77,14 @@ def test_a_table_name_cannot_lead_out_of_the_store(spark, warehouse, table):
 def test_tiers_must_not_share_a_namespace(spark):
     with pytest.raises(ValueError, match="tier"):
         Warehouse.in_catalog(spark, "funds")
+
+
+def test_a_task_that_is_lost_midway_and_run_again_counts_once(spark, any_warehouse):
+    def lose_first_attempts(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    rows = spark.range(50_000, numPartitions=2).mapInArrow(lose_first_attempts, "id long")
+    assert any_warehouse.gold.replace("t", rows) == 50_000
+    assert bag(any_warehouse.gold.read("t").selectExpr("count(*)", "count(DISTINCT id)")) == bag([(50_000, 50_000)])
