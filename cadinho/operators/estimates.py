@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadinho.functions.names import quoted
 from cadinho.operators.combine import labelled_union, session_of
 from cadinho.operators.profiling import text_column_names
-from cadinho.session import checkpoint, small_table
+from cadinho.session import checkpoint, small_table, stage
 
 OVERALL = "all"
 
@@ -115,15 +115,15 @@ def containment(columns: Mapping[str, DataFrame], pairs: Sequence[tuple[str, str
     candidates = values_of({candidate for candidate, _ in pairs}, "candidate")
     parents = values_of({parent for _, parent in pairs}, "parent")
     sizes = candidates.groupBy("candidate").agg(F.approx_count_distinct("value").alias("size"))
-    # Both broadcasts are bounded by the number of columns: one size and about one sample's worth of values each.
-    sample = checkpoint(
+    # There is one size per column. The sample is staged, so that Spark knows whether it is small enough to broadcast.
+    sample = stage(
         candidates.join(F.broadcast(sizes), "candidate")
         .where(f"abs(double(xxhash64(candidate, value))) / pow(2, 63) <= {_CONTAINMENT_SAMPLE} / size")
         .select("candidate", "value")
         .distinct()
     )
     found = (
-        parents.join(F.broadcast(sample), "value")
+        parents.join(sample, "value")
         .groupBy("candidate", "parent")
         .agg(F.count_distinct("value").alias("found"))
     )

@@ -3,6 +3,9 @@
 Each iteration's result goes to the shared folder, which keeps plans short and makes a lost executor cost one step.
 """
 
+from collections.abc import Iterator
+from itertools import chain, repeat
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -10,32 +13,44 @@ from cadinho.operators.narrowing import BROADCAST_KEYS
 from cadinho.operators.skew import splittable_join
 from cadinho.session import checkpoint, stage, staging_folder
 
+# Most searches end within this many steps, and are spared the cost of building shortcuts.
+_STEPS_WITHOUT_SHORTCUTS = 16
+
 
 def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Breadth-first search along `edges` (source, target) from `starts` (node); nodes are integers.
 
     Returns each node reached, its fewest `hops`, and as `origin` the smallest start at that distance.
+
+    A search that goes on for long also takes shortcuts of doubling length, which cover a chain of n nodes in about
+    log n steps. They stand for real paths, and a node is visited again whenever a better path turns up, so they
+    never change the result.
     """
     edges = stage(edges.where("source <> target").selectExpr("source AS node", "target").distinct())
-    reached = checkpoint(starts.distinct().selectExpr("node", "0 AS hops", "node AS origin"))
-    hops, newly_reached = 0, reached.count()
-    while newly_reached:
-        frontier = reached.where(f"hops = {hops}")
-        if newly_reached <= BROADCAST_KEYS:
+    reached = checkpoint(starts.distinct().selectExpr("node", "0L AS hops", "node AS origin", "true AS improved"))
+    shortcuts = chain(repeat(None, _STEPS_WITHOUT_SHORTCUTS), _doubling_shortcuts(edges))
+    improved = reached.count()
+    while improved:
+        frontier = reached.where("improved")
+        if improved <= BROADCAST_KEYS:
             steps = edges.join(F.broadcast(frontier), "node")
         else:
             steps = splittable_join(edges, frontier, "node")
-        hops += 1
+        paths = steps.selectExpr("target", "hops + 1", "origin", "true")
+        if (jumps := next(shortcuts)) is not None:
+            leaps = splittable_join(reached, jumps, "node")
+            paths = paths.union(leaps.selectExpr("target", "hops + length", "origin", "true"))
         progress = Observation()
         reached = checkpoint(
-            reached.union(steps.selectExpr("target", "hops + 1", "origin"))
+            reached.withColumn("improved", F.lit(False))
+            .union(paths)
             .groupBy("node")
-            .agg(F.expr("min(struct(hops, origin)) AS nearest"))
-            .select("node", "nearest.*")
-            .observe(progress, F.expr(f"count_if(hops = {hops}) AS added"))
+            .agg(F.expr("min(struct(hops, origin, improved)) AS best"))
+            .select("node", "best.*")
+            .observe(progress, F.expr("count_if(improved) AS improved"))
         )
-        newly_reached = progress.get["added"]
-    return reached
+        improved = progress.get["improved"]
+    return reached.selectExpr("node", "int(hops) AS hops", "origin")
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -74,6 +89,23 @@ def groups_sharing(rows: DataFrame, member: str, shared: list[str]) -> DataFrame
     )
 
 
+def _doubling_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Tables of (node, target, length) for lengths 2, 4, 8 and so on, starting over once no path can be longer.
+
+    Shortcuts follow a single edge per node, one that leads on, so no table has more rows than there are nodes.
+    """
+    leading_on = splittable_join(edges, edges.selectExpr("node AS target").distinct(), "target", "left_semi")
+    chosen = stage(leading_on.groupBy("node").agg(F.min("target").alias("target")))
+    doublings = max(chosen.count().bit_length(), 1)
+    while True:
+        jumps = chosen
+        for power in range(1, doublings + 1):
+            twice = splittable_join(jumps, jumps.toDF("target", "beyond"), "target")
+            # A checkpoint would keep Spark's size estimate, which every self-join squares until planning stalls.
+            jumps = stage(twice.selectExpr("node", "beyond AS target"))
+            yield jumps.withColumn("length", F.lit(2**power))
+
+
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("root").alias("lowest"))
 

@@ -13,10 +13,6 @@ from cadinho.operators.combine import session_of
 from cadinho.operators.profiling import COLUMN, cells, profile_shapes, shape_counts, text_column_names
 from cadinho.session import concurrently, small_table
 
-EVIDENCE_SCHEMA = (
-    "table_name string, column_name string, plain_type string, safe_type string, zero_led bigint, too_large bigint"
-)
-
 _FIRST_ROWS = 200
 _ROWS_PER_SAMPLED_VALUE = 4
 

@@ -4,18 +4,16 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadinho.functions.shapes import has_shape
 from cadinho.operators import paging
-from cadinho.operators.profiling import table_cells
 from cadinho.operators.records import MAX_COLUMNS, raw_records, record_changes, response_records, text_table
 from cadinho.operators.skew import spread
 from cadinho.plans.landing import RUN_PARTITION, run_partition
 from cadinho.plans.report import Outcome, Skip, attempt_all
 from cadinho.plans.resume import is_finished, new_stamp, reuse_if_finished
-from cadinho.session import session_settings, small_table, stage, staging_folder
+from cadinho.session import exact_names, stage, staging_folder
 from cadinho.sources.folder import Folder
 from cadinho.sources.page_files import read_page_files
 from cadinho.sources.tables import Properties, TableStore
@@ -27,9 +25,6 @@ FAILED_PAGES = "failed_pages"
 
 Runs = Mapping[str, datetime]
 
-# Keys that differ only in case are different columns.
-_EXACT_NAMES = {"spark.sql.caseSensitive": "true"}
-
 
 def refresh_bronze(
     responses: DataFrame, bronze: TableStore, endpoints: Sequence[str], run_id: str | None = None
@@ -73,7 +68,7 @@ def refresh_bronze_from_files(
             raise Skip("the page files hold no records")
         return _store(bronze, endpoint, texts, run_at, new_stamp(None))
 
-    with session_settings(bronze.spark, _EXACT_NAMES):
+    with exact_names(bronze.spark):
         return attempt_all(bronze.spark, TIER, endpoints, publish)
 
 
@@ -105,29 +100,9 @@ def newest_changes(responses: DataFrame, own_keys: Mapping[str, str | None]) ->
     return record_changes(response_records(yielded), is_new, own_keys)
 
 
-def table_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
-    """Per stored table: the run it holds, its rows and its number of keys."""
-
-    def describe(table: str) -> tuple:
-        return table, _stored_run(bronze, table), bronze.row_count(table), len(bronze.columns(table)) - 1
-
-    schema = f"endpoint string, {AUDIT_COLUMN} timestamp, table_rows bigint, key_count bigint"
-    return small_table(bronze.spark, map(describe, tables), schema)
-
-
-def column_catalogue(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
-    """Per stored table and column: the run it holds, its rows, and how many values are filled or all digits."""
-    value = F.col("value")
-    with session_settings(bronze.spark, _EXACT_NAMES):
-        per_column = table_cells(bronze.spark, bronze.read_all(*tables)).groupBy("table_name", "column_name")
-        counts = per_column.agg(F.count("*"), F.count(value), F.count_if(has_shape(value, "bigint"))).collect()
-    runs = {table: _stored_run(bronze, table) for table in tables}
-    return small_table(
-        bronze.spark,
-        ((table, name, runs[table], *figures) for table, name, *figures in counts),
-        f"endpoint string, column_name string, {AUDIT_COLUMN} timestamp, "
-        "table_rows bigint, filled_rows bigint, digit_rows bigint",
-    )
+def stored_run(bronze: TableStore, endpoint: str) -> datetime:
+    """The time of the run that an endpoint's table holds."""
+    return datetime.fromisoformat(bronze.properties(endpoint)["run_at"])
 
 
 def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, int]:
@@ -156,9 +131,9 @@ def _publish_runs(
     finished = [endpoint for endpoint in contents if is_finished(bronze, endpoint, stamps[endpoint])]
     pending = {endpoint: run_at for endpoint, run_at in runs.items() if endpoint not in finished}
 
-    with staging_folder(spark, "pages") as folder, session_settings(spark, _EXACT_NAMES):
+    with staging_folder(spark, "pages") as folder, exact_names(spark):
         yielded = stage(paging.yielded_pages(pages).select("endpoint", "response_id", "keys"), folder / "yielded")
-        keys = _discover_keys(yielded)
+        keys, too_wide = _discover_keys(yielded)
         bodies = paging.responses_of(paging.in_runs(responses, pending), yielded).select("endpoint", "body")
         bodies = stage(bodies, folder / "bodies", partition_by="endpoint")
 
@@ -166,7 +141,7 @@ def _publish_runs(
             if endpoint not in runs:
                 raise Skip("no run qualifies")
             reuse_if_finished(bronze, endpoint, stamps[endpoint])
-            if len(keys[endpoint]) > MAX_COLUMNS:
+            if endpoint in too_wide:
                 raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
             texts = text_table(bodies.where(F.col("endpoint") == endpoint), "body", keys[endpoint])
             return _store(bronze, endpoint, texts, runs[endpoint], stamps[endpoint])
@@ -179,19 +154,17 @@ def _response_digests(pages: DataFrame) -> dict[str, int]:
     return dict(pages.groupBy("endpoint").agg(F.bit_xor(F.xxhash64("response_id"))).collect())
 
 
-def _discover_keys(pages: DataFrame) -> dict[str, list[str]]:
-    """Per endpoint, its sorted keys, but for one named like the audit column. One key too many shows an excess."""
-    found = (
-        pages.selectExpr("endpoint", "explode(keys) AS key")
-        .where(F.col("key") != AUDIT_COLUMN)
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("endpoint").orderBy("key")))
-        .where(F.col("place") <= MAX_COLUMNS + 1)
-    )
+def _discover_keys(pages: DataFrame) -> tuple[dict[str, list[str]], list[str]]:
+    """Each endpoint's sorted keys, bar one named like the audit column; and the endpoints with too many to list."""
+    distinct = pages.selectExpr("endpoint", "explode(keys) AS key").where(F.col("key") != AUDIT_COLUMN).distinct()
+    found, too_wide = distinct.take(MAX_COLUMNS + 1), []
+    if len(found) > MAX_COLUMNS:
+        too_wide = [endpoint for endpoint, size in distinct.groupBy("endpoint").count().collect() if size > MAX_COLUMNS]
+        found = distinct.where(~F.col("endpoint").isin(too_wide)).collect()
     keys = defaultdict(list)
-    for endpoint, key, _ in sorted(found.collect()):
+    for endpoint, key in sorted(found):
         keys[endpoint].append(key)
-    return keys
+    return keys, too_wide
 
 
 def _store(bronze: TableStore, endpoint: str, texts: DataFrame, run_at: datetime, stamp: Properties) -> int:
@@ -199,10 +172,6 @@ def _store(bronze: TableStore, endpoint: str, texts: DataFrame, run_at: datetime
     return bronze.replace(endpoint, _with_audit_column(texts, run_at), properties=properties)
 
 
-def _stored_run(bronze: TableStore, endpoint: str) -> datetime:
-    return datetime.fromisoformat(bronze.properties(endpoint)["run_at"])
-
-
 def _with_audit_column(texts: DataFrame, run_at: datetime | None) -> DataFrame:
     return texts.withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
 

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from cadinho.functions.names import silver_names
 from cadinho.functions.shapes import TEXT
-from cadinho.operators.inference import EVIDENCE_SCHEMA, Inference, apply_types, identifier_evidence, infer_types
+from cadinho.operators.inference import Inference, apply_types, infer_types
 from cadinho.plans.report import Outcome, Skip, attempt_all
 from cadinho.plans.resume import new_stamp, reuse_if_finished, stamp_of
-from cadinho.session import concurrently, small_table
+from cadinho.session import concurrently
 from cadinho.sources.tables import TableSource, TableStore
 
 TIER = "silver"
@@ -52,58 +52,23 @@ def refresh_silver(
     """
 
     def refine(endpoint: str) -> int:
+        if not bronze.exists(endpoint):
+            raise Skip("there is no Bronze table")
+        if bronze.is_empty(endpoint):
+            raise Skip("the Bronze table is empty")
         stamp = new_stamp(run_id, stamp_of(bronze, endpoint), *typing.settings_for(endpoint))
         reuse_if_finished(silver, endpoint, stamp)
-        rows = _read_renamed(bronze, endpoint)
+        names = silver_names(bronze.columns(endpoint))
+        rows = bronze.read(endpoint).toDF(*names)
         types = typing.types_for(endpoint, rows)
         return silver.replace(endpoint, apply_types(rows, types), properties={"types": types, **stamp})
 
     return attempt_all(silver.spark, TIER, endpoints, refine)
 
 
-def refresh_silver_safely(
-    bronze: TableSource, silver: TableStore, endpoints: Sequence[str]
-) -> tuple[list[Outcome], DataFrame]:
-    """`refresh_silver` with identifiers protected, which also returns the `identifier_evidence` it went by."""
-    evidence = []
-
-    def refine(endpoint: str) -> int:
-        rows = _read_renamed(bronze, endpoint)
-        columns = identifier_evidence({endpoint: rows}).collect()
-        evidence.extend(columns)
-        types = {column.column_name: column.safe_type for column in columns}
-        return silver.replace(endpoint, apply_types(rows, types), properties={"types": types})
-
-    outcomes = attempt_all(silver.spark, TIER, endpoints, refine)
-    return outcomes, small_table(silver.spark, evidence, EVIDENCE_SCHEMA)
-
-
-def schema_catalogue(silver: TableStore, tables: Sequence[str]) -> DataFrame:
-    """Per stored table and column that came as text: the type name it was given, and the table's rows."""
-
-    def describe(table: str) -> list[tuple]:
-        rows = silver.row_count(table)
-        return [(table, name, kind, rows) for name, kind in silver.properties(table)["types"].items()]
-
-    return small_table(
-        silver.spark,
-        (row for table in tables for row in describe(table)),
-        "endpoint string, column_name string, type_name string, table_rows bigint",
-    )
-
-
 def publish_split(
     table: str, accepted: DataFrame, rejected: DataFrame, store: TableStore, quarantine: TableStore
 ) -> list[int]:
     """Write accepted and rejected rows under the same name in two stores; returns both counts."""
     parts = [(store, accepted), (quarantine, rejected)]
     return concurrently(store.spark, lambda part: part[0].replace(table, part[1]), parts)
-
-
-def _read_renamed(bronze: TableSource, endpoint: str) -> DataFrame:
-    if not bronze.exists(endpoint):
-        raise Skip("there is no Bronze table")
-    if bronze.is_empty(endpoint):
-        raise Skip("the Bronze table is empty")
-    names = silver_names(bronze.columns(endpoint))
-    return bronze.read(endpoint).toDF(*names)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadinho.operators import discovery, paging, records
-from cadinho.plans import bronze, landing
+from cadinho.plans import bronze, catalogue, landing
 from cadinho.plans.report import publish_report, written
 from cadinho.plans.silver import publish_split
 from cadinho.queries.inputs import (
@@ -38,7 +38,7 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark)
     outcomes = bronze.refresh_bronze(read_responses(spark, data_dir), warehouse.bronze, ENDPOINTS)
     publish_report(warehouse.reports, outcomes)
-    return bronze.column_catalogue(warehouse.bronze, written(outcomes))
+    return catalogue.bronze_columns(warehouse.bronze, written(outcomes))
 
 
 def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_report(warehouse.reports, outcomes)
     failures = warehouse.reports.read(bronze.FAILED_PAGES).groupBy("endpoint")
     return (
-        seen.join(bronze.table_catalogue(warehouse.bronze, written(outcomes)), "endpoint", "left")
+        seen.join(catalogue.bronze_tables(warehouse.bronze, written(outcomes)), "endpoint", "left")
         .join(failures.agg(F.count_distinct("run_at").alias("failed_runs")), "endpoint", "left")
         .fillna({"failed_runs": 0})
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadinho.plans import catalogue
 from cadinho.plans.bronze import refresh_bronze
 from cadinho.plans.medallion import Medallion
 from cadinho.plans.report import RUN_REPORT, publish_report, written
-from cadinho.plans.silver import Typing, refresh_silver, schema_catalogue
+from cadinho.plans.silver import Typing, refresh_silver
 from cadinho.queries.inputs import new_warehouse, published, read_responses
 from cadinho.transfers import AUDIT_COLUMN, ENDPOINTS, SERVICE_LINEAGE
 
@@ -35,7 +36,7 @@ def inferred_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = refresh_bronze(read_responses(spark, data_dir), warehouse.bronze, ENDPOINTS)
     typed = refresh_silver(warehouse.bronze, warehouse.silver, ENDPOINTS)
     publish_report(warehouse.reports, loaded + typed)
-    warehouse.reports.replace("silver_schemas", schema_catalogue(warehouse.silver, written(typed)).coalesce(1))
+    warehouse.reports.replace("silver_schemas", catalogue.silver_columns(warehouse.silver, written(typed)).coalesce(1))
     return warehouse.reports.read("silver_schemas")
 
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadinho.functions import repairs
+from cadinho.functions.names import silver_name
 from cadinho.operators import discovery, inference, profiling
 from cadinho.operators.profiling import COLUMN
 from cadinho.operators.records import response_keys
+from cadinho.plans import catalogue
 from cadinho.plans.report import publish_report, raise_failures, written
-from cadinho.plans.silver import publish_split, refresh_silver, refresh_silver_safely, schema_catalogue
+from cadinho.plans.silver import Typing, publish_split, refresh_silver
 from cadinho.queries.inputs import (
     ACCOUNTS,
     AGREEMENTS,
@@ -18,6 +20,7 @@ from cadinho.queries.inputs import (
     read_tables,
     responses_to_parse,
 )
+from cadinho.session import checkpoint
 from cadinho.sources.tables import ParquetFiles
 from cadinho.transfers import AUDIT_COLUMN, LINEAGE
 
@@ -59,19 +62,23 @@ def refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = refresh_silver(_bronze_tier(spark, data_dir), warehouse.silver, TEXT_ENDPOINTS)
     publish_report(warehouse.reports, outcomes)
     tables = warehouse.silver.read_all(*written(outcomes))
-    columns = schema_catalogue(warehouse.silver, list(tables)).withColumnRenamed("endpoint", "table_name")
+    columns = catalogue.silver_columns(warehouse.silver, list(tables)).withColumnRenamed("endpoint", "table_name")
     if not tables:
         return columns.selectExpr("*", "0L AS filled_rows", "0L AS distinct_values")
     stats = profiling.column_stats({name: profiling.as_text(rows.drop(AUDIT_COLUMN)) for name, rows in tables.items()})
-    return _name_input_table(columns.join(stats.select(*COLUMN, "filled_rows", "distinct_values"), list(COLUMN)))
+    described = columns.join(stats.select(*COLUMN, "filled_rows", "distinct_values"), list(COLUMN))
+    return described.withColumn("table_name", F.concat(F.lit(BRONZE_PREFIX), "table_name"))
 
 
 def protect_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver tables that keep tax ids, bank codes and case numbers as text, and show the evidence."""
-    warehouse = new_warehouse(spark)
-    outcomes, evidence = refresh_silver_safely(_bronze_tier(spark, data_dir), warehouse.silver, TEXT_ENDPOINTS)
-    raise_failures(outcomes)
-    return _name_input_table(evidence)
+    evidence = checkpoint(inference.identifier_evidence(_text_tables(spark, data_dir)))
+    safe_types = {endpoint: {} for endpoint in TEXT_ENDPOINTS}
+    for column in evidence.collect():
+        safe_types[column.table_name.removeprefix(BRONZE_PREFIX)][silver_name(column.column_name)] = column.safe_type
+    silver = new_warehouse(spark).silver
+    raise_failures(refresh_silver(_bronze_tier(spark, data_dir), silver, TEXT_ENDPOINTS, Typing(declared=safe_types)))
+    return evidence
 
 
 def type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +160,3 @@ def _bronze_tier(spark: SparkSession, data_dir: str) -> ParquetFiles:
 
 def _text_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_tables(spark, data_dir, AGREEMENTS, ACCOUNTS)
-
-
-def _name_input_table(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("table_name", F.concat(F.lit(BRONZE_PREFIX), "table_name"))

@@ -13,13 +13,18 @@ from cadinho.queries.common_sql import (
     union_all,
 )
 
-_CELLS = union_all(
-    f"""SELECT '{table}' AS table_name, * FROM {table}
-        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (data_atualizacao))))"""
-    for table in ("bronze_termo_adesao", "bronze_plano_acao_dado_bancario")
-)
+_TABLES = ("bronze_termo_adesao", "bronze_plano_acao_dado_bancario")
+_UNPIVOT = "UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (data_atualizacao))))"
+_CELLS = union_all(f"SELECT '{table}' AS table_name, * FROM {table} {_UNPIVOT}" for table in _TABLES)
 CELLS_CTE = f"cells AS ({_CELLS})"
 
+# The same, but an empty table has one row of nulls, so that its columns are still listed.
+_PADDED_CELLS = union_all(
+    f"SELECT '{table}' AS table_name, * FROM (SELECT t.* FROM (SELECT 1) LEFT JOIN {table} t ON true) {_UNPIVOT}"
+    for table in _TABLES
+)
+PADDED_CELLS_CTE = f"cells AS ({_PADDED_CELLS})"
+
 _CAST_BRANCHES = " ".join(f"WHEN '{name}' THEN ({cast('value', name)})::VARCHAR" for name in PATTERNS)
 _TYPED_VALUE = f"CASE type_name {_CAST_BRANCHES} ELSE value END"
 _FIT_BRANCHES = " ".join(f"WHEN '{name}' THEN {fits('value', name)}" for name in PATTERNS)
@@ -34,7 +39,7 @@ FROM cells JOIN types USING (table_name, column_name) GROUP BY ALL
 """
 
 IDENTIFIER_EVIDENCE_SQL = f"""
-WITH {CELLS_CTE},
+WITH {PADDED_CELLS_CTE},
 evidence AS (
     SELECT table_name, column_name, {inferred_type("value")} AS plain_type,
            count(*) FILTER (WHERE {fits("value", "decimal")} AND regexp_matches(value, '^0[0-9]')) AS zero_led,
@@ -48,7 +53,7 @@ FROM evidence
 """
 
 TYPE_PROFILE_SQL = f"""
-WITH {CELLS_CTE}
+WITH {PADDED_CELLS_CTE}
 SELECT table_name, column_name, count(value) AS filled_rows,
        {", ".join(f"{count_where(fits('value', name))} AS n_{name}" for name in PATTERNS)},
        {count_where(" AND ".join(f"NOT {fits('value', name)}" for name in PATTERNS))} AS n_other
@@ -56,19 +61,19 @@ FROM cells GROUP BY ALL
 """
 
 TOLERANT_TYPES_SQL = f"""
-WITH {CELLS_CTE},
+WITH {PADDED_CELLS_CTE},
 types AS (SELECT table_name, column_name, {inferred_type("value", 99)} AS type_name FROM cells GROUP BY ALL)
 SELECT table_name, column_name, type_name, count(value) AS filled_rows, {count_where(f"NOT {_FITS_TYPE}")} AS unmatched
 FROM cells JOIN types USING (table_name, column_name) GROUP BY ALL
 """
 
 COLUMN_STATS_SQL = f"""
-WITH {CELLS_CTE},
+WITH {PADDED_CELLS_CTE},
 tops AS (
     SELECT table_name, column_name, value AS top_value, count(*) AS top_rows
     FROM cells WHERE value IS NOT NULL GROUP BY table_name, column_name, value
     QUALIFY row_number() OVER (PARTITION BY table_name, column_name ORDER BY top_rows DESC, value) = 1)
-SELECT table_name, column_name, count(*) - count(value) AS null_rows,
+SELECT table_name, column_name, count(data_atualizacao) - count(value) AS null_rows,
        {count_where("regexp_full_match(value, ' *')")} AS blank_rows, count(DISTINCT value) AS distinct_values,
        max(length(value))::INT AS max_length, top_value, coalesce(top_rows, 0) AS top_rows
 FROM cells LEFT JOIN tops USING (table_name, column_name) GROUP BY ALL

@@ -61,6 +61,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a `with` block, names that differ only in case are different columns, as JSON keys are."""
+    return session_settings(spark, {"spark.sql.caseSensitive": "true"})
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

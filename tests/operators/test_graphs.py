@@ -1,27 +1,46 @@
 import random
 from itertools import pairwise
+from unittest.mock import Mock
 
-from cadinho.operators.graphs import groups_sharing, reachable
+from cadinho.operators import graphs
 from cadinho.session import small_table
 from tests.support import bag
 
 
+def nearest_starts(edges, starts):
+    """(node, hops, origin) by a plain search, level by level."""
+    found, level, hops = {}, {start: start for start in starts}, 0
+    while level:
+        found |= {node: (hops, origin) for node, origin in level.items()}
+        steps = [(level[source], target) for source, target in edges if source in level and target is not None]
+        level, hops = {node: origin for origin, node in sorted(steps, reverse=True) if node not in found}, hops + 1
+    return [(node, *place) for node, place in found.items()]
+
+
+def search(spark, edges, starts):
+    tables = small_table(spark, edges, "source bigint, target bigint"), small_table(spark, zip(starts), "node bigint")
+    return graphs.reachable(*tables)
+
+
 def test_search_finds_the_fewest_hops_and_the_smallest_origin(any_spark):
-    chance = random.Random(6)
+    chance, starts = random.Random(6), [1, 2, 2, 99]
     edges = [(chance.randrange(40), chance.randrange(40)) for _ in range(70)] + [(1, 1), (None, 3), (2, None)]
-    expected = {start: (0, start) for start in (1, 2, 99)}
-    for _ in edges:
-        for source, target in edges:
-            if source in expected and target is not None:
-                hops, origin = expected[source]
-                expected[target] = min(expected.get(target, (len(edges), 0)), (hops + 1, origin))
+    expected = nearest_starts(edges, starts)
+    assert max(hops for _, hops, _ in expected) > 3
+    assert bag(search(any_spark, edges, starts)) == bag(expected)
+
+
+def test_a_long_ring_with_dead_ends_and_a_bypass_takes_few_steps(spark, monkeypatch):
+    ring = random.Random(8).sample(range(1000), 1000)
+    edges = [*pairwise([*ring, ring[0]]), *((node, -1 - node) for node in ring)]
+    # Shortcuts follow the ring, so the nodes after the bypass are first reached by a path that is too long.
+    edges += [(ring[990], 5000), (5000, ring[996])]
+    steps = Mock(wraps=graphs.Observation)
+    monkeypatch.setattr(graphs, "Observation", steps)
 
-    found = reachable(
-        small_table(any_spark, edges, "source bigint, target bigint"),
-        small_table(any_spark, [(1,), (2,), (2,), (99,)], "node bigint"),
-    )
-    assert max(hops for hops, _ in expected.values()) > 3
-    assert bag(found) == bag((node, *place) for node, place in expected.items())
+    starts = [ring[0], ring[100]]
+    assert bag(search(spark, edges, starts)) == bag(nearest_starts(edges, starts))
+    assert steps.call_count < 40
 
 
 def test_groups_follow_long_chains_and_survive_a_hub(spark):
@@ -31,5 +50,5 @@ def test_groups_follow_long_chains_and_survive_a_hub(spark):
     uses = [(holder, f"link {place}") for place, pair in enumerate(pairwise(chain)) for holder in pair]
     uses += [(holder, "hub") for holder in hub] + [("alone", "own"), ("alone", "own"), ("alone", "other")]
 
-    groups = groups_sharing(small_table(spark, uses, "holder string, account string"), "holder", ["account"])
+    groups = graphs.groups_sharing(small_table(spark, uses, "holder string, account string"), "holder", ["account"])
     assert bag(groups) == bag((holder, min(group), len(group)) for group in (chain, hub, ["alone"]) for holder in group)

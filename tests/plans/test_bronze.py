@@ -1,6 +1,6 @@
 """The failed and cut responses here are made up."""
 
-from cadinho.plans import bronze
+from cadinho.plans import bronze, catalogue
 from cadinho.plans.silver import refresh_silver
 from cadinho.session import session_settings
 from tests.support import ResponseLog, bag, statuses, week
@@ -16,7 +16,7 @@ def test_a_table_holds_the_union_of_keys_as_text(spark, warehouse):
     assert table.dtypes == [*((key, "string") for key in keys), ("data_atualizacao", "timestamp")]
     texts = [("1.50", "1", None, None), (None, None, None, None), (None, "007", "False", '{"x":[true]}')]
     assert bag(table) == bag((*row, week(0)) for row in texts)
-    assert bag(bronze.column_catalogue(warehouse.bronze, ["e"]).drop("endpoint", "data_atualizacao")) == bag(
+    assert bag(catalogue.bronze_columns(warehouse.bronze, ["e"]).drop("endpoint", "data_atualizacao")) == bag(
         [("a.b", 3, 1, 0), ("id", 3, 2, 2), ("on", 3, 1, 0), ("Área/m²", 3, 1, 0)]
     )
 
@@ -27,7 +27,7 @@ def test_any_key_makes_a_column(spark, warehouse):
     bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e"])
     assert warehouse.bronze.columns("e") == [*keys, "data_atualizacao"]
     assert bag(warehouse.bronze.read("e")) == bag([(*map(str, range(len(keys))), week(0))])
-    assert bag(bronze.column_catalogue(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(keys))
+    assert bag(catalogue.bronze_columns(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(keys))
     refresh_silver(warehouse.bronze, warehouse.silver, ["e"])
     assert bag(warehouse.silver.read("e")) == bag([(*range(len(keys)), week(0))])
 
@@ -58,7 +58,7 @@ def test_keys_that_differ_only_in_case_reach_bronze_and_fail_in_silver(spark, wa
     bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e"])
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
         assert bag(warehouse.bronze.read("e")) == bag([("1", "2", week(0))])
-    assert bag(bronze.column_catalogue(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(["Total", "total"]))
+    assert bag(catalogue.bronze_columns(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(["Total", "total"]))
     (outcome,) = refresh_silver(warehouse.bronze, warehouse.silver, ["e"])
     assert "['Total', 'total'] all become 'total'" in outcome.error
 
@@ -69,9 +69,9 @@ def test_a_broken_run_is_loaded_in_part_or_refused_strictly(spark, warehouse):
     responses = log.frame(spark)
 
     bronze.refresh_bronze(responses, warehouse.bronze, ["e"])
-    assert bag(bronze.table_catalogue(warehouse.bronze, ["e"])) == bag([("e", week(1), 2, 1)])
+    assert bag(catalogue.bronze_tables(warehouse.bronze, ["e"])) == bag([("e", week(1), 2, 1)])
     bronze.refresh_bronze_strictly(responses, warehouse.bronze, warehouse.reports, ["e"])
-    assert bag(bronze.table_catalogue(warehouse.bronze, ["e"])) == bag([("e", week(0), 3, 1)])
+    assert bag(catalogue.bronze_tables(warehouse.bronze, ["e"])) == bag([("e", week(0), 3, 1)])
     assert bag(warehouse.reports.read(bronze.FAILED_PAGES)) == bag([(week(1), "e", 1, 1, "bad_body")])
 
 

@@ -1,9 +1,10 @@
 from datetime import UTC, datetime
 from decimal import Decimal
 
+from cadinho.operators.inference import Inference, identifier_evidence
 from cadinho.operators.snapshots import LoadHistory
 from cadinho.plans.merge import merge_loads
-from cadinho.plans.silver import Typing, refresh_silver, refresh_silver_safely
+from cadinho.plans.silver import Typing, refresh_silver
 from cadinho.session import small_table
 from tests.support import bag, statuses, week
 
@@ -37,9 +38,10 @@ def test_declared_types_win_and_keys_never_become_decimal(spark, warehouse):
 
 def test_the_safe_refresh_keeps_leading_zeros_and_goes_on_past_bad_tables(spark, warehouse):
     store_bronze(spark, warehouse)
-    outcomes, evidence = refresh_silver_safely(warehouse.bronze, warehouse.silver, ["clash", "missing", "good"])
+    typing = Typing(Inference(protect_identifiers=True))
+    outcomes = refresh_silver(warehouse.bronze, warehouse.silver, ["clash", "missing", "good"], typing)
     assert statuses(outcomes) == {"clash": ("failed", None), "missing": ("skipped", None), "good": ("written", 2)}
-    assert ("good", "código", "bigint", "string", 2, 0) in bag(evidence)
+    assert ("good", "Código", "bigint", "string", 2, 0) in bag(identifier_evidence(warehouse.bronze.read_all("good")))
     assert warehouse.silver.read("good").first()["código"] == "007"
 
 
