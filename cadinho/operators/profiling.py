@@ -1,19 +1,20 @@
 """Profiles of all columns at once.
 
 Tables are unpivoted to *cells*, (column_name, value), and aggregated by column. That takes one pass however wide
-a table is, and keeps the generated code small where a set of aggregates per column would not.
+a table is, and keeps the generated code small where a set of aggregates per column would not. Tables are put
+together only after that aggregate: a union before it would split the generated code and double the cost of a cell.
 """
 
 from collections.abc import Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, TimestampType
 
 from cadinho.functions.names import column, quoted
 from cadinho.functions.shapes import SHAPES, TEXT, conversion_result, shape_of
-from cadinho.operators.combine import labelled_union, session_of
+from cadinho.operators.combine import labelled_union
 from cadinho.session import small_table
 
 COLUMN = ("table_name", "column_name")
@@ -33,13 +34,6 @@ def cells(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return rows.unpivot(list(by), names, "column_name", "value")
 
 
-def table_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `cells` of any number of tables, with `table_name`."""
-    if not tables:
-        return _null_cells(spark, tables)
-    return labelled_union({name: cells(rows) for name, rows in tables.items()})
-
-
 def shape_counts(values: DataFrame, by: Sequence[str], *more_aggregates: Column) -> DataFrame:
     """Per group of cells: `filled_rows`, `n_<type name>` for each shape, and `n_other` for values of no shape.
 
@@ -63,16 +57,21 @@ def shape_counts(values: DataFrame, by: Sequence[str], *more_aggregates: Column)
 
 def profile_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`shape_counts` of every text column of every table, empty ones included."""
-    spark = session_of(tables)
-    return shape_counts(table_cells(spark, tables).unionByName(_null_cells(spark, tables)), COLUMN)
+    counts = labelled_union({name: shape_counts(cells(rows), ["column_name"]) for name, rows in tables.items()})
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts.columns if name not in COLUMN)
+    return _with_every_column(counts, tables).groupBy(*COLUMN).agg(*totals)
 
 
 def column_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per text column: rows, nulls, blanks, exact distinct values, greatest length, and the commonest value."""
-    spark = session_of(tables)
-    per_value = table_cells(spark, tables).groupBy(*COLUMN, "value").agg(F.count("*").alias("n"))
+
+    def per_value(rows: DataFrame) -> DataFrame:
+        return cells(rows).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+
+    counts = labelled_union({name: per_value(rows) for name, rows in tables.items()})
     return (
-        per_value.unionByName(_null_cells(spark, tables).withColumn("n", F.lit(0)))
+        _with_every_column(counts, tables)
+        .fillna({"n": 0})
         .groupBy(*COLUMN)
         .agg(
             F.expr("sum(n) AS table_rows"),
@@ -117,7 +116,8 @@ def _shape_of_value() -> Column:
     return shape_of(F.col("value"))
 
 
-def _null_cells(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One null cell per text column, which gives the columns of an empty table their row in a profile."""
-    columns = [(table, name, None) for table, rows in tables.items() for name in text_column_names(rows)]
-    return small_table(spark, columns, "table_name string, column_name string, value string")
+def _with_every_column(counts: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a row of nulls per text column, which gives the columns of an empty table their place in a profile."""
+    names = [(table, name) for table, rows in tables.items() for name in text_column_names(rows)]
+    columns = small_table(counts.sparkSession, names, "table_name string, column_name string")
+    return counts.unionByName(columns.coalesce(1), allowMissingColumns=True)

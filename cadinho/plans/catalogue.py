@@ -1,12 +1,13 @@
 """Descriptions of stored Bronze and Silver tables."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cadinho.functions.shapes import has_shape
-from cadinho.operators.profiling import COLUMN, table_cells
+from cadinho.operators.combine import labelled_union
+from cadinho.operators.profiling import COLUMN, cells
 from cadinho.plans.bronze import stored_run
 from cadinho.session import exact_names, small_table
 from cadinho.sources.tables import TableStore
@@ -26,10 +27,8 @@ def bronze_tables(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
 
 def bronze_columns(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per table and key: the run it holds, its rows, and how many values are filled or all digits."""
-    value = F.col("value")
     with exact_names(bronze.spark):
-        per_column = table_cells(bronze.spark, bronze.read_all(*tables)).groupBy(*COLUMN)
-        counts = per_column.agg(F.count("*"), F.count(value), F.count_if(has_shape(value, "bigint"))).collect()
+        counts = _count_values(bronze.read_all(*tables)) if tables else []
     runs = {table: stored_run(bronze, table) for table in tables}
     return small_table(
         bronze.spark,
@@ -51,3 +50,10 @@ def silver_columns(silver: TableStore, tables: Sequence[str]) -> DataFrame:
         (row for table in tables for row in describe(table)),
         "endpoint string, column_name string, type_name string, table_rows bigint",
     )
+
+
+def _count_values(tables: Mapping[str, DataFrame]) -> list[Row]:
+    """One job for all tables, since there may be many and most are small."""
+    value = F.col("value")
+    per_column = labelled_union({name: cells(rows) for name, rows in tables.items()}).groupBy(*COLUMN)
+    return per_column.agg(F.count("*"), F.count(value), F.count_if(has_shape(value, "bigint"))).collect()
