@@ -32,12 +32,18 @@ class MixTarget:
             raise ValueError("the budget must be positive and within max_epochs, and the entropy between 0 and 1")
 
 
-def mix_sources(documents: DataFrame, target: MixTarget, seed: int = 0) -> DataFrame:
+def draw_documents(documents: DataFrame, target: MixTarget, seed: int = 0) -> DataFrame:
+    """The rows of `mix_sources`, with exactly the columns of `documents`."""
+    draw = spare_name(documents, "draw")
+    return mix_sources(documents, target, seed, draw).drop(draw)
+
+
+def mix_sources(documents: DataFrame, target: MixTarget, seed: int = 0, column: str = "draw") -> DataFrame:
     """One row per draw of a document, so that each `source` supplies its weight's share of the token budget.
 
     A source's documents are dealt into blocks. Every epoch takes the blocks in a new pseudo-random order, and the last
-    epoch stops inside a block, at the document border nearest to the source's budget. Adds `epoch`, the source's
-    `weight`, the `exponent`, and `progress`, from 0 to 1: sorting by it interleaves the sources' blocks by weight.
+    epoch stops inside a block, at the document border nearest to the source's budget. Adds a struct of `epoch`, the
+    source's `weight`, the `exponent`, and `progress`, from 0 to 1: sorting by it interleaves the blocks by weight.
 
     Tokens are words. A text without any is never drawn, null is a source like any other, and repeated rows are drawn
     together. A source of n documents has √n blocks, so no window holds more than about √n rows even of a hot source.
@@ -58,7 +64,7 @@ def mix_sources(documents: DataFrame, target: MixTarget, seed: int = 0) -> DataF
     return (
         visited.withColumn(visit, F.explode(visit))
         .where(F.col(f"{visit}.last_ticket").isNull() | (ticket <= F.col(f"{visit}.last_ticket")))
-        .withColumns({name: F.col(f"{visit}.{name}") for name in ("epoch", "weight", "exponent", "progress")})
+        .withColumn(column, F.col(visit).dropFields("last_ticket"))
         .drop(blocks, visit)
     )
 

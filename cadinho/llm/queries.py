@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadinho.llm.frames import whole_text, word_count
+from cadinho.llm.decontamination import find_leaks
+from cadinho.llm.frames import WORD, in_fold, whole_text, word_count
+from cadinho.llm.language_model import count_tokens, fit_byte_model, score_bytes, score_tokens
+from cadinho.llm.licenses import scan_licenses
 from cadinho.llm.mixing import MixTarget, mix_sources
+from cadinho.llm.near_duplicates import Likeness, near_duplicate_classes
+from cadinho.llm.quality import MIN_SCORE, RuleEnsemble, fit_rule_ensemble, score_quality
 from cadinho.llm.sharding import assign_shards, stored_size, text_digest
+from cadinho.llm.substrings import remove_repeated_spans
 from cadinho.llm.url_filter import UrlRule, fit_url_model, judge_urls, match_rules
+from cadinho.operators.skew import spread
 from cadinho.queries.inputs import read_table
 
+# The documents that a model is judged on and never learns from: (folds, fold).
+QUALITY_HOLDOUT = (4, 2)
+LANGUAGE_MODEL_HOLDOUT = (7, 2)
+
 SHARDS = 8
 MIX = MixTarget(budget=0.8, entropy=0.98, max_epochs=2)
 URL_RULES = (
@@ -35,7 +46,7 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The draws of a training mix of four fifths of the corpus's tokens, in which no source dominates."""
     drawn = mix_sources(read_table(spark, data_dir, "documents"), MIX)
     tokens = word_count(whole_text()).alias("n_tokens")
-    return drawn.select("doc_id", "source", tokens, "epoch", "weight", "exponent", "progress")
+    return drawn.select("doc_id", "source", tokens, "draw.*")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +54,76 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     model = fit_url_model(match_rules(pages, URL_RULES))
     return judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's best license notice, null if it has none, and all the licenses that it names."""
+    scanned = scan_licenses(_texts(spark, data_dir)).withColumn("best", F.get("notices", 0))
+    return scanned.selectExpr(
+        "doc_id",
+        "best.license",
+        "best.coverage",
+        "best.start AS start_word",
+        "best.stop AS stop_word",
+        "size(notices) AS n_notices",
+        "array_join(array_sort(array_distinct(notices.license)), ',') AS licenses",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, at 85% likeness of five-word shingles, and whether it is the one kept."""
+    return near_duplicate_classes(_texts(spark, data_dir), Likeness(percent=85))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item; if so, the best-aligned one and where it stands."""
+    found = find_leaks(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return found.withColumn("best", F.get("leaks", 0)).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "size(array_distinct(leaks.item_id)) AS n_items",
+        "coalesce(best.score, 0) AS score",
+        "best.item_id",
+        "best.start AS start_word",
+        "best.stop AS stop_word",
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The rule ensemble that the folder's labels give, without those of the held-out documents."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*QUALITY_HOLDOUT))
+    return fit_rule_ensemble(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good text, and whether that is enough to keep it."""
+    return score_quality(_texts(spark, data_dir), quality_model(spark, data_dir)).select(
+        "doc_id",
+        in_fold(*QUALITY_HOLDOUT).alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier documents, and a digest of the words left."""
+    cleaned = remove_repeated_spans(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.expr("aggregate(removed, 0L, (words, span) -> words + span.stop - span.start) AS n_removed"),
+        F.regexp_extract_all("kept_text", F.lit(WORD), 0).alias("kept"),
+    )
+    return cleaned.selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(concat_ws(' ', kept), 256) AS kept_sha256"
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under the context-mixing model and under the word baseline."""
+    documents = _texts(spark, data_dir).withColumn("held_out", in_fold(*LANGUAGE_MODEL_HOLDOUT))
+    training = documents.where("NOT held_out")
+    return score_bytes(score_tokens(documents, count_tokens(training)), fit_byte_model(training)).drop("text")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids and texts, on all cores even if they lie in one small file."""
+    return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
