@@ -149,7 +149,7 @@ def code_lengths(texts: pa.Array, predictors: BitPredictors, mixer: Mixer) -> np
             inputs = terms.take(codes.take(offsets[going, None] + block + within, mode="clip"), axis=0)
             inputs = inputs.reshape(-1, _BLOCK_BYTES * 8, _TERMS)
             against = np.exp(-np.clip((inputs @ gains[going, :, None])[..., 0], -30, 30)) * real
-            nats[going] += np.log1p(against).sum(axis=1)
+            nats[going] += np.log(1 + against).sum(axis=1)
             slopes = ((against / (1 + against))[:, None] @ inputs)[:, 0]
             squares[going] += slopes**2
             gains[going] += _GAIN_RATE * slopes / np.sqrt(squares[going])

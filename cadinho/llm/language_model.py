@@ -11,21 +11,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.llm.batches import commonest, count_keys, per_text, share, struct_array
 from cadinho.llm.context_mixing import SLOTS, BitPredictors, ByteGrams, Mixer, code_lengths, decisions, train_mixer
 from cadinho.llm.frames import look_up, scratch, spare_name, whole_text
-from cadinho.llm.words import Words, places_in, running_offsets
+from cadinho.llm.words import Words, places_in, running_offsets, string_hashes
 from cadinho.operators.skew import splittable_join
 from cadinho.session import stage
 
 BROADCAST_WORDS = 1 << 20
 
 # No word is empty, so the hash of the empty word is free to stand for the end of a text.
-_END = np.uint64(xxhash.xxh3_64_intdigest(b""))
+_END = np.uint64(0)
 _LANE_GRAMS = 1 << 18
 
 
@@ -109,7 +108,7 @@ def score_tokens(documents: DataFrame, counts: DataFrame, broadcast_words: int =
 def _head_sums(texts: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.StructArray:
     """Per text: its tokens, how many of them are among `keys`, the sum of their log10(count + 1), and the rest."""
     words = Words.of(pc.ascii_lower(texts))
-    hashes = np.append(words.vocabulary_hashes(), _END).view(np.int64)
+    hashes = np.append(string_hashes(words.vocabulary), _END).view(np.int64)
     tokens = np.insert(words.codes, words.offsets[1:], len(hashes) - 1)
     offsets, places = running_offsets(words.lengths + 1), places_in(keys, hashes)
     logs, missing = np.zeros(len(hashes)), (places < 0)[tokens]

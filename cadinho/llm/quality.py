@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadinho.llm.batches import per_text, struct_array
 from cadinho.llm.boosting import Boosting, Path, fit_boosted_trees, logistic
 from cadinho.llm.frames import number_sql, spare_name
-from cadinho.llm.words import Words, running_offsets
+from cadinho.llm.words import Words, bytes_of, running_offsets
 from cadinho.session import stage
 
 MAX_EXAMPLES = 20_000
@@ -111,14 +111,15 @@ def _rule_sql(rule: Path, statistics: str) -> str:
 def _statistics(texts: pa.Array) -> pa.StructArray:
     words = Words.of(texts)
     owners, codes, kinds = words.owners(), words.codes, max(len(words.vocabulary), 1)
-    sizes = pc.binary_length(words.vocabulary).to_numpy()
-    spelled = np.frombuffer(b"".join(words.vocabulary.cast(pa.large_binary()).to_numpy(False)), np.uint8)
+    spelled, borders = bytes_of(words.vocabulary)
+    sizes = np.diff(borders)
 
     def total(per_distinct_word: np.ndarray) -> np.ndarray:
         return np.diff(running_offsets(per_distinct_word[codes])[words.offsets])
 
     def bytes_among(members: str) -> np.ndarray:
-        return total(np.diff(running_offsets(np.isin(spelled, list(members.encode())))[running_offsets(sizes)]))
+        is_member = np.isin(np.arange(256), list(members.encode()))
+        return total(np.diff(running_offsets(is_member[spelled])[borders]))
 
     def count(of_texts: np.ndarray) -> np.ndarray:
         return np.bincount(of_texts, minlength=len(texts))

@@ -7,7 +7,6 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,19 +59,34 @@ class Words:
         places = pc.index_in(self.vocabulary, vocabulary.cast(self.vocabulary.type)).fill_null(-1).to_numpy()
         return type(self)(vocabulary, places[self.codes], self.offsets)
 
-    def vocabulary_hashes(self) -> np.ndarray:
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every task."""
-        return self.vocabulary_hashes()[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The places in `codes` at which `width` words of one text begin."""
         return joined_ranges(self.offsets[:-1], np.maximum(self.lengths - width + 1, 0))
 
 
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of non-null strings, one after the other, and the offsets between the strings."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """64 bits per string: the sum of its 8-byte pieces, each scrambled with the number of bytes left. Empty gives 0."""
+    content, offsets = bytes_of(strings)
+    counts = (np.diff(offsets) + 7) // 8
+    places = np.repeat(offsets[:-1], counts) + 8 * joined_ranges(np.zeros_like(counts), counts)
+    left = (np.repeat(offsets[1:], counts) - places).view(np.uint64)
+    pieces = np.ndarray(len(content), "<u8", np.pad(content, (0, 7)), strides=1)[places] << 64 - 8 * np.minimum(left, 8)
+    sums = running_offsets(scrambled(pieces + scrambled(left)).view(np.int64))
+    return np.diff(sums[running_offsets(counts)]).view(np.uint64)
+
+
 def running_offsets(counts: np.ndarray) -> np.ndarray:
     """0, and then the running total of `counts`."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
