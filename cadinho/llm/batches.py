@@ -20,6 +20,7 @@ CHUNK_BYTES = 1 << 20
 # Even an empty text has results of its own to be held.
 _ROW_BYTES = 512
 _TALLY_KEYS = 1 << 21
+_LEVELS_PER_DOUBLING = 8
 
 
 def valid_text() -> Column:
@@ -89,10 +90,11 @@ def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray])
 def commonest(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Of a stored `count_keys` table, the ascending keys and the counts of up to `limit` of the commonest.
 
-    A histogram of the counts gives the lowest one that still fits, so no task sorts the whole table.
+    A logarithmic histogram of the counts gives the lowest one that still fits, so no task sorts the whole table.
     """
+    levels = counts.groupBy(F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))).agg(F.min("count"), F.count("*"))
     lowest, taken = None, 0
-    for count, keys in sorted(counts.groupBy(F.col("count").alias("times")).count().collect(), reverse=True):
+    for _, count, keys in sorted(levels.collect(), reverse=True):
         if (taken := taken + keys) > limit:
             break
         lowest = count

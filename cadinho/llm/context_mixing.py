@@ -1,8 +1,8 @@
 """Logistic context mixing (Mahoney, 2005) as array code.
 
 A text is a sequence of UTF-8 bytes and an end mark, and every byte is eight binary decisions. For each of them, hashed
-tables give the log-odds seen after the last 0 to 4 bytes. A weight set, chosen by how much evidence the longest contexts
-have, adds them up, and a learned correction refines the sum. While a text is read, each term's gain adapts to it.
+tables give the log-odds seen after the last 0 to 4 bytes. A weight set, chosen by the evidence that the longest
+contexts have, adds them up, and a learned correction refines the sum. While a text is read, each term's gain adapts.
 
 A *gram* is a byte above the four before it, in one integer. All that the tables say about a byte depends on its gram
 alone, so it is worked out once per distinct gram.
@@ -65,7 +65,7 @@ class ByteGrams(NamedTuple):
 
 
 class Mixer(NamedTuple):
-    """`weights` by order and gate, and `corrections` by the bits of the byte so far and the size of the weighted sum."""
+    """`weights` by order and gate, and `corrections` by the byte's bits so far and the size of the weighted sum."""
 
     weights: np.ndarray
     corrections: np.ndarray

@@ -7,18 +7,20 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.llm.batches import count_keys, per_text, share, struct_array, valid_text
-from cadinho.llm.frames import spare_name
+from cadinho.llm.frames import look_up, scratch, spare_name, text_digest
 from cadinho.llm.words import Words, gram_hashes, joined_ranges, places_in, run_starts, running_offsets, scrambled
+from cadinho.operators.combine import union_all
 from cadinho.session import stage
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 BLOCK_BYTES = 8 << 20
 
 _PLACE_BITS = 28
+_BATCH_WORDS = 1 << 18
 _ALL_WORDS = -1
 
 
@@ -59,19 +61,22 @@ def find_leaks(
     them. The score is 1 for a whole exact copy. Items with equal texts go by their smallest id, and an item shorter
     than a seed, like a null or empty document, matches nothing. Of equally good leaks the larger item id is first.
 
-    The benchmark is broadcast in measured blocks of about `block_bytes`. Each block costs one pass that counts its
-    seeds in all documents; one more pass aligns. Documents are never shuffled.
+    The benchmark is broadcast one measured block of about `block_bytes` at a time. A block costs two passes over all
+    documents: one counts its seeds, and one aligns.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    result_type = f"array<struct<score: double, item_id: {item_type}, start: long, stop: long>>"
-    found = [
-        _leaks(_with_rarity(_Index.of(items, sensitivity), documents), documents, result_type)
-        for items in _blocks(benchmark, block_bytes)
-    ]
-    return documents.withColumn(column, F.sort_array(F.concat(F.array().cast(result_type), *found), asc=False))
+    leak_type = f"struct<score: double, item_id: {item_type}, start: long, stop: long>"
+    found = [documents.limit(0).select(text_digest().alias("digest"), F.lit(None).cast(leak_type).alias("leak"))]
+    with scratch(documents.sparkSession, "leaks") as keep:
+        for items in _blocks(benchmark, block_bytes):
+            found.append(keep(_leaks(_with_rarity(_Index.of(items, sensitivity), documents), documents, leak_type)))
+        notes = union_all(found).groupBy("digest").agg(F.sort_array(F.collect_set("leak"), asc=False))
+        return look_up(documents, text_digest(), notes, column).withColumn(column, F.coalesce(column, F.array()))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """The rows of `documents` without any leak, unchanged."""
     leaks = spare_name(documents, "leaks")
     return find_leaks(documents, benchmark, sensitivity, column=leaks).where(F.size(leaks) == 0).drop(leaks)
@@ -164,10 +169,7 @@ class _Index:
         passages = self.passages(words, starts, seeds)
         item_starts, item_stops = self.items.offsets[passages.item], self.items.offsets[passages.item + 1]
         aligned = np.zeros((3, len(passages.item)), np.int64)
-        # Pairs of like sizes are aligned together, which keeps the padding small.
-        sizes = np.frexp(passages.stop - passages.start)[1] * 64 + np.frexp(item_stops - item_starts)[1]
-        for size in np.unique(sizes):
-            alike = sizes == size
+        for alike in _like_sized(passages.stop - passages.start, item_stops - item_starts):
             ours = _padded(words.codes, passages.start[alike], passages.stop[alike], -1)
             theirs = _padded(self.items.codes, item_starts[alike], item_stops[alike], -2)
             aligned[:, alike] = smith_waterman(ours, theirs)
@@ -206,9 +208,18 @@ def _with_rarity(index: _Index, documents: DataFrame) -> _Index:
     return replace(index, rare=counts[:-1] <= math.ceil(index.sensitivity.rare_share * counts[_ALL_WORDS]))
 
 
-def _leaks(index: _Index, documents: DataFrame, result_type: str) -> Column:
+def _leaks(index: _Index, documents: DataFrame, leak_type: str) -> DataFrame:
     shared = share(documents.sparkSession, index)
-    return per_text(lambda texts: shared().leaks(texts), result_type)
+    leaks = per_text(lambda texts: shared().leaks(texts), f"array<{leak_type}>")
+    return documents.select(text_digest(), leaks).toDF("digest", "leaks").selectExpr("digest", "explode(leaks) AS leak")
+
+
+def _like_sized(passage_words: np.ndarray, item_words: np.ndarray) -> Iterator[np.ndarray]:
+    """Batches of pairs to align together: alike enough to need little padding, and few enough to need little memory."""
+    sizes = np.frexp(passage_words)[1] * 64 + np.frexp(item_words)[1]
+    for size in np.unique(sizes):
+        alike = np.flatnonzero(sizes == size)
+        yield from np.array_split(alike, min(passage_words[alike].sum() // _BATCH_WORDS + 1, len(alike)))
 
 
 def _run_hashes(words: Words, width: int) -> np.ndarray:

@@ -21,6 +21,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """A short key that is equal for equal texts, and puts different ones in a shuffled order."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 

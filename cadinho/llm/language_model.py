@@ -26,6 +26,7 @@ BROADCAST_WORDS = 1 << 20
 # No word is empty, so the hash of the empty word is free to stand for the end of a text.
 _END = np.uint64(0)
 _LANE_GRAMS = 1 << 18
+_HEAD_SUMS = "tokens long, known long, logs double, rest array<long>"
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def score_tokens(documents: DataFrame, counts: DataFrame, broadcast_words: int =
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
     head = share(documents.sparkSession, commonest(counts, broadcast_words))
     digest, sums = F.unhex(F.md5(whole_text())), spare_name(documents, "sums")
-    summed = per_text(lambda texts: _head_sums(texts, *head()), "tokens long, known long, logs double, rest array<long>")
+    summed = per_text(lambda texts: _head_sums(texts, *head()), _HEAD_SUMS)
     with scratch(documents.sparkSession, "token-scores") as keep:
         partial = documents.select(digest.alias("digest"), summed.alias("sums")).select("digest", "sums.*")
         texts = keep(partial.dropDuplicates(["digest"]))

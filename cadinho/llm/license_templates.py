@@ -40,7 +40,9 @@ TEMPLATES = (
         "the Software.",
     ),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0.", "Apache 2"),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla"),
+    Template(
+        "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla"
+    ),
     Template(
         "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "

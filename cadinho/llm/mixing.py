@@ -114,7 +114,8 @@ def _block_schedule(dealt: DataFrame, weights: DataFrame, seed: int) -> DataFram
 
 def _visits(schedule: DataFrame, dealt: DataFrame) -> DataFrame:
     """Per (source, block), one visit per epoch. The visit that spends the budget has a `last_ticket` to stop at."""
-    last_blocks = schedule.where("before + size > budget").selectExpr("source", "block", "epoch", "budget - before room")
+    unfinished = schedule.where("before + size > budget")
+    last_blocks = unfinished.selectExpr("source", "block", "epoch", "budget - before AS room")
     stops = (
         splittable_join(dealt, last_blocks, ["source", "block"])
         .groupBy("source", "block", "epoch", "room", "ticket")

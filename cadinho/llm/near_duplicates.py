@@ -70,7 +70,8 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     judged by the text with the most shingles. Rows without an id are not listed, and other columns are ignored.
     Shingles are compared by their 64-bit hashes.
     """
-    return _classify(documents, likeness).selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id kept")
+    classes = _classify(documents, likeness)
+    return classes.selectExpr("doc_id", "n_shingles", "component_id", "doc_id = component_id AS kept")
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -87,7 +88,8 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def _classify(documents: DataFrame, likeness: Likeness) -> DataFrame:
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS text_hash").dropna(subset="doc_id")
+    identified = documents.where("doc_id IS NOT NULL")
+    texts = identified.selectExpr("bigint(doc_id) AS doc_id", "text", "xxhash64(text) AS text_hash")
     with scratch(documents.sparkSession, "near-duplicates") as keep:
         sketches = keep(_sketches(texts, likeness))
         first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "registers")).alias("first")
@@ -190,9 +192,10 @@ def _confirmed_links(pools: DataFrame, candidates: DataFrame, likeness: Likeness
         F.expr(f"ceil(sum(if(probe, weight, 0)) / {likeness.block_shingles}) AS probe_blocks"),
         F.expr(f"ceil(sum(if(probe, 0, weight)) / {likeness.block_shingles}) AS other_blocks"),
     )
+    block = F.expr("if(probe, pmod(hash(doc_id), probe_blocks), probe_blocks + pmod(hash(doc_id), other_blocks))")
     seats = (
         splittable_join(weighed, blocks, "pool")
-        .withColumn("block", F.expr("if(probe, 0, probe_blocks) + pmod(hash(doc_id), if(probe, probe_blocks, other_blocks))"))
+        .withColumn("block", block)
         .withColumn("partner", F.expr("explode(sequence(0, probe_blocks + if(probe, other_blocks, 0) - 1))"))
         .where("partner <> block OR probes > 1")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

@@ -1,4 +1,4 @@
-"""A text quality classifier that can be read: a few weighted rules over text statistics (Friedman and Popescu, 2008)."""
+"""A readable text quality classifier: a few weighted rules over text statistics (Friedman and Popescu, 2008)."""
 
 from dataclasses import dataclass
 from string import ascii_uppercase, digits, punctuation

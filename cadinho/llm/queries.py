@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadinho.llm.decontamination import find_leaks
-from cadinho.llm.frames import WORD, in_fold, whole_text, word_count
+from cadinho.llm.frames import WORD, in_fold, text_digest, whole_text, word_count
 from cadinho.llm.language_model import count_tokens, fit_byte_model, score_bytes, score_tokens
 from cadinho.llm.licenses import scan_licenses
 from cadinho.llm.mixing import MixTarget, mix_sources
 from cadinho.llm.near_duplicates import Likeness, near_duplicate_classes
 from cadinho.llm.quality import MIN_SCORE, RuleEnsemble, fit_rule_ensemble, score_quality
-from cadinho.llm.sharding import assign_shards, stored_size, text_digest
+from cadinho.llm.sharding import assign_shards, stored_size
 from cadinho.llm.substrings import remove_repeated_spans
 from cadinho.llm.url_filter import UrlRule, fit_url_model, judge_urls, match_rules
 from cadinho.operators.skew import spread

@@ -7,19 +7,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadinho.llm.frames import borders_passed, scratch, spare_name, whole_text
+from cadinho.llm.frames import borders_passed, scratch, spare_name, text_digest, whole_text
 from cadinho.session import stage
 
-# Group borders are fetched by pages of this many size units. A page holds at most one border per unit.
+# Groups are fetched by pages of this many size units. A page holds at most one group per unit.
 _PAGE_UNITS = 1 << 17
 _PAGES_PER_FETCH = 32
-_CACHED_BORDERS = 1_000_000
+_CACHED_GROUPS = 1_000_000
 
 
-class _Border(NamedTuple):
-    """Where a group starts: after `offset` size units and `position` rows."""
+class _Group(NamedTuple):
+    """A group covers the size units from `start` to `stop`, and its rows begin at `position`."""
 
-    offset: int
+    start: int
+    stop: int
     position: int
 
 
@@ -28,11 +29,6 @@ def stored_size() -> Column:
     return F.octet_length(whole_text()).cast("long") + 1
 
 
-def text_digest() -> Column:
-    """A group key that keeps equal texts together and puts different ones in a shuffled order."""
-    return F.unhex(F.sha2(whole_text(), 256))
-
-
 def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     """`assign_shards` by stored bytes, with equal texts as groups."""
     return assign_shards(documents, shards, stored_size(), text_digest(), ["doc_id"])
@@ -43,7 +39,8 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
 
     Rows are laid out by `group` and then `order`, nulls first, and cuts fall only between groups. A binary search
     finds the smallest capacity at which filling shards greedily needs no more than `shards`, and the cuts are those
-    of that filling. So the last shards stay empty if there are few groups, or one is far above an even share.
+    of that filling. A group above the capacity has a shard to itself, so the rest are spread even then. If there are
+    too few groups, the last shards stay empty.
 
     A null or negative size counts as 0, null groups form one group, and tied or repeated rows get consecutive slots.
     The layout is a range sort, which spreads even one huge group over many tasks.
@@ -68,7 +65,7 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, ord
     position = F.col(f"{place}.serial") + F.col(f"{before}.shift")
     sizes = placed.select(F.col(key).alias("group"), f"{place}.*", f"{before}.offset", position.alias("position"))
     with scratch(rows.sparkSession, "shards") as keep:
-        firsts = [cut.position for cut in _minimax_cuts(keep(_group_extents(sizes)), shards)]
+        firsts = _minimax_cuts(keep(_group_extents(sizes)), shards)
     return (
         placed.withColumn("shard", borders_passed(firsts[1:], position))
         .withColumn("slot", position - F.lit(firsts)[F.col("shard")])
@@ -103,38 +100,45 @@ def _group_extents(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _minimax_cuts(groups: DataFrame, shards: int) -> list[_Border]:
+def _minimax_cuts(groups: DataFrame, shards: int) -> list[int]:
+    """The position of each shard's first row."""
     total, largest = groups.selectExpr("coalesce(max(stop), 0)", "coalesce(max(stop - start), 0)").first()
-    borders = _Borders(groups)
-
-    def fill(capacity: int) -> list[_Border]:
-        cuts = [_Border(0, 0)]
-        while len(cuts) <= shards and (full := cuts[-1].offset + capacity) < total:
-            cuts.append(borders.at_or_before(full, likely_next=range(full + capacity, total, capacity)))
+    pages = _GroupPages(groups)
+
+    def fill(capacity: int) -> list[int]:
+        start, cuts = 0, [0]
+        while len(cuts) <= shards and (ahead := range(start + capacity, total, capacity)):
+            left_over = pages.holder(ahead)
+            if left_over.start == start:
+                if left_over.stop == total:
+                    break
+                left_over = pages.holder(range(left_over.stop, total, capacity))
+            start = left_over.start
+            cuts.append(left_over.position)
         return cuts
 
-    even = -(-total // shards)
-    capacities = range(max(even, largest), even + largest + 1)
+    even = max(-(-total // shards), 1)
+    capacities = range(even if largest <= even else 1, even + largest + 1)
     return fill(capacities[bisect_left(capacities, True, key=lambda capacity: len(fill(capacity)) <= shards)])
 
 
-class _Borders:
-    """Fetches only the group borders near the cuts being tried. As the search narrows, it meets the same pages."""
+class _GroupPages:
+    """Fetches only the groups near the cuts being tried. As the search narrows, it meets the same pages again."""
 
     def __init__(self, groups: DataFrame):
         self._groups = groups
         self._pages: set[int] = set()
-        self._known: list[_Border] = []
+        self._known: list[_Group] = []
 
-    def at_or_before(self, offset: int, likely_next: range) -> _Border:
-        if offset // _PAGE_UNITS not in self._pages:
-            self._fetch({wanted // _PAGE_UNITS for wanted in (offset, *likely_next[: _PAGES_PER_FETCH - 1])})
-        return self._known[bisect_right(self._known, offset, key=lambda border: border.offset) - 1]
+    def holder(self, units: range) -> _Group:
+        """The group that covers the first of `units`. The others are likely to be asked for next."""
+        if units[0] // _PAGE_UNITS not in self._pages:
+            self._fetch({unit // _PAGE_UNITS for unit in units[:_PAGES_PER_FETCH]})
+        return self._known[bisect_right(self._known, units[0], key=lambda group: group.start) - 1]
 
     def _fetch(self, pages: set[int]) -> None:
-        if len(self._known) > _CACHED_BORDERS:
+        if len(self._known) > _CACHED_GROUPS:
             self._pages, self._known = set(), []
         overlap = " OR ".join(f"stop > {page * _PAGE_UNITS} AND start < {(page + 1) * _PAGE_UNITS}" for page in pages)
-        found = self._groups.where(overlap).select("start", "position").collect()
         self._pages |= pages
-        self._known = sorted({*self._known, *(_Border(*row) for row in found)})
+        self._known = sorted({*self._known, *(_Group(*row) for row in self._groups.where(overlap).collect())})

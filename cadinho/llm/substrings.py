@@ -70,7 +70,8 @@ def _without(text: Column, spans: Column) -> Column:
         starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.size(words))
         return F.flatten(F.zip_with(starts, stops, lambda start, stop: F.slice(words, start + 1, stop - start)))
 
-    return F.concat_ws("", F.regexp_extract(text, r"^\s*", 0), once(F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0), rest))
+    indent, spaced_words = F.regexp_extract(text, r"^\s*", 0), F.regexp_extract_all(text, F.lit(r"\S+\s*"), 0)
+    return F.concat_ws("", indent, once(spaced_words, rest))
 
 
 def _shared_passages(texts: DataFrame, repeats: Repeats, keep: Keep) -> DataFrame:

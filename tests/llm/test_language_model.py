@@ -70,11 +70,12 @@ def test_unseen_text_costs_little_more_than_its_entropy(model):
 
 def test_the_mix_adapts_within_a_text_and_only_there(model, monkeypatch):
     misleading, long = sentences(4, 1, 300)[0][::-1], sentences(4, 1, 500)[0]
-    adapted, alone = *bits(model, misleading), *bits(model, long)
+    adapted, (alone,) = bits(model, misleading, misleading * 2), bits(model, long)
     monkeypatch.setattr(context_mixing, "_SEGMENT_BYTES", 256)
     assert bits(model, misleading, "", long)[2] == pytest.approx(alone, rel=1e-6)
     monkeypatch.setattr(context_mixing, "_GAIN_RATE", 0)
-    assert adapted < 0.9 * bits(model, misleading)[0]
+    saved_on_first_half, saved_on_both = bits(model, misleading, misleading * 2) - adapted
+    assert 0 < saved_on_first_half < saved_on_both / 2
 
 
 def test_the_model_does_not_depend_on_the_partitioning(other_spark, model):
@@ -88,7 +89,8 @@ def test_the_baseline_equals_brute_force_on_odd_rows(spark, model, broadcast_wor
     training = [*sentences(5, 20), None, "", "Moss ÉTÉ </s>"]
     texts = [None, "", " ", "moss MOSS\tunknown ÉtÉ", "moss MOSS\tunknown ÉtÉ", "</s>", *sentences(6, 1, 200_000)]
     table = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
-    scored = score_bytes(score_tokens(table, count_tokens(documents(spark, enumerate(training))), broadcast_words), model)
+    counts = count_tokens(documents(spark, enumerate(training)))
+    scored = score_bytes(score_tokens(table, counts, broadcast_words), model)
     rows = scored.collect()
     assert Counter(row.text for row in rows) == Counter(texts)
     for row, expected in zip(rows, add_one_scores(training, [row.text for row in rows])):

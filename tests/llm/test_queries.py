@@ -49,7 +49,8 @@ def test_near_duplicates(spark, folder, texts):
 
 def test_balanced_shards(spark, folder, texts):
     rows, sizes = queries.balanced_shards(spark, folder).collect(), Counter()
-    assert bag(row[:3] for row in rows) == bag((n, len(t.encode()) + 1, zlib.crc32(t.encode())) for n, t in texts.items())
+    measured = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in texts.items()]
+    assert bag(row[:3] for row in rows) == bag(measured)
     for row in rows:
         sizes[row.shard] += row.size
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.02 * sizes.total() / 8

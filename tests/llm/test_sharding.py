@@ -24,9 +24,11 @@ def assert_gapless(places):
     assert places == [(shard, slot) for shard in range(len(counts)) for slot in range(counts[shard])]
 
 
-@pytest.mark.parametrize(("shards", "scale", "hot_rows"), [(1, 9, 0), (5, 9, 0), (7, 300_000, 0), (4, 9, 150), (90, 9, 0)])
+@pytest.mark.parametrize(
+    ("shards", "scale", "hot_rows"), [(1, 9, 0), (5, 9, 0), (7, 300_000, 0), (4, 9, 150), (90, 9, 0)]
+)
 def test_the_largest_shard_is_as_small_as_any_cuts_allow(split_spark, monkeypatch, shards, scale, hot_rows):
-    monkeypatch.setattr(sharding, "_CACHED_BORDERS", 10)
+    monkeypatch.setattr(sharding, "_CACHED_GROUPS", 10)
     rng = random.Random(shards)
     groups = [*(rng.randrange(60) for _ in range(200)), *[30] * hot_rows]
     rows = [(group, n, rng.randrange(scale)) for n, group in enumerate(groups)]
@@ -43,8 +45,14 @@ def test_the_largest_shard_is_as_small_as_any_cuts_allow(split_spark, monkeypatc
     assert max(by_shard.values()) == smallest_maximum(tuple(by_group.values()), shards)
 
 
+def test_a_huge_group_has_a_shard_to_itself_and_the_rest_are_spread_evenly(spark):
+    assigned = assign_shards(spark.range(41), 5, F.expr("if(id = 10, 1000, 1)"), F.col("id"))
+    assert bag(assigned.groupBy("shard").count()) == bag(enumerate([10, 1, 10, 10, 10]))
+
+
 def test_odd_rows_all_get_a_place_and_are_written_there(spark, tmp_path):
-    rows = [(1, None), (2, ""), (None, "é"), (3, "é"), (3, "é"), (4, "x" * 500_000), *((n, str(n)) for n in range(5, 30))]
+    rows = [(1, None), (2, ""), (None, "é"), (3, "é"), (3, "é"), (4, "x" * 500_000)]
+    rows += [(n, str(n)) for n in range(5, 30)]
     assigned = shard_documents(with_clashing_columns(documents(spark, rows)).withColumn("slot", F.lit("old")), 3)
     assert bag(assigned.select("doc_id", "text")) == bag(rows)
     assert_gapless(sorted(map(tuple, assigned.select("shard", "slot").collect())))

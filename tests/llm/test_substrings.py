@@ -63,8 +63,8 @@ def test_spans_are_maximal_and_the_rest_keeps_its_spacing(spark):
 def test_odd_rows_and_empty_tables(spark):
     rng = random.Random(10)
     one, other, long = (" ".join(prose(rng, size)) for size in (60, 60, 200_000))
-    rows = [(0, None), (1, ""), (None, one), (2, one), (2, one), (3, one), (3, one), (3, f"é {one} {other}"), (4, other)]
-    rows += [(5, long), (6, f"start {long[len(long) // 2 :]} end")]
+    rows = [(0, None), (1, ""), (None, one), (2, one), (2, one), (3, one), (3, one), (3, f"é {one} {other}")]
+    rows += [(4, other), (5, long), (6, f"start {long[len(long) // 2 :]} end")]
     cleaned = remove_repeated_spans(with_clashing_columns(documents(spark, rows)))
     assert_like_brute_force(cleaned, rows, 50)
     assert_clashing_columns_intact(cleaned)
