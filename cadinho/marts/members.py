@@ -43,8 +43,9 @@ def misspelled_members(rows: DataFrame, name: str, members: Sequence[str]) -> Da
         .when(matches(shown, f"[0-9]{{{MIN_VISIBLE_DIGITS},}}") & fits_mask, "masked")
         .when((F.levenshtein(restored, member, 1) == 1) & ~is_valid_tax_id(restored), "mistyped")
     )
-    others = rows.where(~text.isin(list(members))).withColumn("member", F.explode(F.lit(list(members))))
-    return others.withColumn("spelling", spelling).where("spelling IS NOT NULL")
+    others = rows.where(~text.isin(list(members))).select(name).distinct()
+    tried = others.withColumn("member", F.explode(F.lit(list(members)))).withColumn("spelling", spelling)
+    return splittable_join(rows, tried.where("spelling IS NOT NULL"), name).select(*rows.columns, "member", "spelling")
 
 
 def member_activity(plans: DataFrame, history: DataFrame) -> DataFrame:

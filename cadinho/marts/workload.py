@@ -22,10 +22,9 @@ def signer_workload(signatures: DataFrame, reviews: DataFrame, reports: DataFram
     verdicts = reviews.groupBy(REVIEW).agg(
         F.expr("bool_or(resultado = 'REJEITADO') AS rejected"), F.expr("max(data_analise) AS reviewed_at")
     )
-    plans_of_review = splittable_join(
-        reviews.select(REVIEW, REPORT).distinct(), reports.select(REPORT, PLAN).dropna().distinct(), REPORT
-    )
-    plans = splittable_join(signed, plans_of_review.select(REVIEW, PLAN).distinct(), REVIEW)
+    # Reviews are reduced to a person's distinct reports first, so they never multiply with the plans of a report.
+    reviewed = splittable_join(signed, reviews.select(REVIEW, REPORT).distinct(), REVIEW).drop(REVIEW).distinct()
+    plans = splittable_join(reviewed, reports.select(REPORT, PLAN).dropna().distinct(), REPORT)
     return (
         splittable_join(signed, verdicts, REVIEW)
         .groupBy("reviewer")

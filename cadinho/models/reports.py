@@ -4,11 +4,13 @@ Both models learn from what was known before a cutoff and score the reports sent
 reviews of a scored report never influence any score.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +19,10 @@ from cadinho.operators.skew import splittable_join
 from cadinho.session import stage
 
 REPORT, PLAN, PROGRAMME = "id_relatorio_gestao", "id_plano_acao", "id_programa"
+CATEGORIES = ("tipo_relatorio", "orgao_programa")
 
-# Fewer examples than this say nothing beyond their mean.
-MIN_EXAMPLES = 20
-# The commonest report types and agencies get a coefficient of their own; rarer ones share the intercept.
-MAX_CATEGORIES = 200
-# Spending beyond this multiple of the plan's amount is a data error, not a signal.
-MAX_SHARE_SPENT = 1.5
+# A light ridge penalty keeps the coefficients of rare categories and of separable labels finite.
+RIDGE = 1e-4
 # Distributed sums differ in their last bits from run to run; scores are cut to digits that do not.
 SCORE_DIGITS = 6
 
@@ -39,7 +38,7 @@ def rejection_risk(
     )
     examples = report_features(reports, plans, programmes).join(labels, REPORT, "left")
     numbers = ["share_spent", "share_unknown", "years_late"]
-    scores = _fit_and_score(examples, cutoff, numbers, "binomial", prior=0.5)
+    scores = _fit_and_score(examples, cutoff, numbers, LogisticRegression(regParam=RIDGE), _logistic, prior=0.5)
     return scores.select(REPORT, F.round("prediction", SCORE_DIGITS).alias("risk"))
 
 
@@ -60,7 +59,7 @@ def review_delay(
         .join(first_reviews, REPORT, "left")
         .withColumn("label", F.when(days >= 0, F.log1p(days)))
     )
-    scores = _fit_and_score(examples, cutoff, [], "gaussian", prior=0.0)
+    scores = _fit_and_score(examples, cutoff, [], LinearRegression(regParam=RIDGE), lambda sum_: sum_, prior=0.0)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
     return scores.select(REPORT, F.round(predicted, SCORE_DIGITS).alias("predicted_days"))
 
@@ -79,34 +78,56 @@ def report_features(reports: DataFrame, plans: DataFrame, programmes: DataFrame)
     agencies = programmes.groupBy(PROGRAMME).agg(F.max("orgao_programa").alias("orgao_programa"))
     described = splittable_join(splittable_join(first_sendings, plan_facts, PLAN, "left"), agencies, PROGRAMME, "left")
 
-    ratio = F.expr("try_divide(double(valor_executado), double(valor_total))")
-    share = F.when(ratio.between(0, MAX_SHARE_SPENT), ratio)
-    years_late = F.datediff(utc_date("sent_at"), "data_fim_vigencia") / 365
+    share = _damped(F.expr("try_divide(double(valor_executado), double(valor_total))"))
+    years_late = F.greatest(F.datediff(utc_date("sent_at"), "data_fim_vigencia") / 365, F.lit(0.0))
     return described.select(
         REPORT,
         "sent_at",
         F.coalesce(share, F.lit(0.0)).alias("share_spent"),
         share.isNull().cast("double").alias("share_unknown"),
-        F.least(F.greatest(years_late, F.lit(0.0)), F.lit(1.0)).alias("years_late"),
-        F.array(_category("tipo_relatorio"), _category("orgao_programa")).alias("categories"),
+        _damped(years_late).alias("years_late"),
+        *(F.concat_ws("=", F.lit(name), name).alias(name) for name in CATEGORIES),
     )
 
 
-def _category(name: str) -> Column:
-    return F.concat_ws("=", F.lit(name), name)
+def _damped(value: Column) -> Column:
+    """Keeps the order of all values, but lets no extreme one dominate a fit."""
+    return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _fit_and_score(examples: DataFrame, cutoff: datetime, numbers: list[str], family: str, prior: float) -> DataFrame:
-    """The reports sent from `cutoff` on, with the `prediction` of a model fitted to the labelled earlier ones."""
-    examples = stage(examples.select(REPORT, "sent_at", "label", "categories", *numbers))
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _fit_and_score(
+    examples: DataFrame,
+    cutoff: datetime,
+    numbers: list[str],
+    model: Estimator,
+    response: Callable[[Column], Column],
+    prior: float,
+) -> DataFrame:
+    """The reports sent from `cutoff` on, with the `prediction` of a linear model of the labelled earlier ones.
+
+    Every category has a coefficient. If all labels are equal, that is the prediction; without any, `prior` is.
+    """
+    examples = stage(examples.select(REPORT, "sent_at", "label", *CATEGORIES, *numbers))
     training = examples.where((F.col("sent_at") < cutoff) & F.col("label").isNotNull())
     scored = examples.where(F.col("sent_at") >= cutoff)
-    size, mean, varies = training.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
-    if size < MIN_EXAMPLES or not varies:
-        return scored.withColumn("prediction", F.lit(mean if size else prior))
+    lowest, highest = training.selectExpr("min(label)", "max(label)").first()
+    if lowest == highest:
+        return scored.withColumn("prediction", F.lit(prior if lowest is None else lowest))
+    indexes, indicators = ([f"{name}_{form}" for name in CATEGORIES] for form in ("index", "indicators"))
     stages = [
-        CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=MAX_CATEGORIES),
-        VectorAssembler(inputCols=[*numbers, "indicators"], outputCol="features"),
-        GeneralizedLinearRegression(family=family, regParam=1e-4),
+        StringIndexer(inputCols=[*CATEGORIES], outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=indicators),
+        VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features"),
+        model,
     ]
-    return Pipeline(stages=stages).fit(training).transform(scored)
+    indexer, *_, fitted = Pipeline(stages=stages).fit(training).stages
+    # Scores are plain expressions: the fitted model holds on to its session, which cannot always be sent to tasks.
+    weights = iter(fitted.coefficients.toArray().tolist())
+    terms = [F.col(name) * next(weights) for name in numbers]
+    for index, seen in zip(indexes, indexer.labelsArray):
+        terms.append(F.lit([*(next(weights) for _ in seen), 0.0])[F.col(index).cast("int")])
+    return indexer.transform(scored).withColumn("prediction", response(sum(terms, F.lit(fitted.intercept))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cadinho.models import reports, segments
 from cadinho.queries import predictions
 from cadinho.queries.inputs import read_table, read_tables
+from cadinho.session import small_table
 from tests.support import bag, run_sql
 
 OUTCOMES_SQL = """
@@ -67,6 +68,37 @@ def test_reviews_of_scored_reports_change_no_score(spark, rough_dir, model):
     assert bag(model(*tables.values(), predictions.CUTOFF)) == bag(scores)
 
 
+def risks(spark, training, scored):
+    """The risks of made-up reports, each given as (agency, share spent, days late, rejected)."""
+    listed = [(n, n >= len(training), *row) for n, row in enumerate([*training, *scored])]
+    rows = small_table(spark, listed, "id long, new boolean, orgao_programa string, spent int, late int, bad boolean")
+    table = rows.coalesce(1).selectExpr(
+        *(f"id AS {key}" for key in (reports.REPORT, reports.PLAN, reports.PROGRAMME)),
+        "orgao_programa",
+        "spent AS valor_executado",
+        "1 AS valor_total",
+        "'FINAL' AS tipo_relatorio",
+        "if(bad, 'REJEITADO', 'APROVADO') AS resultado",
+        "timestamp(if(new, '2024-06-01', '2023-06-01')) AS data_envio",
+        "data_envio AS data_analise",
+        "date_sub(data_envio, late) AS data_fim_vigencia",
+    )
+    return [risk for _, risk in sorted(reports.rejection_risk(*[table] * 4, predictions.CUTOFF).collect())]
+
+
+def test_few_examples_give_a_model_in_which_extremes_still_count(spark):
+    training = [("a", 2 * (n % 2), 100 * (n % 2), n % 2 == 1) for n in range(19)]
+    cases = [(0, 0), (2, 0), (9, 0), (0, 400), (0, 800)]
+    safe, overspent, far_overspent, late, later = risks(spark, training, [("a", *case, None) for case in cases])
+    assert safe < 0.1 and safe < overspent < far_overspent and safe < late <= later
+
+
+def test_every_agency_counts_however_rare(spark):
+    training = [(f"agency {n}", 1, 0, False) for n in range(200)] * 2 + [("rare", 1, 0, True)]
+    rare, unseen = risks(spark, training, [("rare", 1, 0, None), (None, 1, 0, None)])
+    assert rare > 0.5 > unseen
+
+
 def test_segments_are_tight(spark, rough_dir):
     found = predictions.recipient_segments(spark, str(rough_dir))
     assert bag(found.drop("segment")) == bag(run_sql(RECIPIENT_FEATURES_SQL, rough_dir))
