@@ -2,6 +2,7 @@
 
 import logging
 from argparse import Namespace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,23 +26,24 @@ from cadinho.streaming.cascade import cascade_streams
 _log = logging.getLogger("cadinho")
 
 
-def run_extract(spark: SparkSession, options: Namespace) -> None:
+def run_extract(spark: SparkSession, options: Namespace) -> int:
     """Fetch the endpoints from the service and land the responses."""
     if options.resume and not options.run_at:
         raise SystemExit("--resume needs the --run-at of the run to go on with")
     job = landing.resume_extraction if options.resume else landing.extract
-    landed = job(
-        _warehouse(spark, options).landing,
-        HttpService(options.base_url, options.timeout),
-        options.endpoints or options.lineage.tables,
-        options.run_at,
-        Paging(options.page_limit, options.lanes, options.attempts),
-    )
-    _log.info("landed %d responses", landed)
+    store, endpoints = _warehouse(spark, options).landing, options.endpoints or options.lineage.tables
+    service, run_at = HttpService(options.base_url, options.timeout), options.run_at or datetime.now(UTC)
+    landed = job(store, service, endpoints, run_at, Paging(options.page_limit, options.lanes, options.attempts))
+    _log.info("landed %d responses for the run at %s", landed, run_at.isoformat())
+    scans = landing.audit_run(store, endpoints, run_at)
+    gaps = scans.select("endpoint", "stop_page", "stop_reason", "short_pages").collect()
+    for gap in gaps:
+        _log.error("%s may lack records: it stopped at page %d (%s), after %d short pages", *gap)
+    return int(bool(gaps))
 
 
 def run_archive(spark: SparkSession, options: Namespace) -> None:
-    """Append new runs to the history of whole records, and quarantine the unusable responses."""
+    """Append new pages to the history of whole records, and quarantine the unusable responses."""
     warehouse, logged = _warehouse(spark, options), _responses(spark, options)
     for run_at, records in bronze.append_history(logged, warehouse.bronze).items():
         _log.info("run %s: %d records", run_at, records)

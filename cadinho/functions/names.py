@@ -1,14 +1,21 @@
 """Column names: quoting, checking and the Silver spelling."""
 
+import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cadinho.transfers import AUDIT_COLUMN
+
 # Characters that become an underscore in a Silver column name.
 SEPARATORS = " -/:."
 
+# Appended to a source key that would otherwise be taken for the audit column.
+SOURCE_SUFFIX = "__source"
+
 _UNDERSCORES = "_" * len(SEPARATORS)
 # What Python's str.strip() removes: Unicode white space and the four ASCII information separators.
 _OUTER_SPACE = r"(?U)\A[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
@@ -58,3 +65,37 @@ def silver_names(keys: Iterable[str]) -> list[str]:
     if clashes:
         raise NameCollision("; ".join(clashes))
     return list(sources)
+
+
+def numbered_silver_names(keys: Sequence[str]) -> list[str]:
+    """Like `silver_names`, but of coinciding names all except one get `_2`, `_3` and so on.
+
+    The plain name goes to the key that is spelled that way already, or else to the first.
+    """
+    names, plain, given = {}, set(map(silver_name, keys)), set()
+    for key in sorted(keys, key=lambda key: key != silver_name(key)):
+        name = silver_name(key)
+        if name in given:
+            name = next(free for n in count(2) if (free := f"{name}_{n}") not in plain and free not in given)
+        names[key] = name
+        given.add(name)
+    return [names[key] for key in keys]
+
+
+def stored_name(key: str) -> str:
+    """The column that holds a source key: the key itself, unless that would clash with the audit column."""
+    return key + SOURCE_SUFFIX if _is_reserved(key) else key
+
+
+def source_key(name: str) -> str:
+    """The inverse of `stored_name`."""
+    return name.removesuffix(SOURCE_SUFFIX) if _is_reserved(name) else name
+
+
+def source_keys(columns: Iterable[str]) -> list[str]:
+    """The keys behind a stored table's columns, which leaves out the audit column."""
+    return [source_key(name) for name in columns if name != AUDIT_COLUMN]
+
+
+def _is_reserved(name: str) -> bool:
+    return silver_name(re.sub(rf"({SOURCE_SUFFIX})+\Z", "", name)) == AUDIT_COLUMN

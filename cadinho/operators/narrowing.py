@@ -59,8 +59,15 @@ def keep_members(rows: DataFrame, name: str, members: Members, integer_keys: boo
     """The rows whose column names a member."""
     if not isinstance(members, DataFrame):
         return rows.where(is_member(rows, name, members, integer_keys))
-    to_members = Link("the table", name, "the member list", members.columns[0])
-    return keep_linked(rows, members, to_members, integer_keys=integer_keys).select(*map(quoted, rows.columns))
+    kept = keep_linked(rows, members, _to_members(name, members), integer_keys=integer_keys)
+    return kept.select(*map(quoted, rows.columns))
+
+
+def mark_members(rows: DataFrame, name: str, members: Members, flag: str, integer_keys: bool = False) -> DataFrame:
+    """All rows, with a boolean `flag` on those that `keep_members` keeps."""
+    if not isinstance(members, DataFrame):
+        return rows.withColumn(flag, is_member(rows, name, members, integer_keys).eqNullSafe(True))
+    return mark_linked(rows, members, _to_members(name, members), flag, integer_keys=integer_keys)
 
 
 def key_set(parent: DataFrame, link: Link) -> DataFrame:
@@ -78,8 +85,7 @@ def keep_linked(
     the join is one that splits hot links, and a known `parent_rows` lets a Bloom filter thin the child out first.
     """
     tagged, keys = _comparable(child, parent, link, integer_keys)
-    fixed_width = isinstance(keys.schema[_MATCH].dataType, IntegralType)
-    if fixed_width and parent_rows is not None and parent_rows <= BROADCAST_KEYS:
+    if _can_broadcast(keys, parent_rows):
         kept = tagged.join(F.broadcast(keys), _MATCH, "left_semi")
     else:
         candidates = tagged if parent_rows is None else possible_matches(tagged, keys, _MATCH, parent_rows)
@@ -87,16 +93,26 @@ def keep_linked(
     return kept.select(*map(quoted, sorted(child.columns, key=lambda name: name != link.column)))
 
 
-def drop_linked(child: DataFrame, parent: DataFrame, link: Link, *, integer_keys: bool = False) -> DataFrame:
+def drop_linked(
+    child: DataFrame, parent: DataFrame, link: Link, *, integer_keys: bool = False, parent_rows: int | None = None
+) -> DataFrame:
     """The child's rows that `keep_linked` does not keep, those with a null link included."""
     tagged, keys = _comparable(child, parent, link, integer_keys)
-    return splittable_join(tagged, keys.distinct(), _MATCH, "left_anti").drop(_MATCH)
+    return _join_keys(tagged, keys.distinct(), "left_anti", parent_rows).drop(_MATCH)
 
 
-def mark_linked(child: DataFrame, parent: DataFrame, link: Link, flag: str, *, integer_keys: bool = False) -> DataFrame:
+def mark_linked(
+    child: DataFrame,
+    parent: DataFrame,
+    link: Link,
+    flag: str,
+    *,
+    integer_keys: bool = False,
+    parent_rows: int | None = None,
+) -> DataFrame:
     """All of the child's rows, with a boolean `flag` on those that `keep_linked` keeps."""
     tagged, keys = _comparable(child, parent, link, integer_keys)
-    marked = splittable_join(tagged, keys.distinct().withColumn(flag, F.lit(True)), _MATCH, "left")
+    marked = _join_keys(tagged, keys.distinct().withColumn(flag, F.lit(True)), "left", parent_rows)
     return marked.select(*map(quoted, child.columns), F.col(flag).isNotNull().alias(flag))
 
 
@@ -113,11 +129,29 @@ def key_types(child: DataFrame, parent: DataFrame, link: Link) -> tuple[DataType
     return child.schema[link.column].dataType, parent.schema[link.key].dataType
 
 
-def _comparable(child: DataFrame, parent: DataFrame, link: Link, integer_keys: bool) -> tuple[DataFrame, DataFrame]:
-    """The child with a match column, and the parent's keys in a column of the same name and type."""
+def comparable_values(child: DataFrame, parent: DataFrame, link: Link, integer_keys: bool) -> tuple[Column, Column]:
+    """The child's link and the parent's key as they are matched: of one type, and null where they match nothing."""
     link_type, key_type = key_types(child, parent, link)
     if link_type == key_type and not integer_keys:
-        link_value, key_value = column(link.column), column(link.key)
-    else:
-        link_value, key_value = as_integer(child, link.column), as_integer(parent, link.key)
+        return column(link.column), column(link.key)
+    return as_integer(child, link.column), as_integer(parent, link.key)
+
+
+def _comparable(child: DataFrame, parent: DataFrame, link: Link, integer_keys: bool) -> tuple[DataFrame, DataFrame]:
+    """The child with a match column, and the parent's keys in a column of the same name and type."""
+    link_value, key_value = comparable_values(child, parent, link, integer_keys)
     return child.withColumn(_MATCH, link_value), parent.select(key_value.alias(_MATCH))
+
+
+def _to_members(name: str, members: DataFrame) -> Link:
+    return Link("the table", name, "the member list", members.columns[0])
+
+
+def _can_broadcast(keys: DataFrame, rows: int | None) -> bool:
+    return isinstance(keys.schema[_MATCH].dataType, IntegralType) and rows is not None and rows <= BROADCAST_KEYS
+
+
+def _join_keys(tagged: DataFrame, keys: DataFrame, how: str, key_rows: int | None) -> DataFrame:
+    if _can_broadcast(keys, key_rows):
+        return tagged.join(F.broadcast(keys), _MATCH, how)
+    return splittable_join(tagged, keys, _MATCH, how)

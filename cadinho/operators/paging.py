@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadinho.functions.json_text import count_records, is_blank, is_json, summarise_records
 from cadinho.operators.skew import splittable_join
+from cadinho.session import stage
 
 RESPONSE_SCHEMA = (
     "response_id bigint, run_at timestamp, endpoint string, slice_id bigint, page_no int, page_limit int, "
@@ -47,7 +48,10 @@ def with_stop_page(pages: DataFrame, goes_on: Column | None = None) -> DataFrame
     """Add `stop_page`: the scan's lowest page number, from 0, without a page on which the scan `goes_on`.
 
     By default it goes on after a page with records. Only page 0 and the successors of pages can be the stop.
+    Pages that have their stop page already are returned as they are.
     """
+    if "stop_page" in pages.columns:
+        return pages
     goes_on = F.col("records") > 0 if goes_on is None else goes_on
     stops = (
         pages.withColumn("goes_on", goes_on)
@@ -85,6 +89,11 @@ def audit_scans(pages: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_scans(pages: DataFrame) -> DataFrame:
+    """The rows of `audit_scans` that may lack records: the scan broke off, or passed a short page."""
+    return audit_scans(pages).where("stop_reason <> 'end' OR short_pages > 0")
+
+
 def summarise_runs(scans: DataFrame) -> DataFrame:
     """Per run and endpoint of `audit_scans`: what a refresh does with it, and the table's rows afterwards."""
     so_far = Window.partitionBy("endpoint").orderBy("run_at")
@@ -153,14 +162,19 @@ def yielded_pages(pages: DataFrame) -> DataFrame:
 
 
 def responses_of(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    """The responses, with their bodies, that `pages` name. The join key is unique, so it is never hot."""
-    return responses.join(pages.select("response_id"), "response_id", "left_semi")
+    """The usable responses that `pages` name, with their bodies.
+
+    Nearly all answered requests are named, so the few others are listed and anti-joined. Written down, that list has a
+    known size, and Spark broadcasts it under its own threshold instead of shuffling the bodies.
+    """
+    answered = responses.where("http_status = 200")
+    others = answered.select("response_id").join(pages.select("response_id"), "response_id", "left_anti")
+    return answered.join(stage(others), "response_id", "left_anti")
 
 
-def last_usable_responses(responses: DataFrame) -> DataFrame:
-    """Each page's last usable response, with its body, whatever happened before, afterwards or to other pages."""
-    usable = with_record_count(responses).where("records IS NOT NULL")
-    return responses_of(responses, usable.groupBy(*PAGE).agg(F.max("response_id").alias("response_id")))
+def last_usable_pages(responses: DataFrame) -> DataFrame:
+    """Each page's last usable `response_id` and its `records`, whatever happened afterwards or to other pages."""
+    return _last_responses(with_record_count(responses).where("records IS NOT NULL"), "records")
 
 
 def rejection_reason() -> Column:

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from cadinho.functions import json_text
 from cadinho.operators.paging import RUN
 
-# Records with more different keys than this use keys as data, and cannot be laid out as a table.
-MAX_COLUMNS = 10_000
-
 
 def explode_records(rows: DataFrame, json_column: str) -> DataFrame:
     """One row per element of `json_column`, as `position` and `record`; none unless it is an array of objects."""
@@ -50,7 +47,9 @@ def text_table(pages: DataFrame, json_column: str, keys: Sequence[str]) -> DataF
     if not keys:
         return pages.select(F.explode(records)).select()
     places = [f"_{place}" for place in range(len(keys))]
-    return pages.select(F.inline(records)).toDF(*places).select(*map(_text_in, places)).toDF(*keys)
+    # One expression serves all values, so the plan of a table with thousands of keys stays small.
+    texts = pages.select(F.inline(records)).toDF(*places).select(_all_as_text())
+    return texts.selectExpr(*(f"texts[{place}]" for place in range(len(keys)))).toDF(*keys)
 
 
 def raw_records(responses: DataFrame, audit_column: str) -> DataFrame:
@@ -140,6 +139,6 @@ def _identified(records: DataFrame, own_keys: Mapping[str, str | None]) -> DataF
 
 
 @cache
-def _text_in(name: str) -> Column:
-    """Built once per position and shared by all tables, since each step of an expression is a call into the JVM."""
-    return json_text.text_of(F.col(name))
+def _all_as_text() -> Column:
+    """Built once and shared by all tables, since each step of an expression is a call into the JVM."""
+    return F.transform(F.expr("array(*)"), json_text.text_of).alias("texts")

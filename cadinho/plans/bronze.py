@@ -2,18 +2,20 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadinho.functions.names import stored_name
 from cadinho.operators import paging
-from cadinho.operators.records import MAX_COLUMNS, raw_records, record_changes, response_records, text_table
-from cadinho.operators.skew import spread
-from cadinho.plans.landing import RUN_PARTITION, run_partition
-from cadinho.plans.report import Outcome, Skip, attempt_all
+from cadinho.operators.records import raw_records, record_changes, response_records, text_table
+from cadinho.operators.skew import splittable_join, spread
+from cadinho.plans.landing import RUN_PARTITION, run_micros, run_partition
+from cadinho.plans.report import Outcome, Skip, Status, attempt_all
 from cadinho.plans.resume import is_finished, new_stamp, reuse_if_finished
-from cadinho.session import exact_names, stage, staging_folder
+from cadinho.session import concurrently, exact_names, stage, staging_folder
 from cadinho.sources.folder import Folder
 from cadinho.sources.page_files import read_page_files
 from cadinho.sources.tables import Properties, TableStore
@@ -32,7 +34,8 @@ def refresh_bronze(
     """Replace each endpoint's table by its newest run that yields records, even if that run broke off midway.
 
     The columns are the union of the records' keys, as nullable text, and the run's time as the audit column.
-    An endpoint without such a run keeps the table it has.
+    A key that is named like that column gets a suffix. An endpoint without such a run keeps the table it has, and
+    one whose run may lack records is reported as partial.
     """
     to_check = spread(responses, "response_id")
     runs = newest_runs(to_check, endpoints)
@@ -63,7 +66,7 @@ def refresh_bronze_from_files(
     def publish(endpoint: str) -> int:
         if not (folder / endpoint).names():
             raise Skip("there are no page files")
-        texts = read_page_files(bronze.spark, (folder / endpoint).path).drop(AUDIT_COLUMN)
+        texts = read_page_files(bronze.spark, (folder / endpoint).path)
         if texts.isEmpty():
             raise Skip("the page files hold no records")
         return _store(bronze, endpoint, texts, run_at, new_stamp(None))
@@ -72,6 +75,11 @@ def refresh_bronze_from_files(
         return attempt_all(bronze.spark, TIER, endpoints, publish)
 
 
+def run_times(responses: DataFrame) -> list[datetime]:
+    """The times of all runs, oldest first."""
+    return sorted(responses.select("run_at").distinct().toArrow()["run_at"].to_pylist())
+
+
 def newest_runs(responses: DataFrame, endpoints: Sequence[str]) -> Runs:
     """The time of the newest run that yields records, for each of `endpoints` that has one."""
     return _as_runs(paging.newest_runs_with_records(_of_endpoints(responses, endpoints)))
@@ -106,25 +114,44 @@ def stored_run(bronze: TableStore, endpoint: str) -> datetime:
 
 
 def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, int]:
-    """Append the runs that `record_history` lacks, oldest first, and return the records added for each.
+    """Append the pages that `record_history` lacks, oldest run first, and return the records added for each run.
 
-    Every page counts with its last usable response, whatever happened to the rest of its scan. Runs are committed
-    one by one and never rewritten, so an interrupted backfill goes on where it stopped.
+    Every page counts with its last usable response, whatever happened to the rest of its scan, so one that is fetched
+    again takes the place of its earlier records. Each run is a partition, and only runs with new pages are written.
     """
-    loaded = bronze.partitions(RECORD_HISTORY)
-    runs = responses.select("run_at", run_partition()).distinct().toArrow().to_pylist()
-    added = {}
-    for run_at in sorted(run["run_at"] for run in runs if run[RUN_PARTITION] not in loaded):
-        usable = paging.last_usable_responses(responses.where(F.col("run_at") == run_at))
-        records = raw_records(usable, AUDIT_COLUMN).select("*", run_partition(AUDIT_COLUMN))
-        added[run_at] = bronze.overwrite_partitions(RECORD_HISTORY, records, RUN_PARTITION)
-    return added
+    added = {run_at: _archive_run(responses, bronze, run_at) for run_at in run_times(responses)}
+    return {run_at: records for run_at, records in added.items() if records}
+
+
+def _archive_run(responses: DataFrame, bronze: TableStore, run_at: datetime) -> int:
+    def records_of(usable: DataFrame) -> DataFrame:
+        return raw_records(usable, AUDIT_COLUMN).select("*", run_partition(AUDIT_COLUMN))
+
+    run, partition = responses.where(F.col("run_at") == run_at), run_micros(run_at)
+    archived = bronze.exists(RECORD_HISTORY) and bronze.read_partitions(RECORD_HISTORY, RUN_PARTITION, [partition])
+    if not archived or archived.isEmpty():
+        usable = paging.responses_of(run, paging.last_usable_pages(run))
+        return bronze.overwrite_partitions(RECORD_HISTORY, records_of(usable), RUN_PARTITION)
+
+    # Only responses later than their page's archived one are parsed. They are few, so no body is shuffled for them.
+    page = ["endpoint", "slice_id", "page_no"]
+    known = stage(archived.groupBy(*page).agg(F.max("response_id").alias("archived_id")))
+    later = splittable_join(run.select(*page, "response_id"), known, page, "left")
+    unseen = run.join(stage(later.where("(response_id <= archived_id) IS NOT TRUE")), "response_id", "left_semi")
+    usable = paging.last_usable_pages(unseen).join(known, page, "left")
+    news = stage(usable.where("records > 0 OR archived_id IS NOT NULL"))
+    pages, records = news.selectExpr("count(*)", "coalesce(sum(records), 0)").first()
+    if pages:
+        added = records_of(run.join(news, "response_id", "left_semi"))
+        rows = archived.join(news, page, "left_anti").unionByName(added)
+        bronze.rewrite_partitions(RECORD_HISTORY, rows, [RUN_PARTITION], [[partition]])
+    return records
 
 
 def _publish_runs(
     responses: DataFrame, pages: DataFrame, runs: Runs, bronze: TableStore, endpoints: Sequence[str], run_id: str | None
 ) -> list[Outcome]:
-    """Split the yielded bodies by endpoint in one pass, then parse each part straight into the columns of its table."""
+    """Parse each endpoint's yielded bodies straight into the columns of its table. No body is shuffled."""
     spark = responses.sparkSession
     contents = _response_digests(pages) if run_id else {}
     stamps = {endpoint: new_stamp(run_id, at.timestamp(), contents.get(endpoint)) for endpoint, at in runs.items()}
@@ -132,21 +159,36 @@ def _publish_runs(
     pending = {endpoint: run_at for endpoint, run_at in runs.items() if endpoint not in finished}
 
     with staging_folder(spark, "pages") as folder, exact_names(spark):
-        yielded = stage(paging.yielded_pages(pages).select("endpoint", "response_id", "keys"), folder / "yielded")
-        keys, too_wide = _discover_keys(yielded)
-        bodies = paging.responses_of(paging.in_runs(responses, pending), yielded).select("endpoint", "body")
-        bodies = stage(bodies, folder / "bodies", partition_by="endpoint")
+        pages = stage(paging.with_stop_page(pages), folder / "pages")
+        steps = (
+            lambda: _bodies_by_endpoint(paging.in_runs(responses, pending), pages, folder / "bodies"),
+            lambda: _discover_keys(paging.yielded_pages(pages)),
+            lambda: dict(paging.incomplete_scans(pages).groupBy("endpoint").count().collect()),
+        )
+        bodies, keys, incomplete = concurrently(spark, lambda step: step(), steps)
 
         def publish(endpoint: str) -> int:
             if endpoint not in runs:
                 raise Skip("no run qualifies")
             reuse_if_finished(bronze, endpoint, stamps[endpoint])
-            if endpoint in too_wide:
-                raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
             texts = text_table(bodies.where(F.col("endpoint") == endpoint), "body", keys[endpoint])
             return _store(bronze, endpoint, texts, runs[endpoint], stamps[endpoint])
 
-        return attempt_all(spark, TIER, endpoints, publish)
+        outcomes = attempt_all(spark, TIER, endpoints, publish)
+    return [_noting_gaps(outcome, incomplete.get(outcome.endpoint)) for outcome in outcomes]
+
+
+def _bodies_by_endpoint(responses: DataFrame, pages: DataFrame, folder: Folder) -> DataFrame:
+    """The yielded bodies, in files that each hold one endpoint. Landed responses lie that way, and need no copy."""
+    bodies = paging.responses_of(responses, paging.yielded_pages(pages)).select("endpoint", "body")
+    landed = all("/endpoint=" in file for file in responses.inputFiles())
+    return bodies if landed else stage(bodies, folder, "endpoint")
+
+
+def _noting_gaps(outcome: Outcome, incomplete_scans: int | None) -> Outcome:
+    if outcome.status is not Status.WRITTEN or not incomplete_scans:
+        return outcome
+    return replace(outcome, status=Status.PARTIAL, error=f"scans that broke off or had short pages: {incomplete_scans}")
 
 
 def _response_digests(pages: DataFrame) -> dict[str, int]:
@@ -154,17 +196,12 @@ def _response_digests(pages: DataFrame) -> dict[str, int]:
     return dict(pages.groupBy("endpoint").agg(F.bit_xor(F.xxhash64("response_id"))).collect())
 
 
-def _discover_keys(pages: DataFrame) -> tuple[dict[str, list[str]], list[str]]:
-    """Each endpoint's sorted keys, bar one named like the audit column; and the endpoints with too many to list."""
-    distinct = pages.selectExpr("endpoint", "explode(keys) AS key").where(F.col("key") != AUDIT_COLUMN).distinct()
-    found, too_wide = distinct.take(MAX_COLUMNS + 1), []
-    if len(found) > MAX_COLUMNS:
-        too_wide = [endpoint for endpoint, size in distinct.groupBy("endpoint").count().collect() if size > MAX_COLUMNS]
-        found = distinct.where(~F.col("endpoint").isin(too_wide)).collect()
+def _discover_keys(pages: DataFrame) -> dict[str, list[str]]:
+    """Each endpoint's sorted keys."""
     keys = defaultdict(list)
-    for endpoint, key in sorted(found):
+    for endpoint, key in sorted(pages.selectExpr("endpoint", "explode(keys)").distinct().collect()):
         keys[endpoint].append(key)
-    return keys, too_wide
+    return keys
 
 
 def _store(bronze: TableStore, endpoint: str, texts: DataFrame, run_at: datetime, stamp: Properties) -> int:
@@ -173,7 +210,7 @@ def _store(bronze: TableStore, endpoint: str, texts: DataFrame, run_at: datetime
 
 
 def _with_audit_column(texts: DataFrame, run_at: datetime | None) -> DataFrame:
-    return texts.withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
+    return texts.toDF(*map(stored_name, texts.columns)).withColumn(AUDIT_COLUMN, F.lit(run_at).cast("timestamp"))
 
 
 def _of_endpoints(responses: DataFrame, endpoints: Sequence[str]) -> DataFrame:

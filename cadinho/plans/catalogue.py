@@ -1,16 +1,17 @@
-"""Descriptions of stored Bronze and Silver tables."""
+"""Descriptions of stored tables."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from cadinho.functions.names import source_key, source_keys
 from cadinho.functions.shapes import has_shape
 from cadinho.operators.combine import labelled_union
 from cadinho.operators.profiling import COLUMN, cells
 from cadinho.plans.bronze import stored_run
-from cadinho.session import exact_names, small_table
-from cadinho.sources.tables import TableStore
+from cadinho.session import concurrently, exact_names, small_table
+from cadinho.sources.tables import TableSource, TableStore
 from cadinho.transfers import AUDIT_COLUMN
 
 
@@ -18,7 +19,7 @@ def bronze_tables(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     """Per table: the run it holds, its rows and its number of keys."""
 
     def describe(table: str) -> tuple:
-        keys = set(bronze.columns(table)) - {AUDIT_COLUMN}
+        keys = source_keys(bronze.columns(table))
         return table, stored_run(bronze, table), bronze.row_count(table), len(keys)
 
     schema = f"endpoint string, {AUDIT_COLUMN} timestamp, table_rows bigint, key_count bigint"
@@ -32,7 +33,7 @@ def bronze_columns(bronze: TableStore, tables: Sequence[str]) -> DataFrame:
     runs = {table: stored_run(bronze, table) for table in tables}
     return small_table(
         bronze.spark,
-        ((table, name, runs[table], *figures) for table, name, *figures in counts),
+        ((table, source_key(name), runs[table], *figures) for table, name, *figures in counts),
         f"endpoint string, column_name string, {AUDIT_COLUMN} timestamp, "
         "table_rows bigint, filled_rows bigint, digit_rows bigint",
     )
@@ -43,7 +44,7 @@ def silver_columns(silver: TableStore, tables: Sequence[str]) -> DataFrame:
 
     def describe(table: str) -> list[tuple]:
         rows = silver.row_count(table)
-        return [(table, name, kind, rows) for name, kind in silver.properties(table)["types"].items()]
+        return [(table, source_key(name), kind, rows) for name, kind in silver.properties(table)["types"].items()]
 
     return small_table(
         silver.spark,
@@ -52,6 +53,20 @@ def silver_columns(silver: TableStore, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def describe_tables(tiers: Mapping[str, TableSource], tables: Sequence[str]) -> list[tuple]:
+    """Per tier and existing table, as read back: both names, its rows, its sorted keys and the run that fetched it."""
+
+    def describe(place: tuple[str, str]) -> tuple:
+        rows = tiers[place[0]].read(place[1])
+        (found,) = rows.selectExpr("count(*) AS size", f"max({AUDIT_COLUMN}) AS run_at").toArrow().to_pylist()
+        return *place, found["size"], sorted(source_keys(rows.columns)), found["run_at"]
+
+    spark = next(iter(tiers.values())).spark
+    existing = [(tier, table) for tier, source in tiers.items() for table in tables if source.exists(table)]
+    with exact_names(spark):
+        return concurrently(spark, describe, existing)
+
+
 def _count_values(tables: Mapping[str, DataFrame]) -> list[Row]:
     """One job for all tables, since there may be many and most are small."""
     value = F.col("value")

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
+from cadinho.functions.names import MissingColumns
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.narrowing import Members, inherit_labels, keep_linked, keep_members
 from cadinho.plans.report import Outcome, Skip, Status, attempt, attempt_all
@@ -15,6 +16,8 @@ from cadinho.session import Result, concurrently
 from cadinho.sources.tables import TableSource, TableStore
 
 TIER = "gold"
+# The property of a child that holds the stamp of the parent table it was narrowed by.
+NARROWED_BY = "narrowed_by"
 
 
 class EmptyParent(StrEnum):
@@ -25,6 +28,17 @@ class EmptyParent(StrEnum):
     FAIL = "fail"
 
 
+class AbsentKey(StrEnum):
+    """What becomes of a table that lacks the column it is narrowed by: it fails, stays as it is, or keeps no row.
+
+    A child whose parent lacks the key stays as it is under the first two policies, and keeps no row under the third.
+    """
+
+    FAIL = "fail"
+    SKIP = "skip"
+    CLEAR = "clear"
+
+
 @dataclass(frozen=True)
 class Cascade:
     """Filters the roots by member, then narrows each child by the keys of its stored Gold parent."""
@@ -34,6 +48,7 @@ class Cascade:
     lineage: Lineage
     members: Members
     on_empty_parent: EmptyParent = EmptyParent.SKIP
+    on_absent_key: AbsentKey = AbsentKey.FAIL
 
     def refresh(self, only: Collection[str] | None = None, run_id: str | None = None) -> list[Outcome]:
         """Replace the Gold tables, parents before children and branches side by side.
@@ -73,21 +88,33 @@ class Cascade:
         narrowed_by = self.members if isinstance(rule, Root) else stamp_of(self.gold, rule.parent)
         stamp = new_stamp(run_id, stamp_of(self.silver, table), rule, self.lineage.integer_keys, narrowed_by)
         reuse_if_finished(self.gold, table, stamp)
-        return self.gold.replace(table, self._narrowed(rule), properties=stamp)
+        properties = stamp if isinstance(rule, Root) else {**stamp, NARROWED_BY: narrowed_by}
+        return self.gold.replace(table, self._narrowed(rule), properties=properties)
 
     def _narrowed(self, rule: Root | Link) -> DataFrame:
-        integer_keys = self.lineage.integer_keys
+        parent_rows = None if isinstance(rule, Root) else self._checked_parent_rows(rule)
+        rows, integer_keys = self.silver.read(rule.table), self.lineage.integer_keys
+        if not self._has_key_columns(rule, rows):
+            return rows.limit(0)
         if isinstance(rule, Root):
-            return keep_members(self.silver.read(rule.table), rule.column, self.members, integer_keys)
-        parent_rows = self._checked_parent_rows(rule)
-        child, parent = self.silver.read(rule.table), self.gold.read(rule.parent)
-        return keep_linked(child, parent, rule, integer_keys=integer_keys, parent_rows=parent_rows)
+            return keep_members(rows, rule.column, self.members, integer_keys)
+        return keep_linked(rows, self.gold.read(rule.parent), rule, integer_keys=integer_keys, parent_rows=parent_rows)
+
+    def _has_key_columns(self, rule: Root | Link, rows: DataFrame) -> bool:
+        if isinstance(rule, Link) and rule.key not in self.gold.columns(rule.parent):
+            problem = Skip(f"Gold table {rule.parent} has no column {rule.key}")
+        elif rule.column not in rows.columns:
+            kind = MissingColumns if self.on_absent_key == AbsentKey.FAIL else Skip
+            problem = kind(f"{rule.table} has no column {rule.column}")
+        else:
+            return True
+        if self.on_absent_key != AbsentKey.CLEAR:
+            raise problem
+        return False
 
     def _checked_parent_rows(self, link: Link) -> int:
         if not self.gold.exists(link.parent):
             raise Skip(f"there is no Gold table {link.parent}")
-        if link.key not in self.gold.columns(link.parent):
-            raise Skip(f"Gold table {link.parent} has no column {link.key}")
         rows = self.gold.row_count(link.parent)
         if not rows and self.on_empty_parent != EmptyParent.CLEAR:
             problem = Skip if self.on_empty_parent == EmptyParent.SKIP else ValueError
@@ -124,6 +151,6 @@ def refresh_by_label(
 
     def publish(table: str) -> int:
         # Rebalancing gathers a small group in one file and spreads a large one over many tasks.
-        return gold.replace(table, views[table].hint("rebalance", name), partition_by=name)
+        return gold.replace(table, views[table].hint("rebalance", name), partition_by=[name])
 
     return attempt_all(gold.spark, TIER, lineage.tables, publish)

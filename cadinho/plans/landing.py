@@ -1,15 +1,21 @@
 """Landing: keep every response of every extraction run, and set aside those that cannot be loaded."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadinho.operators.paging import audit_scans, in_runs, latest_pages, rejected_responses, screen_responses
+from cadinho.operators.paging import (
+    audit_scans,
+    in_runs,
+    incomplete_scans,
+    latest_pages,
+    rejected_responses,
+    screen_responses,
+)
 from cadinho.session import checkpoint, stage, staging_folder
-from cadinho.sources.paged_api import Fetch, Paging, fetch_responses
+from cadinho.sources.paged_api import Fetch, Paging, Start, fetch_responses, first_pages
 from cadinho.sources.tables import TableStore
 
 RESPONSES = "responses"
@@ -22,6 +28,11 @@ def run_partition(run_at: Column | str = "run_at") -> Column:
     return F.unix_micros(run_at).alias(RUN_PARTITION)
 
 
+def run_micros(run_at: datetime) -> int:
+    """The value of `run_partition` for one run."""
+    return (run_at - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
+
+
 def extract(
     landing: TableStore,
     fetch: Fetch,
@@ -29,10 +40,18 @@ def extract(
     run_at: datetime | None = None,
     paging: Paging = Paging(),
 ) -> int:
-    """Fetch all endpoints and add the run to the `responses` table. Repeating a `run_at` replaces that run."""
-    run_at = run_at or datetime.now(UTC)
-    responses = fetch_responses(landing.spark, fetch, dict.fromkeys(endpoints, 0), run_at, paging, _next_id(landing))
-    return landing.overwrite_partitions(RESPONSES, responses.select("*", run_partition()), RUN_PARTITION)
+    """Fetch all endpoints into the `responses` table, by run and endpoint. Repeating a `run_at` replaces those parts.
+
+    Failed requests are landed like any other; `audit_run` tells whether the scans are whole.
+    """
+    spark, run_at = landing.spark, run_at or datetime.now(UTC)
+    starts = first_pages(spark, fetch, endpoints, paging)
+    return _land(landing, fetch_responses(spark, fetch, starts, run_at, paging, _next_id(landing)), run_at)
+
+
+def audit_run(landing: TableStore, endpoints: Sequence[str], run_at: datetime) -> DataFrame:
+    """The `incomplete_scans` of a landed run."""
+    return incomplete_scans(_pages_of_run(landing, endpoints, run_at))
 
 
 def resume_extraction(
@@ -40,17 +59,17 @@ def resume_extraction(
 ) -> int:
     """Go on with the scans of a run of `extract` that broke off, each from its stop page and with its page size.
 
-    The new responses supersede the failed ones. They get a partition of their own, so nothing is rewritten.
+    The new responses supersede the failed ones. They get a partition of their own, so nothing is rewritten. A scan that
+    failed at its first page has its page size measured anew.
     """
-    run = in_runs(landing.read(RESPONSES), dict.fromkeys(endpoints, run_at))
-    pages = checkpoint(latest_pages(run))
+    spark, pages = landing.spark, _pages_of_run(landing, endpoints, run_at)
     stop_pages = dict(audit_scans(pages).where("stop_reason <> 'end'").select("endpoint", "stop_page").collect())
     if not stop_pages:
         return 0
-    paging = replace(paging, page_limit=pages.first().page_limit)
-    responses = fetch_responses(landing.spark, fetch, stop_pages, run_at, paging, _next_id(landing))
-    resumed_at = F.lit(datetime.now(UTC))
-    return landing.overwrite_partitions(RESPONSES, responses.select("*", run_partition(resumed_at)), RUN_PARTITION)
+    sizes = dict(pages.where("page_no = 0").select("endpoint", "page_limit").collect())
+    starts = {endpoint: Start(page_no, sizes[endpoint]) for endpoint, page_no in stop_pages.items() if page_no}
+    starts |= first_pages(spark, fetch, [endpoint for endpoint in stop_pages if endpoint not in starts], paging)
+    return _land(landing, fetch_responses(spark, fetch, starts, run_at, paging, _next_id(landing)), datetime.now(UTC))
 
 
 def quarantine_responses(responses: DataFrame, quarantine: TableStore) -> int:
@@ -59,6 +78,15 @@ def quarantine_responses(responses: DataFrame, quarantine: TableStore) -> int:
         return quarantine.replace(REJECTED_RESPONSES, rejected_responses(stage(screen_responses(responses), folder)))
 
 
+def _land(landing: TableStore, responses: DataFrame, landed_at: datetime) -> int:
+    partitioned = responses.select("*", run_partition(F.lit(landed_at)))
+    return landing.overwrite_partitions(RESPONSES, partitioned, RUN_PARTITION, "endpoint")
+
+
+def _pages_of_run(landing: TableStore, endpoints: Sequence[str], run_at: datetime) -> DataFrame:
+    return checkpoint(latest_pages(in_runs(landing.read(RESPONSES), dict.fromkeys(endpoints, run_at))))
+
+
 def _next_id(landing: TableStore) -> int:
     if not landing.exists(RESPONSES):
         return 0

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from cadinho.lineage import Lineage
 from cadinho.plans.bronze import refresh_bronze, refresh_bronze_strictly
-from cadinho.plans.gold import Cascade, EmptyParent
+from cadinho.plans.gold import AbsentKey, Cascade, EmptyParent
 from cadinho.plans.report import Outcome, publish_report
 from cadinho.plans.silver import Typing, refresh_silver
 from cadinho.sources.warehouse import Warehouse
@@ -20,7 +20,8 @@ class Medallion:
 
     Tiers hand over through stored tables only, so each can run alone, and running any of them again on the same
     input leaves the same tables. `only` limits a tier to some of the endpoints. Repeating a `run_id` redoes only
-    the tables that are unfinished or whose input has changed.
+    the tables that are unfinished or whose input has changed. A key that no record of a run has gives no column;
+    by default it counts as null throughout, and so matches nothing.
     """
 
     warehouse: Warehouse
@@ -29,6 +30,7 @@ class Medallion:
     typing: Typing = Typing()
     complete_runs_only: bool = False
     on_empty_parent: EmptyParent = EmptyParent.SKIP
+    on_absent_key: AbsentKey = AbsentKey.CLEAR
 
     def run(
         self, responses: DataFrame, only: Collection[str] | None = None, run_id: str | None = None
@@ -56,7 +58,8 @@ class Medallion:
 
     @property
     def cascade(self) -> Cascade:
-        return Cascade(self.warehouse.silver, self.warehouse.gold, self.lineage, self.members, self.on_empty_parent)
+        silver, gold = self.warehouse.silver, self.warehouse.gold
+        return Cascade(silver, gold, self.lineage, self.members, self.on_empty_parent, self.on_absent_key)
 
     def _endpoints(self, only: Collection[str] | None) -> list[str]:
         return self.lineage.tables if only is None else list(dict.fromkeys(only))

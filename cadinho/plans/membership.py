@@ -1,17 +1,22 @@
 """Bringing stored Gold tables in line with a changed member list, without rebuilding them from Silver."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cadinho.lineage import Link, Root
-from cadinho.operators.narrowing import is_member, keep_linked, keep_members, mark_linked
+from cadinho.operators.narrowing import comparable_values, keep_linked, keep_members, mark_linked, mark_members
 from cadinho.operators.skew import splittable_join
-from cadinho.plans.gold import Cascade
-from cadinho.plans.report import raise_failures, written
+from cadinho.plans.gold import NARROWED_BY, Cascade
+from cadinho.plans.report import raise_failures
+from cadinho.plans.resume import new_stamp, stamp_in, stamp_of
+from cadinho.session import checkpoint, concurrently
 
+# True on a stored row that stays, false on one that goes, and null on a row that is added.
 _STAYS = "_stays"
+_GAINED = "_gained"
 
 
 class TableChange(NamedTuple):
@@ -21,54 +26,116 @@ class TableChange(NamedTuple):
     unchanged_rows: int
 
 
+class _MovedKeys(NamedTuple):
+    """The keys that a parent gains or loses, marked by which it is, and how many there are of each."""
+
+    keys: DataFrame
+    gained: int
+    lost: int
+
+
+class _Update(NamedTuple):
+    """A table's marked rows, or none if the change does not reach it; and by child, the keys that it passes down."""
+
+    table: str
+    rows: DataFrame | None
+    moved: Mapping[str, _MovedKeys]
+
+
 def apply_member_change(cascade: Cascade) -> list[TableChange]:
-    """Update the cascade's stored tables to its members, parents first. Silver must be what they were built from.
+    """Update the cascade's stored tables to its members. Silver must be what they were built from.
 
-    A stored row is deleted if no member reaches it any more. Silver is asked only for the members and keys that
-    the table does not hold yet. Both follow from the tables as they stand, not from the former list, so repeating
-    a change, or finishing an interrupted one, is safe. A table that was skipped so far is built as in a refresh.
+    Each parent works out once which keys it gains and loses, and only those go down to its children. A table that no
+    key reaches is not read, and one whose rows stay the same is not written. A child that was not narrowed by its
+    parent as now stored, after a skip or an interrupted change, is compared with all of the parent's keys instead. So
+    repeating a change is safe. A table that was never written is built as in a refresh.
     """
-    return [change for change in cascade.for_each_table(lambda table, _: _update(cascade, table)) if change]
+    gold, spark = cascade.gold, cascade.gold.spark
+    planned = cascade.for_each_table(lambda table, parent: _plan(cascade, table, parent))
+    updates = {update.table: update for update in planned if update}
+    changes = concurrently(spark, lambda update: _count(cascade, update), updates.values())
+    stamps = {change.table_name: new_stamp(None) for change in changes if change.added_rows or change.deleted_rows}
 
+    def write(table: str) -> None:
+        properties = dict(stamps[table])
+        if isinstance(rule := cascade.lineage.rule(table), Link):
+            properties[NARROWED_BY] = stamp_in(stamps.get(rule.parent) or gold.properties(rule.parent))
+        gold.replace(table, updates[table].rows.where(f"{_STAYS} IS NOT FALSE").drop(_STAYS), properties=properties)
 
-def _update(cascade: Cascade, table: str) -> TableChange | None:
-    if not cascade.gold.exists(table):
-        outcomes = cascade.refresh(only=[table])
-        raise_failures(outcomes)
-        return TableChange(table, outcomes[0].rows, 0, 0) if written(outcomes) else None
+    concurrently(spark, write, stamps)
+    built = cascade.refresh(only=[table for table in cascade.lineage.tables if table not in updates])
+    raise_failures(built)
+    return changes + [TableChange(each.endpoint, each.rows, 0, 0) for each in built if each.rows is not None]
+
+
+def _plan(cascade: Cascade, table: str, parent: _Update | None) -> _Update | None:
     rule = cascade.lineage.rule(table)
-    stored, added = _root_changes(cascade, rule) if isinstance(rule, Root) else _child_changes(cascade, rule)
-    counts = Observation()
-    rows = stored.unionByName(added, allowMissingColumns=True).observe(
-        counts,
-        F.expr(f"count_if({_STAYS} IS NULL) AS added_rows"),
-        F.expr(f"count_if(NOT {_STAYS}) AS deleted_rows"),
-        F.expr(f"count_if({_STAYS}) AS unchanged_rows"),
-    )
-    cascade.gold.replace(table, rows.where(f"{_STAYS} IS NOT FALSE").drop(_STAYS))
-    return TableChange(table, **counts.get)
+    if not cascade.gold.exists(table) or (isinstance(rule, Link) and parent is None):
+        return None
+    rows = _root_rows(cascade, rule) if isinstance(rule, Root) else _child_rows(cascade, rule, parent)
+    if rows is None:
+        return _Update(table, None, {})
+    by_key, by_child = {}, {}
+    for link in cascade.lineage.children(table):
+        if cascade.gold.exists(link.table):
+            _, key = comparable_values(cascade.gold.read(link.table), rows, link, cascade.lineage.integer_keys)
+            if str(key) not in by_key:
+                by_key[str(key)] = _moved_keys(_tenure(rows, key), link)
+            by_child[link.table] = by_key[str(key)]
+    return _Update(table, rows, by_child)
 
 
-def _root_changes(cascade: Cascade, root: Root) -> tuple[DataFrame, DataFrame]:
-    """The stored rows, marked by whether they stay, and the rows to add."""
+def _root_rows(cascade: Cascade, root: Root) -> DataFrame:
     stored, integer_keys = cascade.gold.read(root.table), cascade.lineage.integer_keys
-    stays = is_member(stored, root.column, cascade.members, integer_keys).eqNullSafe(True)
     wanted = keep_members(cascade.silver.read(root.table), root.column, cascade.members, integer_keys)
     added = splittable_join(wanted, stored.select(root.column).distinct(), root.column, "left_anti")
-    return stored.withColumn(_STAYS, stays), added
-
-
-def _child_changes(cascade: Cascade, link: Link) -> tuple[DataFrame, DataFrame]:
-    """The stored rows, marked by whether they stay, and the rows to add. The parent is already up to date."""
-    stored, integer_keys = cascade.gold.read(link.table), cascade.lineage.integer_keys
-    keys = cascade.gold.read(link.parent).select(link.key)
-    upwards = Link(link.parent, link.key, link.table, link.column)
-    new_keys = mark_linked(keys, stored, upwards, "_held", integer_keys=integer_keys).where("NOT _held")
-    added = keep_linked(
-        cascade.silver.read(link.table),
-        new_keys,
-        link,
-        integer_keys=integer_keys,
-        parent_rows=cascade.gold.row_count(link.parent),
+    marked = mark_members(stored, root.column, cascade.members, _STAYS, integer_keys)
+    return marked.unionByName(added, allowMissingColumns=True)
+
+
+def _child_rows(cascade: Cascade, link: Link, parent: _Update) -> DataFrame | None:
+    narrowed_by = cascade.gold.properties(link.table).get(NARROWED_BY)
+    in_step = narrowed_by is not None and narrowed_by == stamp_of(cascade.gold, link.parent)
+    moved = parent.moved.get(link.table) if in_step else _keys_out_of_step(cascade, link, parent)
+    if not moved or not (moved.gained or moved.lost):
+        return None
+    stored, options = cascade.gold.read(link.table), {"integer_keys": cascade.lineage.integer_keys}
+    lost, gained = moved.keys.where(f"NOT {_GAINED}"), moved.keys.where(_GAINED)
+    rows = mark_linked(stored, lost, link, _STAYS, parent_rows=moved.lost, **options).withColumn(_STAYS, ~F.col(_STAYS))
+    if not moved.gained:
+        return rows
+    added = keep_linked(cascade.silver.read(link.table), gained, link, parent_rows=moved.gained, **options)
+    return rows.unionByName(added, allowMissingColumns=True)
+
+
+def _keys_out_of_step(cascade: Cascade, link: Link, parent: _Update) -> _MovedKeys:
+    """The difference between the links that the child holds and the keys that its parent will have."""
+    child = cascade.gold.read(link.table)
+    kept = cascade.gold.read(link.parent) if parent.rows is None else parent.rows.where(f"{_STAYS} IS NOT FALSE")
+    held, wanted = comparable_values(child, kept, link, cascade.lineage.integer_keys)
+    yes, no = F.lit(True), F.lit(False)
+    return _moved_keys(child.select(held, yes, no).union(kept.select(wanted, no, yes)), link)
+
+
+def _tenure(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(key, F.expr(f"{_STAYS} IS NOT NULL"), F.expr(f"{_STAYS} IS NOT FALSE"))
+
+
+def _moved_keys(tenure: DataFrame, link: Link) -> _MovedKeys:
+    """From rows of a key, whether it is there before the change, and whether it is there after."""
+    counts = Observation()
+    keys = checkpoint(
+        tenure.toDF("key", "before", "after")
+        .groupBy("key")
+        .agg(F.bool_or("before").alias("before"), F.bool_or("after").alias("after"))
+        .where("key IS NOT NULL AND before <> after")
+        .observe(counts, F.expr("count_if(after) AS gained"), F.expr("count_if(before) AS lost"))
     )
-    return mark_linked(stored, keys, link, _STAYS, integer_keys=integer_keys), added
+    return _MovedKeys(keys.select("key", "after").toDF(link.key, _GAINED), **counts.get)
+
+
+def _count(cascade: Cascade, update: _Update) -> TableChange:
+    if update.rows is None:
+        return TableChange(update.table, 0, 0, cascade.gold.row_count(update.table))
+    counts = dict(update.rows.groupBy(_STAYS).count().collect())
+    return TableChange(update.table, *(counts.get(stays, 0) for stays in (None, False, True)))

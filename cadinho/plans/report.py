@@ -16,9 +16,14 @@ _log = logging.getLogger("cadinho")
 
 
 class Status(StrEnum):
-    """`blocked` tables lie below a failed one; `reused` ones were finished by an earlier attempt of the same run."""
+    """What became of a table.
+
+    `partial` tables were written from a run that may lack records, `blocked` ones lie below a failed one, and `reused`
+    ones were finished by an earlier attempt of the same run.
+    """
 
     WRITTEN = "written"
+    PARTIAL = "partial"
     SKIPPED = "skipped"
     FAILED = "failed"
     BLOCKED = "blocked"
@@ -27,7 +32,7 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class Outcome:
-    """One line of the run report. `error` also holds the reason for a skip."""
+    """One line of the run report. `error` also holds the reason for a skip or a partial load."""
 
     tier: str
     endpoint: str
@@ -70,7 +75,7 @@ def attempt_all(spark: SparkSession, tier: str, tables: Iterable[str], step: Cal
 
 def written(outcomes: Iterable[Outcome]) -> list[str]:
     """The tables that the run wrote."""
-    return [outcome.endpoint for outcome in outcomes if outcome.status is Status.WRITTEN]
+    return [outcome.endpoint for outcome in outcomes if outcome.status in (Status.WRITTEN, Status.PARTIAL)]
 
 
 def raise_failures(outcomes: Iterable[Outcome]) -> None:

@@ -9,20 +9,26 @@ import hashlib
 import json
 import uuid
 
+from pyspark.sql import DataFrame
+
 from cadinho.plans.report import Reuse
-from cadinho.sources.tables import TableSource
+from cadinho.sources.tables import Properties, TableSource
 
 _STAMP = "built_from"
 
 
 def stamp_of(source: TableSource, table: str) -> str | None:
     """The stamp of a stored table. Tables that other programs wrote have none, and count as unchanged."""
-    return source.properties(table).get(_STAMP)
+    return stamp_in(source.properties(table))
+
+
+def stamp_in(properties: Properties) -> str | None:
+    return properties.get(_STAMP)
 
 
 def new_stamp(run_id: str | None, *inputs: object) -> dict[str, str]:
-    """The table property that marks a table as built from `inputs`."""
-    content = json.dumps([run_id or uuid.uuid4().hex, *inputs], default=repr, sort_keys=True)
+    """The table property that marks a table as built from `inputs`. A DataFrame counts by its distinct rows."""
+    content = json.dumps([run_id, *inputs], default=_described, sort_keys=True) if run_id else uuid.uuid4().hex
     return {_STAMP: hashlib.sha256(content.encode()).hexdigest()}
 
 
@@ -34,3 +40,9 @@ def reuse_if_finished(store: TableSource, table: str, stamp: dict[str, str]) ->
     """End the step that would write `table` if the stored table already has this stamp."""
     if is_finished(store, table, stamp):
         raise Reuse(store.row_count(table))
+
+
+def _described(value: object) -> str:
+    if isinstance(value, DataFrame):
+        return repr((value, value.distinct().selectExpr("count(*)", "bit_xor(xxhash64(*))").first()))
+    return repr(value)

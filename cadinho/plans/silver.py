@@ -5,28 +5,36 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cadinho.functions.names import silver_names
+from cadinho.functions.names import numbered_silver_names, silver_names, source_keys, stored_name
 from cadinho.functions.shapes import TEXT
 from cadinho.operators.inference import Inference, apply_types, infer_types
 from cadinho.plans.report import Outcome, Skip, attempt_all
 from cadinho.plans.resume import new_stamp, reuse_if_finished, stamp_of
-from cadinho.session import concurrently
+from cadinho.session import concurrently, exact_names
 from cadinho.sources.tables import TableSource, TableStore
+from cadinho.transfers import AUDIT_COLUMN
 
 TIER = "silver"
 
 
 @dataclass(frozen=True)
 class Typing:
-    """How Silver columns get their types. Both mappings go by table and use Silver column names.
+    """How Silver columns get their names and types. Both mappings go by table and use Silver column names.
 
     declared: type names that take the place of inference, for the columns that are present.
     keys: columns that identify rows. They stay text rather than become decimal, where `7.0` would pass for id 7.
+    number_collisions: tell columns whose names coincide apart by a number, instead of failing their table.
     """
 
     inference: Inference = Inference()
     declared: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     keys: Mapping[str, Collection[str]] = field(default_factory=dict)
+    number_collisions: bool = False
+
+    def names_for(self, columns: Sequence[str]) -> list[str]:
+        naming = numbered_silver_names if self.number_collisions else silver_names
+        names = map(stored_name, naming(source_keys(columns)))
+        return [name if name == AUDIT_COLUMN else next(names) for name in columns]
 
     def types_for(self, table: str, rows: DataFrame) -> dict[str, str]:
         declared = {name: kind for name, kind in self.declared.get(table, {}).items() if name in rows.columns}
@@ -35,8 +43,9 @@ class Typing:
         return inferred | kept_as_text | declared
 
     def settings_for(self, table: str) -> tuple:
-        """All that decides one table's types, apart from its values."""
-        return self.inference, dict(self.declared.get(table, {})), sorted(self.keys.get(table, ()))
+        """All that decides one table's names and types, apart from its values."""
+        declared, keys = dict(self.declared.get(table, {})), sorted(self.keys.get(table, ()))
+        return self.inference, declared, keys, self.number_collisions
 
 
 def refresh_silver(
@@ -58,12 +67,13 @@ def refresh_silver(
             raise Skip("the Bronze table is empty")
         stamp = new_stamp(run_id, stamp_of(bronze, endpoint), *typing.settings_for(endpoint))
         reuse_if_finished(silver, endpoint, stamp)
-        names = silver_names(bronze.columns(endpoint))
+        names = typing.names_for(bronze.columns(endpoint))
         rows = bronze.read(endpoint).toDF(*names)
         types = typing.types_for(endpoint, rows)
         return silver.replace(endpoint, apply_types(rows, types), properties={"types": types, **stamp})
 
-    return attempt_all(silver.spark, TIER, endpoints, refine)
+    with exact_names(silver.spark):
+        return attempt_all(silver.spark, TIER, endpoints, refine)
 
 
 def publish_split(

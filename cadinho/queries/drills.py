@@ -10,7 +10,7 @@ from cadinho.plans.gold import Cascade, EmptyParent
 from cadinho.plans.report import Status, raise_failures
 from cadinho.queries.inputs import TYPED_LINEAGE, new_warehouse
 from cadinho.session import concurrently, new_work_folder, small_table
-from cadinho.sources.folder_store import FolderStore, Version
+from cadinho.sources.folder_store import FolderStore, Pointer
 from cadinho.sources.tables import ParquetFiles
 from cadinho.transfers import LINEAGE, MEMBERS
 
@@ -22,10 +22,10 @@ class _Stopped(BaseException):
 class _StoppingStore(FolderStore):
     """Stops at the grandchildren of the roots, at the worst moment: their files are there but not yet current."""
 
-    def _publish(self, table: str, version: Version) -> None:
+    def _publish(self, table: str, pointer: Pointer) -> None:
         if TYPED_LINEAGE.depth(table) > 1:
             raise _Stopped
-        super()._publish(table, version)
+        super()._publish(table, pointer)
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +64,10 @@ def empty_root(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Swap a member but refresh only the roots, then audit Gold: per table, the stale and the missing rows."""
+    """Refresh without any member under the skip policy, then audit Gold: the stale rows that it leaves per table."""
     warehouse = new_warehouse(spark)
-    before = Cascade(ParquetFiles(spark, data_dir), warehouse.gold, TYPED_LINEAGE, MEMBERS[:-1], EmptyParent.CLEAR)
-    after = replace(before, members=MEMBERS[1:])
-    raise_failures(before.refresh() + after.refresh(only=[root.table for root in TYPED_LINEAGE.roots]))
+    before = Cascade(ParquetFiles(spark, data_dir), warehouse.gold, TYPED_LINEAGE, MEMBERS, EmptyParent.CLEAR)
+    after = replace(before, members=(), on_empty_parent=EmptyParent.SKIP)
+    raise_failures(before.refresh() + after.refresh())
     warehouse.reports.replace(GOLD_AUDIT, audit_gold(after))
     return warehouse.reports.read(GOLD_AUDIT)

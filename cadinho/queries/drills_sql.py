@@ -2,7 +2,6 @@
 
 from cadinho.queries.common_sql import gold_ctes, union_all
 from cadinho.queries.gold_sql import DEPTHS
-from cadinho.queries.membership_sql import OLD_AND_NEW_CTES
 
 FINISHING_ATTEMPTS_SQL = f"WITH {gold_ctes()}" + union_all(
     f"SELECT '{table}' AS table_name, {1 if depth < 2 else 2} AS attempt, count(*) AS gold_rows FROM gold_{table}"
@@ -23,10 +22,8 @@ UNION ALL SELECT 'clear', 'plano_acao_meta', 'written', goals, 0 FROM sizes
 UNION ALL SELECT 'clear', 'plano_acao_meta_acao', 'written', actions, 0 FROM sizes
 """
 
-STALE_CHILDREN_SQL = f"WITH {OLD_AND_NEW_CTES}" + union_all(
-    f"""WITH stored AS (FROM {"old" if depth else "new"}_{table})
-        SELECT '{table}' AS table_name, (SELECT count(*) FROM stored) AS stored_rows,
-               (SELECT count(*) FROM (FROM stored EXCEPT ALL FROM new_{table})) AS stale_rows,
-               (SELECT count(*) FROM (FROM new_{table} EXCEPT ALL FROM stored)) AS missing_rows"""
+STALE_CHILDREN_SQL = f"WITH {gold_ctes()}" + union_all(
+    f"""SELECT '{table}' AS table_name, count(*) AS stored_rows, count(*) AS stale_rows, 0::BIGINT AS missing_rows
+        FROM gold_{table} WHERE {depth} > 0"""
     for table, depth in DEPTHS.items()
 )

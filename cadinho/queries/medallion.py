@@ -1,14 +1,19 @@
 """Queries that carry responses through several tiers."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadinho.plans import catalogue
-from cadinho.plans.bronze import refresh_bronze
+from cadinho.plans.bronze import refresh_bronze, run_times
+from cadinho.plans.gold import AbsentKey
 from cadinho.plans.medallion import Medallion
-from cadinho.plans.report import RUN_REPORT, publish_report, written
+from cadinho.plans.report import RUN_REPORT, publish_report, raise_failures, written
 from cadinho.plans.silver import Typing, refresh_silver
 from cadinho.queries.inputs import new_warehouse, published, read_responses
+from cadinho.session import new_work_folder, small_table
+from cadinho.sources.warehouse import Warehouse
 from cadinho.transfers import AUDIT_COLUMN, ENDPOINTS, SERVICE_LINEAGE
 
 # Readers of these Gold tables rely on their types, so they are declared rather than inferred anew with each run.
@@ -50,10 +55,34 @@ def plan_review_signers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_table(spark, data_dir, "plano_acao_analise_responsavel", SIGNER_TYPES)
 
 
+def catalog_runs(spark: SparkSession, data_dir: str, namespace: str | None = None) -> DataFrame:
+    """Carry each run, oldest first, through the catalog tables `<tier>_<namespace>.<endpoint>`, and describe them.
+
+    Every write replaces data and schema; a table that fails or is skipped keeps what an earlier run left in it.
+    The namespace is a new one unless given, and its files lie in the shared folder.
+    """
+    namespace, path = namespace or f"funds_{uuid4().hex}", new_work_folder(spark, "catalog").path
+    warehouse = Warehouse.in_catalog(spark, f"{{tier}}_{namespace}", path=path)
+    tiers = {"bronze": warehouse.bronze, "silver": warehouse.silver, "gold": warehouse.gold}
+    responses, described = read_responses(spark, data_dir), []
+    for run_at in run_times(responses):
+        Medallion(warehouse).run(responses.where(F.col("run_at") == run_at))
+        described += [(run_at, *table) for table in catalogue.describe_tables(tiers, ENDPOINTS)]
+    return small_table(
+        spark,
+        described,
+        "run_at timestamp, tier string, endpoint string, table_rows bigint, column_names array<string>, "
+        f"{AUDIT_COLUMN} timestamp",
+    )
+
+
 def _gold_table(spark: SparkSession, data_dir: str, table: str, types: dict[str, str]) -> DataFrame:
-    """Run all tiers for one endpoint and its ancestors, and read its Gold table."""
-    warehouse = new_warehouse(spark)
-    job = Medallion(warehouse, SERVICE_LINEAGE.leading_to(table), typing=Typing(declared={table: types}))
-    job.run(read_responses(spark, data_dir))
+    """Run all tiers for one endpoint and its ancestors, and read its Gold table; fails if any of their tables does.
+
+    Only a few columns are read in the end, so a clash among the names of the others must not stop the job.
+    """
+    warehouse, typing = new_warehouse(spark), Typing(declared={table: types}, number_collisions=True)
+    job = Medallion(warehouse, SERVICE_LINEAGE.leading_to(table), typing=typing, on_absent_key=AbsentKey.SKIP)
+    raise_failures(job.run(read_responses(spark, data_dir)))
     columns = {**types, AUDIT_COLUMN: "timestamp"}
     return published(warehouse.gold, table, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -36,6 +36,9 @@ colliding AS (
 silver AS MATERIALIZED (FROM newest WHERE endpoint NOT IN (FROM colliding)),
 {", ".join(_GOLD_TABLES)}"""
 
+# For the jobs that tell colliding names apart, and so lose no endpoint in Silver.
+_TOLERANT_TIERS_CTE = f"{SCANS_CTE}, silver AS (FROM newest), {', '.join(_GOLD_TABLES)}"
+
 TIER_COUNTS_SQL = f"WITH {_TIERS_CTE}" + union_all(
     f"""SELECT '{endpoint}' AS endpoint,
                (SELECT nullif(count(*), 0) FROM newest n WHERE n.endpoint = '{endpoint}') AS bronze_rows,
@@ -52,7 +55,7 @@ FROM {fields_of("silver")} JOIN sizes USING (endpoint) GROUP BY ALL
 """
 
 MEMBER_HISTORY_SQL = f"""
-WITH {_TIERS_CTE}
+WITH {_TOLERANT_TIERS_CTE}
 SELECT {_number("id_plano_acao")} AS id_plano_acao, {_number("id_historico")} AS id_historico,
        {field("situacao")} AS situacao, {cast("(record ->> 'data_historico')", "timestamp")} AS data_historico,
        run_at AS data_atualizacao
@@ -60,7 +63,7 @@ FROM gold_plano_acao_historico
 """
 
 PLAN_REVIEW_SIGNERS_SQL = f"""
-WITH {_TIERS_CTE}
+WITH {_TOLERANT_TIERS_CTE}
 SELECT {_number("plano_acao_analise_fk")} AS plano_acao_analise_fk, {field("nome_responsavel")} AS nome_responsavel,
        {field("cargo_responsavel")} AS cargo_responsavel, run_at AS data_atualizacao
 FROM gold_plano_acao_analise_responsavel

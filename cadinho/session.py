@@ -95,13 +95,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, folder: Folder | None = None, partition_by: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, folder: Folder | None = None, *partition_by: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet, which large results are read back from faster and by column.
 
     Without a `folder`, the rows go to a staging folder that lasts until the program ends.
     """
     folder = folder or _until_exit.enter_context(staging_folder(rows.sparkSession, "staged"))
-    folder.write_parquet(rows, partition_by)
+    folder.write_parquet(rows, *partition_by)
     return folder.read_parquet(rows.schema)
 
 

@@ -1,6 +1,7 @@
 """Managed tables in a Spark catalog, in any format the cluster has."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,19 +11,22 @@ from cadinho.sources.tables import Properties, TableStore, counted
 
 TRANSACTIONAL_FORMATS = frozenset({"delta", "iceberg"})
 _PROPERTY = "cadinho.properties"
+_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 class CatalogStore(TableStore):
     """Tables named `<namespace>.<table>`; the namespace may be `schema` or `catalog.schema`.
 
-    Writes are atomic only in a transactional format. In any other, rows are checkpointed before the table is
-    touched, so a job may read the table it replaces and a failing computation leaves the old rows in place.
+    Writes are atomic only in a transactional format. In any other, rows are checkpointed before an existing table is
+    replaced, so a job may read the table it replaces and a failing computation leaves the old rows in place.
+    A namespace that does not exist yet is created at `location`, or else in the catalog's own warehouse.
     """
 
-    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, namespace: str, table_format: str = "parquet", location: str | None = None):
         super().__init__(spark)
         self._namespace = ".".join(quoted(part) for part in namespace.split("."))
         self._format = table_format
+        self._location = location
 
     def name(self, table: str) -> str:
         """The table's full name, as written in SQL."""
@@ -42,33 +46,31 @@ class CatalogStore(TableStore):
         stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
         return json.loads(stored.get(_PROPERTY, "{}"))
 
-    def partitions(self, table: str) -> set[int]:
-        if not self.exists(table):
-            return set()
-        columns = [column.name for column in self.spark.catalog.listColumns(self.name(table)) if column.isPartition]
-        return {value for (value,) in self.read(table).select(*columns).distinct().collect()} if columns else set()
-
     def replace(
-        self, table: str, rows: DataFrame, *, partition_by: str | None = None, properties: Properties | None = None
+        self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), properties: Properties | None = None
     ) -> int:
-        written = self._save(table, rows, partition_by, overwriteSchema="true")
-        text = json.dumps(dict(properties or {})).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{_PROPERTY}' = '{text}')")
-        return written
+        location = f" LOCATION {_literal(self._location)}" if self._location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}{location}")
+        if self._format in TRANSACTIONAL_FORMATS:
+            options = {"overwriteSchema": "true"}
+        else:
+            # File formats take the mode of later overwrites from the table's options, the others from the writer's.
+            options = _DYNAMIC if partition_by else {}
+            rows = checkpoint(rows) if self.exists(table) else rows
+        rows, observation = counted(rows)
+        rows.write.saveAsTable(self.name(table), self._format, "overwrite", [*partition_by] or None, **options)
+        stored = _literal(json.dumps(dict(properties or {})))
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ('{_PROPERTY}' = {stored})")
+        return observation.get["rows"]
 
-    def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: str) -> int:
+    def overwrite_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> int:
         if not self.exists(table):
-            # File formats take the overwrite mode from the table's options, the others from the writer's.
-            return self._save(table, rows, partition_by, partitionOverwriteMode="dynamic")
-        rows, observation = counted(self._detached(rows.select(*map(quoted, self.columns(table)))))
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table), overwrite=True)
+            return self.replace(table, rows, partition_by=partition_by)
+        rows, observation = counted(rows.select(*map(quoted, self.columns(table))))
+        rows.write.options(**_DYNAMIC).insertInto(self.name(table), overwrite=True)
         return observation.get["rows"]
 
-    def _save(self, table: str, rows: DataFrame, partition_by: str | None, **options: str) -> int:
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
-        rows, observation = counted(self._detached(rows))
-        rows.write.saveAsTable(self.name(table), self._format, "overwrite", partition_by, **options)
-        return observation.get["rows"]
 
-    def _detached(self, rows: DataFrame) -> DataFrame:
-        return rows if self._format in TRANSACTIONAL_FORMATS else checkpoint(rows)
+def _literal(text: str) -> str:
+    """A SQL string; a dollar sign is escaped so that Spark substitutes no variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -14,14 +14,6 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Nothing here reads success markers, and Parquet pages carry their own checksums. On a plain disk, where Hadoop may
-# start a process for every file it creates, leaving out both saves three of four files in a small table.
-WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 @dataclass(frozen=True)
 class Folder(ABC):
@@ -40,6 +32,10 @@ class Folder(ABC):
     def __truediv__(self, name: str) -> Self:
         return replace(self, path=f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def new_child(self, label: str) -> Self:
         """A folder inside this one whose name nothing else uses."""
         return self / f"{label}-{uuid.uuid4().hex}"
@@ -59,19 +55,19 @@ class Folder(ABC):
         return sorted(name for name in self._list() if not name.startswith((".", "_"))) if self.exists() else []
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fails if the name is taken."""
+        """Create or replace a file. Readers find the old text or the new one, never a part."""
         self.create()
         draft = self.new_child("_draft")
         draft._write_bytes(text.encode())
-        draft.move_to(self / name)
+        draft._rename(self / name)
 
     def read_text(self, name: str) -> str:
         return (self / name)._read_bytes().decode()
 
-    def write_parquet(self, rows: DataFrame, partition_by: str | None = None) -> None:
+    def write_parquet(self, rows: DataFrame, *partition_by: str) -> None:
         """Add `rows` to the folder."""
         self.create()
-        rows.write.options(**WRITE_OPTIONS).parquet(self.path, mode="append", partitionBy=partition_by)
+        rows.write.parquet(self.path, mode="append", partitionBy=[*partition_by] or None)
 
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The rows in the folder. Knowing the schema saves a job, and lets a folder without files be read."""
@@ -164,7 +160,14 @@ class HadoopFolder(Folder):
             stream.close()
 
     def _rename(self, target: Self) -> None:
-        if not self._files.rename(self._location, target._location):
+        if target.exists():
+            # Only Hadoop's newer interface can rename onto an existing file.
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+            context.rename(self._location, target._location, overwrite)
+        elif not self._files.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def _remove(self) -> None:

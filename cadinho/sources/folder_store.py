@@ -1,18 +1,19 @@
-"""Parquet tables in plain folders, for clusters without a transactional table format.
+"""Parquet tables in plain folders, for clusters without a catalog.
 
-Overwriting Parquet in place removes the old files before the new ones exist, so a failed job loses the table.
-Here every write goes to a new folder, and a small pointer file, written last, makes it current:
+Overwriting a whole table in place removes the old files before the new ones exist, so a failed job would lose it.
+Here `replace` writes a new folder and then names it in one small file:
 
-    <root>/<table>/data/<random>/part-*.parquet
-    <root>/<table>/versions/0000000007.json
+    <root>/<table>/current.json
+    <root>/<table>/data-<random>/[<column>=<value>/]part-*.parquet
 
-Nothing is ever deleted; `unused_folders` lists what a retention policy may remove.
+Partitions are Spark's own, and Spark overwrites them where they are. Folders that `current.json` no longer names are
+left to a retention policy.
 """
 
 import json
 import re
-import uuid
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,108 +22,90 @@ from cadinho.sources.folder import Folder
 from cadinho.sources.tables import Properties, TableStore, counted
 
 _TABLE_NAME = re.compile(r"[^\W_][\w-]*")
-_PARTITION = "table_partition"
+_POINTER = "current.json"
 
 
 @dataclass(frozen=True)
-class Version:
-    """The content of a pointer file: one folder for the whole table, or one per partition."""
+class Pointer:
+    """The content of `current.json`. The number of rows is known only until a partition is overwritten."""
 
+    folder: str
     schema: dict
-    folder: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
-    rows: int | None = None
-    properties: Properties = field(default_factory=dict)
+    partition_by: list[str]
+    rows: int | None
+    properties: Properties
 
     @property
-    def folders(self) -> list[str]:
-        return [self.folder] if self.folder else list(self.partitions.values())
+    def fields(self) -> StructType:
+        return StructType.fromJson(self.schema)
 
 
 class FolderStore(TableStore):
-    """Tables under one root folder. Readers see the old table or the new one, never a part of either."""
+    """Tables under one root folder. Of a replaced table, readers see the old rows or the new, never a part."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
         self.root = Folder.at(spark, path)
 
     def exists(self, table: str) -> bool:
-        return bool(self._versions(table).names())
+        return (self._home(table) / _POINTER).exists()
 
     def read(self, table: str) -> DataFrame:
-        version = self._required(table)
-        paths = [(self._data(table) / name).path for name in version.folders]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        pointer = self._pointer(table)
+        return (self._home(table) / pointer.folder).read_parquet(pointer.fields)
+
+    def read_partitions(self, table: str, column: str, values: Collection[int]) -> DataFrame:
+        """Only the folders asked for are even listed."""
+        pointer = self._pointer(table)
+        data = self._home(table) / pointer.folder
+        paths = [folder.path for value in values if (folder := data / f"{column}={value}").exists()]
+        return self.spark.read.schema(pointer.fields).option("basePath", data.path).parquet(*paths)
 
     def columns(self, table: str) -> list[str]:
-        return StructType.fromJson(self._required(table).schema).names
+        return self._pointer(table).fields.names
 
     def row_count(self, table: str) -> int:
-        rows = self._required(table).rows
+        rows = self._pointer(table).rows
         return super().row_count(table) if rows is None else rows
 
     def is_empty(self, table: str) -> bool:
-        version = self._required(table)
-        return not (version.rows or version.partitions)
+        rows = self._pointer(table).rows
+        return super().is_empty(table) if rows is None else rows == 0
 
     def properties(self, table: str) -> Properties:
-        version = self._current(table)
-        return version.properties if version else {}
-
-    def partitions(self, table: str) -> set[int]:
-        version = self._current(table)
-        return {int(value) for value in version.partitions} if version else set()
+        return self._pointer(table).properties if self.exists(table) else {}
 
     def replace(
-        self, table: str, rows: DataFrame, *, partition_by: str | None = None, properties: Properties | None = None
+        self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), properties: Properties | None = None
     ) -> int:
-        folder, written = self._write(table, rows, partition_by)
-        self._publish(table, Version(rows.schema.jsonValue(), folder, rows=written, properties=dict(properties or {})))
+        data = self._home(table).new_child("data")
+        rows, observation = counted(rows)
+        data.write_parquet(rows, *partition_by)
+        written, schema = observation.get["rows"], rows.schema.jsonValue()
+        self._publish(table, Pointer(data.name, schema, list(partition_by), written, dict(properties or {})))
         return written
 
-    def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: str) -> int:
-        current = self._current(table) or Version(rows.schema.jsonValue())
-        if current.folder or StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
+    def overwrite_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> int:
+        if not self.exists(table):
+            return self.replace(table, rows, partition_by=partition_by)
+        pointer = self._pointer(table)
+        stored = {field.name: field.dataType.simpleString() for field in pointer.fields}
+        if (stored, pointer.partition_by) != (dict(rows.dtypes), [*partition_by]):
             raise ValueError(f"{table} was written with another schema or layout")
-        # Folders are split by a copy of the column, so each partition's files can be read on their own.
-        folder, written = self._write(table, rows.withColumn(_PARTITION, rows[partition_by]), _PARTITION)
-        added = {name.split("=")[1]: f"{folder}/{name}" for name in (self._data(table) / folder).names()}
-        self._publish(table, Version(current.schema, partitions=current.partitions | added))
-        return written
-
-    def unused_folders(self, table: str) -> list[str]:
-        """Data folders of older versions and of unfinished writes, including any that is still running."""
-        version = self._current(table)
-        used = {name.split("/")[0] for name in version.folders} if version else set()
-        return [(self._data(table) / name).path for name in self._data(table).names() if name not in used]
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> tuple[str, int]:
-        folder = uuid.uuid4().hex
+        if pointer.rows is not None:
+            self._publish(table, replace(pointer, rows=None))
         rows, observation = counted(rows)
-        (self._data(table) / folder).write_parquet(rows, partition_by)
-        return folder, observation.get["rows"]
-
-    def _publish(self, table: str, version: Version) -> None:
-        versions = self._versions(table)
-        newest = max((int(name.removesuffix(".json")) for name in versions.names()), default=0)
-        versions.write_text(f"{newest + 1:010d}.json", json.dumps(asdict(version)))
-
-    def _current(self, table: str) -> Version | None:
-        versions = self._versions(table)
-        names = versions.names()
-        return Version(**json.loads(versions.read_text(names[-1]))) if names else None
-
-    def _required(self, table: str) -> Version:
-        version = self._current(table)
-        if version is None:
-            raise LookupError(f"no table {table} in {self.root.path}")
-        return version
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        writer.parquet((self._home(table) / pointer.folder).path)
+        return observation.get["rows"]
 
-    def _versions(self, table: str) -> Folder:
-        return self._home(table) / "versions"
+    def _publish(self, table: str, pointer: Pointer) -> None:
+        self._home(table).write_text(_POINTER, json.dumps(asdict(pointer)))
 
-    def _data(self, table: str) -> Folder:
-        return self._home(table) / "data"
+    def _pointer(self, table: str) -> Pointer:
+        if not self.exists(table):
+            raise LookupError(f"no table {table} in {self.root.path}")
+        return Pointer(**json.loads(self._home(table).read_text(_POINTER)))
 
     def _home(self, table: str) -> Folder:
         if not _TABLE_NAME.fullmatch(table):

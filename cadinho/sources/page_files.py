@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadinho.functions.json_text import summarise_records
-from cadinho.operators.records import MAX_COLUMNS, text_table
-from cadinho.sources.folder import WRITE_OPTIONS
+from cadinho.operators.records import text_table
 
 PAGE_LIMIT = 1000
 
@@ -28,7 +27,7 @@ def write_page_files(rows: DataFrame, path: str, page_limit: int = PAGE_LIMIT) -
             yield pa.record_batch({"page": ["[" + ",\n".join(page) + "]"]})
 
     pages = rows.select(F.to_json(F.struct("*"), _JSON_OPTIONS).alias("record")).mapInArrow(paginate, "page string")
-    pages.write.options(maxRecordsPerFile=1, **WRITE_OPTIONS).text(path)
+    pages.write.options(maxRecordsPerFile=1).text(path)
 
 
 def read_page_files(spark: SparkSession, path: str) -> DataFrame:
@@ -47,11 +46,9 @@ def _discover_keys(pages: DataFrame) -> list[str]:
         pages.select("file_path", F.explode(F.coalesce(keys, F.array(F.lit(None)))).alias("key"))
         .groupBy("key")
         .agg(F.min("file_path"))
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
     files = dict(found)
     if None in files:
         raise ValueError(f"{files[None]} is not a JSON array of objects")
-    if len(files) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different keys")
     return sorted(files)

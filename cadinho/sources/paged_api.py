@@ -3,16 +3,19 @@
 The length of an endpoint is unknown in advance, so it is read in *lanes*: of n lanes, lane i requests pages i,
 i + n, i + 2n, ... until its first page without records. Each lane is a Spark task, and every request, failed ones
 included, becomes a row in the layout of `cadinho.operators.paging.RESPONSE_SCHEMA`.
+
+Offsets advance by the page size. A service may give fewer records than it is asked for, so that size is measured first.
 """
 
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
 from itertools import count
+from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
@@ -76,56 +79,89 @@ class Paging:
             raise ValueError("page_limit, lanes and attempts must be positive")
 
 
+class Start(NamedTuple):
+    """Where the scan of an endpoint begins, and the records to a page."""
+
+    page_no: int
+    page_limit: int
+
+
+def first_pages(spark: SparkSession, fetch: Fetch, endpoints: Sequence[str], paging: Paging) -> dict[str, Start]:
+    """The start of a new scan of each endpoint, with pages no larger than the first one that the service gives."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for endpoint in (endpoints[task] for batch in batches for task in batch.column("id").to_pylist()):
+            *_, last = _request(fetch, endpoint, 0, paging.page_limit, paging)
+            size = min(last.records or paging.page_limit, paging.page_limit)
+            yield pa.record_batch({"endpoint": [endpoint], "size": [size]})
+
+    tasks = spark.range(len(endpoints), numPartitions=max(len(endpoints), 1))
+    return {name: Start(0, size) for name, size in tasks.mapInArrow(measure, "endpoint string, size long").collect()}
+
+
 def fetch_responses(
     spark: SparkSession,
     fetch: Fetch,
-    first_pages: Mapping[str, int],
+    starts: Mapping[str, Start],
     run_at: datetime,
     paging: Paging = Paging(),
     first_response_id: int = 0,
 ) -> DataFrame:
-    """One run's responses for the endpoints in `first_pages`, each from the given page on.
+    """One run's responses for the endpoints in `starts`, each from the given page on.
 
     Every action on the result calls the service again, so write it once and read that.
     """
-    endpoints = list(first_pages)
+    endpoints = list(starts)
 
     def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for task in batch.column("id").to_pylist():
                 lane, endpoint_no = divmod(task, len(endpoints))
                 endpoint = endpoints[endpoint_no]
-                for attempt in _walk_lane(fetch, endpoint, first_pages[endpoint] + lane, paging):
+                for attempt in _walk_lane(fetch, endpoint, starts[endpoint], lane, paging):
                     yield pa.record_batch([[value] for value in (endpoint_no, *attempt)], _ATTEMPT)
 
     tasks = len(endpoints) * paging.lanes
     attempts = spark.range(tasks, numPartitions=max(tasks, 1)).mapInArrow(walk_lanes, from_arrow_schema(_ATTEMPT))
     # Ids follow from the request alone, so they are unique and rise with each retry, even if a task is run again.
     request_no = (F.col("page_no").cast("bigint") * paging.attempts + F.col("attempt")) * len(endpoints)
+    page_limits = F.lit([start.page_limit for start in starts.values()]).cast("array<int>")
     return attempts.select(
         (request_no + F.col("endpoint_no") + first_response_id).alias("response_id"),
         F.lit(run_at).alias("run_at"),
         F.lit(endpoints).cast("array<string>")[F.col("endpoint_no")].alias("endpoint"),
         F.lit(0).cast("bigint").alias("slice_id"),
         "page_no",
-        F.lit(paging.page_limit).alias("page_limit"),
+        page_limits[F.col("endpoint_no")].alias("page_limit"),
         "fetched_at",
         "http_status",
         "body",
     )
 
 
-def _walk_lane(fetch: Fetch, endpoint: str, first_page: int, paging: Paging) -> Iterator[tuple]:
-    for page_no in count(first_page, paging.lanes):
-        for attempt in range(paging.attempts):
-            if attempt:
-                time.sleep(paging.backoff_seconds * 2 ** (attempt - 1))
-            status, body = fetch(endpoint, page_no * paging.page_limit, paging.page_limit)
-            yield page_no, attempt, datetime.now(UTC), status, body
-            records = _record_count(body) if status == 200 else None
-            if records is not None or _is_permanent(status):
-                break
-        if not records:
+class _Reply(NamedTuple):
+    status: int | None
+    body: str | None
+    records: int | None
+
+
+def _walk_lane(fetch: Fetch, endpoint: str, start: Start, lane: int, paging: Paging) -> Iterator[tuple]:
+    for page_no in count(start.page_no + lane, paging.lanes):
+        for attempt, reply in enumerate(_request(fetch, endpoint, page_no, start.page_limit, paging)):
+            yield page_no, attempt, datetime.now(UTC), reply.status, reply.body
+        if not reply.records:
+            return
+
+
+def _request(fetch: Fetch, endpoint: str, page_no: int, page_limit: int, paging: Paging) -> Iterator[_Reply]:
+    """The attempts at one page, until one is usable or another would be of no use."""
+    for attempt in range(paging.attempts):
+        if attempt:
+            time.sleep(paging.backoff_seconds * 2 ** (attempt - 1))
+        status, body = fetch(endpoint, page_no * page_limit, page_limit)
+        reply = _Reply(status, body, _record_count(body) if status == 200 else None)
+        yield reply
+        if reply.records is not None or _is_permanent(status):
             return
 
 

@@ -1,7 +1,7 @@
 """What jobs expect of the place that holds one tier's tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from typing import Any, Self
 
@@ -51,20 +51,34 @@ class TableStore(TableSource):
 
     @abstractmethod
     def replace(
-        self, table: str, rows: DataFrame, *, partition_by: str | None = None, properties: Properties | None = None
+        self, table: str, rows: DataFrame, *, partition_by: Sequence[str] = (), properties: Properties | None = None
     ) -> int:
         """Create the table, or replace its data, schema and properties."""
 
     @abstractmethod
-    def overwrite_partitions(self, table: str, rows: DataFrame, partition_by: str) -> int:
-        """Replace the partitions that occur in `rows` and keep the others. The column must hold integers.
+    def overwrite_partitions(self, table: str, rows: DataFrame, *partition_by: str) -> int:
+        """Replace the partitions that occur in `rows` and keep the others, by Spark's dynamic partition overwrite.
 
         Giving each load a partition of its own makes this an append that is safe to repeat.
         """
 
-    @abstractmethod
-    def partitions(self, table: str) -> set[int]:
-        """The partitions stored by `overwrite_partitions`; none if the table is missing."""
+    def read_partitions(self, table: str, column: str, values: Collection[int]) -> DataFrame:
+        """The rows with one of `values` in the table's first partition column."""
+        return self.read(table).where(F.col(column).isin(list(values)))
+
+    def rewrite_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], partitions: Collection[Sequence[int]]
+    ) -> None:
+        """Make the given `partitions` hold their share of `rows`, even if that is nothing.
+
+        A dynamic overwrite cannot empty a partition, so in that rare case the whole table is replaced.
+        """
+        chosen = F.concat_ws("/", *partition_by).isin(["/".join(map(str, values)) for values in partitions])
+        rows = rows.where(chosen)
+        if rows.select(*partition_by).distinct().count() == len(partitions):
+            self.overwrite_partitions(table, rows, *partition_by)
+        else:
+            self.replace(table, self.read(table).where(~chosen).unionByName(rows), partition_by=partition_by)
 
 
 class ParquetFiles(TableSource):

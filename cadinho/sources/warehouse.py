@@ -26,8 +26,17 @@ class Warehouse:
         return cls(*(FolderStore(spark, f"{path}/{tier.name}") for tier in fields(cls)))
 
     @classmethod
-    def in_catalog(cls, spark: SparkSession, namespace: str, table_format: str = "parquet") -> "Warehouse":
-        """Managed tables. `namespace` says where the tier goes, as in `{tier}.funds` or `funds_{tier}`."""
+    def in_catalog(
+        cls, spark: SparkSession, namespace: str, table_format: str = "parquet", path: str | None = None
+    ) -> "Warehouse":
+        """Managed tables. `namespace` says where the tier goes, as in `{tier}.funds` or `funds_{tier}`.
+
+        With a `path`, new namespaces keep their files at `<path>/<tier>`.
+        """
         if "{tier}" not in namespace:
             raise ValueError("the namespace must contain {tier}, or the tiers would overwrite each other")
-        return cls(*(CatalogStore(spark, namespace.format(tier=tier.name), table_format) for tier in fields(cls)))
+
+        def store(tier: str) -> CatalogStore:
+            return CatalogStore(spark, namespace.format(tier=tier), table_format, path and f"{path}/{tier}")
+
+        return cls(*(store(tier.name) for tier in fields(cls)))

@@ -5,40 +5,36 @@ Parquet tables, and each batch releases them with the ordinary semi-join, which
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.combine import union_all
-from cadinho.operators.narrowing import drop_linked, keep_linked, keep_members
+from cadinho.operators.narrowing import comparable_values, drop_linked, keep_linked, keep_members
 from cadinho.session import cached, concurrently
 from cadinho.sources.tables import TableStore
 from cadinho.streaming.runner import BATCH, append_batch
 
+BUCKET = "link_bucket"
+
 
 def cascade_streams(
-    streams: Mapping[str, DataFrame], gold: TableStore, waiting: TableStore, lineage: Lineage, members: Sequence[str]
+    streams: Mapping[str, DataFrame],
+    gold: TableStore,
+    waiting: TableStore,
+    lineage: Lineage,
+    members: Sequence[str],
+    buckets: int = 16,
 ) -> DataStreamWriter:
     """Append each row to Gold in the first batch in which it and its chain of parents have all arrived.
 
-    A row without a Gold parent is appended to its table in `waiting`, without a time limit. It is released by the
-    batch that first brings its parent's key, which happens once, so the waiting tables are never rewritten.
+    A row whose link may yet match waits in its table in `waiting`, without a time limit, and leaves it when released.
+    Those tables are partitioned by a hash of the link, so new parents are looked for only in their own `buckets`.
+    That number must stay the same for as long as the tables do.
     """
-    options = {"integer_keys": lineage.integer_keys}
-
-    def advance(link: Link, arrived: DataFrame, batch_id: int, new_parents: int) -> int:
-        parent = gold.read(link.parent)
-        released = keep_linked(arrived, parent, link, **options)
-        if new_parents and waiting.exists(link.table):
-            same_key = Link(link.parent, link.key, link.parent, link.key)
-            now, before = parent.where(f"{BATCH} = {batch_id}"), parent.where(f"{BATCH} < {batch_id}")
-            earlier = waiting.read(link.table).where(f"{BATCH} < {batch_id}").drop(BATCH)
-            new_keys = drop_linked(now, before, same_key, **options)
-            released = released.unionByName(keep_linked(earlier, new_keys, link, parent_rows=new_parents, **options))
-        outputs = [(gold, link.table, released), (waiting, link.table, drop_linked(arrived, parent, link, **options))]
-        return concurrently(gold.spark, lambda output: append_batch(*output, batch_id), outputs)[0]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         appended = {}
@@ -46,11 +42,58 @@ def cascade_streams(
             for table in lineage.tables:
                 arrived, rule = batch.where(f"{table} IS NOT NULL").select(f"{table}.*"), lineage.rule(table)
                 if isinstance(rule, Root):
-                    kept = keep_members(arrived, rule.column, members, **options)
+                    kept = keep_members(arrived, rule.column, members, lineage.integer_keys)
                     appended[table] = append_batch(gold, table, kept, batch_id)
                 else:
-                    appended[table] = advance(rule, arrived, batch_id, appended[rule.parent])
+                    step = _Step(gold, waiting, rule, lineage.integer_keys, buckets, batch_id)
+                    appended[table] = step.advance(arrived, appended[rule.parent])
 
     # One query reads all streams, each row wrapped in a column named after its table, so they share batch borders.
     wrapped = union_all(streams[table].select(F.struct("*").alias(table)) for table in lineage.tables)
     return wrapped.writeStream.foreachBatch(write)
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One batch of one child table."""
+
+    gold: TableStore
+    waiting: TableStore
+    link: Link
+    integer_keys: bool
+    buckets: int
+    batch_id: int
+
+    def advance(self, arrived: DataFrame, new_parents: int) -> int:
+        """Write Gold before any row stops waiting, so that no crash can lose one. Returns the rows appended."""
+        link, parent = self.link, self.gold.read(self.link.parent)
+        link_value, key_value = comparable_values(arrived, parent, link, self.integer_keys)
+        options = {"integer_keys": self.integer_keys}
+        early = drop_linked(arrived.where(link_value.isNotNull()), parent, link, **options)
+        early = early.withColumn(BUCKET, self._bucket(link_value)).hint("rebalance", BUCKET)
+        entering = keep_linked(arrived, parent, link, **options)
+        if not (new_parents and self.waiting.exists(link.table)):
+            return self._append(entering, early)
+
+        newcomers = self.gold.read_partitions(link.parent, BATCH, [self.batch_id])
+        buckets = [bucket for (bucket,) in newcomers.select(self._bucket(key_value)).distinct().collect()]
+        waited = self.waiting.read_partitions(link.table, BUCKET, buckets).where(F.col(BATCH) < self.batch_id)
+        released = keep_linked(waited, newcomers, link, parent_rows=new_parents, **options)
+        appended = self._append(entering.unionByName(released.drop(BUCKET, BATCH)), early)
+        if touched := released.select(BUCKET, BATCH).distinct().collect():
+            staying = drop_linked(waited, newcomers, link, parent_rows=new_parents, **options)
+            self.waiting.rewrite_partitions(link.table, staying, [BUCKET, BATCH], touched)
+        return appended
+
+    def _append(self, entering: DataFrame, early: DataFrame) -> int:
+        table = self.link.table
+        if self.gold.exists(table):
+            written = self.gold.read_partitions(table, BATCH, [self.batch_id]).drop(BATCH)
+            if not written.isEmpty():
+                # The batch is being repeated, and what it released the first time may no longer be waiting.
+                entering = entering.exceptAll(written).union(written)
+        writes = [(self.gold, table, entering, self.batch_id), (self.waiting, table, early, self.batch_id, BUCKET)]
+        return concurrently(self.gold.spark, lambda write: append_batch(*write), writes)[0]
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), self.buckets)

@@ -50,17 +50,18 @@ def append_records(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 def track_readiness(responses: DataFrame, reports: TableStore) -> DataStreamWriter:
     """Keep `readiness` current: per run and endpoint, whether all of its scans have arrived whole.
 
-    The arrived pages are logged without their bodies, and only the runs that a batch touches are judged again.
+    The arrived pages are logged by run, without their bodies, and only the runs that a batch touches are read again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_batch(reports, ARRIVED_PAGES, batch, batch_id)
-        arrivals = reports.read(ARRIVED_PAGES)
-        touched = arrivals.where(f"batch_id = {batch_id}").select("run_at").distinct().toArrow()["run_at"].to_pylist()
-        readiness = paging.run_readiness(arrivals.where(F.col("run_at").isin(touched)))
+        with cached(batch):
+            append_batch(reports, ARRIVED_PAGES, batch, batch_id, RUN_PARTITION)
+            touched = [run for (run,) in batch.select(RUN_PARTITION).distinct().collect()]
+        readiness = paging.run_readiness(reports.read_partitions(ARRIVED_PAGES, RUN_PARTITION, touched))
         reports.overwrite_partitions(READINESS, readiness.select("*", run_partition()), RUN_PARTITION)
 
-    return paging.with_record_count(responses).select(*paging.PAGE, "records").writeStream.foreachBatch(write)
+    pages = paging.with_record_count(responses).select(*paging.PAGE, "records", run_partition())
+    return pages.writeStream.foreachBatch(write)
 
 
 def watch_types(responses: DataFrame, reports: TableStore) -> DataStreamWriter:
@@ -91,7 +92,7 @@ def upsert_records(
     """Keep a typed Silver table with the newest record per integer `key`, with the columns in `types`.
 
     Each row remembers the run, response and position it came from, so late and repeated pages change nothing.
-    Ranges of keys are dealt to `buckets` partitions, and a batch rewrites only the partitions it has keys in.
+    Ranges of keys are dealt to `buckets` partitions, and a batch reads and rewrites only those it has keys in.
     """
     origin = [AUDIT_COLUMN, "response_id", "position"]
     texts = response_records(responses.where(F.col("endpoint") == endpoint)).select(
@@ -109,7 +110,7 @@ def upsert_records(
         with cached(batch) as candidates:
             if silver.exists(endpoint):
                 touched = [bucket for (bucket,) in batch.select(_BUCKET).distinct().collect()]
-                candidates = silver.read(endpoint).where(F.col(_BUCKET).isin(touched)).unionByName(batch)
+                candidates = silver.read_partitions(endpoint, _BUCKET, touched).unionByName(batch)
             newest = greatest_rows(candidates, [key, _BUCKET], [*origin, *types]).select(*records.columns)
             silver.overwrite_partitions(endpoint, newest.hint("rebalance", _BUCKET), _BUCKET)
 

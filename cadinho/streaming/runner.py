@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from cadinho.operators.combine import session_of
 from cadinho.session import concurrently, session_settings, staging_folder
-from cadinho.sources.folder import Folder, MountedFolder
 from cadinho.sources.tables import TableStore
 
 BATCH = "batch_id"
@@ -25,13 +24,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a mounted disk, renames are atomic and Hadoop checksums every file already; the defaults do both again, slowly.
-_PROGRESS_ON_MOUNTED_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 _DELIVERY = "delivery"
 _SEED = 11
 
@@ -48,9 +40,7 @@ def start(
     spark: SparkSession, job: DataStreamWriter, progress_path: str, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Start a job, or resume it from `progress_path`. The number of state partitions is fixed at the first start."""
-    mounted = isinstance(Folder.at(spark, progress_path), MountedFolder)
-    defaults = _STATE_ON_DISK | (_PROGRESS_ON_MOUNTED_DISK if mounted else {})
-    settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with session_settings(spark, settings):
@@ -64,9 +54,9 @@ def catch_up(
     start(spark, job.trigger(availableNow=True), progress_path, state_partitions).awaitTermination()
 
 
-def append_batch(store: TableStore, table: str, rows: DataFrame, batch_id: int) -> int:
-    """Append a batch as a partition of its own, so that writing it again adds nothing."""
-    return store.overwrite_partitions(table, rows.selectExpr("*", f"{batch_id}L AS {BATCH}"), BATCH)
+def append_batch(store: TableStore, table: str, rows: DataFrame, batch_id: int, *within: str) -> int:
+    """Append a batch as partitions of its own, below those of `within`, so that writing it again adds nothing."""
+    return store.overwrite_partitions(table, rows.selectExpr("*", f"{batch_id}L AS {BATCH}"), *within, BATCH)
 
 
 def replay(job: Callable[..., DataStreamWriter], tables: Mapping[str, DataFrame], deliveries: int = 3) -> None:

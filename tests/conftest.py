@@ -21,6 +21,16 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# On a plain disk, Hadoop may start a process for each file it creates. Markers and checksum files are most of them.
+FEWER_LOCAL_FILES = {
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -34,6 +44,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "2m",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            **FEWER_LOCAL_FILES,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -66,6 +77,8 @@ def split_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

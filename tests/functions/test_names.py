@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from cadinho.functions.names import (
     MissingColumns,
     NameCollision,
+    numbered_silver_names,
     require_columns,
     silver_name,
     silver_name_of,
@@ -51,3 +52,7 @@ def test_a_collision_names_the_keys():
 def test_missing_columns_are_named():
     with pytest.raises(MissingColumns, match="plans has no column b, c"):
         require_columns(["a"], ["c", "a", "b"], "plans")
+
+
+def test_numbering_leaves_the_plain_name_to_the_key_that_has_it_and_takes_no_other():
+    assert numbered_silver_names(["A B", "a b", "a_b", "a_b_2"]) == ["a_b_3", "a_b_4", "a_b", "a_b_2"]

@@ -1,9 +1,13 @@
 """The failed and cut responses here are made up."""
 
+import json
+
+from cadinho.operators import paging
 from cadinho.plans import bronze, catalogue
 from cadinho.plans.silver import refresh_silver
-from cadinho.session import session_settings
-from tests.support import ResponseLog, bag, statuses, week
+from cadinho.session import session_settings, stage
+from cadinho.sources.page_files import read_page_files
+from tests.support import ResponseLog, bag, plan_of, statuses, week
 
 
 def test_a_table_holds_the_union_of_keys_as_text(spark, warehouse):
@@ -47,14 +51,44 @@ def test_a_run_replaces_data_and_schema_unless_it_yields_nothing(spark, any_ware
 
 
 def test_a_failing_endpoint_does_not_stop_the_others(spark, warehouse):
-    keys_as_data = [{f"key {number}": 1 for number in range(bronze.MAX_COLUMNS + 1)}]
-    log = ResponseLog().scan("../bad name", [{"a": 1}]).scan("wide", keys_as_data).scan("bare", [{}])
-    outcomes = bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["../bad name", "wide", "bare"])
-    assert statuses(outcomes) == {"../bad name": ("failed", None), "wide": ("failed", None), "bare": ("written", 1)}
+    log = ResponseLog().scan("../bad name", [{"a": 1}]).scan("bare", [{}])
+    outcomes = bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["../bad name", "bare"])
+    assert statuses(outcomes) == {"../bad name": ("failed", None), "bare": ("written", 1)}
+
+
+def test_a_record_with_very_many_keys_gives_a_whole_table_from_responses_and_from_files(spark, warehouse, tmp_path):
+    wide = {f"key {number:05}": str(number) for number in range(10_001)}
+    bronze.refresh_bronze(ResponseLog().scan("wide", [wide, {}]).frame(spark), warehouse.bronze, ["wide"])
+    table = warehouse.bronze.read("wide")
+    assert table.columns == [*wide, "data_atualizacao"]
+    assert bag(table.select("key 00000", "key 10000")) == bag([("0", "10000"), (None, None)])
+
+    (tmp_path / "page.json").write_text(json.dumps([wide]))
+    assert read_page_files(spark, str(tmp_path / "page.json")).collect()[0].asDict() == wide
+
+
+def test_a_key_named_like_the_audit_column_is_kept_and_reported_under_its_own_name(spark, warehouse):
+    keys = ["data_atualizacao", "data_atualizacao__source", "id"]
+    log = ResponseLog().scan("e", [dict(zip(keys, "xyz"))]).scan("spaced", [{"Data Atualizacao": 5}])
+    bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e", "spaced"])
+    assert bag(warehouse.bronze.read("e")) == bag([("x", "y", "z", week(0))])
+    assert bag(catalogue.bronze_tables(warehouse.bronze, ["e"]).select("key_count")) == bag([(3,)])
+    assert bag(catalogue.bronze_columns(warehouse.bronze, ["e"]).select("column_name")) == bag(zip(keys))
+    refresh_silver(warehouse.bronze, warehouse.silver, ["spaced"])
+    assert bag(warehouse.silver.read("spaced")) == bag([(5, week(0))])
+    assert bag(catalogue.silver_columns(warehouse.silver, ["spaced"])) == bag([("spaced", keys[0], "bigint", 1)])
+
+
+def test_bodies_are_not_shuffled_when_only_the_rejected_ids_fit_a_broadcast(spark):
+    responses = spark.range(50_000, numPartitions=2).selectExpr("id AS response_id", "200 http_status", "hex(id) body")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        kept = paging.responses_of(stage(responses), stage(responses.where("response_id % 1000 > 0")))
+        assert "BroadcastHashJoin" in plan_of(kept) and "hashpartitioning" not in plan_of(kept)
+        assert kept.count() == 49_950
 
 
 def test_keys_that_differ_only_in_case_reach_bronze_and_fail_in_silver(spark, warehouse):
-    log = ResponseLog().scan("e", [{"Total": 1, "total": 2, "data_atualizacao": "theirs"}])
+    log = ResponseLog().scan("e", [{"Total": 1, "total": 2}])
     bronze.refresh_bronze(log.frame(spark), warehouse.bronze, ["e"])
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
         assert bag(warehouse.bronze.read("e")) == bag([("1", "2", week(0))])
@@ -68,22 +102,31 @@ def test_a_broken_run_is_loaded_in_part_or_refused_strictly(spark, warehouse):
     log.scan("e", [{"id": 4}], run=1).page("e", 0, [{"id": 5}], run=1, slice_id=1).page("e", 1, "[{", run=1, slice_id=1)
     responses = log.frame(spark)
 
-    bronze.refresh_bronze(responses, warehouse.bronze, ["e"])
+    assert statuses(bronze.refresh_bronze(responses, warehouse.bronze, ["e"])) == {"e": ("partial", 2)}
     assert bag(catalogue.bronze_tables(warehouse.bronze, ["e"])) == bag([("e", week(1), 2, 1)])
     bronze.refresh_bronze_strictly(responses, warehouse.bronze, warehouse.reports, ["e"])
     assert bag(catalogue.bronze_tables(warehouse.bronze, ["e"])) == bag([("e", week(0), 3, 1)])
     assert bag(warehouse.reports.read(bronze.FAILED_PAGES)) == bag([(week(1), "e", 1, 1, "bad_body")])
 
 
-def test_history_grows_by_new_runs_only(spark, any_warehouse):
+def test_history_grows_by_new_runs_and_late_pages(spark, any_warehouse):
     store = any_warehouse.bronze
     log = ResponseLog().page("e", 3, [{"id": 0}]).page("e", 3, '[{}, {"id": 1.0, "id": 2}]').page("e", 3, None, 500)
     assert bronze.append_history(log.frame(spark), store) == {week(0): 2}
 
     log.page("e", 0, [{"late": True}]).page("e", 0, [{"id": 9}], run=1)
-    assert bronze.append_history(log.frame(spark), store) == {week(1): 1}
+    assert bronze.append_history(log.frame(spark), store) == {week(0): 1, week(1): 1}
     assert bronze.append_history(log.frame(spark), store) == {}
     history = store.read(bronze.RECORD_HISTORY)
     assert bag(history.select("data_atualizacao", "record_offset", "key_count", "raw_json")) == bag(
-        [(week(0), 6, 0, "{}"), (week(0), 7, 1, '{"id":1.0,"id":2}'), (week(1), 0, 1, '{"id":9}')]
+        [
+            (week(0), 0, 1, '{"late":true}'),
+            (week(0), 6, 0, "{}"),
+            (week(0), 7, 1, '{"id":1.0,"id":2}'),
+            (week(1), 0, 1, '{"id":9}'),
+        ]
     )
+
+    refetched = ResponseLog(50).page("e", 3, [{"id": 3}]).page("e", 0, [], run=1)
+    assert bronze.append_history(refetched.frame(spark), store) == {week(0): 1}
+    assert bag(store.read(bronze.RECORD_HISTORY).select("raw_json")) == bag([('{"late":true}',), ('{"id":3}',)])

@@ -114,6 +114,33 @@ def test_a_member_change_gives_the_tables_of_a_full_refresh_and_can_be_repeated(
     assert_equals_full_refresh(changed)
 
 
+def test_a_member_change_writes_only_the_tables_that_it_changes(cascade, tmp_path):
+    replace(cascade, members=["a"]).refresh()
+    for members, tables in ((["a"], set()), (["a", "b"], {"plan"}), (["a", "b"], set())):
+        before = set(tmp_path.rglob("*.parquet"))
+        apply_member_change(replace(cascade, members=members))
+        assert {file.parent.parent.name for file in set(tmp_path.rglob("*.parquet")) - before} == tables
+
+
+def test_a_member_change_that_reached_only_some_tables_is_finished_by_the_next(cascade):
+    cascade.refresh()
+    replace(cascade, members=["c"]).refresh(only=["plan", "goal"])
+    changed = replace(cascade, members=["b", "c"])
+    apply_member_change(changed)
+    assert_equals_full_refresh(changed)
+
+
+def test_members_can_be_a_table_whose_rows_change(spark, cascade):
+    def serving(*members):
+        return replace(cascade, members=small_table(spark, zip(members), "member string"))
+
+    serving("c").refresh(run_id="monday")
+    assert {outcome.status for outcome in serving("c", "c").refresh(run_id="monday")} == {"reused"}
+    assert statuses(serving("a", "b").refresh(run_id="monday"))["plan"] == ("written", 4)
+    assert ("plan", 2, 2, 2) in apply_member_change(serving("b", "c"))
+    assert_equals_full_refresh(serving("b", "c"))
+
+
 def test_a_member_change_creates_the_tables_that_were_skipped_before(cascade):
     replace(cascade, members=["nobody"]).refresh()
     assert not cascade.gold.exists("goal")

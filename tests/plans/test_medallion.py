@@ -1,17 +1,19 @@
 from dataclasses import replace
 
+import pytest
+
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.inference import Inference
 from cadinho.plans.medallion import Medallion
 from cadinho.plans.silver import Typing
-from tests.support import ResponseLog, bag
+from tests.support import ResponseLog, bag, statuses
 
 LINEAGE = Lineage([Root("plan", "owner")], [Link("goal", "plan", "plan", "id")])
 
 
 def rewritten(outcomes):
-    assert {outcome.status for outcome in outcomes} <= {"written", "reused"}
-    return {f"{outcome.tier}.{outcome.endpoint}" for outcome in outcomes if outcome.status == "written"}
+    assert {outcome.status for outcome in outcomes} <= {"written", "partial", "reused"}
+    return {f"{outcome.tier}.{outcome.endpoint}" for outcome in outcomes if outcome.status != "reused"}
 
 
 def test_a_repeated_run_id_redoes_exactly_what_a_change_reaches(spark, warehouse):
@@ -32,3 +34,17 @@ def test_a_repeated_run_id_redoes_exactly_what_a_change_reaches(spark, warehouse
     assert rewritten(tolerant.silver(only=["goal"], run_id="weekly")) == {"silver.goal"}
     assert rewritten(job.gold(run_id="weekly")) == {"gold.goal"}
     assert rewritten(job.gold()) == {"gold.plan", "gold.goal"}
+
+
+@pytest.mark.parametrize(
+    ("plan", "goal", "expected"),
+    [
+        ({"id": 1, "owner": "a"}, {}, {"plan": ("written", 1), "goal": ("written", 0)}),
+        ({"owner": "a"}, {"plan": 1}, {"plan": ("written", 1), "goal": ("written", 0)}),
+        ({"id": 1}, {"plan": 1}, {"plan": ("written", 0), "goal": ("skipped", None)}),
+    ],
+)
+def test_a_key_that_no_record_has_matches_nothing(spark, warehouse, plan, goal, expected):
+    responses = ResponseLog().scan("plan", [plan]).scan("goal", [goal]).frame(spark)
+    outcomes = Medallion(warehouse, LINEAGE, members=["a"]).run(responses)
+    assert statuses(outcome for outcome in outcomes if outcome.tier == "gold") == expected

@@ -9,8 +9,8 @@ from urllib.response import addinfourl
 
 import pytest
 
-from cadinho.plans.bronze import refresh_bronze_strictly
-from cadinho.plans.landing import RESPONSES, extract, resume_extraction
+from cadinho.plans.bronze import RECORD_HISTORY, append_history, refresh_bronze_strictly
+from cadinho.plans.landing import RESPONSES, audit_run, extract, resume_extraction
 from cadinho.sources import paged_api
 from cadinho.sources.paged_api import HttpService, Paging
 from tests.support import bag, statuses, week
@@ -61,13 +61,38 @@ def test_a_broken_scan_is_resumed_from_its_stop_page_with_its_own_page_size(ware
 
     landing, endpoints = warehouse.landing, ["steady", "broken"]
     extract(landing, unreliable_service(), endpoints, week(0), PAGING)
+    assert bag(audit_run(landing, endpoints, week(0)).select("endpoint", "stop_page")) == bag([("broken", 2)])
+    assert append_history(landing.read(RESPONSES), warehouse.bronze) == {week(0): 64 + 44}
     assert resume_extraction(landing, recovered, endpoints, week(0), Paging(lanes=1)) == 6
+    assert audit_run(landing, endpoints, week(0)).isEmpty()
+    append_history(landing.read(RESPONSES), warehouse.bronze)
+    assert bag(warehouse.bronze.read(RECORD_HISTORY).select("record_offset")) == bag([*zip(range(64))] * 2)
     assert resume_extraction(landing, recovered, endpoints, week(0)) == 0
 
     refresh_bronze_strictly(landing.read(RESPONSES), warehouse.bronze, warehouse.reports, ["broken"])
     assert bag(warehouse.bronze.read("broken")) == bag((str(id_), week(0)) for id_ in range(64))
 
 
+def test_a_service_that_caps_its_pages_still_gives_every_record(warehouse):
+    def capped(endpoint, offset, limit):
+        return 200, json.dumps([{"id": id_} for id_ in range(3000)[offset : offset + min(limit, 500)]])
+
+    extract(warehouse.landing, capped, ["e"], week(0))
+    outcomes = refresh_bronze_strictly(warehouse.landing.read(RESPONSES), warehouse.bronze, warehouse.reports, ["e"])
+    assert statuses(outcomes) == {"e": ("written", 3000)}
+    assert warehouse.bronze.read("e").distinct().count() == 3000
+
+
+def test_a_short_page_in_mid_scan_is_reported(warehouse):
+    def faltering(endpoint, offset, limit):
+        return 200, json.dumps([{}] * {0: 10, 10: 4, 20: 10}.get(offset, 0))
+
+    extract(warehouse.landing, faltering, ["e"], week(0), PAGING)
+    assert bag(audit_run(warehouse.landing, ["e"], week(0)).select("short_pages")) == bag([(1,)])
+    outcomes = refresh_bronze_strictly(warehouse.landing.read(RESPONSES), warehouse.bronze, warehouse.reports, ["e"])
+    assert statuses(outcomes) == {"e": ("partial", 24)}
+
+
 def test_a_request_carries_offset_limit_and_timeout(monkeypatch):
     opener = Mock(return_value=addinfourl(io.BytesIO('[{"a": "é"}]'.encode()), {}, "", 200))
     monkeypatch.setattr(paged_api, "urlopen", opener)

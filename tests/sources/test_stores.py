@@ -1,6 +1,6 @@
 """What every table store promises. The failing writes here are made to fail."""
 
-from pathlib import Path
+import re
 
 import pytest
 from pyspark import TaskContext
@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from cadinho.session import small_table
 from cadinho.sources.folder_store import FolderStore
 from cadinho.sources.warehouse import Warehouse
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def test_replace_changes_data_schema_and_properties(spark, any_warehouse):
@@ -36,34 +36,50 @@ def test_a_failed_write_leaves_the_old_table(spark, any_warehouse):
 
 def test_overwriting_partitions_keeps_the_others(spark, any_warehouse):
     store = any_warehouse.bronze
-    assert store.partitions("t") == set()
     for rows in ([], [(1, "a"), (-2, "b")], [(1, "c"), (3, "d")], [(3, "d")], []):
         assert store.overwrite_partitions("t", small_table(spark, rows, "load bigint, v string"), "load") == len(rows)
     assert bag(store.read("t").select("load", "v")) == bag([(1, "c"), (-2, "b"), (3, "d")])
-    assert (store.partitions("t"), store.row_count("t")) == ({1, -2, 3}, 3)
+    assert (store.row_count("t"), store.is_empty("t")) == (3, False)
+    assert bag(store.read_partitions("t", "load", [-2, 9]).select("load", "v")) == bag([(-2, "b")])
+    assert store.read_partitions("t", "load", []).isEmpty()
+    assert re.search(r"PartitionFilters: \[.*load#\d+L = 3", plan_of(store.read("t").where("load = 3")))
+
+
+def test_rewriting_partitions_can_thin_them_out_or_empty_them(spark, any_warehouse):
+    store = any_warehouse.bronze
+    store.overwrite_partitions("t", spark.range(6).selectExpr("id", "id % 3 AS load"), "load")
+    for load, dropped, left in ((0, 3, [0, 1, 2, 4, 5]), (0, 0, [1, 2, 4, 5]), (1, 4, [1, 2, 5])):
+        store.rewrite_partitions("t", store.read("t").where(f"id <> {dropped}"), ["load"], [[load]])
+        assert bag(store.read("t").select("id")) == bag(zip(left))
+
+
+def test_no_metadata_grows_with_the_number_of_partitions(spark, tmp_path):
+    store, found = FolderStore(spark, str(tmp_path)), []
+    for load in range(4):
+        store.overwrite_partitions("t", spark.range(1).selectExpr("id", f"{load} AS load"), "load")
+        found.append({file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file() and "=" not in str(file)})
+    assert found[1] == found[3]
 
 
 def test_a_partitioned_table_keeps_its_types_even_without_rows(spark, any_warehouse):
     store = any_warehouse.gold
     for rows in ([(1, "007"), (2, "a/b=c")], []):
-        store.replace("t", small_table(spark, rows, "id int, state string"), partition_by="state")
+        store.replace("t", small_table(spark, rows, "id int, state string"), partition_by=["state"])
         assert store.read("t").dtypes == [("id", "int"), ("state", "string")]
         assert bag(store.read("t")) == bag(rows)
     assert store.is_empty("t")
 
 
-def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, tmp_path):
+def test_a_reader_keeps_the_rows_that_it_began_with(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path))
     store.replace("t", spark.range(1))
     before = store.read("t")
     store.replace("t", spark.range(5))
     assert (before.count(), FolderStore(spark, str(tmp_path)).read("t").count()) == (1, 5)
-    (unused,) = store.unused_folders("t")
-    assert all(Path(unused).name in file for file in before.inputFiles())
 
 
 def test_partitions_of_another_schema_are_refused(spark, warehouse):
-    warehouse.bronze.overwrite_partitions("t", spark.range(1), "id")
+    warehouse.bronze.overwrite_partitions("t", spark.range(1).selectExpr("id", "1 AS value"), "id")
     with pytest.raises(ValueError, match="another schema"):
         warehouse.bronze.overwrite_partitions("t", spark.range(1).selectExpr("id", "1 AS extra"), "id")
 

@@ -32,7 +32,13 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def bag(rows: DataFrame | pa.Table | Iterable[tuple]) -> Counter:
     """The rows without their order, repeats counted, and floats cut to ten digits."""
     listed = tuples(rows) if isinstance(rows, DataFrame | pa.Table) else rows
-    return Counter(tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in listed)
+    return Counter(map(_comparable, listed))
+
+
+def _comparable(value: object) -> object:
+    if isinstance(value, list | tuple):
+        return tuple(map(_comparable, value))
+    return float(f"{value:.10g}") if isinstance(value, float) else value
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Sequence[str | None]) -> list:

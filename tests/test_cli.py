@@ -25,6 +25,8 @@ def run(spark, tmp_path, monkeypatch):
     }
 
     def fetch(endpoint, offset, limit):
+        if endpoint not in records:
+            return 404, ""
         return 200, json.dumps(records[endpoint][offset : offset + limit])
 
     monkeypatch.setattr(cli.commands, "HttpService", Mock(return_value=fetch))
@@ -53,6 +55,11 @@ def test_tiers_run_alone_or_together_with_the_same_result(run, warehouse, tmp_pa
     assert warehouse.bronze.row_count("record_history") == 6
 
 
+def test_a_broken_extraction_exits_with_an_error(run, tmp_path):
+    place = ("--warehouse", str(tmp_path / "warehouse"), "--base-url", "https://service.invalid")
+    assert run("extract", *place, "--endpoints", "plan", "unknown") == 1
+
+
 def test_tables_can_live_in_the_catalog(spark, run):
     place = ("--catalog", "spark_catalog.cli_{tier}")
     run("extract", *place, "--base-url", "https://service.invalid", "--lanes", "1")
