@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadinho.marts import money, plans, status, workload
-from cadinho.queries.inputs import new_warehouse, read_table, read_tables
+from cadinho.marts import execution, money, plans, star, status, workload
+from cadinho.queries.inputs import ACCOUNTS, AGREEMENTS, new_warehouse, read_table, read_tables
 from cadinho.transfers import MEMBERS
 
 REPORTING_DATE = date(2025, 7, 1)
@@ -67,3 +67,18 @@ def signer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews, rejections and plans of each person who signs reviews."""
     names = ("relatorio_gestao_analise_responsavel", "relatorio_gestao_analise", "relatorio_gestao")
     return workload.signer_workload(*read_tables(spark, data_dir, *names).values())
+
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish plan and allocation facts with their shared dimensions, and read the facts back through those."""
+    gold = new_warehouse(spark).gold
+    star.publish_star(*read_tables(spark, data_dir, "plano_acao", "programa_beneficiario", "programa").values(), gold)
+    return star.read_star(gold)
+
+
+def fund_execution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each plan's money from planned to agreed, spent and still in the bank."""
+    tables = read_tables(spark, data_dir, "plano_acao", "relatorio_gestao", AGREEMENTS, ACCOUNTS)
+    gold = new_warehouse(spark).gold
+    gold.replace("fund_execution", execution.fund_execution(*tables.values()))
+    return gold.read("fund_execution")

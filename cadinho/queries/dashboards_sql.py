@@ -1,6 +1,6 @@
 """The results of `cadinho.queries.dashboards` in DuckDB SQL."""
 
-from cadinho.queries.common_sql import MEMBER_NUMBERS, comparable, state, tax_id_digits, union_all
+from cadinho.queries.common_sql import MEMBER_NUMBERS, cast, comparable, state, tax_id_digits, union_all
 
 _DISTINCT_CTE = """
 plans AS (SELECT DISTINCT * FROM plano_acao),
@@ -139,3 +139,42 @@ JOIN relatorio_gestao_analise ON id_relatorio_gestao_analise = relatorio_gestao_
 LEFT JOIN relatorio_gestao USING (id_relatorio_gestao)
 WHERE reviewer IS NOT NULL GROUP BY ALL
 """
+
+STAR_FACTS_SQL = f"""
+WITH {_DISTINCT_CTE},
+facts AS (
+    SELECT 'plan' AS kind, id_plano_acao AS source_id, valor_total AS amount, cnpj_ente_recebedor_plano_acao AS tax_id,
+           trim(nome_ente_recebedor, ' ') AS name, id_programa
+    FROM plans
+    UNION ALL
+    SELECT 'allocation', id_beneficiario_programa, valor_beneficiario,
+           ({tax_id_digits("cnpj_beneficiario_programa")})::BIGINT, trim(nome_beneficiario, ' '), id_programa
+    FROM (SELECT DISTINCT * FROM programa_beneficiario)),
+names AS (
+    SELECT tax_id, name AS recipient_name FROM facts WHERE name <> '' GROUP BY tax_id, name
+    QUALIFY row_number() OVER (PARTITION BY tax_id ORDER BY count(*) DESC, name) = 1),
+agencies AS (SELECT id_programa, max(orgao_programa) AS agency FROM programa GROUP BY ALL)
+SELECT kind, source_id, amount, coalesce(tax_id, -1) AS recipient_key, tax_id, recipient_name,
+       coalesce(agencies.id_programa, -1) AS programme_key, agencies.id_programa, agency
+FROM facts LEFT JOIN names USING (tax_id) LEFT JOIN agencies ON facts.id_programa = agencies.id_programa
+"""
+
+
+def _newest_sums(table: str, amount: str) -> str:
+    return f"""(
+        SELECT {cast("trim(id_plano_acao, ' ')", "bigint")} AS plan, sum({cast(amount, "decimal")}) AS total,
+               count({amount}) - count({cast(amount, "decimal")}) AS unreadable
+        FROM (SELECT DISTINCT * FROM {table} QUALIFY data_atualizacao = max(data_atualizacao) OVER ())
+        GROUP BY plan)"""
+
+
+FUND_EXECUTION_SQL = f"""
+SELECT id_plano_acao, planned, a.total AS agreed,
+       (SELECT valor_executado FROM relatorio_gestao r
+        WHERE r.id_plano_acao = p.id_plano_acao AND valor_executado IS NOT NULL
+        ORDER BY data_envio DESC NULLS LAST, id_relatorio_gestao DESC NULLS LAST, 1 DESC LIMIT 1) AS spent,
+       b.total AS balance, coalesce(a.unreadable, 0) + coalesce(b.unreadable, 0) AS unreadable_amounts
+FROM (SELECT id_plano_acao, max(valor_total) AS planned FROM plano_acao WHERE id_plano_acao IS NOT NULL GROUP BY ALL) p
+LEFT JOIN {_newest_sums("bronze_termo_adesao", "valor_termo")} a ON a.plan = id_plano_acao
+LEFT JOIN {_newest_sums("bronze_plano_acao_dado_bancario", "saldo")} b ON b.plan = id_plano_acao
+"""

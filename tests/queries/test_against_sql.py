@@ -98,6 +98,8 @@ STATEMENTS = {
     dashboards.monthly_backlog: dashboards_sql.MONTHLY_BACKLOG_SQL,
     dashboards.status_at_report: dashboards_sql.STATUS_AT_REPORT_SQL,
     dashboards.signer_workload: dashboards_sql.SIGNER_WORKLOAD_SQL,
+    dashboards.star_schema: dashboards_sql.STAR_FACTS_SQL,
+    dashboards.fund_execution: dashboards_sql.FUND_EXECUTION_SQL,
     streams.bronze_append: streams_sql.APPENDED_RECORDS_SQL,
     streams.run_completion: streams_sql.READINESS_SQL,
     streams.type_watch: streams_sql.WATCHED_TYPES_SQL,
@@ -125,12 +127,12 @@ def test_under_other_session_settings(other_spark, rough_dir, query):
     assert_same_result(query(other_spark, str(rough_dir)), run_sql(STATEMENTS[query], rough_dir))
 
 
-@pytest.mark.thorough
 @each_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_same_result(query(spark, str(empty_dir)), run_sql(STATEMENTS[query], empty_dir))
 
 
-def test_only_samples_estimates_and_models_go_without_sql():
+def test_only_samples_estimates_models_and_the_replay_of_runs_go_without_sql():
     unstated = [name for name, query in available_queries().items() if query not in STATEMENTS]
-    assert all(name.startswith(("estimates.", "predictions.", "silver.infer_sampled")) for name in unstated)
+    tested_otherwise = ("estimates.", "predictions.", "silver.infer_sampled", "medallion.catalog_runs")
+    assert all(name.startswith(tested_otherwise) for name in unstated)
