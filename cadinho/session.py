@@ -67,13 +67,13 @@ def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. A local session may leave it unset, and gets one until it ends."""
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="cadinho-")
+        path = _until_exit.enter_context(tempfile.TemporaryDirectory(prefix="cadinho-", ignore_cleanup_errors=True))
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder.at(spark, path)
