@@ -1,6 +1,7 @@
 """From raw documents to training shards: drop junk, near copies and benchmark leaks, mix the sources, and shard.
 
 Each stage takes (spark, docs, sf_dir), works on all that the stage before it kept, and is stored as Parquet.
+All stages take empty tables and pass extra columns through, and treat a null text as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +17,36 @@ from cadinho.session import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rule ensemble, trained on the folder's labelled documents, rejects."""
+    """Drop the documents that the rule ensemble, trained on the folder's labelled documents, rejects.
+
+    Every row is judged by its text alone, whatever its id.
+    """
     return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    """Keep one document of each group whose five-word shingles are at least 80% alike.
+
+    The smallest id stays, with one of its rows. Texts without words and rows without an id belong to no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Every row is judged by its text alone."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large sources and repeat small ones, up to the token budget."""
+    """Thin out large sources and repeat small ones, up to the token budget.
+
+    Null is a source of its own. Texts without words are never drawn, and repeated rows are drawn together.
+    """
     return draw_documents(docs, MIX)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard and slot."""
+    """Give every row its shard and slot, in place of any columns of those names. Equal texts share a shard."""
     return shard_documents(docs, SHARDS)
 
 
