@@ -9,8 +9,16 @@ import pytest
 
 import corpus_pipeline
 from cadinho.llm import queries
-from cadinho.session import stage
-from tests.llm.support import add_one_scores, exact_classes, fold_of, words_left, words_of
+from cadinho.session import small_table, stage
+from tests.llm.support import (
+    add_one_scores,
+    assert_clashing_columns_intact,
+    exact_classes,
+    fold_of,
+    with_clashing_columns,
+    words_left,
+    words_of,
+)
 from tests.support import bag
 
 
@@ -116,6 +124,24 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_one_before_kept(spark, fold
     assert set(mixed) < set(clean) and sharded == mixed
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_of_the_pipeline_takes_odd_rows(spark, data_root, name):
+    folder = str(data_root / "sf0.001")
+    texts, labels = column_by_id(folder, "documents", "text"), column_by_id(folder, "labels", "quality")
+    leaks = leaking(folder, texts)
+    clean = sorted({texts[doc_id] for doc_id, good in labels.items() if good and doc_id not in leaks}, key=len)
+    rows = [(1, None, "s"), (2, "", None), (None, clean[30], None), (3, clean[31], "s"), (3, clean[31], "s")]
+    rows += [(4, "\n".join(clean) * 5, "s"), (5, clean[32], "")]
+    table = with_clashing_columns(small_table(spark, rows, "doc_id long, text string, source string"))
+    result = stage(dict(corpus_pipeline.STAGES)[name](spark, table, folder))
+    assert result.columns[: len(table.columns)] == table.columns
+    assert_clashing_columns_intact(result)
+    found = bag(result.select("doc_id", "text", "source"))
+    assert set(found) <= set(rows)
+    if name != "mixing":
+        assert [found[rows[place]] for place in (2, 3, 6)] == [1, 1 if name == "near_dedup" else 2, 1]
+
+
 def test_every_stage_of_the_pipeline_takes_an_empty_table(spark, folder, tmp_path):
     for table in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_schema(f"{folder}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")
