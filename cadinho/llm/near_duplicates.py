@@ -5,6 +5,7 @@ No step lists the pairs of a bucket, and none leaves any out:
 1. Documents with equal sets are reduced to one.
 2. Each member of a bucket is compared with the bucket's smallest id, which joins most groups of copies in linear work.
 3. Where a bucket still holds several components, those outside its largest are compared with all its other members.
+   A crowded bucket first loses the members that have too many shingles of their own to be linked with any other.
 
 Comparisons run in tiles of bounded size, which return only enough links to span what they connected.
 """
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadinho.llm.batches import per_text, struct_array, valid_text
+from cadinho.llm.batches import map_chunks, per_text, struct_array, valid_text
 from cadinho.llm.frames import Keep, look_up, scratch, spare_name
 from cadinho.llm.set_sketch import REGISTER, joint_estimate, shingle_sets, sketch
 from cadinho.llm.words import joined_ranges, running_offsets
@@ -39,7 +40,10 @@ class Likeness:
     """Documents are linked if the Jaccard similarity of their word shingles is `percent` or more.
 
     A pair exactly at the threshold shares no band with the chance (1 - (percent / 100) ** band_registers) ** bands:
-    by default 5e-5 at 80 and 4e-7 at 85. A tile holds two blocks of about `block_shingles`.
+    by default 5e-5 at 80 and 4e-7 at 85.
+
+    A tile holds two blocks of about `block_shingles`, and a bucket is crowded if more than `crowd` members are outside
+    its largest component. Those two settings shape the work, and never change the result.
     """
 
     percent: int = 80
@@ -47,6 +51,7 @@ class Likeness:
     bands: int = 25
     band_registers: int = 5
     block_shingles: int = 400_000
+    crowd: int = 32
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.bands <= 1 << _BAND_BITS):
@@ -137,7 +142,8 @@ def _connect(texts: DataFrame, distinct: DataFrame, likeness: Likeness, keep: Ke
     components = keep(
         candidates.join(joined, "doc_id", "left").selectExpr("doc_id", "coalesce(root, doc_id) AS component")
     )
-    merged = _roots(_confirmed_links(_unsettled(members, components), candidates, likeness, keep))
+    pools = _without_loners(keep(_unsettled(members, components)), candidates, likeness, keep)
+    merged = _roots(_confirmed_links(pools, candidates, likeness, keep))
     return splittable_join(components, merged.toDF("component", "root"), "component", "left").selectExpr(
         "doc_id", "coalesce(root, component) AS root"
     )
@@ -180,6 +186,35 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _without_loners(pools: DataFrame, candidates: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
+    """Take out of the crowded pools each member that shares too few shingles even with all of them together.
+
+    A common passage puts many different texts into one bucket. This count rules them out exactly, in linear work.
+    """
+    crowded = keep(pools.where("probe").groupBy("pool").count().where(F.col("count") > likeness.crowd))
+    if crowded.isEmpty():
+        return pools
+
+    def shingles(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(chunk["text"], likeness.shingle_words)
+        owners = np.repeat(chunk["doc_id"].to_numpy(), sets.sizes)
+        return pa.record_batch({"doc_id": owners, "shingle": sets.elements.view(np.int64)})
+
+    marked = splittable_join(pools, crowded.selectExpr("pool", "true AS crowded"), "pool", "left")
+    texts = candidates.select("doc_id", "text").join(marked.where("crowded"), "doc_id", "left_semi")
+    loners = (
+        map_chunks(texts, shingles, "doc_id long, shingle long")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("own"))
+        .join(candidates.select("doc_id", "n_shingles"), "doc_id")
+        .selectExpr("doc_id", f"100 * (n_shingles - own) < {likeness.percent} * n_shingles AS loner")
+    )
+    return marked.join(loners, "doc_id", "left").where("(crowded AND loner) IS NOT TRUE").select(*pools.columns)
+
+
 def _confirmed_links(pools: DataFrame, candidates: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """Compare each probe with every member of its pool, and return (source, target) links between components.
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from cadinho.llm import near_duplicates
 from cadinho.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from cadinho.llm.set_sketch import BASE, Sets, joint_estimate, sketch
 from cadinho.llm.words import running_offsets
@@ -56,13 +57,30 @@ def hard_corpus():
     return {doc_id: " ".join(each) for doc_id, each in enumerate(words, -100)}
 
 
-@pytest.mark.parametrize("likeness", [Likeness(80), Likeness(85, block_shingles=15_000)], ids=["whole", "tiled"])
+@pytest.mark.parametrize("likeness", [Likeness(80), Likeness(85, block_shingles=15_000, crowd=4)], ids=["wide", "tiled"])
 def test_classes_equal_those_of_all_pairs(other_spark, likeness):
     texts = hard_corpus()
     found = near_duplicate_classes(documents(other_spark, texts), likeness)
     assert bag(found) == bag(exact_classes(texts, likeness.percent))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    rng, sizes, confirm = random.Random(5), [], near_duplicates._confirmed_links
+
+    def counting(pools, *others):
+        sizes.append(pools.select("doc_id").distinct().count())
+        return confirm(pools, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counting)
+    passage = prose(rng, 60)
+    texts = {doc_id: " ".join(passage + prose(rng, 20, vocabulary=10**12)) for doc_id in range(1000)}
+    texts[1000] = f"{texts[999]} more"
+    found = near_duplicate_classes(documents(spark, texts)).where("NOT kept")
+    assert bag(found.select("doc_id", "component_id")) == bag([(1000, 999)])
+    # Nearly all meet a pivot. After that, only the few whose own registers collide by chance are left.
+    assert sizes[0] > 950 and sizes[1] < 100
+
+
 def test_short_long_and_wordless_texts_and_the_exact_threshold(spark):
     long = prose(random.Random(4), 250_000)
     runs = [[f"{name}{n}" for n in range(size + 4)] for name, size in (("a", 17), ("a", 20), ("b", 84), ("b", 99))]
