@@ -124,30 +124,35 @@ def append_history(responses: DataFrame, bronze: TableStore) -> dict[datetime, i
 
 
 def _archive_run(responses: DataFrame, bronze: TableStore, run_at: datetime) -> int:
-    def records_of(usable: DataFrame) -> DataFrame:
-        return raw_records(usable, AUDIT_COLUMN).select("*", run_partition(AUDIT_COLUMN))
-
     run, partition = responses.where(F.col("run_at") == run_at), run_micros(run_at)
-    archived = bronze.exists(RECORD_HISTORY) and bronze.read_partitions(RECORD_HISTORY, RUN_PARTITION, [partition])
-    if not archived or archived.isEmpty():
-        usable = paging.responses_of(run, paging.last_usable_pages(run))
-        return bronze.overwrite_partitions(RECORD_HISTORY, records_of(usable), RUN_PARTITION)
+    if bronze.exists(RECORD_HISTORY):
+        archived = bronze.read_partitions(RECORD_HISTORY, RUN_PARTITION, [partition])
+        if not archived.isEmpty():
+            return _amend_run(run, archived, bronze, partition)
+    usable = paging.responses_of(run, paging.last_usable_pages(run))
+    return bronze.overwrite_partitions(RECORD_HISTORY, _history_rows(usable), RUN_PARTITION)
+
 
-    # Only responses later than their page's archived one are parsed. They are few, so no body is shuffled for them.
+def _amend_run(run: DataFrame, archived: DataFrame, bronze: TableStore, partition: int) -> int:
+    """Parse only the responses that are later than their page's archived one, and write only if they change a page."""
     page = ["endpoint", "slice_id", "page_no"]
     known = stage(archived.groupBy(*page).agg(F.max("response_id").alias("archived_id")))
-    later = splittable_join(run.select(*page, "response_id"), known, page, "left")
-    unseen = run.join(stage(later.where("(response_id <= archived_id) IS NOT TRUE")), "response_id", "left_semi")
-    usable = paging.last_usable_pages(unseen).join(known, page, "left")
-    news = stage(usable.where("records > 0 OR archived_id IS NOT NULL"))
-    pages, records = news.selectExpr("count(*)", "coalesce(sum(records), 0)").first()
+    compared = splittable_join(run.select(*page, "response_id"), known, page, "left")
+    later = run.join(stage(compared.where("(response_id <= archived_id) IS NOT TRUE")), "response_id", "left_semi")
+    usable = paging.last_usable_pages(later).join(known, page, "left")
+    changed = stage(usable.where("records > 0 OR archived_id IS NOT NULL"))
+    pages, records = changed.selectExpr("count(*)", "coalesce(sum(records), 0)").first()
     if pages:
-        added = records_of(run.join(news, "response_id", "left_semi"))
-        rows = archived.join(news, page, "left_anti").unionByName(added)
+        added = _history_rows(run.join(changed, "response_id", "left_semi"))
+        rows = archived.join(changed, page, "left_anti").unionByName(added)
         bronze.rewrite_partitions(RECORD_HISTORY, rows, [RUN_PARTITION], [[partition]])
     return records
 
 
+def _history_rows(responses: DataFrame) -> DataFrame:
+    return raw_records(responses, AUDIT_COLUMN).select("*", run_partition(AUDIT_COLUMN))
+
+
 def _publish_runs(
     responses: DataFrame, pages: DataFrame, runs: Runs, bronze: TableStore, endpoints: Sequence[str], run_id: str | None
 ) -> list[Outcome]:

@@ -81,6 +81,12 @@ class Cascade:
 
         return descend(self.lineage.roots, None)
 
+    def absent_key(self, rule: Root | Link) -> tuple[str, str] | None:
+        """The table and name of a column that `rule` needs, if the stored tables lack one."""
+        if isinstance(rule, Link) and rule.key not in self.gold.columns(rule.parent):
+            return rule.parent, rule.key
+        return None if rule.column in self.silver.columns(rule.table) else (rule.table, rule.column)
+
     def _publish(self, table: str, run_id: str | None) -> int:
         if not self.silver.exists(table):
             raise Skip("there is no Silver table")
@@ -94,23 +100,18 @@ class Cascade:
     def _narrowed(self, rule: Root | Link) -> DataFrame:
         parent_rows = None if isinstance(rule, Root) else self._checked_parent_rows(rule)
         rows, integer_keys = self.silver.read(rule.table), self.lineage.integer_keys
-        if not self._has_key_columns(rule, rows):
+        if absent := self.absent_key(rule):
+            if self.on_absent_key != AbsentKey.CLEAR:
+                self._stop_for_absent_key(rule.table, *absent)
             return rows.limit(0)
         if isinstance(rule, Root):
             return keep_members(rows, rule.column, self.members, integer_keys)
         return keep_linked(rows, self.gold.read(rule.parent), rule, integer_keys=integer_keys, parent_rows=parent_rows)
 
-    def _has_key_columns(self, rule: Root | Link, rows: DataFrame) -> bool:
-        if isinstance(rule, Link) and rule.key not in self.gold.columns(rule.parent):
-            problem = Skip(f"Gold table {rule.parent} has no column {rule.key}")
-        elif rule.column not in rows.columns:
-            kind = MissingColumns if self.on_absent_key == AbsentKey.FAIL else Skip
-            problem = kind(f"{rule.table} has no column {rule.column}")
-        else:
-            return True
-        if self.on_absent_key != AbsentKey.CLEAR:
-            raise problem
-        return False
+    def _stop_for_absent_key(self, table: str, lacking: str, column: str) -> None:
+        if lacking != table:
+            raise Skip(f"Gold table {lacking} has no column {column}")
+        raise (MissingColumns if self.on_absent_key == AbsentKey.FAIL else Skip)(f"{table} has no column {column}")
 
     def _checked_parent_rows(self, link: Link) -> int:
         if not self.gold.exists(link.parent):

@@ -72,12 +72,14 @@ def _plan(cascade: Cascade, table: str, parent: _Update | None) -> _Update | Non
     rule = cascade.lineage.rule(table)
     if not cascade.gold.exists(table) or (isinstance(rule, Link) and parent is None):
         return None
+    if cascade.absent_key(rule):
+        return _Update(table, None, {})
     rows = _root_rows(cascade, rule) if isinstance(rule, Root) else _child_rows(cascade, rule, parent)
     if rows is None:
         return _Update(table, None, {})
     by_key, by_child = {}, {}
     for link in cascade.lineage.children(table):
-        if cascade.gold.exists(link.table):
+        if cascade.gold.exists(link.table) and not cascade.absent_key(link):
             _, key = comparable_values(cascade.gold.read(link.table), rows, link, cascade.lineage.integer_keys)
             if str(key) not in by_key:
                 by_key[str(key)] = _moved_keys(_tenure(rows, key), link)

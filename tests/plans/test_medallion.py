@@ -5,6 +5,7 @@ import pytest
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.inference import Inference
 from cadinho.plans.medallion import Medallion
+from cadinho.plans.membership import apply_member_change
 from cadinho.plans.silver import Typing
 from tests.support import ResponseLog, bag, statuses
 
@@ -46,5 +47,6 @@ def test_a_repeated_run_id_redoes_exactly_what_a_change_reaches(spark, warehouse
 )
 def test_a_key_that_no_record_has_matches_nothing(spark, warehouse, plan, goal, expected):
     responses = ResponseLog().scan("plan", [plan]).scan("goal", [goal]).frame(spark)
-    outcomes = Medallion(warehouse, LINEAGE, members=["a"]).run(responses)
-    assert statuses(outcome for outcome in outcomes if outcome.tier == "gold") == expected
+    job = Medallion(warehouse, LINEAGE, members=["a"])
+    assert statuses(outcome for outcome in job.run(responses) if outcome.tier == "gold") == expected
+    assert not any(change.added_rows or change.deleted_rows for change in apply_member_change(job.cascade))

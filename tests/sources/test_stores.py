@@ -57,7 +57,8 @@ def test_no_metadata_grows_with_the_number_of_partitions(spark, tmp_path):
     store, found = FolderStore(spark, str(tmp_path)), []
     for load in range(4):
         store.overwrite_partitions("t", spark.range(1).selectExpr("id", f"{load} AS load"), "load")
-        found.append({file: file.read_bytes() for file in tmp_path.rglob("*") if file.is_file() and "=" not in str(file)})
+        metadata = [file for file in tmp_path.rglob("*") if file.is_file() and "=" not in str(file)]
+        found.append({file: file.read_bytes() for file in metadata})
     assert found[1] == found[3]
 
 
