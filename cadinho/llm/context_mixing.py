@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cadinho.llm.words import GOLDEN, joined_ranges, running_offsets, scrambled
+from cadinho.llm.words import GOLDEN, running_offsets, scrambled
 
 CONTEXT_BYTES = 4
 ORDERS = CONTEXT_BYTES + 1
@@ -34,13 +35,15 @@ _TRAINING_GRAMS, _TRAINING_RATE = 128, 0.05
 _BLOCK_BYTES, _GAIN_RATE, _GAIN_INERTIA = 128, 0.1, 1e4
 _SEGMENT_BYTES = 1 << 18
 _CACHED_GRAMS = 2048
+# No bit is ruled out by more than these log-odds, which keeps the product of two surprises within a float32.
+_SUREST = 30
 
 # Per byte and decision: the bit; the bits before it under a leading 1; and the same within its half of the byte.
 _DECISIONS = np.arange(8)
 _BIT = np.arange(256)[:, None] >> (7 - _DECISIONS) & 1
 _PREFIX = np.arange(256, 512)[:, None] >> (8 - _DECISIONS)
 _HALF_PREFIX = _PREFIX & ((1 << _DECISIONS % 4) - 1) | 1 << _DECISIONS % 4
-_SIGN = (2 * _BIT - 1).astype(np.float32)
+_AGAINST = (1 - 2 * _BIT).astype(np.float32)
 
 
 class ByteGrams(NamedTuple):
@@ -57,11 +60,12 @@ class ByteGrams(NamedTuple):
         windows = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
         return cls(windows, running_offsets(sizes + CONTEXT_BYTES)[:-1], sizes + 1)
 
-    def at(self, places: np.ndarray) -> np.ndarray:
-        return self.windows[places] & np.uint64((1 << 8 * ORDERS) - 1)
+    def runs(self, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        windows = np.concatenate([self.windows[start : start + count] for start, count in zip(starts, counts)])
+        return windows & np.uint64((1 << 8 * ORDERS) - 1)
 
     def all(self) -> np.ndarray:
-        return self.at(joined_ranges(self.starts, self.counts))
+        return self.runs(self.starts, self.counts)
 
 
 class Mixer(NamedTuple):
@@ -135,37 +139,46 @@ def code_lengths(texts: pa.Array, predictors: BitPredictors, mixer: Mixer) -> np
     """
     grams = ByteGrams.of(texts)
     order = np.argsort(-grams.counts, kind="stable")
-    starts, counts, within = grams.starts[order], grams.counts[order], np.arange(_BLOCK_BYTES)
+    starts, counts = grams.starts[order], grams.counts[order]
     gains = np.ones((len(texts), _TERMS), np.float32)
-    squares, nats = np.full_like(gains, _GAIN_INERTIA), np.zeros(len(texts))
+    squares, bits = np.full_like(gains, _GAIN_INERTIA), np.zeros(len(texts))
     for done in range(0, counts[0], _SEGMENT_BYTES):
         sizes = np.minimum(counts[counts > done] - done, _SEGMENT_BYTES)
-        encoded = pa.array(grams.at(joined_ranges(starts[: len(sizes)] + done, sizes))).dictionary_encode()
-        terms = _signed_terms(encoded.dictionary.to_numpy(), predictors, mixer)
-        codes, offsets = encoded.indices.to_numpy(), running_offsets(sizes)
-        for block in range(0, sizes[0], _BLOCK_BYTES):
-            going = slice(np.count_nonzero(sizes > block))
-            real = np.repeat(block + within < sizes[going, None], 8, axis=1)
-            inputs = terms.take(codes.take(offsets[going, None] + block + within, mode="clip"), axis=0)
-            inputs = inputs.reshape(-1, _BLOCK_BYTES * 8, _TERMS)
-            against = np.exp(-np.clip((inputs @ gains[going, :, None])[..., 0], -30, 30)) * real
-            nats[going] += np.log(1 + against).sum(axis=1)
-            slopes = ((against / (1 + against))[:, None] @ inputs)[:, 0]
-            squares[going] += slopes**2
-            gains[going] += _GAIN_RATE * slopes / np.sqrt(squares[going])
-    return nats[np.argsort(order)] / np.log(2)
-
-
-def _signed_terms(grams: np.ndarray, predictors: BitPredictors, mixer: Mixer) -> np.ndarray:
-    """By gram and decision, the weighted log-odds of each order and the correction, all in favour of the true bit."""
-    terms = np.empty((len(grams), 8, _TERMS), np.float32)
+        distinct, blocks, offsets = _in_blocks(grams.runs(starts[: len(sizes)] + done, sizes), sizes)
+        terms, lengths = _opposing_terms(distinct, predictors, mixer), np.diff(offsets)
+        for block, going in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
+            inputs = terms.take(blocks[offsets[:going] + block], axis=0).reshape(going, -1, _TERMS)
+            surprise = 1 + np.exp(np.minimum(inputs @ gains[:going, :, None], _SUREST)).reshape(going, 2, -1)
+            bits[:going] += np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1) / np.log(2)
+            slopes = ((1 / surprise - 1).reshape(going, 1, -1) @ inputs)[:, 0]
+            squares[:going] += slopes**2
+            gains[:going] += _GAIN_RATE * slopes / np.sqrt(squares[:going])
+    # Padding has no terms, so it has cost one bit per decision and taught nothing.
+    return (bits - 8 * (-counts % _BLOCK_BYTES))[np.argsort(order)]
+
+
+def _in_blocks(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams, rows of indexes into them, and the offsets between the texts' rows. Padding is -1."""
+    codes, distinct = pd.factorize(grams, size_hint=len(grams) // 8)
+    padding = -sizes % _BLOCK_BYTES
+    real = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes, padding]).ravel())
+    blocks = np.full(len(real), -1)
+    blocks[real] = codes
+    return distinct, blocks.reshape(-1, _BLOCK_BYTES), running_offsets((sizes + padding) // _BLOCK_BYTES)
+
+
+def _opposing_terms(grams: np.ndarray, predictors: BitPredictors, mixer: Mixer) -> np.ndarray:
+    """By gram and decision, each order's weighted log-odds and the correction, against the true bit. Then zeros."""
+    terms = np.zeros((len(grams) + 1, 8, _TERMS), np.float32)
     for start in range(0, len(grams), _CACHED_GRAMS):
-        some = slice(start, start + _CACHED_GRAMS)
-        slots, last = _slots(grams[some]), _last_bytes(grams[some])
+        some = grams[start : start + _CACHED_GRAMS]
+        slots, last = _slots(some), _last_bytes(some)
         gates = _gates(predictors.evidence.take(slots[-2:]))
         weighted = predictors.log_odds.take(slots) * mixer.weights.take(gates, axis=1)
         correction = mixer.corrections.take(_cells(last, weighted.sum(axis=0)))
-        terms[some] = np.moveaxis(np.concatenate([weighted, correction[None]]) * _SIGN[last], 0, -1)
+        signs = _AGAINST.take(last, axis=0)
+        for place, term in enumerate([*weighted, correction]):
+            terms[start : start + len(some), :, place] = term * signs
     return terms
 
 
@@ -175,11 +188,11 @@ def _last_bytes(grams: np.ndarray) -> np.ndarray:
 
 def _slots(grams: np.ndarray) -> np.ndarray:
     """A context is hashed once per half byte, to 16 neighbouring slots, so that four decisions share a cache line."""
-    last, orders = _last_bytes(grams), np.arange(ORDERS)[:, None, None]
-    history = (grams.view(np.int64) & (1 << 8 * CONTEXT_BYTES) - 1)[:, None] >> 8 * (CONTEXT_BYTES - orders)
-    contexts = (history << 5 | _PREFIX[last, ::4]).view(np.uint64)
-    lines = (contexts * GOLDEN >> 64 - _SLOT_BITS).view(np.int64) & ~15 | orders << _SLOT_BITS
-    return np.repeat(lines, 4, axis=2) + _HALF_PREFIX[last]
+    last, orders = _last_bytes(grams), np.arange(ORDERS)[:, None]
+    history = np.repeat(grams.view(np.int64) & ((1 << 8 * CONTEXT_BYTES) - 1), 2) >> 8 * (CONTEXT_BYTES - orders)
+    contexts = (history << 5 | _PREFIX[:, ::4].take(last, axis=0).ravel()).view(np.uint64)
+    lines = ((contexts * GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64) & ~15 | orders << _SLOT_BITS
+    return np.repeat(lines.ravel(), 4).reshape(ORDERS, -1, 8) + _HALF_PREFIX.take(last, axis=0)
 
 
 def _gates(evidence: np.ndarray) -> np.ndarray:
@@ -187,7 +200,7 @@ def _gates(evidence: np.ndarray) -> np.ndarray:
 
 
 def _cells(last_bytes: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    return _PREFIX[last_bytes] * _BUCKETS + np.clip(mixed + _BUCKETS // 2, 0, _BUCKETS - 1).astype(np.int64)
+    return _PREFIX.take(last_bytes, axis=0) * _BUCKETS + np.clip(mixed + _BUCKETS // 2, 0, _BUCKETS - 1).astype(np.int64)
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:
