@@ -149,7 +149,7 @@ def code_lengths(texts: pa.Array, predictors: BitPredictors, mixer: Mixer) -> np
         for block, going in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
             inputs = terms.take(blocks[offsets[:going] + block], axis=0).reshape(going, -1, _TERMS)
             surprise = 1 + np.exp(np.minimum(inputs @ gains[:going, :, None], _SUREST)).reshape(going, 2, -1)
-            bits[:going] += np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1) / np.log(2)
+            bits[:going] += np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1, dtype=float) / np.log(2)
             slopes = ((1 / surprise - 1).reshape(going, 1, -1) @ inputs)[:, 0]
             squares[:going] += slopes**2
             gains[:going] += _GAIN_RATE * slopes / np.sqrt(squares[:going])
@@ -200,7 +200,8 @@ def _gates(evidence: np.ndarray) -> np.ndarray:
 
 
 def _cells(last_bytes: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    return _PREFIX.take(last_bytes, axis=0) * _BUCKETS + np.clip(mixed + _BUCKETS // 2, 0, _BUCKETS - 1).astype(np.int64)
+    buckets = np.clip(mixed + _BUCKETS // 2, 0, _BUCKETS - 1).astype(np.int64)
+    return _PREFIX.take(last_bytes, axis=0) * _BUCKETS + buckets
 
 
 def _squash(log_odds: np.ndarray) -> np.ndarray:
