@@ -3,9 +3,10 @@
 No step lists the pairs of a bucket, and none leaves any out:
 
 1. Documents with equal sets are reduced to one.
-2. Each member of a bucket is compared with the bucket's smallest id, which joins most groups of copies in linear work.
-3. Where a bucket still holds several components, those outside its largest are compared with all its other members.
-   A crowded bucket first loses the members that have too many shingles of their own to be linked with any other.
+2. Buckets with the same smallest id, their *pivot*, form a pool. Each member is compared with the pivot, which joins
+   most groups of copies in linear work.
+3. Where a pool still holds several components, those outside its largest are compared with all its other members.
+   Members with too many shingles of their own to be linked with any other are taken out first.
 
 Comparisons run in tiles of bounded size, which return only enough links to span what they connected.
 """
@@ -27,12 +28,12 @@ from cadinho.operators.graphs import smallest_connected
 from cadinho.operators.skew import splittable_join
 from cadinho.session import stage
 
-_ANY_BAND = -1
-_BAND_BITS = 8
 # A pair goes unconfirmed only if its estimate is this many standard errors below the threshold.
 _STANDARD_ERRORS = 6
 # What a document adds to a tile's work besides its shingles.
 _DOCUMENT_SHINGLES = 500
+# The smallest block is this fraction of a full one.
+_FINEST_SPLIT = 32
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,7 @@ class Likeness:
     A pair exactly at the threshold shares no band with the chance (1 - (percent / 100) ** band_registers) ** bands:
     by default 5e-5 at 80 and 4e-7 at 85.
 
-    A tile holds two blocks of about `block_shingles`, and a bucket is crowded if more than `crowd` members are outside
-    its largest component. Those two settings shape the work, and never change the result.
+    A tile holds two blocks of up to `block_shingles`, which shapes the work and never changes the result.
     """
 
     percent: int = 80
@@ -51,11 +51,10 @@ class Likeness:
     bands: int = 25
     band_registers: int = 5
     block_shingles: int = 400_000
-    crowd: int = 32
 
     def __post_init__(self) -> None:
-        if not (0 < self.percent <= 100 and 0 < self.bands <= 1 << _BAND_BITS):
-            raise ValueError(f"percent must be from 1 to 100, and bands from 1 to {1 << _BAND_BITS}")
+        if not (0 < self.percent <= 100 and min(self.shingle_words, self.bands, self.band_registers) > 0):
+            raise ValueError("percent must be from 1 to 100, and the sizes of shingles and bands positive")
 
     @property
     def registers(self) -> int:
@@ -129,20 +128,19 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _connect(texts: DataFrame, distinct: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """(doc_id, root) for the distinct sets that share a bucket with another."""
-    members = keep(_bucket_members(distinct, likeness))
+    members = keep(_pool_members(distinct, likeness))
     sketched = distinct.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     row = F.struct("doc_id", "text_hash")
     wanted = look_up(texts, row, sketched.select(row, F.lit(True)), "wanted", "inner")
     one_each = wanted.select("doc_id", valid_text().alias("text")).dropDuplicates(["doc_id"])
     candidates = keep(one_each.join(distinct.select("doc_id", "n_shingles", "registers"), "doc_id"))
 
-    stars = members.select("pivot", "doc_id").distinct()
-    stars = stars.selectExpr("pivot AS pool", f"{_ANY_BAND} band", "doc_id", "doc_id component", "doc_id = pivot probe")
+    stars = members.selectExpr("pool", "doc_id", "doc_id AS component", "doc_id = pool AS probe")
     joined = _roots(_confirmed_links(stars, candidates, likeness, keep))
     components = keep(
         candidates.join(joined, "doc_id", "left").selectExpr("doc_id", "coalesce(root, doc_id) AS component")
     )
-    pools = _without_loners(keep(_unsettled(members, components)), candidates, likeness, keep)
+    pools = _without_loners(keep(_unsettled(members, components)), candidates, likeness)
     merged = _roots(_confirmed_links(pools, candidates, likeness, keep))
     return splittable_join(components, merged.toDF("component", "root"), "component", "left").selectExpr(
         "doc_id", "coalesce(root, component) AS root"
@@ -153,55 +151,40 @@ def _roots(links: DataFrame) -> DataFrame:
     return smallest_connected(links).toDF("doc_id", "root")
 
 
-def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """(doc_id, bucket, pivot) for buckets of two or more; of buckets with the same members, the lowest band's."""
+def _pool_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """(pool, doc_id) for the buckets of two or more. A pool goes by its pivot, and has at most one bucket per band."""
     width = likeness.band_registers * REGISTER.itemsize
-    buckets = ", ".join(
-        f"shiftleft(xxhash64(substring(registers, {band * width + 1}, {width})), {_BAND_BITS}) | {band}"
-        for band in range(likeness.bands)
-    )
-    banded = distinct.selectExpr("doc_id", f"explode(array({buckets})) AS bucket")
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("ids"))
-        .where("size > 1")
-        .groupBy("pivot", "ids")
-        .agg(F.expr(f"min_by(bucket, pmod(bucket, {1 << _BAND_BITS})) AS bucket"))
-    )
-    return look_up(banded, F.col("bucket"), shared.select("bucket", "pivot"), "pivot", "inner")
+    buckets = (f"xxhash64({band}, substr(registers, {band * width + 1}, {width}))" for band in range(likeness.bands))
+    banded = distinct.selectExpr("doc_id", f"explode(array({', '.join(buckets)})) AS bucket")
+    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
+    return look_up(banded, F.col("bucket"), shared.drop("size"), "pool", "inner").select("pool", "doc_id").distinct()
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The buckets whose members besides the pivot are in several components. All but the largest are probes."""
-    others = members.where("doc_id <> pivot").join(components, "doc_id")
+    """The pools whose members besides the pivot are in several components. All but the largest are probes."""
+    others = members.where("doc_id <> pool").join(components, "doc_id")
     mixed = (
-        others.groupBy("bucket", "component")
+        others.groupBy("pool", "component")
         .count()
-        .groupBy("bucket")
+        .groupBy("pool")
         .agg(F.expr("max(struct(count, component)).component AS largest"), F.count("*").alias("components"))
         .where("components > 1")
     )
-    return splittable_join(others, mixed, "bucket").selectExpr(
-        "bucket pool", f"int(pmod(bucket, {1 << _BAND_BITS})) band", "doc_id", "component", "component <> largest probe"
-    )
+    return splittable_join(others, mixed, "pool").selectExpr(*others.columns, "component <> largest AS probe")
 
 
-def _without_loners(pools: DataFrame, candidates: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
-    """Take out of the crowded pools each member that shares too few shingles even with all of them together.
+def _without_loners(pools: DataFrame, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Take out each member that shares too few shingles even with all the other members together.
 
     A common passage puts many different texts into one bucket. This count rules them out exactly, in linear work.
     """
-    crowded = keep(pools.where("probe").groupBy("pool").count().where(F.col("count") > likeness.crowd))
-    if crowded.isEmpty():
-        return pools
 
     def shingles(chunk: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(chunk["text"], likeness.shingle_words)
         owners = np.repeat(chunk["doc_id"].to_numpy(), sets.sizes)
         return pa.record_batch({"doc_id": owners, "shingle": sets.elements.view(np.int64)})
 
-    marked = splittable_join(pools, crowded.selectExpr("pool", "true AS crowded"), "pool", "left")
-    texts = candidates.select("doc_id", "text").join(marked.where("crowded"), "doc_id", "left_semi")
+    texts = candidates.select("doc_id", "text").join(pools, "doc_id", "left_semi")
     loners = (
         map_chunks(texts, shingles, "doc_id long, shingle long")
         .groupBy("shingle")
@@ -210,22 +193,25 @@ def _without_loners(pools: DataFrame, candidates: DataFrame, likeness: Likeness,
         .groupBy("doc_id")
         .agg(F.count("*").alias("own"))
         .join(candidates.select("doc_id", "n_shingles"), "doc_id")
-        .selectExpr("doc_id", f"100 * (n_shingles - own) < {likeness.percent} * n_shingles AS loner")
+        .where(f"100 * (n_shingles - own) < {likeness.percent} * n_shingles")
     )
-    return marked.join(loners, "doc_id", "left").where("(crowded AND loner) IS NOT TRUE").select(*pools.columns)
+    return pools.join(loners, "doc_id", "left_anti")
 
 
 def _confirmed_links(pools: DataFrame, candidates: DataFrame, likeness: Likeness, keep: Keep) -> DataFrame:
     """Compare each probe with every member of its pool, and return (source, target) links between components.
 
-    Probes and other members are dealt into blocks. A tile is a block of probes with any one block of the pool.
+    Probes and other members are dealt into blocks. A tile is a block of probes with any one block of the pool. Few
+    probes are cheap to repeat, so the others' blocks are then small, which spreads a large group over many tasks.
     """
     weight = F.expr(f"(n_shingles + {_DOCUMENT_SHINGLES}) AS weight")
     weighed = keep(pools.join(candidates.select("doc_id", weight), "doc_id"))
+    of_probes, of_others = F.expr("sum(if(probe, weight, 0))"), F.expr("sum(if(probe, 0, weight))")
+    full = F.lit(likeness.block_shingles)
     blocks = weighed.groupBy("pool").agg(
         F.expr("count_if(probe) AS probes"),
-        F.expr(f"ceil(sum(if(probe, weight, 0)) / {likeness.block_shingles}) AS probe_blocks"),
-        F.expr(f"ceil(sum(if(probe, 0, weight)) / {likeness.block_shingles}) AS other_blocks"),
+        F.ceil(of_probes / full).alias("probe_blocks"),
+        F.ceil(of_others / F.greatest(F.least(of_probes, full), full / _FINEST_SPLIT)).alias("other_blocks"),
     )
     block = F.expr("if(probe, pmod(hash(doc_id), probe_blocks), probe_blocks + pmod(hash(doc_id), other_blocks))")
     seats = (
@@ -234,7 +220,7 @@ def _confirmed_links(pools: DataFrame, candidates: DataFrame, likeness: Likeness
         .withColumn("partner", F.expr("explode(sequence(0, probe_blocks + if(probe, other_blocks, 0) - 1))"))
         .where("partner <> block OR probes > 1")
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("pool", "low", "high", "block", "band", "doc_id", "component")
+        .select("pool", "low", "high", "block", "doc_id", "component")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -246,7 +232,7 @@ def _confirmed_links(pools: DataFrame, candidates: DataFrame, likeness: Likeness
 
 def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Estimate and then confirm the pairs of a tile, skipping those that are connected already."""
-    low, high, band = (tile[name][0].as_py() for name in ("low", "high", "band"))
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     blocks, components = tile["block"].to_numpy(), tile["component"].to_numpy().copy()
     registers = np.frombuffer(b"".join(tile["registers"].to_pylist()), REGISTER).reshape(len(tile), -1)
     sets = shingle_sets(tile["text"].combine_chunks(), likeness.shingle_words)
@@ -255,10 +241,6 @@ def _spanning_links(tile: pa.Table, likeness: Likeness) -> pa.Table:
     for one in np.flatnonzero(blocks == low):
         waiting[one] = False
         others = np.flatnonzero(waiting & (components != components[one]))
-        if band != _ANY_BAND:
-            # A pair that shares several bands is left to the first of them.
-            equal = (registers[others] == registers[one]).reshape(-1, likeness.bands, likeness.band_registers)
-            others = others[equal.all(axis=2).argmax(axis=1) == band]
         estimates = joint_estimate(registers[one], sizes[one], registers[others], sizes[others])
         others = others[estimates >= likeness.lowest_estimate]
         holder[codes[sets.offsets[one] : sets.offsets[one + 1]]] = one

@@ -57,7 +57,7 @@ def hard_corpus():
     return {doc_id: " ".join(each) for doc_id, each in enumerate(words, -100)}
 
 
-@pytest.mark.parametrize("likeness", [Likeness(80), Likeness(85, block_shingles=15_000, crowd=4)], ids=["wide", "tiled"])
+@pytest.mark.parametrize("likeness", [Likeness(80), Likeness(85, block_shingles=15_000)], ids=["wide", "tiled"])
 def test_classes_equal_those_of_all_pairs(other_spark, likeness):
     texts = hard_corpus()
     found = near_duplicate_classes(documents(other_spark, texts), likeness)
@@ -77,8 +77,7 @@ def test_texts_that_only_share_a_passage_are_not_compared_with_each_other(spark,
     texts[1000] = f"{texts[999]} more"
     found = near_duplicate_classes(documents(spark, texts)).where("NOT kept")
     assert bag(found.select("doc_id", "component_id")) == bag([(1000, 999)])
-    # Nearly all meet a pivot. After that, only the few whose own registers collide by chance are left.
-    assert sizes[0] > 950 and sizes[1] < 100
+    assert sizes[0] > 950 and sizes[1] == 2
 
 
 def test_short_long_and_wordless_texts_and_the_exact_threshold(spark):
