@@ -23,12 +23,16 @@ def possible_matches(rows: DataFrame, keys: DataFrame, on: str, key_count: int)
     if key_count > MAX_KEYS:
         return rows
     words = min(key_count // KEYS_PER_WORD + 1, MAX_WORDS)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    # More leading underscores than any column has keep the working columns apart from those of `rows`.
+    prefix = "_" * (1 + max(len(name) - len(name.lstrip("_")) for name in rows.columns))
+    digest, word, bits, present = (prefix + stem for stem in ("hash", "word", "bits", "set"))
+    chosen = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in _BIT_SHIFTS)
+    place = f"pmod(shiftright({digest}, {_WORD_SHIFT}), {words})"
 
     def placed(side: DataFrame) -> DataFrame:
-        hashed = side.where(F.col(on).isNotNull()).withColumn("_hash", F.xxhash64(on))
-        return hashed.selectExpr("*", f"pmod(shiftright(_hash, {_WORD_SHIFT}), {words}) AS _word", f"{bits} AS _bits")
+        hashed = side.where(F.col(on).isNotNull()).withColumn(digest, F.xxhash64(on))
+        return hashed.selectExpr("*", f"{place} AS {word}", f"{chosen} AS {bits}")
 
-    sieve = placed(keys).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    passed = placed(rows).join(F.broadcast(sieve), "_word").where("_set & _bits = _bits")
-    return passed.drop("_hash", "_word", "_bits", "_set")
+    sieve = placed(keys.select(on)).groupBy(word).agg(F.bit_or(bits).alias(present))
+    passed = placed(rows).join(F.broadcast(sieve), word).where(f"{present} & {bits} = {bits}")
+    return passed.drop(digest, word, bits, present)
