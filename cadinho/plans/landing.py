@@ -1,6 +1,6 @@
 """Landing: keep every response of every extraction run, and set aside those that cannot be loaded."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +44,8 @@ def extract(
 
     Failed requests are landed like any other; `audit_run` tells whether the scans are whole.
     """
-    spark, run_at = landing.spark, run_at or datetime.now(UTC)
-    starts = first_pages(spark, fetch, endpoints, paging)
-    return _land(landing, fetch_responses(spark, fetch, starts, run_at, paging, _next_id(landing)), run_at)
+    run_at = run_at or datetime.now(UTC)
+    return _land(landing, fetch, first_pages(landing.spark, fetch, endpoints, paging), paging, run_at, landed_at=run_at)
 
 
 def audit_run(landing: TableStore, endpoints: Sequence[str], run_at: datetime) -> DataFrame:
@@ -69,7 +68,7 @@ def resume_extraction(
     sizes = dict(pages.where("page_no = 0").select("endpoint", "page_limit").collect())
     starts = {endpoint: Start(page_no, sizes[endpoint]) for endpoint, page_no in stop_pages.items() if page_no}
     starts |= first_pages(spark, fetch, [endpoint for endpoint in stop_pages if endpoint not in starts], paging)
-    return _land(landing, fetch_responses(spark, fetch, starts, run_at, paging, _next_id(landing)), datetime.now(UTC))
+    return _land(landing, fetch, starts, paging, run_at, landed_at=datetime.now(UTC))
 
 
 def quarantine_responses(responses: DataFrame, quarantine: TableStore) -> int:
@@ -78,9 +77,13 @@ def quarantine_responses(responses: DataFrame, quarantine: TableStore) -> int:
         return quarantine.replace(REJECTED_RESPONSES, rejected_responses(stage(screen_responses(responses), folder)))
 
 
-def _land(landing: TableStore, responses: DataFrame, landed_at: datetime) -> int:
-    partitioned = responses.select("*", run_partition(F.lit(landed_at)))
-    return landing.overwrite_partitions(RESPONSES, partitioned, RUN_PARTITION, "endpoint")
+def _land(
+    landing: TableStore, fetch: Fetch, starts: Mapping[str, Start], paging: Paging, run: datetime, landed_at: datetime
+) -> int:
+    with staging_folder(landing.spark, "extraction") as folder:
+        responses = fetch_responses(landing.spark, fetch, starts, run, folder, paging, _next_id(landing))
+        partitioned = responses.select("*", run_partition(F.lit(landed_at)))
+        return landing.overwrite_partitions(RESPONSES, partitioned, RUN_PARTITION, "endpoint")
 
 
 def _pages_of_run(landing: TableStore, endpoints: Sequence[str], run_at: datetime) -> DataFrame:

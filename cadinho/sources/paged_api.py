@@ -1,8 +1,8 @@
 """Parallel extraction from a service that is paged by offset and limit.
 
 The length of an endpoint is unknown in advance, so it is read in *lanes*: of n lanes, lane i requests pages i,
-i + n, i + 2n, ... until its first page without records. Each lane is a Spark task, and every request, failed ones
-included, becomes a row in the layout of `cadinho.operators.paging.RESPONSE_SCHEMA`.
+i + n, i + 2n, ... until its first page without records. A Spark task walks one bounded stretch of a lane, and every
+request, failed ones included, becomes a row in the layout of `cadinho.operators.paging.RESPONSE_SCHEMA`.
 
 Offsets advance by the page size. A service may give fewer records than it is asked for, so that size is measured first.
 """
@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import count
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
@@ -26,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from cadinho.session import stage
+from cadinho.sources.folder import Folder
+
 # Lanes run on executors, where this package need not be installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -40,6 +42,7 @@ _ATTEMPT = pa.schema(
         "fetched_at": pa.timestamp("us", "UTC"),
         "http_status": pa.int32(),
         "body": pa.string(),
+        "next_stretch": pa.int32(),
     }
 )
 _TRANSIENT_CLIENT_ERRORS = (408, 429)
@@ -67,16 +70,20 @@ class HttpService:
 
 @dataclass(frozen=True)
 class Paging:
-    """How an extraction treats the service. `lanes` bounds the concurrent requests per endpoint."""
+    """How an extraction treats the service.
+
+    `lanes` bounds the concurrent requests per endpoint, and `pages_per_task` the pages that a lost task fetches again.
+    """
 
     page_limit: int = 1000
     lanes: int = 4
     attempts: int = 3
     backoff_seconds: float = 1.0
+    pages_per_task: int = 250
 
     def __post_init__(self) -> None:
-        if min(self.page_limit, self.lanes, self.attempts) < 1:
-            raise ValueError("page_limit, lanes and attempts must be positive")
+        if min(self.page_limit, self.lanes, self.attempts, self.pages_per_task) < 1:
+            raise ValueError("page_limit, lanes, attempts and pages_per_task must be positive")
 
 
 class Start(NamedTuple):
@@ -104,25 +111,28 @@ def fetch_responses(
     fetch: Fetch,
     starts: Mapping[str, Start],
     run_at: datetime,
+    folder: Folder,
     paging: Paging = Paging(),
     first_response_id: int = 0,
 ) -> DataFrame:
     """One run's responses for the endpoints in `starts`, each from the given page on.
 
-    Every action on the result calls the service again, so write it once and read that.
+    All lanes advance by one stretch at a time, which is stored in the empty `folder` before the next begins. The result
+    reads that folder.
     """
-    endpoints = list(starts)
-
-    def walk_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for task in batch.column("id").to_pylist():
-                lane, endpoint_no = divmod(task, len(endpoints))
-                endpoint = endpoints[endpoint_no]
-                for attempt in _walk_lane(fetch, endpoint, starts[endpoint], lane, paging):
-                    yield pa.record_batch([[value] for value in (endpoint_no, *attempt)], _ATTEMPT)
-
-    tasks = len(endpoints) * paging.lanes
-    attempts = spark.range(tasks, numPartitions=max(tasks, 1)).mapInArrow(walk_lanes, from_arrow_schema(_ATTEMPT))
+    endpoints, schema = list(starts), from_arrow_schema(_ATTEMPT)
+    stretches = [
+        _Stretch(endpoint_no, endpoint, start.page_no + lane, start.page_limit)
+        for lane in range(paging.lanes)
+        for endpoint_no, (endpoint, start) in enumerate(starts.items())
+    ]
+    step = 0
+    while stretches:
+        stored = stage(_fetch_stretches(spark, fetch, stretches, paging), folder / f"step={step}")
+        unfinished = stored.where("next_stretch IS NOT NULL").select("endpoint_no", "next_stretch").collect()
+        stretches = [_Stretch(no, endpoints[no], page, starts[endpoints[no]].page_limit) for no, page in unfinished]
+        step += 1
+    attempts = folder.read_parquet(schema)
     # Ids follow from the request alone, so they are unique and rise with each retry, even if a task is run again.
     request_no = (F.col("page_no").cast("bigint") * paging.attempts + F.col("attempt")) * len(endpoints)
     page_limits = F.lit([start.page_limit for start in starts.values()]).cast("array<int>")
@@ -145,10 +155,29 @@ class _Reply(NamedTuple):
     records: int | None
 
 
-def _walk_lane(fetch: Fetch, endpoint: str, start: Start, lane: int, paging: Paging) -> Iterator[tuple]:
-    for page_no in count(start.page_no + lane, paging.lanes):
-        for attempt, reply in enumerate(_request(fetch, endpoint, page_no, start.page_limit, paging)):
-            yield page_no, attempt, datetime.now(UTC), reply.status, reply.body
+class _Stretch(NamedTuple):
+    endpoint_no: int
+    endpoint: str
+    page_no: int
+    page_limit: int
+
+
+def _fetch_stretches(spark: SparkSession, fetch: Fetch, stretches: Sequence[_Stretch], paging: Paging) -> DataFrame:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (stretches[task] for batch in batches for task in batch.column("id").to_pylist()):
+            for attempt in _walk_stretch(fetch, stretch, paging):
+                yield pa.record_batch([[value] for value in attempt], _ATTEMPT)
+
+    return spark.range(len(stretches), numPartitions=len(stretches)).mapInArrow(walk, from_arrow_schema(_ATTEMPT))
+
+
+def _walk_stretch(fetch: Fetch, stretch: _Stretch, paging: Paging) -> Iterator[tuple]:
+    """Rows of `_ATTEMPT`. If the lane goes on, the last one names the page at which it does."""
+    pages = range(stretch.page_no, stretch.page_no + paging.pages_per_task * paging.lanes, paging.lanes)
+    for page_no in pages:
+        for attempt, reply in enumerate(_request(fetch, stretch.endpoint, page_no, stretch.page_limit, paging)):
+            next_stretch = pages.stop if reply.records and page_no == pages[-1] else None
+            yield stretch.endpoint_no, page_no, attempt, datetime.now(UTC), reply.status, reply.body, next_stretch
         if not reply.records:
             return
 

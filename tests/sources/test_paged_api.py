@@ -8,6 +8,7 @@ from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from pyspark import TaskContext
 
 from cadinho.plans.bronze import RECORD_HISTORY, append_history, refresh_bronze_strictly
 from cadinho.plans.landing import RESPONSES, audit_run, extract, resume_extraction
@@ -83,6 +84,31 @@ def test_a_service_that_caps_its_pages_still_gives_every_record(warehouse):
     assert warehouse.bronze.read("e").distinct().count() == 3000
 
 
+def test_a_lost_task_fetches_only_its_own_stretch_again(warehouse, tmp_path):
+    log = tmp_path / "requests"
+
+    def fetch(endpoint, offset, limit):
+        with log.open("a") as requests:
+            requests.write(f"{endpoint}/{offset // limit}\n")
+        if offset == 100 and TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+        size = {"long": 175, "even": 60, "short": 15}[endpoint]
+        return 200, json.dumps([{"id": id_} for id_ in range(size)[offset : offset + limit]])
+
+    endpoints = ["short", "long", "even"]
+    extract(warehouse.landing, fetch, endpoints, week(0), Paging(page_limit=10, lanes=2, pages_per_task=3))
+    repeated = {page for page, times in Counter(log.read_text().split()).items() if times > 1}
+    assert repeated - {f"{endpoint}/0" for endpoint in endpoints} == {"long/6", "long/8", "long/10"}
+    responses = warehouse.landing.read(RESPONSES)
+    assert responses.count() == responses.select("response_id").distinct().count() == 20 + 8 + 4
+    outcomes = refresh_bronze_strictly(responses, warehouse.bronze, warehouse.reports, endpoints)
+    assert statuses(outcomes) == {"long": ("written", 175), "even": ("written", 60), "short": ("written", 15)}
+
+
+def test_no_endpoints_land_no_responses(warehouse):
+    assert extract(warehouse.landing, unreliable_service(), [], week(0)) == 0
+
+
 def test_a_short_page_in_mid_scan_is_reported(warehouse):
     def faltering(endpoint, offset, limit):
         return 200, json.dumps([{}] * {0: 10, 10: 4, 20: 10}.get(offset, 0))
