@@ -6,12 +6,14 @@ Each iteration's result goes to the shared folder, which keeps plans short and m
 from collections.abc import Iterator
 from itertools import chain, repeat
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.operators.narrowing import BROADCAST_KEYS
 from cadinho.operators.skew import splittable_join
 from cadinho.session import checkpoint, stage, staging_folder
+from cadinho.sources.folder import Folder
+from cadinho.sources.tables import counted
 
 # Most searches end within this many steps, and are spared the cost of building shortcuts.
 _STEPS_WITHOUT_SHORTCUTS = 16
@@ -25,32 +27,27 @@ def reachable(edges: DataFrame, starts: DataFrame) -> DataFrame:
     A search that goes on for long also takes shortcuts of doubling length, which cover a chain of n nodes in about
     log n steps. They stand for real paths, and a node is visited again whenever a better path turns up, so they
     never change the result.
+
+    Each step writes only the paths that it improved; the nodes reached earlier are read, but not written again.
     """
-    edges = stage(edges.where("source <> target").selectExpr("source AS node", "target").distinct())
-    reached = checkpoint(starts.distinct().selectExpr("node", "0L AS hops", "node AS origin", "true AS improved"))
+    edges = stage(edges.where("source <> target").selectExpr("bigint(source) node", "bigint(target) target").distinct())
     shortcuts = chain(repeat(None, _STEPS_WITHOUT_SHORTCUTS), _doubling_shortcuts(edges))
-    improved = reached.count()
-    while improved:
-        frontier = reached.where("improved")
-        if improved <= BROADCAST_KEYS:
-            steps = edges.join(F.broadcast(frontier), "node")
-        else:
-            steps = splittable_join(edges, frontier, "node")
-        paths = steps.selectExpr("target", "hops + 1", "origin", "true")
-        if (jumps := next(shortcuts)) is not None:
-            leaps = splittable_join(reached, jumps, "node")
-            paths = paths.union(leaps.selectExpr("target", "hops + length", "origin", "true"))
-        progress = Observation()
-        reached = checkpoint(
-            reached.withColumn("improved", F.lit(False))
-            .union(paths)
-            .groupBy("node")
-            .agg(F.expr("min(struct(hops, origin, improved)) AS best"))
-            .select("node", "best.*")
-            .observe(progress, F.expr("count_if(improved) AS improved"))
-        )
-        improved = progress.get["improved"]
-    return reached.selectExpr("node", "int(hops) AS hops", "origin")
+    with staging_folder(edges.sparkSession, "search") as folder:
+        first, log, step = starts.distinct().selectExpr("bigint(node) AS node"), folder / "reached", 0
+        frontier, size = _measured(first.selectExpr("node", "0L AS hops", "node AS origin"), log / "step=0")
+        reached = frontier
+        while size:
+            step += 1
+            paths = _join_nodes(edges, frontier, size).selectExpr("target AS node", "hops + 1 AS hops", "origin")
+            if (jumps := next(shortcuts)) is not None:
+                leaps = splittable_join(reached, jumps, "node")
+                paths = paths.union(leaps.selectExpr("target", "hops + length", "origin"))
+            found, size = _measured(_best_paths(paths), folder / f"found-{step}")
+            known = _join_nodes(reached, found.select("node"), size)
+            rivals = known.selectExpr("*", "false AS improved").union(found.selectExpr("*", "true"))
+            frontier, size = _measured(_best_paths(rivals).where("improved").drop("improved"), log / f"step={step}")
+            reached = log.read_parquet(frontier.schema).select(*frontier.columns)
+        return checkpoint(_best_paths(reached).selectExpr("node", "int(hops) AS hops", "origin"))
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -89,6 +86,22 @@ def groups_sharing(rows: DataFrame, member: str, shared: list[str]) -> DataFrame
     )
 
 
+def _measured(rows: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
+    rows, observation = counted(rows)
+    return stage(rows, folder), observation.get["rows"]
+
+
+def _join_nodes(rows: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """Join with `nodes`, of which there are `size`; if they are few enough, `rows` stay where they are."""
+    return rows.join(F.broadcast(nodes), "node") if size <= BROADCAST_KEYS else splittable_join(rows, nodes, "node")
+
+
+def _best_paths(paths: DataFrame) -> DataFrame:
+    """Per node, the row that comes first by the other columns."""
+    best = F.min(F.struct(*paths.drop("node").columns))
+    return paths.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+
+
 def _doubling_shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
     """Tables of (node, target, length) for lengths 2, 4, 8 and so on, starting over once no path can be longer.
 

@@ -1,6 +1,7 @@
 import random
 from itertools import pairwise
-from unittest.mock import Mock
+
+import pytest
 
 from cadinho.operators import graphs
 from cadinho.session import small_table
@@ -22,6 +23,19 @@ def search(spark, edges, starts):
     return graphs.reachable(*tables)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows that a search writes to each of its folders."""
+    counts, measured = {}, graphs._measured
+
+    def noted(rows, folder):
+        stored, counts[folder.name] = measured(rows, folder)
+        return stored, counts[folder.name]
+
+    monkeypatch.setattr(graphs, "_measured", noted)
+    return counts
+
+
 def test_search_finds_the_fewest_hops_and_the_smallest_origin(any_spark):
     chance, starts = random.Random(6), [1, 2, 2, 99]
     edges = [(chance.randrange(40), chance.randrange(40)) for _ in range(70)] + [(1, 1), (None, 3), (2, None)]
@@ -30,17 +44,26 @@ def test_search_finds_the_fewest_hops_and_the_smallest_origin(any_spark):
     assert bag(search(any_spark, edges, starts)) == bag(expected)
 
 
-def test_a_long_ring_with_dead_ends_and_a_bypass_takes_few_steps(spark, monkeypatch):
+def test_a_long_ring_with_dead_ends_and_a_bypass_takes_few_steps(spark, written):
     ring = random.Random(8).sample(range(1000), 1000)
     edges = [*pairwise([*ring, ring[0]]), *((node, -1 - node) for node in ring)]
     # Shortcuts follow the ring, so the nodes after the bypass are first reached by a path that is too long.
     edges += [(ring[990], 5000), (5000, ring[996])]
-    steps = Mock(wraps=graphs.Observation)
-    monkeypatch.setattr(graphs, "Observation", steps)
 
     starts = [ring[0], ring[100]]
     assert bag(search(spark, edges, starts)) == bag(nearest_starts(edges, starts))
-    assert steps.call_count < 40
+    assert sum(name.startswith("found") for name in written) < 40
+
+
+def test_a_step_writes_only_the_nodes_that_it_reached(spark, written):
+    edges = [*((0, leaf) for leaf in range(100, 600)), *pairwise(range(5)), (4, 100)]
+    assert bag(search(spark, edges, [0])) == bag(nearest_starts(edges, [0]))
+    assert [rows for name, rows in written.items() if name.startswith("step")] == [1, 501, 1, 1, 1, 0]
+
+
+@pytest.mark.parametrize(("edges", "starts"), [([], [1]), ([(1, 2)], [])])
+def test_a_search_without_edges_or_starts(spark, edges, starts):
+    assert bag(search(spark, edges, starts)) == bag(nearest_starts(edges, starts))
 
 
 def test_groups_follow_long_chains_and_survive_a_hub(spark):
