@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadinho.operators.sieve import possible_matches
 from cadinho.session import stage, staging_folder
 
 # A word is a run of anything but ASCII white space.
@@ -76,11 +77,15 @@ def look_up(rows: DataFrame, key: Column, notes: DataFrame, name: str, how: str
     """`rows` with the column `name`: the note that `notes`, a table of (key, note), has for the row's `key`.
 
     The notes are written down and measured first. Up to `BROADCAST_BYTES` they are broadcast, which leaves the texts
-    in `rows` where they are. Beyond that both sides are shuffled, and adaptive execution splits hot keys.
+    in `rows` where they are. Beyond that both sides are shuffled, and adaptive execution splits hot keys. Even then a
+    text moves only if it is used afterwards, and an inner look-up first sieves out most rows that have no note.
     """
     key_name, note_name = spare_name(rows, "key"), spare_name(rows, "note")
-    notes = stage(notes.toDF("key", "note"))
-    size = notes.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _HASH_ENTRY_BYTES)).first()[0] or 0
-    notes = notes.toDF(key_name, note_name)
-    joined = rows.join(F.broadcast(notes) if size <= BROADCAST_BYTES else notes, key == F.col(key_name), how)
-    return joined.withColumn(name, F.col(note_name)).drop(key_name, note_name)
+    notes = stage(notes.toDF("key", "note")).toDF(key_name, note_name)
+    count, size = notes.agg(F.count("*"), F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    keyed = rows.withColumn(key_name, key.cast(notes.schema[key_name].dataType))
+    if (size or 0) + count * _HASH_ENTRY_BYTES <= BROADCAST_BYTES:
+        notes = F.broadcast(notes)
+    elif how == "inner":
+        keyed = possible_matches(keyed, notes, key_name, count)
+    return keyed.join(notes, key_name, how).withColumn(name, F.col(note_name)).drop(key_name, note_name)

@@ -121,7 +121,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under the context-mixing model and under the word baseline."""
     documents = _texts(spark, data_dir).withColumn("held_out", in_fold(*LANGUAGE_MODEL_HOLDOUT))
     training = documents.where("NOT held_out")
-    return score_bytes(score_tokens(documents, count_tokens(training)), fit_byte_model(training)).drop("text")
+    # Bytes are scored where they are read, so the join with the word scores carries no text.
+    return score_tokens(score_bytes(documents, fit_byte_model(training)), count_tokens(training)).drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
