@@ -81,14 +81,13 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One unchanged row of each class: that of its smallest id. Rows without an id all stay."""
     classes = _classify(documents, likeness)
-    verdict = spare_name(documents, "verdict")
-    notes = classes.where("doc_id <> component_id OR repeats > 1").select(
-        "doc_id", F.expr("struct(doc_id = component_id AS kept, text_hash)")
-    )
-    judged = look_up(documents, F.col("doc_id"), notes, verdict)
-    single = judged.where(F.col(verdict).isNull())
-    repeated = judged.where(F.col(f"{verdict}.kept") & (F.col(f"{verdict}.text_hash") == F.xxhash64("text")))
-    return single.union(repeated.dropDuplicates(["doc_id"])).drop(verdict)
+    listed, doc_id = spare_name(documents, "listed"), F.col("doc_id").cast("long")
+    copies = classes.where("doc_id <> component_id OR repeats > 1").selectExpr("doc_id", "true")
+    single = look_up(documents, doc_id, copies, listed).where(F.col(listed).isNull())
+    # Repeated ids are rare, so a look-up of their own moves no texts even if the copies are too many to broadcast.
+    chosen = classes.where("doc_id = component_id AND repeats > 1").selectExpr("(doc_id, text_hash)", "true")
+    repeated = look_up(documents, F.struct(doc_id, F.xxhash64("text")), chosen, listed, "inner")
+    return single.union(repeated.dropDuplicates(["doc_id"])).drop(listed)
 
 
 def _classify(documents: DataFrame, likeness: Likeness) -> DataFrame:
