@@ -1,17 +1,17 @@
 """Find benchmark items in training documents, edited or not: rare n-grams seed Smith-Waterman alignments."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadinho.llm.batches import count_keys, per_text, share, struct_array, valid_text
-from cadinho.llm.frames import look_up, scratch, spare_name, text_digest
+from cadinho.llm.frames import look_up, once, scratch, spare_name, text_digest
 from cadinho.llm.words import Words, gram_hashes, joined_ranges, places_in, run_starts, running_offsets, scrambled
 from cadinho.operators.combine import union_all
 from cadinho.session import stage
@@ -62,16 +62,24 @@ def find_leaks(
     than a seed, like a null or empty document, matches nothing. Of equally good leaks the larger item id is first.
 
     The benchmark is broadcast one measured block of about `block_bytes` at a time. A block costs two passes over all
-    documents: one counts its seeds, and one aligns.
+    documents: one counts its seeds, and one aligns. The last block is aligned as the result is read, so a benchmark of
+    one block needs no join, however many documents hold its items. The leaks of earlier blocks are joined back.
     """
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    leak_type = f"struct<score: double, item_id: {item_type}, start: long, stop: long>"
-    found = [documents.limit(0).select(text_digest().alias("digest"), F.lit(None).cast(leak_type).alias("leak"))]
+    leaks_type = f"array<struct<score: double, item_id: {item_type}, start: long, stop: long>>"
+    leaks, stored, earlier = F.array().cast(leaks_type), [], spare_name(documents, "earlier")
     with scratch(documents.sparkSession, "leaks") as keep:
-        for items in _blocks(benchmark, block_bytes):
-            found.append(keep(_leaks(_with_rarity(_Index.of(items, sensitivity), documents), documents, leak_type)))
-        notes = union_all(found).groupBy("digest").agg(F.sort_array(F.collect_set("leak"), asc=False))
-        return look_up(documents, text_digest(), notes, column).withColumn(column, F.coalesce(column, F.array()))
+        for block, items in enumerate(_blocks(benchmark, block_bytes)):
+            if block:
+                stored.append(keep(_by_digest(documents, leaks)))
+            index = _with_rarity(_Index.of(items, sensitivity), documents)
+            leaks = _leaks(share(documents.sparkSession, index), leaks_type)
+        found = documents.withColumn(column, leaks)
+        if stored:
+            notes = union_all(stored).groupBy("digest").agg(F.collect_set("leak"))
+            together = F.concat(column, F.coalesce(earlier, F.array()))
+            found = look_up(found, text_digest(), notes, earlier).withColumn(column, together).drop(earlier)
+    return found.withColumn(column, _best_first(F.col(column)))
 
 
 def drop_contaminated(
@@ -208,12 +216,23 @@ def _with_rarity(index: _Index, documents: DataFrame) -> _Index:
     return replace(index, rare=counts[:-1] <= math.ceil(index.sensitivity.rare_share * counts[_ALL_WORDS]))
 
 
-def _leaks(index: _Index, documents: DataFrame, leak_type: str) -> DataFrame:
-    shared = share(documents.sparkSession, index)
-    leaks = per_text(lambda texts: shared().leaks(texts), f"array<{leak_type}>")
+def _leaks(shared: Callable[[], _Index], leaks_type: str) -> Column:
+    return per_text(lambda texts: shared().leaks(texts), leaks_type)
+
+
+def _by_digest(documents: DataFrame, leaks: Column) -> DataFrame:
     return documents.select(text_digest(), leaks).toDF("digest", "leaks").selectExpr("digest", "explode(leaks) AS leak")
 
 
+def _best_first(leaks: Column) -> Column:
+    """The distinct leaks in descending order. `array_distinct` would compare every struct with every other."""
+
+    def without_repeats(ranked: Column) -> Column:
+        return F.filter(ranked, lambda leak, place: ~leak.eqNullSafe(F.get(ranked, place - 1)))
+
+    return once(F.sort_array(leaks, asc=False), without_repeats)
+
+
 def _like_sized(passage_words: np.ndarray, item_words: np.ndarray) -> Iterator[np.ndarray]:
     """Batches of pairs to align together: alike enough to need little padding, and few enough to need little memory."""
     sizes = np.frexp(passage_words)[1] * 64 + np.frexp(item_words)[1]

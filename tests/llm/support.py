@@ -17,7 +17,7 @@ from cadinho.session import small_table
 CLASHING = (
     "key note count group place block blocks size tokens digest variant start stop verdict features statistics leaks "
     "wanted epoch _key _note _group _place _before _blocks _visit _spans _sums _coded _statistics _verdict _leaks "
-    "_features _rule _draw a.b"
+    "_features _rule _draw _earlier a.b"
 ).split()
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)

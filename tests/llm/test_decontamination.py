@@ -68,6 +68,18 @@ def test_neither_a_common_leak_nor_a_shared_template_hides_an_item(spark):
     assert bag(found.selectExpr("string(leaks.item_id)")) == bag([("[3]",)] * 500 + [("[]",)])
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
+def test_leaks_are_listed_once_and_best_first_however_the_items_are_split(spark, block_bytes):
+    rng = random.Random(7)
+    whole, cut = " ".join(prose(rng, 20)), prose(rng, 20)
+    items = benchmark(spark, [(1, whole), (1, whole.upper()), (2, f"{whole}!"), (3, " ".join(cut))])
+    table = with_clashing_columns(documents(spark, {1: " ".join([*cut[:15], whole]), 2: None}))
+    found = find_leaks(table, items, block_bytes=block_bytes)
+    listed = {row.doc_id: [tuple(leak) for leak in row.leaks] for row in found.collect()}
+    assert listed == {1: [(1.0, 2, 15, 35), (1.0, 1, 15, 35), (0.75, 3, 0, 15)], 2: []}
+    assert_clashing_columns_intact(found, "leaks")
+
+
 def test_odd_rows_and_empty_tables(spark):
     item = "what is the colour of the made up moon"
     items = benchmark(spark, [(1, None), (2, ""), (3, "the"), (None, item), (5, item), (5, item)])

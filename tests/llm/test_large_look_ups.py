@@ -1,15 +1,18 @@
 """The operators when their results are too large to broadcast back to the texts, as on any large corpus."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from cadinho.llm import frames, queries
+from cadinho.llm.decontamination import drop_contaminated, find_leaks
 from cadinho.llm.near_duplicates import drop_near_duplicates
-from cadinho.session import stage
+from cadinho.queries.inputs import read_table
+from cadinho.session import small_table, stage
 from tests.llm.support import assert_clashing_columns_intact, documents, prose, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def shuffled_columns(rows):
@@ -46,6 +49,9 @@ def test_results_do_not_depend_on_broadcasts(spark, other_spark, data_root, monk
     monkeypatch.setattr(queries, "spread", lambda rows, *by: rows)
     expected = rounded(query(spark, folder))
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    # Leaks are looked up only if the benchmark takes several blocks.
+    (item_bytes,) = read_table(spark, folder, "benchmark").selectExpr("sum(octet_length(text))").first()
+    monkeypatch.setattr(queries, "find_leaks", partial(find_leaks, block_bytes=item_bytes // 2))
     result = query(other_spark, folder)
     if not moves_texts:
         shuffles = shuffled_columns(result)
@@ -63,6 +69,17 @@ def test_dropping_many_copies_shuffles_the_texts_once(other_spark, monkeypatch):
     assert bag(kept) == bag(rows[:5])
 
 
+def test_dropping_many_leaks_shuffles_nothing(other_spark, monkeypatch):
+    rng = random.Random(2)
+    item = " ".join(prose(rng, 30))
+    rows = [(doc_id, " ".join([*prose(rng, 20), item * (doc_id % 2)])) for doc_id in range(50)]
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    benchmark = small_table(other_spark, [(1, item)], "item_id long, text string")
+    kept = drop_contaminated(stage(documents(other_spark, rows)), benchmark)
+    assert "Exchange" not in plan_of(kept)
+    assert bag(kept) == bag(rows[::2])
+
+
 def test_an_inner_look_up_sieves_rows_whatever_their_columns_are_called(other_spark, monkeypatch):
     working = {name: F.lit(name) for name in ("_hash", "_word", "__bits", "_set")}
     rows = with_clashing_columns(other_spark.range(1000)).withColumns(working)
