@@ -5,7 +5,7 @@ from argparse import ArgumentParser
 from collections.abc import Sequence
 
 from cadinho.cli import commands, options
-from cadinho.session import build_session
+from cadinho.session import build_session, require_shared_storage
 
 # Each command with its function and its sets of options.
 COMMANDS = {
@@ -27,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     chosen = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cadinho").setLevel(logging.DEBUG if chosen.verbose else logging.INFO)
-    return chosen.command(build_session(chosen.master, dict(chosen.conf)), chosen) or 0
+    spark = build_session(chosen.master, dict(chosen.conf))
+    require_shared_storage(spark, getattr(chosen, "warehouse", None))
+    return chosen.command(spark, chosen) or 0
 
 
 def build_parser() -> ArgumentParser:

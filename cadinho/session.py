@@ -66,12 +66,17 @@ def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {"spark.sql.caseSensitive": "true"})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process, and so needs no shared storage."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. A local session may leave it unset, and gets one until it ends."""
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         path = _until_exit.enter_context(tempfile.TemporaryDirectory(prefix="cadinho-", ignore_cleanup_errors=True))
     if not context.getCheckpointDir():
@@ -79,6 +84,13 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder.at(spark, path)
 
 
+def require_shared_storage(spark: SparkSession, *paths: str | None) -> None:
+    """On a cluster, make sure before any work that executors see the checkpoint folder and those of `paths`."""
+    if not is_local(spark):
+        for path in filter(None, (spark.conf.get(CHECKPOINT_SETTING, None), *paths)):
+            Folder.at(spark, path).require_shared()
+
+
 def new_work_folder(spark: SparkSession, label: str) -> Folder:
     """A place in the shared folder that nothing else uses."""
     return shared_folder(spark).new_child(label)

@@ -11,6 +11,8 @@ from pathlib import Path
 from typing import Self
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -78,6 +80,20 @@ class Folder(ABC):
             raise FileExistsError(target.path)
         self._rename(target)
 
+    def require_shared(self) -> None:
+        """Raise `OSError` unless an executor can read a file that this process puts into the folder.
+
+        Tasks that write to a path of their own machine would succeed, and leave tables that read as empty.
+        """
+        with self.temporary_child("probe") as probe:
+            probe.write_text("note", probe.name)
+            try:
+                shared = self.spark.read.text(probe.path).collect() == [(probe.name,)]
+            except (Py4JJavaError, PySparkException) as error:
+                raise OSError(f"executors cannot read {self.path}; name a folder that they all share") from error
+        if not shared:
+            raise OSError(f"executors do not see the files in {self.path}; name a folder that they all share")
+
     @abstractmethod
     def exists(self) -> bool: ...
 

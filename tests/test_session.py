@@ -2,8 +2,16 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from cadinho.session import CHECKPOINT_SETTING, concurrently, session_settings, shared_folder, staging_folder
+from cadinho.session import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    require_shared_storage,
+    session_settings,
+    shared_folder,
+    staging_folder,
+)
 
 
 def session_without_shared_folder(master):
@@ -25,6 +33,28 @@ def test_a_local_session_gets_a_temporary_one():
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder.path)
 
 
+def test_a_cluster_accepts_folders_that_executors_see_and_leaves_them_as_they_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cadinho.session.is_local", lambda _: False)
+    (tmp_path / "table").mkdir()
+    require_shared_storage(spark, str(tmp_path), tmp_path.as_uri(), None)
+    assert [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+
+@pytest.mark.parametrize("seen_by_executors", ["empty", "absent"])
+def test_a_cluster_refuses_a_folder_on_one_machine(spark, tmp_path, monkeypatch, seen_by_executors):
+    (tmp_path / "empty").mkdir()
+    warehouse, read = str(tmp_path / "warehouse"), DataFrameReader.text
+
+    def read_on_another_machine(reader, path):
+        return read(reader, str(tmp_path / seen_by_executors) if path.startswith(warehouse) else path)
+
+    monkeypatch.setattr(DataFrameReader, "text", read_on_another_machine)
+    require_shared_storage(spark, warehouse)
+    monkeypatch.setattr("cadinho.session.is_local", lambda _: False)
+    with pytest.raises(OSError, match="warehouse; name a folder that they all share"):
+        require_shared_storage(spark, warehouse)
+
+
 def test_staging_lies_in_the_shared_folder_and_is_removed_even_after_a_failure(spark):
     with pytest.raises(KeyError), staging_folder(spark, "test") as folder:
         folder.write_text("note", "text")
