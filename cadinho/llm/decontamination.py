@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,6 +22,7 @@ BLOCK_BYTES = 8 << 20
 
 _PLACE_BITS = 28
 _BATCH_WORDS = 1 << 18
+_BATCH_HITS = 1 << 19
 _ALL_WORDS = -1
 
 
@@ -32,8 +34,12 @@ class Sensitivity:
     score, unless the item is shorter. What `sure_words` in a row score is enough for an item of any length.
 
     Seeds are runs of `seed_words`. One is rare if it makes up at most `rare_share` of the corpus; a passage is aligned
-    if it holds one rare seed or `common_seeds` others, so an item that leaked a million times is still found. A run
-    that more than `max_items` items share is their template, and seeds only items that have nothing rarer.
+    if it holds one rare seed or `common_seeds` others, so an item that leaked a million times is still found. An item
+    too short for that many needs only those it has. A run seeds every item that holds it, however many they are.
+
+    A stretch of up to `template_words` that more than `max_items` items share is a template, such as an instruction,
+    unless shared stretches make up more than `min_share` of the item. An aligned passage is set aside as boilerplate
+    only if it would not be seeded without the template and the item's other words add nothing to its score.
     """
 
     min_share: float = 0.5
@@ -43,6 +49,7 @@ class Sensitivity:
     rare_share: float = 1e-6
     common_seeds: int = 2
     max_items: int = 16
+    template_words: int = 32
 
     def needed_scores(self, item_words: np.ndarray) -> np.ndarray:
         return MATCH * np.minimum(item_words, np.clip(self.min_share * item_words, self.min_words, self.sure_words))
@@ -111,24 +118,34 @@ def smith_waterman(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray,
 
 
 class _Passages(NamedTuple):
-    """Stretches of a chunk's words, each to be aligned with one item."""
+    """Stretches of a chunk's words, each to be aligned with one item. `telling` ones need no template to be seeded."""
 
     text: np.ndarray
     item: np.ndarray
     start: np.ndarray
     stop: np.ndarray
+    telling: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Self:
+        return self._make(values[chosen] for values in self)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """One block of items. Seed `i` has the hash `seeds[i]` and occurs at `places[postings[i]:postings[i + 1]]`."""
+    """One block of items. Seed `i` has the hash `seeds[i]` and occurs in `holders[postings[i]:postings[i + 1]]`.
+
+    `telling` says for each of those whether the seed is outside its template. `templates` has all other words blanked.
+    """
 
     sensitivity: Sensitivity
     item_ids: pa.Array
     items: Words
+    templates: Words
+    template_sizes: np.ndarray
     seeds: np.ndarray
     postings: np.ndarray
-    places: np.ndarray
+    holders: np.ndarray
+    telling: np.ndarray
     rare: np.ndarray | None = None
 
     @classmethod
@@ -138,15 +155,22 @@ class _Index:
         hashes = _run_hashes(items, sensitivity.seed_words)[places]
         order = np.argsort(hashes, kind="stable")
         hashes, places, owners = hashes[order], places[order], items.owners()[places[order]]
-        # A run that an item repeats is listed at its first place; passages are wide enough for the others.
-        hashes, places, owners = (values[run_starts(hashes, owners)] for values in (hashes, places, owners))
-        _, sharing = np.unique(hashes, return_counts=True)
-        sharing = np.repeat(sharing, sharing)
-        fewest = np.full(len(items), len(items))
-        np.minimum.at(fewest, owners, sharing)
-        telling = sharing <= np.maximum(fewest, sensitivity.max_items)[owners]
-        seeds, uses = np.unique(hashes[telling], return_counts=True)
-        return cls(sensitivity, block["item_id"].combine_chunks(), items, seeds, running_offsets(uses), places[telling])
+        # A run that an item repeats is listed once; passages are wide enough for all its places.
+        listed = run_starts(hashes, owners)
+        seeds, uses = np.unique(hashes[listed], return_counts=True)
+        shared = uses[np.searchsorted(seeds, hashes)] > sensitivity.max_items
+        in_template = _in_template(items, places[shared], sensitivity)
+        return cls(
+            sensitivity,
+            block["item_id"].combine_chunks(),
+            items,
+            templates=replace(items, codes=np.where(in_template, items.codes, -2)),
+            template_sizes=np.diff(running_offsets(in_template)[items.offsets]),
+            seeds=seeds,
+            postings=running_offsets(uses),
+            holders=owners[listed],
+            telling=~(shared & in_template[places])[listed],
+        )
 
     def hits(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         """The texts' words in the items' vocabulary, the places among them where a seed starts, and those seeds."""
@@ -157,41 +181,74 @@ class _Index:
         seeds = places_in(self.seeds, _run_hashes(words, width)[starts])
         return words, starts[seeds >= 0], seeds[seeds >= 0]
 
-    def passages(self, words: Words, starts: np.ndarray, seeds: np.ndarray) -> _Passages:
+    def joined(self, starts: np.ndarray, seeds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each hit with each posting of its seed, by item and place, in batches of whole items near `_BATCH_HITS`."""
+        by_seed = np.argsort(seeds, kind="stable")
+        distinct, firsts, counts = np.unique(seeds[by_seed], return_index=True, return_counts=True)
+        uses = self.postings[distinct + 1] - self.postings[distinct]
+        postings = joined_ranges(self.postings[distinct], uses)
+        by_item = np.argsort(self.holders[postings], kind="stable")
+        postings, firsts, counts = postings[by_item], np.repeat(firsts, uses)[by_item], np.repeat(counts, uses)[by_item]
+        borders = run_starts(self.holders[postings])
+        borders = borders[run_starts(running_offsets(counts)[borders] // _BATCH_HITS)]
+        for low, high in pairwise([*borders.tolist(), len(postings)]):
+            hits = by_seed[joined_ranges(firsts[low:high], counts[low:high])]
+            posted = np.repeat(postings[low:high], counts[low:high])
+            order = np.lexsort((starts[hits], self.holders[posted]))
+            yield hits[order], posted[order]
+
+    def passages(self, words: Words, starts: np.ndarray, seeds: np.ndarray) -> Iterator[_Passages]:
         """Join hits to items, widen each by two item lengths, and merge those of one text and item that overlap."""
-        uses = np.diff(self.postings)[seeds]
-        items = np.searchsorted(self.items.offsets, self.places[joined_ranges(self.postings[seeds], uses)], "right") - 1
-        order = np.argsort(items, kind="stable")
-        items, starts, rare = items[order], np.repeat(starts, uses)[order], np.repeat(self.rare[seeds], uses)[order]
-        texts, reach = np.searchsorted(words.offsets, starts, "right") - 1, 2 * self.items.lengths[items]
-        lows = np.maximum(starts - reach, words.offsets[texts])
-        highs = np.minimum(starts + reach, words.offsets[texts + 1])
-        firsts = run_starts(items, np.cumsum(lows >= np.roll(highs, 1)))
-        borders, enough = np.append(firsts, len(items)), self.sensitivity.common_seeds
-        seeded = np.diff(running_offsets(np.where(rare, enough, 1))[borders]) >= enough
-        firsts, lasts = firsts[seeded], borders[1:][seeded] - 1
-        return _Passages(texts[firsts], items[firsts], lows[firsts], highs[lasts])
+        owners, common_seeds = np.searchsorted(words.offsets, starts, "right") - 1, self.sensitivity.common_seeds
+        for hits, postings in self.joined(starts, seeds):
+            texts, items = owners[hits], self.holders[postings]
+            lengths, weights = self.items.lengths[items], np.where(self.rare[seeds[hits]], common_seeds, 1)
+            lows = np.maximum(starts[hits] - 2 * lengths, words.offsets[texts])
+            highs = np.minimum(starts[hits] + 2 * lengths, words.offsets[texts + 1])
+            firsts = run_starts(items, np.cumsum(lows >= np.roll(highs, 1)))
+            lasts = np.append(firsts[1:], len(items)) - 1
+            enough = np.minimum(common_seeds, lengths[firsts] - self.sensitivity.seed_words + 1)
+            seeded = np.add.reduceat(weights, firsts) >= enough
+            telling = np.add.reduceat(weights * self.telling[postings], firsts) >= enough
+            yield _Passages(texts[firsts], items[firsts], lows[firsts], highs[lasts], telling).take(seeded)
+
+    def confirmed(self, words: Words, passages: _Passages) -> np.ndarray:
+        """Rows of the text, item, score, start and stop of the passages that align well and are not boilerplate."""
+        scores, starts, stops = _aligned(words, self.items, passages)
+        leaked = scores >= self.sensitivity.needed_scores(self.items.lengths[passages.item])
+        doubtful = leaked & ~passages.telling & (scores <= MATCH * self.template_sizes[passages.item])
+        leaked[doubtful] = scores[doubtful] > _aligned(words, self.templates, passages.take(doubtful))[0]
+        shifts = passages.start - words.offsets[passages.text]
+        return np.stack([passages.text, passages.item, scores, starts + shifts, stops + shifts])[:, leaked]
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
-        words, starts, seeds = self.hits(texts)
-        passages = self.passages(words, starts, seeds)
-        item_starts, item_stops = self.items.offsets[passages.item], self.items.offsets[passages.item + 1]
-        aligned = np.zeros((3, len(passages.item)), np.int64)
-        for alike in _like_sized(passages.stop - passages.start, item_stops - item_starts):
-            ours = _padded(words.codes, passages.start[alike], passages.stop[alike], -1)
-            theirs = _padded(self.items.codes, item_starts[alike], item_stops[alike], -2)
-            aligned[:, alike] = smith_waterman(ours, theirs)
-        scores, shifts = aligned[0], passages.start - words.offsets[passages.text]
-        found = struct_array(
-            score=scores / (MATCH * (item_stops - item_starts)),
-            item_id=self.item_ids.take(passages.item),
-            start=aligned[1] + shifts,
-            stop=aligned[2] + shifts,
-        )
-        leaked = np.flatnonzero(scores >= self.sensitivity.needed_scores(item_stops - item_starts))
-        leaked = leaked[np.argsort(passages.text[leaked], kind="stable")]
-        offsets = running_offsets(np.bincount(passages.text[leaked], minlength=len(texts)))
-        return pa.ListArray.from_arrays(offsets, found.take(leaked))
+        words, places, seeds = self.hits(texts)
+        batches = (self.confirmed(words, passages) for passages in self.passages(words, places, seeds))
+        leaked = np.hstack([np.zeros((5, 0), np.int64), *batches])
+        owners, items, scores, starts, stops = leaked[:, np.argsort(leaked[0], kind="stable")]
+        shares = scores / (MATCH * self.items.lengths[items])
+        found = struct_array(score=shares, item_id=self.item_ids.take(items), start=starts, stop=stops)
+        return pa.ListArray.from_arrays(running_offsets(np.bincount(owners, minlength=len(texts))), found)
+
+
+def _in_template(items: Words, shared_runs: np.ndarray, sensitivity: Sensitivity) -> np.ndarray:
+    """Whether each word of the items is part of a template, given the places of the runs that many of them share."""
+    shared, owners = np.zeros(len(items.codes), bool), items.owners()
+    shared[shared_runs[:, None] + np.arange(sensitivity.seed_words)] = True
+    stretches = np.diff(np.append(run_starts(owners, shared), len(shared)))
+    minor = np.diff(running_offsets(shared)[items.offsets]) <= sensitivity.min_share * items.lengths
+    return shared & np.repeat(stretches <= sensitivity.template_words, stretches) & minor[owners]
+
+
+def _aligned(words: Words, items: Words, passages: _Passages) -> np.ndarray:
+    """Rows of the score, start and stop of each passage's best alignment with its item."""
+    item_starts, item_stops = items.offsets[passages.item], items.offsets[passages.item + 1]
+    aligned = np.zeros((3, len(passages.item)), np.int64)
+    for alike in _like_sized(passages.stop - passages.start, item_stops - item_starts):
+        ours = _padded(words.codes, passages.start[alike], passages.stop[alike], -1)
+        theirs = _padded(items.codes, item_starts[alike], item_stops[alike], -2)
+        aligned[:, alike] = smith_waterman(ours, theirs)
+    return aligned
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:

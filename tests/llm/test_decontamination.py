@@ -1,13 +1,16 @@
 """The benchmark items and their leaks are made up."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cadinho.llm.decontamination import GAP, MATCH, MISMATCH, drop_contaminated, find_leaks, smith_waterman
+from cadinho.llm import decontamination
+from cadinho.llm.decontamination import GAP, MATCH, MISMATCH, Sensitivity, drop_contaminated, find_leaks, smith_waterman
 from cadinho.session import small_table
 from tests.llm.support import assert_clashing_columns_intact, documents, prose, with_clashing_columns
 from tests.support import bag
@@ -28,6 +31,19 @@ def best_score(passage, item):
     return best
 
 
+def assert_leaks_equal_brute_force(spark, items, texts, copies):
+    table = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)] * copies)
+    found = find_leaks(table, benchmark(spark, enumerate(map(" ".join, items))))
+    expected = [
+        (doc_id, item_id, score / (MATCH * len(item)))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := best_score(text, item)) >= Sensitivity().needed_scores(len(item))
+    ]
+    listed = found.selectExpr("doc_id", "inline(leaks)").select("doc_id", "item_id", "score")
+    assert expected and bag(listed) == bag(expected * copies)
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(0, 3), max_size=20), st.lists(st.integers(0, 3), max_size=10))
 def test_alignment_equals_the_textbook_recurrence_despite_padding(passage, item):
@@ -68,6 +84,43 @@ def test_neither_a_common_leak_nor_a_shared_template_hides_an_item(spark):
     assert bag(found.selectExpr("string(leaks.item_id)")) == bag([("[3]",)] * 500 + [("[]",)])
 
 
+@pytest.mark.parametrize(
+    ("count", "shared", "own"), [(16, 200, 10), (17, 200, 10), (17, 60, 70), (17, 19, 1), (60, 9, 1), (17, 2, 1)]
+)
+def test_items_on_one_passage_are_found_as_by_brute_force(spark, count, shared, own):
+    rng = random.Random(8)
+    passage = prose(rng, shared)
+    items = [passage + prose(rng, own) for _ in range(count)]
+    reworded = ["other" if place % 5 == 4 else word for place, word in enumerate(passage)]
+    texts = [[*prose(rng, 10), *held, *prose(rng, 10)] for held in (passage, passage[:13], reworded, items[3], [])]
+    assert_leaks_equal_brute_force(spark, items, texts, copies=20)
+
+
+def test_a_template_seeds_an_item_whose_own_words_are_too_edited_to_do_so(spark):
+    rng = random.Random(9)
+    template = prose(rng, 20)
+    items = [template + prose(rng, 30) for _ in range(20)]
+    reworded = template + ["other" if place % 2 == 0 else word for place, word in enumerate(items[3][20:])]
+    texts = map(" ".join, [reworded, items[4][30:45] + template, template])
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(map(" ".join, items))))
+    leaks = [row.leaks for row in sorted(found.collect())]
+    assert [[leak.item_id for leak in each] for each in leaks] == [[3], [4], []]
+    assert leaks[0][0].score == best_score(reworded, items[3]) / (MATCH * 50)
+
+
+def test_shared_seeds_are_joined_in_batches_that_lose_nothing(monkeypatch):
+    rng = random.Random(10)
+    passage = prose(rng, 40)
+    items = [" ".join(passage + prose(rng, 5)) for _ in range(50)]
+    index = decontamination._Index.of(pa.table({"item_id": range(50), "text": items}), Sensitivity())
+    index, texts = replace(index, rare=np.zeros(len(index.seeds), bool)), pa.array([items[0], "", " ".join(passage)])
+    at_once = index.leaks(texts).to_pylist()
+    monkeypatch.setattr(decontamination, "_BATCH_HITS", 200)
+    assert len(list(index.passages(*index.hits(texts)))) > 10
+    assert index.leaks(texts).to_pylist() == at_once
+    assert list(map(len, at_once)) == [50, 0, 50]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_leaks_are_listed_once_and_best_first_however_the_items_are_split(spark, block_bytes):
     rng = random.Random(7)
