@@ -20,6 +20,8 @@ from cadinho.llm.words import Words
 MIN_COVERAGE = 0.8
 # A notice may be this many times as long as its template, which keeps scattered words from adding up to one.
 _STRETCH = 1.3
+# That leaves a short template hardly any room, so it may take this many more words, up to as many as it has itself.
+_SLACK = 6
 _NOTICES = "array<struct<license: string, coverage: double, start: long, stop: long>>"
 
 Pair = tuple[int, int]
@@ -110,15 +112,21 @@ def _longest_rising(pairs: Sequence[Pair]) -> list[Pair]:
 
 
 def _matches(text: np.ndarray, wording: np.ndarray, required: set[int], needed: int, license: str) -> Iterator[_Match]:
-    """Align every window that opens with a word of the template and holds enough of them."""
-    template, width = wording.tolist(), int(_STRETCH * len(wording))
+    """Align every window that opens with a word of the template and holds enough of them.
+
+    A window grows into its slack one such word at a time, since words of the next notice can draw the anchors away.
+    """
+    template, narrow = wording.tolist(), int(_STRETCH * len(wording))
+    wide = max(narrow, len(template) + min(len(template), _SLACK))
     shared = np.flatnonzero(np.isin(text, wording))
-    within = np.searchsorted(shared, shared + width) - np.arange(len(shared))
-    for start in shared[within >= needed].tolist():
-        pairs = patience_align(text[start : start + width].tolist(), template)
-        if len(pairs) >= needed and required <= {template[place] for _, place in pairs}:
-            first, last, aligned = pairs[0][0], pairs[-1][0], len(pairs)
-            yield _Match(len(template) - 2 * aligned, last - first + 1, start + first, license, aligned / len(template))
+    slack_starts, slack_stops = np.searchsorted(shared, [shared + narrow, shared + wide])
+    for opening in np.flatnonzero(slack_stops - np.arange(len(shared)) >= needed):
+        start, slack = int(shared[opening]), shared[slack_starts[opening] : slack_stops[opening]]
+        for stop in (start + narrow, *(slack + 1)):
+            pairs = patience_align(text[start:stop].tolist(), template)
+            if len(pairs) >= needed and required <= {template[place] for _, place in pairs}:
+                first, span, aligned = pairs[0][0], pairs[-1][0] - pairs[0][0] + 1, len(pairs)
+                yield _Match(len(template) - 2 * aligned, span, start + first, license, aligned / len(template))
 
 
 def _without_overlaps(matches: list[_Match]) -> list[tuple]:

@@ -59,6 +59,21 @@ def test_reworded_repeated_and_scattered_notices(spark):
     ]
 
 
+def test_short_notices_may_hold_inserted_words(spark):
+    assert notices(
+        spark,
+        "Licensed under the terms of the MIT License",
+        "Licensed under the terms and conditions of the MIT License",
+        "Licensed to you under the terms of the Apache License, Version 2.0",
+        "Released under the MIT license. Licensed under the MIT License",
+    ) == [
+        [("MIT", 1.0, 0, 8)],
+        [("MIT", 1.0, 0, 10)],
+        [("Apache-2.0", 1.0, 0, 13)],
+        [("MIT", 1.0, 5, 10), ("MIT", 0.8, 1, 5)],
+    ]
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None), (2, ""), (None, "All rights reserved"), (3, "é"), (3, "é")]
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows)))
