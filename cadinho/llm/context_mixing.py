@@ -5,7 +5,8 @@ tables give the log-odds seen after the last 0 to 4 bytes. A weight set, chosen
 contexts have, adds them up, and a learned correction refines the sum. While a text is read, each term's gain adapts.
 
 A *gram* is a byte above the four before it, in one integer. All that the tables say about a byte depends on its gram
-alone, so it is worked out once per distinct gram.
+alone, so it is worked out once per distinct gram. Each half of the byte has one *context* per order. A hash table of
+whole keys leads from a context to its own line of 16 slots, so no two contexts share counts.
 """
 
 from dataclasses import dataclass
@@ -20,8 +21,6 @@ from cadinho.llm.words import GOLDEN, running_offsets, scrambled
 
 CONTEXT_BYTES = 4
 ORDERS = CONTEXT_BYTES + 1
-_SLOT_BITS = 20
-SLOTS = ORDERS << _SLOT_BITS
 
 # No UTF-8 text holds this byte. It ends a text, and stands in for the context before its start.
 _BORDER = b"\xff" * CONTEXT_BYTES
@@ -44,6 +43,9 @@ _BIT = np.arange(256)[:, None] >> (7 - _DECISIONS) & 1
 _PREFIX = np.arange(256, 512)[:, None] >> (8 - _DECISIONS)
 _HALF_PREFIX = _PREFIX & ((1 << _DECISIONS % 4) - 1) | 1 << _DECISIONS % 4
 _AGAINST = (1 - 2 * _BIT).astype(np.float32)
+# By bit, half byte and slot: 1 if that half byte takes that bit in that slot.
+_TAKES = np.zeros((2, 16, 16), np.float32)
+_TAKES[_BIT[:16, 4:], np.arange(16)[:, None], _HALF_PREFIX[:16, 4:]] = 1
 
 
 class ByteGrams(NamedTuple):
@@ -87,25 +89,89 @@ class Mixer(NamedTuple):
         return np.append(self.weights, self.corrections).astype(float)
 
 
+class SlotCounts(NamedTuple):
+    """How often a 0 and a 1 followed in each slot of the contexts in `lines`. A last, empty line stands for others."""
+
+    lines: pd.Index
+    zeros: np.ndarray
+    ones: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Self:
+        """From rows of a context's `key` and the counts of the 16 `halves` that can follow it. Rows may repeat."""
+        keys, firsts = np.unique(table["key"].to_numpy(), return_index=True)
+        halves = np.zeros((len(keys) + 1, 16), np.float32)
+        halves[:-1] = pc.list_flatten(table["halves"]).to_numpy().reshape(-1, 16)[firsts]
+        return cls(pd.Index(keys), *((halves @ takes).ravel() for takes in _TAKES))
+
+
 @dataclass(frozen=True)
 class BitPredictors:
-    """What the hashed contexts say, by slot: the log-odds of a 1, and on how much evidence, from 0 to 3."""
+    """What the contexts say, by slot: the log-odds of a 1, and on how much evidence, from 0 to 3.
 
+    `rest` speaks for contexts that are not in `lines`.
+    """
+
+    lines: pd.Index
     log_odds: np.ndarray
     evidence: np.ndarray
+    rest: "BitPredictors | None" = None
 
     @classmethod
-    def of(cls, zeros: np.ndarray, ones: np.ndarray) -> Self:
-        log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT), dtype=np.float32)
-        return cls(log_odds, sum((zeros + ones >= step).view(np.uint8) for step in _EVIDENCE_STEPS))
+    def of(cls, counts: SlotCounts) -> Self:
+        return cls(counts.lines, *_predictions(counts.zeros, counts.ones))
+
+    def read(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log-odds by order, gram and decision, and the evidence of the two longest orders."""
+        slots = _slots(grams, self.lines)
+        log_odds, evidence = self.log_odds.take(slots), self.evidence.take(slots[-2:])
+        if self.rest is not None:
+            lacking = np.flatnonzero((slots[:, :, ::4].min(axis=0) < 0).any(axis=1))
+            for values, more in zip((log_odds, evidence), self.rest.read(grams[lacking])):
+                values[:, lacking] += more
+        return log_odds, evidence
+
+
+def contexts(grams: np.ndarray) -> np.ndarray:
+    """The context's key by order, gram and half of the byte."""
+    last, orders = _last_bytes(grams), np.arange(ORDERS)[:, None]
+    history = np.repeat(grams.view(np.int64) & ((1 << 8 * CONTEXT_BYTES) - 1), 2) >> 8 * (CONTEXT_BYTES - orders)
+    keys = history << 8 | orders << 5 | _PREFIX[:, ::4].take(last, axis=0).ravel()
+    return (keys.view(np.uint64) * GOLDEN).view(np.int64).reshape(ORDERS, -1, 2)
+
 
+def half_bytes(grams: np.ndarray) -> np.ndarray:
+    """The value by gram and half of the byte."""
+    return np.column_stack(np.divmod(_last_bytes(grams), 16))
 
-def decisions(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slot by order, gram and decision, and the bit by gram and decision."""
-    return _slots(grams), _BIT[_last_bytes(grams)]
 
+def missing_contexts(texts: pa.Array, lines: pd.Index) -> pa.ListArray:
+    """For each text, the distinct keys of its contexts that are not in `lines`."""
+    grams, found = ByteGrams.of(texts), []
+    for done in range(0, grams.counts.max(), _SEGMENT_BYTES):
+        going = np.flatnonzero(grams.counts > done)
+        sizes = np.minimum(grams.counts[going] - done, _SEGMENT_BYTES)
+        codes, distinct = pd.factorize(grams.runs(grams.starts[going] + done, sizes))
+        keys = np.hstack(contexts(distinct))
+        missing = lines.get_indexer(keys.ravel()).reshape(keys.shape) < 0
+        places = np.flatnonzero(missing.any(axis=1)[codes])
+        owners = going[np.searchsorted(np.cumsum(sizes), places, "right")]
+        rows, columns = np.nonzero(missing[codes[places]])
+        found.append(pd.DataFrame({"text": owners[rows], "key": keys[codes[places][rows], columns]}).drop_duplicates())
+    pairs = pd.concat(found).drop_duplicates().sort_values("text")
+    offsets = running_offsets(np.bincount(pairs["text"], minlength=len(texts)))
+    return pa.ListArray.from_arrays(offsets, pairs["key"].to_numpy())
 
-def train_mixer(grams: np.ndarray, counts: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
+
+def decisions(grams: np.ndarray, lines: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The slot by order, gram and decision, and the bit by gram and decision.
+
+    Slots are places in a table with these `lines`. Without any, they are numbered by their contexts' keys.
+    """
+    return _slots(grams, lines), _BIT[_last_bytes(grams)]
+
+
+def train_mixer(grams: np.ndarray, counts: np.ndarray, table: SlotCounts) -> Mixer:
     """Learn online, predicting a few grams and then taking an AdaGrad step, in an order given by their hashes.
 
     Each gram's own occurrence is first taken out of the slots' counts, so the weights suit text not seen before.
@@ -114,15 +180,15 @@ def train_mixer(grams: np.ndarray, counts: np.ndarray, zeros: np.ndarray, ones:
     squares = Mixer(*(np.ones(values.shape) for values in mixer))
     order = np.argsort(scrambled(grams))
     for chosen in np.array_split(order, len(order) // _TRAINING_GRAMS + 1):
-        slots, bits = decisions(grams[chosen])
-        seen = BitPredictors.of(zeros[slots] - (1 - bits), ones[slots] - bits)
-        gates = _gates(seen.evidence[-2:])
-        mixed = (seen.log_odds * mixer.weights[:, gates]).sum(axis=0)
+        slots, bits = decisions(grams[chosen], table.lines)
+        log_odds, evidence = _predictions(table.zeros[slots] - (1 - bits), table.ones[slots] - bits)
+        gates = _gates(evidence[-2:])
+        mixed = (log_odds * mixer.weights[:, gates]).sum(axis=0)
         cells = _cells(_last_bytes(grams[chosen]), mixed)
         error = counts[chosen, None] * (bits - _squash(mixed))
         left = counts[chosen, None] * (bits - _squash(mixed + mixer.corrections[cells]))
         slopes = Mixer(
-            np.stack([np.bincount(gates.ravel(), (error * inputs).ravel(), _GATES) for inputs in seen.log_odds]),
+            np.stack([np.bincount(gates.ravel(), (error * inputs).ravel(), _GATES) for inputs in log_odds]),
             np.bincount(cells.ravel(), left.ravel(), len(mixer.corrections)),
         )
         for values, slope, total in zip(mixer, slopes, squares):
@@ -172,9 +238,8 @@ def _opposing_terms(grams: np.ndarray, predictors: BitPredictors, mixer: Mixer)
     terms = np.zeros((len(grams) + 1, 8, _TERMS), np.float32)
     for start in range(0, len(grams), _CACHED_GRAMS):
         some = grams[start : start + _CACHED_GRAMS]
-        slots, last = _slots(some), _last_bytes(some)
-        gates = _gates(predictors.evidence.take(slots[-2:]))
-        weighted = predictors.log_odds.take(slots) * mixer.weights.take(gates, axis=1)
+        (log_odds, evidence), last = predictors.read(some), _last_bytes(some)
+        weighted = log_odds * mixer.weights.take(_gates(evidence), axis=1)
         correction = mixer.corrections.take(_cells(last, weighted.sum(axis=0)))
         signs = _AGAINST.take(last, axis=0)
         for place, term in enumerate([*weighted, correction]):
@@ -186,13 +251,16 @@ def _last_bytes(grams: np.ndarray) -> np.ndarray:
     return (grams >> 8 * CONTEXT_BYTES).view(np.int64)
 
 
-def _slots(grams: np.ndarray) -> np.ndarray:
-    """A context is hashed once per half byte, to 16 neighbouring slots, so that four decisions share a cache line."""
-    last, orders = _last_bytes(grams), np.arange(ORDERS)[:, None]
-    history = np.repeat(grams.view(np.int64) & ((1 << 8 * CONTEXT_BYTES) - 1), 2) >> 8 * (CONTEXT_BYTES - orders)
-    contexts = (history << 5 | _PREFIX[:, ::4].take(last, axis=0).ravel()).view(np.uint64)
-    lines = ((contexts * GOLDEN) >> (64 - _SLOT_BITS)).view(np.int64) & ~15 | orders << _SLOT_BITS
-    return np.repeat(lines.ravel(), 4).reshape(ORDERS, -1, 8) + _HALF_PREFIX.take(last, axis=0)
+def _slots(grams: np.ndarray, lines: pd.Index | None) -> np.ndarray:
+    """A context is looked up once per half byte, for 16 neighbouring slots, so four decisions share a cache line."""
+    keys = contexts(grams).ravel()
+    starts = (keys if lines is None else lines.get_indexer(keys)) << 4
+    return np.repeat(starts, 4).reshape(ORDERS, -1, 8) + _HALF_PREFIX.take(_last_bytes(grams), axis=0)
+
+
+def _predictions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    log_odds = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT), dtype=np.float32)
+    return log_odds, sum((zeros + ones >= step).view(np.uint8) for step in _EVIDENCE_STEPS)
 
 
 def _gates(evidence: np.ndarray) -> np.ndarray:

@@ -1,12 +1,12 @@
 """Score documents with a byte-level context-mixing model, beside an add-one word model as a baseline.
 
-Both learn from every training document. The byte model is hashed into tables of a fixed size, which are broadcast.
-The vocabulary has no bound: its commonest words are broadcast, and the others are joined.
+Both learn from every training document. Neither the byte contexts nor the vocabulary have a bound: the commonest of
+each are broadcast, and the others are joined.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,56 +14,85 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadinho.llm.batches import commonest, count_keys, per_text, share, struct_array
-from cadinho.llm.context_mixing import SLOTS, BitPredictors, ByteGrams, Mixer, code_lengths, decisions, train_mixer
-from cadinho.llm.frames import look_up, scratch, spare_name, whole_text
+from cadinho.llm.batches import chunks, commonest, count_keys, per_text, share, struct_array, valid_text
+from cadinho.llm.context_mixing import (
+    BitPredictors,
+    ByteGrams,
+    Mixer,
+    SlotCounts,
+    code_lengths,
+    contexts,
+    half_bytes,
+    missing_contexts,
+    train_mixer,
+)
+from cadinho.llm.frames import look_up, scratch, spare_name, text_digest, whole_text
 from cadinho.llm.words import Words, places_in, running_offsets, string_hashes
 from cadinho.operators.skew import splittable_join
 from cadinho.session import stage
 
 BROADCAST_WORDS = 1 << 20
+BROADCAST_CONTEXTS = 1 << 19
 
 # No word is empty, so the hash of the empty word is free to stand for the end of a text.
 _END = np.uint64(0)
 _LANE_GRAMS = 1 << 18
+_SCORES = "score double, bits_per_byte double"
 _HEAD_SUMS = "tokens long, known long, logs double, rest array<long>"
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """The fitted tables and weights: 26 MB, whatever the size of the corpus."""
+    """The weights, the `predictors` of the commonest contexts, and the stored counts of the `rest`, if any are left."""
 
     predictors: BitPredictors
     mixer: Mixer
+    rest: DataFrame | None = None
 
 
-def fit_byte_model(documents: DataFrame) -> ByteModel:
-    """Count the grams of all texts, fill the hashed tables from the counts, and learn the mixer on all distinct grams.
+def fit_byte_model(documents: DataFrame, broadcast_contexts: int = BROADCAST_CONTEXTS) -> ByteModel:
+    """Count the grams of all texts, add up the counts by context, and learn the mixer on all distinct grams.
 
     The grams are dealt into lanes of bounded size. Each lane learns online, and the lanes' weights are averaged, so
     the model does not depend on how the documents are partitioned. Without documents, every bit costs one bit.
+    Up to `broadcast_contexts` are held in memory, at 88 bytes each; scores do not depend on that number.
     """
     with scratch(documents.sparkSession, "byte-model") as keep:
         grams = keep(count_keys(documents, lambda texts: ByteGrams.of(texts).all()))
-        zeros, ones = _slot_counts(grams)
-        return ByteModel(BitPredictors.of(zeros, ones), _averaged_mixer(grams, zeros, ones))
+        head, rest = _head_and_rest(keep(_context_counts(grams)), broadcast_contexts)
+        mixer = _averaged_mixer(grams, head, rest)
+        return ByteModel(BitPredictors.of(SlotCounts.of(head)), mixer, rest)
 
 
 def score_bytes(documents: DataFrame, model: ByteModel) -> DataFrame:
     """`documents` with `score`, the log10 probability of the text and its end, and `bits_per_byte`, counting that end.
 
-    A null text scores as the empty one, which is just the end. Equal texts get equal scores. Nothing is shuffled.
+    A null text scores as the empty one, which is just the end. Equal texts get equal scores. Nothing is shuffled if
+    the whole model is broadcast. Otherwise the counts of each text's other contexts are first joined to it.
     """
-    shared, coded = share(documents.sparkSession, model), spare_name(documents, "coded")
+    shared = share(documents.sparkSession, replace(model, rest=None))
+    coded, rest = spare_name(documents, "coded"), spare_name(documents, "rest")
 
-    def code(texts: pa.Array) -> pa.StructArray:
-        bits = code_lengths(texts, shared().predictors, shared().mixer)
+    def code(texts: pa.Array, more: BitPredictors | None = None) -> pa.StructArray:
+        bits = code_lengths(texts, replace(shared().predictors, rest=more), shared().mixer)
         return struct_array(score=-bits * math.log10(2), bits_per_byte=bits / (pc.binary_length(texts).to_numpy() + 1))
 
+    def code_joined(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([code(texts[chunk], _joined_predictors(counts[chunk])) for chunk in chunks(texts)])
+
+    if model.rest is None:
+        scores = per_text(code, _SCORES)
+    else:
+        missing = per_text(lambda texts: missing_contexts(texts, shared().predictors.lines), "array<long>")
+        wanted = documents.select(text_digest(), missing).toDF("digest", "keys").dropDuplicates(["digest"])
+        found = splittable_join(wanted.selectExpr("digest", "explode(keys) AS key"), model.rest, "key")
+        notes = found.groupBy("digest").agg(F.collect_list(F.struct("key", "halves")))
+        documents = look_up(documents, text_digest(), notes, rest)
+        scores = F.arrow_udf(code_joined, _SCORES).asNondeterministic()(valid_text(), rest)
     return (
-        documents.withColumn(coded, per_text(code, "score double, bits_per_byte double"))
+        documents.withColumn(coded, scores)
         .withColumns({name: F.col(f"{coded}.{name}") for name in ("score", "bits_per_byte")})
-        .drop(coded)
+        .drop(coded, rest)
     )
 
 
@@ -123,35 +152,56 @@ def _head_sums(texts: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.Stru
     )
 
 
-def _slot_counts(grams: DataFrame) -> np.ndarray:
-    """How often a 0 and a 1 followed in each slot. At most two rows per slot are collected."""
+def _context_counts(grams: DataFrame) -> DataFrame:
+    """For each context's `key`, its `count` and how often each of the 16 `halves` followed it."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * SLOTS, np.int64)
         for batch in batches:
-            slots, bits = decisions(batch["key"].to_numpy().view(np.uint64))
-            times = np.broadcast_to(batch["count"].to_numpy()[:, None], slots.shape)
-            np.add.at(counts, (2 * slots + bits).ravel(), times.ravel())
-        used = np.flatnonzero(counts)
-        yield from pa.table({"cell": used.astype(np.int32), "count": counts[used]}).to_batches(1 << 16)
+            some = batch["key"].to_numpy().view(np.uint64)
+            columns = np.broadcast_arrays(contexts(some), half_bytes(some), batch["count"].to_numpy()[:, None])
+            rows = pa.table([values.ravel() for values in columns], ["key", "half", "count"])
+            summed = rows.group_by(["key", "half"], use_threads=False).aggregate([("count", "sum")])
+            yield from summed.select(["key", "half", "count_sum"]).rename_columns(rows.column_names).to_batches()
 
-    summed = grams.mapInArrow(tally, "cell int, count long").groupBy("cell").agg(F.expr("float(sum(count)) AS count"))
-    counts = np.zeros(2 * SLOTS, np.float32)
-    for batch in summed.toArrow().to_batches():
-        counts[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return counts.reshape(SLOTS, 2).T
+    halves = F.array(*(F.expr(f"float(sum(if(half = {half}, count, 0)))") for half in range(16)))
+    followed = grams.mapInArrow(tally, "key long, half long, count long").groupBy("key")
+    return followed.agg(halves.alias("halves"), F.sum("count").alias("count"))
 
 
-def _averaged_mixer(grams: DataFrame, zeros: np.ndarray, ones: np.ndarray) -> Mixer:
+def _head_and_rest(counts: DataFrame, limit: int) -> tuple[pa.Table, DataFrame | None]:
+    """The `key` and `halves` of up to `limit` of the commonest contexts, collected, and of any others, stored."""
+    if counts.count() <= limit:
+        return counts.drop("count").toArrow(), None
+    _, common = commonest(counts.drop("halves"), limit)
+    in_head = F.col("count") >= int(common.min()) if len(common) else F.lit(False)
+    return counts.where(in_head).drop("count").toArrow(), stage(counts.where(~in_head).drop("count"))
+
+
+def _joined_predictors(counts: pa.ListArray) -> BitPredictors:
+    return BitPredictors.of(SlotCounts.of(pa.Table.from_struct_array(counts.flatten())))
+
+
+def _averaged_mixer(grams: DataFrame, head: pa.Table, rest: DataFrame | None) -> Mixer:
     lanes = math.ceil(grams.count() / _LANE_GRAMS)
     if not lanes:
         return Mixer.untrained()
-    tables = share(grams.sparkSession, (zeros, ones))
+    shared, weights = share(grams.sparkSession, head), "place long, value double"
+
+    def wanted(lane: pa.Table) -> pa.Table:
+        keys = np.setdiff1d(contexts(lane["key"].to_numpy().view(np.uint64)), shared()["key"].to_numpy())
+        return pa.table({"lane": np.full(len(keys), lane["lane"][0].as_py()), "key": keys})
 
-    def learn(lane: pa.Table) -> pa.Table:
-        values = train_mixer(lane["key"].to_numpy().view(np.uint64), lane["count"].to_numpy(), *tables()).flat()
+    def learn(lane: pa.Table, *joined: pa.Table) -> pa.Table:
+        more = (rows.select(shared().column_names).cast(shared().schema) for rows in joined if len(rows))
+        table = SlotCounts.of(pa.concat_tables([shared(), *more]))
+        values = train_mixer(lane["key"].to_numpy().view(np.uint64), lane["count"].to_numpy(), table).flat()
         return pa.table({"place": np.arange(len(values)), "value": values})
 
     dealt = grams.withColumn("lane", F.pmod(F.xxhash64("key"), lanes)).groupBy("lane")
-    averaged = dealt.applyInArrow(learn, "place long, value double").groupBy("place").agg(F.avg("value").alias("value"))
+    if rest is None:
+        learned = dealt.applyInArrow(lambda lane: learn(lane), weights)
+    else:
+        found = splittable_join(stage(dealt.applyInArrow(wanted, "lane long, key long")), rest, "key")
+        learned = dealt.cogroup(found.groupBy("lane")).applyInArrow(lambda lane, rows: learn(lane, rows), weights)
+    averaged = learned.groupBy("place").agg(F.avg("value").alias("value"))
     return Mixer.from_flat(averaged.toArrow().sort_by("place")["value"].to_numpy())

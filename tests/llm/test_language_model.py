@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cadinho.llm import context_mixing
+from cadinho.llm import context_mixing, frames
 from cadinho.llm.context_mixing import ByteGrams, Mixer, code_lengths, decisions
 from cadinho.llm.language_model import count_tokens, fit_byte_model, score_bytes, score_tokens
 from tests.llm.support import add_one_scores, assert_clashing_columns_intact, documents, with_clashing_columns
@@ -84,6 +84,25 @@ def test_the_model_does_not_depend_on_the_partitioning(other_spark, model):
     assert (again.predictors.log_odds == model.predictors.log_odds).all()
 
 
+def test_contexts_never_share_slots_however_many_there_are():
+    histories = np.unique(np.random.default_rng(1).integers(0, 1 << 32, 100_000, dtype=np.uint64))
+    slots, _ = decisions(histories)
+    assert len(np.unique(slots[-1, :, 0])) == len(histories)
+
+
+@pytest.mark.parametrize("broadcast_contexts", [0, 200])
+def test_joined_contexts_score_as_broadcast_ones_do(other_spark, model, monkeypatch, broadcast_contexts):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    split = fit_byte_model(documents(other_spark, enumerate(sentences(1, 300))), broadcast_contexts)
+    assert len(split.predictors.lines) <= broadcast_contexts
+    assert len(split.predictors.lines) + split.rest.count() == len(model.predictors.lines)
+    assert (split.mixer.flat() == model.mixer.flat()).all()
+    texts = [None, "", "zzz", "moss", "moss", *sentences(7, 3), "x" * 300_000 + " under bridge"]
+    scored = score_bytes(with_clashing_columns(documents(other_spark, enumerate(texts))), split)
+    expected = -bits(model, *(text or "" for text in texts)) * math.log10(2)
+    assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 3, 1000])
 def test_the_baseline_equals_brute_force_on_odd_rows(spark, model, broadcast_words):
     training = [*sentences(5, 20), None, "", "Moss ÉTÉ </s>"]
