@@ -5,11 +5,13 @@ tables give the log-odds seen after the last 0 to 4 bytes. A weight set, chosen
 contexts have, adds them up, and a learned correction refines the sum. While a text is read, each term's gain adapts.
 
 A *gram* is a byte above the four before it, in one integer. All that the tables say about a byte depends on its gram
-alone, so it is worked out once per distinct gram. Each half of the byte has one *context* per order. A hash table of
-whole keys leads from a context to its own line of 16 slots, so no two contexts share counts.
+alone, so it is worked out per distinct gram and kept for later texts. Each half of the byte has one *context* per
+order. A hash table of whole keys leads from a context to its own line of 16 slots, so no two contexts share counts.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -17,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cadinho.llm.words import GOLDEN, running_offsets, scrambled
+from cadinho.llm.words import GOLDEN, run_starts, running_offsets, scrambled
 
 CONTEXT_BYTES = 4
 ORDERS = CONTEXT_BYTES + 1
@@ -34,6 +36,9 @@ _TRAINING_GRAMS, _TRAINING_RATE = 128, 0.05
 _BLOCK_BYTES, _GAIN_RATE, _GAIN_INERTIA = 128, 0.1, 1e4
 _SEGMENT_BYTES = 1 << 18
 _CACHED_GRAMS = 2048
+_MEMO_ROWS, _PLACES_PER_ROW = 1 << 18, 8
+_NO_GRAM = np.uint64(1 << 8 * ORDERS)
+_NAMES = 1 << 8 * CONTEXT_BYTES + 8
 # No bit is ruled out by more than these log-odds, which keeps the product of two surprises within a float32.
 _SUREST = 30
 
@@ -132,12 +137,57 @@ class BitPredictors:
         return log_odds, evidence
 
 
+class GramMemo:
+    """Rows of `values` that one model gave for recent grams, since most grams of a text occur in earlier texts too.
+
+    A gram is found by its hash and compared whole. One that was displaced is worked out again, so no result depends on
+    what is held. There are `_MEMO_ROWS` rows from the first use on, or more if one call needs them. Row 0 stays zero.
+    """
+
+    def __init__(self, row_type: np.dtype):
+        self._row_type = row_type
+        self._start_afresh(1)
+
+    @classmethod
+    def for_code_lengths(cls) -> Self:
+        return cls(np.dtype((np.float32, (8, _TERMS))))
+
+    @classmethod
+    def for_missing_contexts(cls) -> Self:
+        return cls(np.dtype(np.uint16))
+
+    def rows(self, grams: np.ndarray, work_out: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Each gram's row, valid until the next call. New grams take the rows that this call does not need, in turn."""
+        rows = self._rows.take(self._places(grams)).astype(np.intp)
+        missed = np.flatnonzero(self._grams.take(rows) != grams)
+        codes, new = pd.factorize(grams[missed], size_hint=len(missed) // 8)
+        rows[missed] = 0
+        idle = np.ones(len(self._grams), bool)
+        idle[rows] = idle[0] = False
+        free = np.flatnonzero(idle)
+        if len(free) < len(new):
+            needed = len(idle) - len(free) + len(new)
+            self._start_afresh(max(_MEMO_ROWS, needed + needed // 4))
+            return self.rows(grams, work_out)
+        taken = np.roll(free, -np.searchsorted(free, self._newest, "right"))[: len(new)]
+        for start in range(0, len(new), _CACHED_GRAMS):
+            some, theirs = new[start : start + _CACHED_GRAMS], taken[start : start + _CACHED_GRAMS]
+            self.values[theirs], self._grams[theirs] = work_out(some), some
+            self._rows[self._places(some)], self._newest = theirs, theirs[-1]
+        rows[missed] = taken[codes]
+        return rows
+
+    def _start_afresh(self, size: int) -> None:
+        self.values, self._grams = np.zeros(size, self._row_type), np.full(size, _NO_GRAM)
+        self._rows, self._newest = np.zeros(size * _PLACES_PER_ROW, np.int32), 0
+
+    def _places(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * GOLDEN >> 65 - len(self._rows).bit_length()).view(np.int64)
+
+
 def contexts(grams: np.ndarray) -> np.ndarray:
     """The context's key by order, gram and half of the byte."""
-    last, orders = _last_bytes(grams), np.arange(ORDERS)[:, None]
-    history = np.repeat(grams.view(np.int64) & ((1 << 8 * CONTEXT_BYTES) - 1), 2) >> 8 * (CONTEXT_BYTES - orders)
-    keys = history << 8 | orders << 5 | _PREFIX[:, ::4].take(last, axis=0).ravel()
-    return (keys.view(np.uint64) * GOLDEN).view(np.int64).reshape(ORDERS, -1, 2)
+    return _hashed(_context_names(grams))
 
 
 def half_bytes(grams: np.ndarray) -> np.ndarray:
@@ -145,22 +195,31 @@ def half_bytes(grams: np.ndarray) -> np.ndarray:
     return np.column_stack(np.divmod(_last_bytes(grams), 16))
 
 
-def missing_contexts(texts: pa.Array, lines: pd.Index) -> pa.ListArray:
-    """For each text, the distinct keys of its contexts that are not in `lines`."""
+def missing_contexts(texts: pa.Array, lines: pd.Index, memo: GramMemo | None = None) -> pa.ListArray:
+    """For each text, the distinct keys of its contexts that are not in `lines`.
+
+    Calls with the same `lines` may share a `memo`.
+    """
     grams, found = ByteGrams.of(texts), []
+    memo, flags = memo or GramMemo.for_missing_contexts(), 1 << np.arange(2 * ORDERS, dtype=np.uint16)
+
+    def flag_missing(distinct: np.ndarray) -> np.ndarray:
+        keys = np.hstack(contexts(distinct))
+        return (lines.get_indexer(keys.ravel()).reshape(keys.shape) < 0) @ flags
+
     for done in range(0, grams.counts.max(), _SEGMENT_BYTES):
         going = np.flatnonzero(grams.counts > done)
         sizes = np.minimum(grams.counts[going] - done, _SEGMENT_BYTES)
-        codes, distinct = pd.factorize(grams.runs(grams.starts[going] + done, sizes))
-        keys = np.hstack(contexts(distinct))
-        missing = lines.get_indexer(keys.ravel()).reshape(keys.shape) < 0
-        places = np.flatnonzero(missing.any(axis=1)[codes])
+        segment = grams.runs(grams.starts[going] + done, sizes)
+        codes = memo.rows(segment, flag_missing)
+        missing = memo.values.take(codes)
+        places = np.flatnonzero(missing > 0)
         owners = going[np.searchsorted(np.cumsum(sizes), places, "right")]
-        rows, columns = np.nonzero(missing[codes[places]])
-        found.append(pd.DataFrame({"text": owners[rows], "key": keys[codes[places][rows], columns]}).drop_duplicates())
-    pairs = pd.concat(found).drop_duplicates().sort_values("text")
-    offsets = running_offsets(np.bincount(pairs["text"], minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets, pairs["key"].to_numpy())
+        rows, columns = np.nonzero(missing[places, None] & flags)
+        names = _context_names(segment[places])[columns // 2, rows, columns % 2]
+        found.append(_ascending_set(owners[rows] * _NAMES + names))
+    owners, names = np.divmod(_ascending_set(np.concatenate(found)), _NAMES)
+    return pa.ListArray.from_arrays(running_offsets(np.bincount(owners, minlength=len(texts))), _hashed(names))
 
 
 def decisions(grams: np.ndarray, lines: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -197,23 +256,25 @@ def train_mixer(grams: np.ndarray, counts: np.ndarray, table: SlotCounts) -> Mix
     return mixer
 
 
-def code_lengths(texts: pa.Array, predictors: BitPredictors, mixer: Mixer) -> np.ndarray:
+def code_lengths(texts: pa.Array, predictors: BitPredictors, mixer: Mixer, memo: GramMemo | None = None) -> np.ndarray:
     """The bits that each text and its end mark take.
 
     Texts are read side by side in blocks. A block is coded with gains learned from the text's earlier blocks alone,
     so the lengths are those of a real code, and no text affects another. Very long texts go in several segments.
+    Calls for one model may share a `memo`, if each call's `predictors` hold all that the model knows of its texts.
     """
     grams = ByteGrams.of(texts)
+    memo, terms_of = memo or GramMemo.for_code_lengths(), partial(_opposing_terms, predictors=predictors, mixer=mixer)
     order = np.argsort(-grams.counts, kind="stable")
     starts, counts = grams.starts[order], grams.counts[order]
     gains = np.ones((len(texts), _TERMS), np.float32)
     squares, bits = np.full_like(gains, _GAIN_INERTIA), np.zeros(len(texts))
     for done in range(0, counts[0], _SEGMENT_BYTES):
         sizes = np.minimum(counts[counts > done] - done, _SEGMENT_BYTES)
-        distinct, blocks, offsets = _in_blocks(grams.runs(starts[: len(sizes)] + done, sizes), sizes)
-        terms, lengths = _opposing_terms(distinct, predictors, mixer), np.diff(offsets)
+        blocks, offsets = _in_blocks(memo.rows(grams.runs(starts[: len(sizes)] + done, sizes), terms_of), sizes)
+        lengths = np.diff(offsets)
         for block, going in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
-            inputs = terms.take(blocks[offsets[:going] + block], axis=0).reshape(going, -1, _TERMS)
+            inputs = memo.values.take(blocks[offsets[:going] + block], axis=0).reshape(going, -1, _TERMS)
             surprise = 1 + np.exp(np.minimum(inputs @ gains[:going, :, None], _SUREST)).reshape(going, 2, -1)
             bits[:going] += np.log(surprise[:, 0] * surprise[:, 1]).sum(axis=1, dtype=float) / np.log(2)
             slopes = ((1 / surprise - 1).reshape(going, 1, -1) @ inputs)[:, 0]
@@ -223,28 +284,38 @@ def code_lengths(texts: pa.Array, predictors: BitPredictors, mixer: Mixer) -> np
     return (bits - 8 * (-counts % _BLOCK_BYTES))[np.argsort(order)]
 
 
-def _in_blocks(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct grams, rows of indexes into them, and the offsets between the texts' rows. Padding is -1."""
-    codes, distinct = pd.factorize(grams, size_hint=len(grams) // 8)
+def _in_blocks(rows: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' `rows` in blocks, and the offsets between the texts' blocks. Padding is row 0."""
     padding = -sizes % _BLOCK_BYTES
     real = np.repeat(np.tile([True, False], len(sizes)), np.column_stack([sizes, padding]).ravel())
-    blocks = np.full(len(real), -1)
-    blocks[real] = codes
-    return distinct, blocks.reshape(-1, _BLOCK_BYTES), running_offsets((sizes + padding) // _BLOCK_BYTES)
+    blocks = np.zeros(len(real), np.intp)
+    blocks[real] = rows
+    return blocks.reshape(-1, _BLOCK_BYTES), running_offsets((sizes + padding) // _BLOCK_BYTES)
 
 
 def _opposing_terms(grams: np.ndarray, predictors: BitPredictors, mixer: Mixer) -> np.ndarray:
-    """By gram and decision, each order's weighted log-odds and the correction, against the true bit. Then zeros."""
-    terms = np.zeros((len(grams) + 1, 8, _TERMS), np.float32)
-    for start in range(0, len(grams), _CACHED_GRAMS):
-        some = grams[start : start + _CACHED_GRAMS]
-        (log_odds, evidence), last = predictors.read(some), _last_bytes(some)
-        weighted = log_odds * mixer.weights.take(_gates(evidence), axis=1)
-        correction = mixer.corrections.take(_cells(last, weighted.sum(axis=0)))
-        signs = _AGAINST.take(last, axis=0)
-        for place, term in enumerate([*weighted, correction]):
-            terms[start : start + len(some), :, place] = term * signs
-    return terms
+    """By gram and decision, each order's weighted log-odds and the correction, against the true bit."""
+    (log_odds, evidence), last = predictors.read(grams), _last_bytes(grams)
+    weighted = log_odds * mixer.weights.take(_gates(evidence), axis=1)
+    correction = mixer.corrections.take(_cells(last, weighted.sum(axis=0)))
+    signs = _AGAINST.take(last, axis=0)
+    return np.stack([term * signs for term in (*weighted, correction)], axis=-1)
+
+
+def _context_names(grams: np.ndarray) -> np.ndarray:
+    """By order, gram and half of the byte, a number below `_NAMES` that stands for that context alone."""
+    last, orders = _last_bytes(grams), np.arange(ORDERS)[:, None]
+    history = np.repeat(grams.view(np.int64) & ((1 << 8 * CONTEXT_BYTES) - 1), 2) >> 8 * (CONTEXT_BYTES - orders)
+    return (history << 8 | orders << 5 | _PREFIX[:, ::4].take(last, axis=0).ravel()).reshape(ORDERS, -1, 2)
+
+
+def _hashed(names: np.ndarray) -> np.ndarray:
+    return (names.view(np.uint64) * GOLDEN).view(np.int64)
+
+
+def _ascending_set(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_starts(values)]
 
 
 def _last_bytes(grams: np.ndarray) -> np.ndarray:

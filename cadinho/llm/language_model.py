@@ -18,6 +18,7 @@ from cadinho.llm.batches import chunks, commonest, count_keys, per_text, share,
 from cadinho.llm.context_mixing import (
     BitPredictors,
     ByteGrams,
+    GramMemo,
     Mixer,
     SlotCounts,
     code_lengths,
@@ -72,9 +73,11 @@ def score_bytes(documents: DataFrame, model: ByteModel) -> DataFrame:
     """
     shared = share(documents.sparkSession, replace(model, rest=None))
     coded, rest = spare_name(documents, "coded"), spare_name(documents, "rest")
+    # The memos are sent empty, and each task fills its own.
+    terms, gaps = GramMemo.for_code_lengths(), GramMemo.for_missing_contexts()
 
     def code(texts: pa.Array, more: BitPredictors | None = None) -> pa.StructArray:
-        bits = code_lengths(texts, replace(shared().predictors, rest=more), shared().mixer)
+        bits = code_lengths(texts, replace(shared().predictors, rest=more), shared().mixer, terms)
         return struct_array(score=-bits * math.log10(2), bits_per_byte=bits / (pc.binary_length(texts).to_numpy() + 1))
 
     def code_joined(texts: pa.Array, counts: pa.Array) -> pa.Array:
@@ -83,7 +86,7 @@ def score_bytes(documents: DataFrame, model: ByteModel) -> DataFrame:
     if model.rest is None:
         scores = per_text(code, _SCORES)
     else:
-        missing = per_text(lambda texts: missing_contexts(texts, shared().predictors.lines), "array<long>")
+        missing = per_text(lambda texts: missing_contexts(texts, shared().predictors.lines, gaps), "array<long>")
         wanted = documents.select(text_digest(), missing).toDF("digest", "keys").dropDuplicates(["digest"])
         found = splittable_join(wanted.selectExpr("digest", "explode(keys) AS key"), model.rest, "key")
         notes = found.groupBy("digest").agg(F.collect_list(F.struct("key", "halves")))

@@ -1,13 +1,14 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cadinho.llm import context_mixing, frames
-from cadinho.llm.context_mixing import ByteGrams, Mixer, code_lengths, decisions
+from cadinho.llm import batches, context_mixing, frames
+from cadinho.llm.context_mixing import BitPredictors, ByteGrams, Mixer, code_lengths, decisions, missing_contexts
 from cadinho.llm.language_model import count_tokens, fit_byte_model, score_bytes, score_tokens
 from tests.llm.support import add_one_scores, assert_clashing_columns_intact, documents, with_clashing_columns
 
@@ -103,6 +104,43 @@ def test_joined_contexts_score_as_broadcast_ones_do(other_spark, model, monkeypa
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("broadcast_contexts", [200, 10_000])
+def test_a_task_does_not_look_up_the_same_grams_for_every_chunk(spark, monkeypatch, broadcast_contexts):
+    fitted = fit_byte_model(documents(spark, enumerate(sentences(1, 300))), broadcast_contexts)
+    head, looked_up = fitted.predictors, spark.sparkContext.accumulator(0)
+
+    class CountedLines:
+        def get_indexer(self, keys):
+            looked_up.add(len(keys))
+            return head.lines.get_indexer(keys)
+
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 8000)
+    texts = sentences(8, 200)
+    counted = replace(fitted, predictors=BitPredictors(CountedLines(), head.log_odds, head.evidence))
+    assert len(score_bytes(documents(spark, enumerate(texts)).repartition(1), counted).collect()) == len(texts)
+    passes = 1 if fitted.rest is None else 2
+    once = passes * context_mixing.contexts(np.unique(ByteGrams.of(pa.array(texts)).all())).size
+    assert once <= looked_up.value < 1.1 * once
+
+
+@pytest.mark.parametrize(("rows", "places_per_row"), [(1, 2), (2000, 2), (2000, 8), (100_000, 8)])
+def test_results_do_not_depend_on_what_a_memo_holds(model, monkeypatch, rows, places_per_row):
+    rng, lines = random.Random(9), model.predictors.lines[::2]
+    # Noise made up for the test, whose many grams displace those of the words.
+    noise = ["".join(rng.choices("abcdeé \0", k=rng.choice([0, 20, 1000]))) for _ in range(30)]
+    chunks = [["\0" * 9, *sentences(seed, 2), text] for seed, text in enumerate(noise)]
+    alone = [bits(model, *texts) for texts in chunks]
+    monkeypatch.setattr(context_mixing, "_MEMO_ROWS", rows)
+    monkeypatch.setattr(context_mixing, "_PLACES_PER_ROW", places_per_row)
+    terms, gaps = context_mixing.GramMemo.for_code_lengths(), context_mixing.GramMemo.for_missing_contexts()
+    for texts, expected in zip(chunks, alone):
+        assert (code_lengths(pa.array(texts), model.predictors, model.mixer, terms) == expected).all()
+        for text, keys in zip(texts, missing_contexts(pa.array(texts), lines, gaps).to_pylist(), strict=True):
+            wanted = context_mixing.contexts(ByteGrams.of(pa.array([text])).all())
+            assert sorted(keys) == np.setdiff1d(wanted, lines).tolist()
+    assert len(terms.values) == len(gaps.values) <= max(rows, 2000)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 3, 1000])
 def test_the_baseline_equals_brute_force_on_odd_rows(spark, model, broadcast_words):
     training = [*sentences(5, 20), None, "", "Moss ÉTÉ </s>"]
