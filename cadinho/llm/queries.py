@@ -122,7 +122,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _texts(spark, data_dir).withColumn("held_out", in_fold(*LANGUAGE_MODEL_HOLDOUT))
     training = documents.where("NOT held_out")
     # Bytes are scored where they are read, so the join with the word scores carries no text.
-    return score_tokens(score_bytes(documents, fit_byte_model(training)), count_tokens(training)).drop("text")
+    scored = score_tokens(score_bytes(documents, fit_byte_model(training)), count_tokens(training))
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
