gold_by_state: shuffle each child table only once

Symptom: Building Gold for every state shuffled about six times the size of its input.
Evidence: On 46 MB of input, history, goals and actions were shuffled whole to find their state (128 MB) and again to be grouped by it (114 MB).
Fix: The tasks that join a child now write it. To keep them small they hash-join where Spark measures the parent's partition as small, and split large partitions early. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 391 s, shuffle 2.73 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 1632 -> 1587 s, shuffle 16.24 -> 9.57 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 3.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 372 -> 381 s, shuffle 2.70 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 604 -> 302 MB.

@@ -5,14 +5,14 @@ from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cadinho.functions.names import MissingColumns
 from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.narrowing import Members, inherit_labels, keep_linked, keep_members
 from cadinho.plans.report import Outcome, Skip, Status, attempt, attempt_all
 from cadinho.plans.resume import new_stamp, reuse_if_finished, stamp_of
-from cadinho.session import Result, concurrently
+from cadinho.session import Result, concurrently, session_settings
 from cadinho.sources.tables import TableSource, TableStore
 
 TIER = "gold"
@@ -141,6 +141,7 @@ def refresh_by_label(
     """Build the Gold family of every group at once, in tables partitioned by the new column `name`.
 
     Root rows get their `label`; a child row appears once under each label that its parent rows have.
+    Each table is shuffled once. A child is written by the tasks that join it, each adding one file per label.
     """
     views = silver.read_all(*lineage.tables)
     for table in lineage.tables:
@@ -151,7 +152,25 @@ def refresh_by_label(
             views[table] = inherit_labels(views[table], views[rule.parent], rule, name)
 
     def publish(table: str) -> int:
-        # Rebalancing gathers a small group in one file and spreads a large one over many tasks.
-        return gold.replace(table, views[table].hint("rebalance", name), partition_by=[name])
-
-    return attempt_all(gold.spark, TIER, lineage.tables, publish)
+        rows = views[table]
+        if isinstance(lineage.rule(table), Root):
+            # Rebalancing gathers a small group in one file and spreads a large one over many tasks.
+            rows = rows.hint("rebalance", name)
+        return gold.replace(table, rows, partition_by=[name])
+
+    with session_settings(gold.spark, _join_and_write_settings(gold.spark)):
+        return attempt_all(gold.spark, TIER, lineage.tables, publish)
+
+
+def _join_and_write_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a task small although it both joins its rows and sorts them by label."""
+    task_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return {
+        # A hash join needs no sort of its own. Beyond this size of labels, Spark keeps the merge join, which can spill.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": task_size,
+        # Nothing evens the tasks out after the join, so it must split its large partitions early.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": task_size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        # The labels grow with the parent, and a broadcast would leave each task a whole input split to sort.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }

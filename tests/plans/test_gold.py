@@ -7,8 +7,8 @@ from cadinho.lineage import Lineage, Link, Root
 from cadinho.plans.audit import audit_gold
 from cadinho.plans.gold import Cascade, EmptyParent, gold_views, refresh_by_label
 from cadinho.plans.membership import apply_member_change
-from cadinho.session import small_table
-from tests.support import bag, statuses
+from cadinho.session import session_settings, small_table
+from tests.support import bag, plan_of, statuses
 
 LINEAGE = Lineage(
     [Root("plan", "owner")],
@@ -154,3 +154,48 @@ def test_a_row_appears_once_under_each_label_of_its_parents(cascade):
     actions = cascade.gold.read("action")
     assert bag(actions) == bag([(10, "a"), (10, "a"), (10, "c"), (10, "c"), (11, "a"), (20, "a"), (20, "b"), (30, "c")])
     assert {file.split("/")[-2] for file in actions.inputFiles()} == {"team=a", "team=b", "team=c"}
+
+
+def plans_of_labelled_writes(cascade, lineage, monkeypatch):
+    """By table, the plan that adaptive execution ends up with for the rows that are written."""
+    written = {}
+
+    def run(table, rows, **_):
+        written[table] = rows
+        return len(rows.collect())
+
+    monkeypatch.setattr(cascade.gold, "replace", run)
+    refresh_by_label(cascade.silver, cascade.gold, lineage, "team", F.col("owner"))
+    return {table: plan_of(rows) for table, rows in written.items()}
+
+
+def test_a_labelled_child_is_neither_sorted_for_its_join_nor_shuffled_after_it(spark, cascade, monkeypatch):
+    settings = spark.conf.getAll
+    plans = plans_of_labelled_writes(cascade, LINEAGE, monkeypatch)
+    assert [table for table, plan in plans.items() if "REBALANCE" in plan] == ["plan"]
+    for link in LINEAGE.links:
+        final_plan = plans[link.table].partition("== Initial Plan ==")[0]
+        assert "ShuffledHashJoin" in final_plan and "Sort" not in final_plan and "Broadcast" not in final_plan
+    assert spark.conf.getAll == settings
+
+
+def test_the_rows_of_a_hot_link_are_labelled_by_several_tasks(spark, cascade, monkeypatch):
+    ids = spark.range(30_000, numPartitions=4)
+    cascade.silver.replace("plan", ids.where("id < 1000").selectExpr("id AS plan", "string(id % 3) AS owner"))
+    cascade.silver.replace("event", ids.selectExpr("if(id % 5 = 0, 0, id % 1000) AS plan", "md5(string(id)) AS note"))
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        plans = plans_of_labelled_writes(cascade, LINEAGE.leading_to("event"), monkeypatch)
+    assert "ShuffledHashJoin(skew=true)" in plans["event"]
+
+
+def test_null_labels_are_inherited_but_null_and_unknown_links_belong_nowhere(spark, cascade):
+    def refresh():
+        return statuses(refresh_by_label(cascade.silver, cascade.gold, LINEAGE, "team", F.col("owner")))
+
+    cascade.silver.replace("event", small_table(spark, [(3,), (4,), (4,), (9,), (None,)], "plan bigint"))
+    assert refresh()["plan"] == ("written", 7)
+    assert bag(cascade.gold.read("event")) == bag([(3, "c"), (4, None), (4, None)])
+
+    cascade.silver.replace("plan", small_table(spark, [], SILVER["plan"][1]))
+    assert refresh() == dict.fromkeys(SILVER, ("written", 0))
+    assert cascade.gold.read("action").isEmpty()
