silver_key_conflicts: compare whole rows only where a key repeats

Symptom: Looking for repeated and conflicting ids shuffled three times the size of the tables.
Evidence: On 58 MB of input, 153 of 175 MB of shuffle were whole rows grouped by all columns, although a row whose key occurs once can neither repeat nor conflict.
Fix: Count the key column first. A Bloom filter of the repeated keys, never more than a million words a table, then drops most other rows at the scan. The rest are compared as before, so the counts stay exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 319 -> 249 s, shuffle 1.79 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.67 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1268 -> 738 s, shuffle 10.68 -> 1.70 GB, spill 5.54 -> 1.02 GB, read 3.42 -> 4.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 398 -> 235 s, shuffle 1.77 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.67 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cadinho.functions.names import column, quoted
@@ -11,25 +11,56 @@ from cadinho.lineage import Link
 from cadinho.operators.combine import labelled_union, session_of
 from cadinho.operators.narrowing import as_integer, key_types
 from cadinho.operators.profiling import as_text
+from cadinho.operators.sieve import possible_matches
 from cadinho.operators.skew import digest_long_texts, splittable_join
-from cadinho.session import small_table
+from cadinho.session import checkpoint, small_table
+
+# The filter of repeated keys stops growing here, at a million words. Further keys only let more other rows through.
+MAX_SIEVED_KEYS = 4_000_000
+
+_KEY_HASH = "_key_hash"
 
 
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
-    """One row: the table's rows, null and distinct keys, exact repeats, and keys whose rows disagree."""
-    distinct = digest_long_texts(rows, key).groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
+    """One row: the table's rows, null and distinct keys, exact repeats, and keys whose rows disagree.
+
+    A row whose key occurs once can neither repeat nor conflict. So the key column is counted first, during the call,
+    and a Bloom filter of the repeated keys keeps most other rows from being shuffled. Those that pass add nothing.
+    """
+    repeated, totals = _count_keys(rows, key)
+    # Unlike the key, its hash is never null, so the rows without a key pass the filter as one more group.
+    suspects = possible_matches(
+        rows.withColumn(_KEY_HASH, F.xxhash64(column(key))),
+        repeated.select(F.xxhash64("key").alias(_KEY_HASH)),
+        _KEY_HASH,
+        min(totals["repeated_keys"], MAX_SIEVED_KEYS),
+    )
+    distinct = digest_long_texts(suspects, key).groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
     per_key = distinct.groupBy(column(key).alias("key")).agg(
         F.expr("sum(_copies) AS copies"), F.expr("count(*) AS variants")
     )
     return per_key.selectExpr(
-        "coalesce(sum(copies), 0) AS table_rows",
-        "coalesce(sum(copies) FILTER (WHERE key IS NULL), 0) AS null_keys",
-        "count(key) AS distinct_keys",
+        *(f"{totals[name]}L AS {name}" for name in ("table_rows", "null_keys", "distinct_keys")),
         "coalesce(sum(copies - variants), 0) AS repeated_rows",
         "count_if(key IS NOT NULL AND variants > 1) AS conflicting_keys",
     )
 
 
+def _count_keys(rows: DataFrame, key: str) -> tuple[DataFrame, dict[str, int]]:
+    """The keys that several rows have, null among them, and the totals that the key column alone gives."""
+    totals = Observation()
+    per_key = rows.groupBy(column(key).alias("key")).agg(F.count("*").alias("copies"))
+    observed = per_key.observe(
+        totals,
+        F.expr("coalesce(sum(copies), 0) AS table_rows"),
+        F.expr("coalesce(sum(if(key IS NULL, copies, 0)), 0) AS null_keys"),
+        F.expr("count(key) AS distinct_keys"),
+        F.expr("count_if(copies > 1) AS repeated_keys"),
+    )
+    repeated = checkpoint(observed.where("copies > 1").select("key"))
+    return repeated, totals.get
+
+
 def link_health(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
     """One row: the child's null links and orphans, the parent's childless keys, and the hottest link's rows."""
     link_type, key_type = key_types(child, parent, link)

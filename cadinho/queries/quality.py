@@ -11,6 +11,7 @@ from cadinho.operators.combine import labelled_union
 from cadinho.operators.snapshots import greatest_rows
 from cadinho.plans.silver import publish_split
 from cadinho.queries.inputs import TYPED_LINEAGE, new_warehouse, read_table, read_tables
+from cadinho.session import concurrently
 from cadinho.transfers import AUDIT_COLUMN, BENEFICIARY, OWN_KEYS
 
 # Of several deliveries of one event, the one that sorts last by these columns survives.
@@ -20,7 +21,8 @@ EVENT_PRECEDENCE = (AUDIT_COLUMN, "data_historico", "situacao", "id_plano_acao",
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table with a key of its own: missing ids, rows delivered twice, and ids whose rows disagree."""
     tables = read_tables(spark, data_dir, *(table for table in TYPED_LINEAGE.tables if OWN_KEYS[table]))
-    return labelled_union({table: integrity.key_conflicts(rows, OWN_KEYS[table]) for table, rows in tables.items()})
+    figures = concurrently(spark, lambda table: integrity.key_conflicts(tables[table], OWN_KEYS[table]), tables)
+    return labelled_union(dict(zip(tables, figures, strict=True)))
 
 
 def link_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
