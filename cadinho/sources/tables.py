@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from contextlib import suppress
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cadinho.session import concurrently
@@ -71,14 +71,17 @@ class TableStore(TableSource):
     ) -> None:
         """Make the given `partitions` hold their share of `rows`, even if that is nothing.
 
-        A dynamic overwrite cannot empty a partition, so in that rare case the whole table is replaced.
+        A dynamic overwrite cannot empty a partition. In the rare case that it leaves one out, the whole table is then
+        replaced by a copy without that partition.
         """
-        chosen = F.concat_ws("/", *partition_by).isin(["/".join(map(str, values)) for values in partitions])
-        rows = rows.where(chosen)
-        if rows.select(*partition_by).distinct().count() == len(partitions):
-            self.overwrite_partitions(table, rows, *partition_by)
-        else:
-            self.replace(table, self.read(table).where(~chosen).unionByName(rows), partition_by=partition_by)
+
+        def among(chosen: Collection[Sequence[int]]) -> Column:
+            return F.concat_ws("/", *partition_by).isin(["/".join(map(str, values)) for values in chosen])
+
+        rows, filled = partitions_noted(rows.where(among(partitions)), partition_by)
+        self.overwrite_partitions(table, rows, *partition_by)
+        if emptied := set(map(tuple, partitions)) - set(map(tuple, filled.get["partitions"])):
+            self.replace(table, self.read(table).where(~among(emptied)), partition_by=partition_by)
 
 
 class ParquetFiles(TableSource):
@@ -116,3 +119,9 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach a counter, `observation.get["rows"]`, that spares a second pass after a write."""
     observation = Observation()
     return rows.observe(observation, F.expr("count(*) AS rows")), observation
+
+
+def partitions_noted(rows: DataFrame, partition_by: Sequence[str]) -> tuple[DataFrame, Observation]:
+    """Like `counted`, for the distinct values of the partition columns: `observation.get["partitions"]`."""
+    observation = Observation()
+    return rows.observe(observation, F.collect_set(F.struct(*partition_by)).alias("partitions")), observation

@@ -15,7 +15,7 @@ from cadinho.lineage import Lineage, Link, Root
 from cadinho.operators.combine import union_all
 from cadinho.operators.narrowing import comparable_values, drop_linked, keep_linked, keep_members
 from cadinho.session import cached, concurrently
-from cadinho.sources.tables import TableStore
+from cadinho.sources.tables import TableStore, partitions_noted
 from cadinho.streaming.runner import BATCH, append_batch
 
 BUCKET = "link_bucket"
@@ -79,8 +79,10 @@ class _Step:
         buckets = [bucket for (bucket,) in newcomers.select(self._bucket(key_value)).distinct().collect()]
         waited = self.waiting.read_partitions(link.table, BUCKET, buckets).where(F.col(BATCH) < self.batch_id)
         released = keep_linked(waited, newcomers, link, parent_rows=new_parents, **options)
-        appended = self._append(entering.unionByName(released.drop(BUCKET, BATCH)), early)
-        if touched := released.select(BUCKET, BATCH).distinct().collect():
+        # The write to Gold also tells where its rows waited. Those that have only just arrived have nulls there.
+        entering, origins = partitions_noted(entering.unionByName(released, allowMissingColumns=True), [BUCKET, BATCH])
+        appended = self._append(entering.drop(BUCKET, BATCH), early)
+        if touched := [origin for origin in origins.get["partitions"] if origin[BATCH] is not None]:
             staying = drop_linked(waited, newcomers, link, parent_rows=new_parents, **options)
             self.waiting.rewrite_partitions(link.table, staying, [BUCKET, BATCH], touched)
         return appended

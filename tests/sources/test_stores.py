@@ -53,6 +53,22 @@ def test_rewriting_partitions_can_thin_them_out_or_empty_them(spark, any_warehou
         assert bag(store.read("t").select("id")) == bag(zip(left))
 
 
+def test_one_rewrite_fills_and_empties_partitions_and_computes_its_rows_once(spark, any_warehouse):
+    store, computed = any_warehouse.bronze, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(8, numPartitions=2).selectExpr("id", "id % 2 AS bucket", "id DIV 4 AS load")
+    store.overwrite_partitions("t", rows, "bucket", "load")
+    staying = store.read("t").where("id IN (0, 7)")
+    store.rewrite_partitions("t", staying.mapInArrow(count, staying.schema), ["bucket", "load"], [[0, 0], [1, 0]])
+    assert bag(store.read("t").select("id")) == bag(zip([0, 4, 5, 6, 7]))
+    assert computed.value == 2
+
+
 def test_no_metadata_grows_with_the_number_of_partitions(spark, tmp_path):
     store, found = FolderStore(spark, str(tmp_path)), []
     for load in range(4):
