silver_key_conflicts: build no filter when most keys repeat

Symptom: For a table that was delivered twice, the filter of repeated keys cost a shuffle, a broadcast and task memory, and dropped no row.
Evidence: Every key repeats in such a table. Spark's event log showed the filter at its full size and all rows still being shuffled.
Fix: Use the filter only if the keys that occur once are at least as many as those that repeat, and it would not fill up. Otherwise compare all rows directly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 319 -> 249 s, shuffle 1.79 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.67 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 1268 -> 738 s, shuffle 10.68 -> 1.70 GB, spill 5.54 -> 1.02 GB, read 3.42 -> 4.01 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1074 -> 705 MB; with hot keys, at 1 GB of input CPU 398 -> 235 s, shuffle 1.77 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.67 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -11,7 +11,7 @@ from cadinho.lineage import Link
 from cadinho.operators.combine import labelled_union, session_of
 from cadinho.operators.narrowing import as_integer, key_types
 from cadinho.operators.profiling import as_text
-from cadinho.operators.sieve import possible_matches
+from cadinho.operators.sieve import MAX_KEYS, possible_matches
 from cadinho.operators.skew import digest_long_texts, splittable_join
 from cadinho.session import checkpoint, small_table
 
@@ -28,13 +28,9 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     and a Bloom filter of the repeated keys keeps most other rows from being shuffled. Those that pass add nothing.
     """
     repeated, totals = _count_keys(rows, key)
-    # Unlike the key, its hash is never null, so the rows without a key pass the filter as one more group.
-    suspects = possible_matches(
-        rows.withColumn(_KEY_HASH, F.xxhash64(column(key))),
-        repeated.select(F.xxhash64("key").alias(_KEY_HASH)),
-        _KEY_HASH,
-        min(totals["repeated_keys"], MAX_SIEVED_KEYS),
-    )
+    # No filter pays if most keys repeat, as in a table that was delivered twice, or if so many do that it fills up.
+    pays = totals["repeated_keys"] <= min(totals["single_keys"], MAX_KEYS)
+    suspects = _possible_repeats(rows, key, repeated, totals["repeated_keys"]) if pays else rows
     distinct = digest_long_texts(suspects, key).groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
     per_key = distinct.groupBy(column(key).alias("key")).agg(
         F.expr("sum(_copies) AS copies"), F.expr("count(*) AS variants")
@@ -55,12 +51,20 @@ def _count_keys(rows: DataFrame, key: str) -> tuple[DataFrame, dict[str, int]]:
         F.expr("coalesce(sum(copies), 0) AS table_rows"),
         F.expr("coalesce(sum(if(key IS NULL, copies, 0)), 0) AS null_keys"),
         F.expr("count(key) AS distinct_keys"),
+        F.expr("count_if(copies = 1) AS single_keys"),
         F.expr("count_if(copies > 1) AS repeated_keys"),
     )
     repeated = checkpoint(observed.where("copies > 1").select("key"))
     return repeated, totals.get
 
 
+def _possible_repeats(rows: DataFrame, key: str, repeated: DataFrame, key_count: int) -> DataFrame:
+    # Unlike the key, its hash is never null, so the rows without a key pass the filter as one more group.
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(column(key)))
+    hashes = repeated.select(F.xxhash64("key").alias(_KEY_HASH))
+    return possible_matches(hashed, hashes, _KEY_HASH, min(key_count, MAX_SIEVED_KEYS)).drop(_KEY_HASH)
+
+
 def link_health(child: DataFrame, parent: DataFrame, link: Link) -> DataFrame:
     """One row: the child's null links and orphans, the parent's childless keys, and the hottest link's rows."""
     link_type, key_type = key_types(child, parent, link)

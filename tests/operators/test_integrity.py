@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from cadinho.operators import integrity
 from cadinho.operators.skew import digest_long_texts
 from cadinho.session import checkpoint, small_table
-from tests.support import tuples
+from tests.support import plan_of, tuples
 
 SCHEMA = "`row.id` bigint, a string, b string"
 LONG = "x" * 100
@@ -26,8 +26,10 @@ def counted_by_hand(rows):
     return [(len(rows), null_keys, len(variants), len(rows) - len(set(rows)), conflicts)]
 
 
-@pytest.mark.parametrize("rows", TABLES.values(), ids=TABLES)
-def test_key_conflicts_equal_a_count_by_hand(split_spark, rows):
+@pytest.mark.parametrize("plain_rows", [0, 20])
+@pytest.mark.parametrize("odd_rows", TABLES.values(), ids=TABLES)
+def test_key_conflicts_equal_a_count_by_hand(split_spark, odd_rows, plain_rows):
+    rows = odd_rows + [(1000 + number, "a", "b") for number in range(plain_rows)]
     figures = integrity.key_conflicts(small_table(split_spark, rows, SCHEMA), "row.id")
     assert tuples(figures) == counted_by_hand(rows)
     assert {kind for _, kind in figures.dtypes} == {"bigint"}
@@ -46,6 +48,12 @@ def test_rows_with_a_key_of_their_own_are_hardly_ever_compared(spark, monkeypatc
     assert 200 <= sum(compared) < 500
 
 
+def test_no_filter_is_built_for_a_table_that_was_delivered_twice(spark):
+    figures = integrity.key_conflicts(spark.range(200).selectExpr("id % 100 AS key"), "key")
+    assert "Broadcast" not in plan_of(figures)
+    assert tuples(figures) == [(200, 0, 100, 100, 0)]
+
+
 def test_counts_stay_exact_with_more_repeated_keys_than_the_filter_is_sized_for(spark, monkeypatch):
     monkeypatch.setattr(integrity, "MAX_SIEVED_KEYS", 8)
     rows = [(number % 700, str(number % 800 // 750), None) for number in range(1000)]
